@@ -1,25 +1,43 @@
 """Strict, lossless access to JSON objects of any shape, without leaving the JVM.
 
 `parse_object` gives a map from field name to *member*, in document order. Read a member with
-`as_text`, `as_object` or `as_array`.
+`as_text`, `as_object` or `as_array`. Where the wanted fields are known, `as_shape` reads several
+levels in one pass.
 
 `from_json` does the parsing. On its own it ignores text after the object, rewrites numbers
 (1.50 becomes 1.5) and cannot tell a nested object from a string that holds one. So the object is
 parsed in front of an end marker, and in the few documents that have such numbers or strings,
-these are first marked with a Unicode noncharacter, which `as_text` takes off again.
+these are first marked with a prefix, which `as_text` takes off again.
 """
 
 from __future__ import annotations
 
-from rillwork.functions.sql import let, literal
+from collections.abc import Mapping
 
-_NUMBER_MARK, _STRING_MARK = "\ufdd0", "\ufdd1"
+from rillwork.functions.sql import let, literal, quoted, struct
+
+# A *shape* says what to take from a value: the member itself, all members of an object, or, as a
+# mapping from field name to shape, only some of them.
+MEMBER, OBJECT = "string", "map<string,string>"
+Shape = str | Mapping[str, "Shape"]
+
+# The marks are control characters. JSON can hold those only as escapes, which are easy to find.
+_NUMBER_MARK, _STRING_MARK = r"\u0001", r"\u0002"
+_END_FIELD = "\ufdd0"
+_END_MARKER = f'{{"{_END_FIELD}":""}}'
+_STRICT = """map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
+    'columnNameOfCorruptRecord', 'trouble')"""
 
-_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 _REST_OF_STRING = r'(?:[^"\\]++|\\.)*+"'
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
-_MISLEADING_START = rf"[{{\[{_NUMBER_MARK}{_STRING_MARK}]|\\u"
-_MAY_NEED_MARKS = rf'[:,\[]\s*+(?:-?\d++[.eE]|-0|"(?:{_MISLEADING_START}))'
+_DIGITS = literal(r"\A-?\d++\z")
+_MISLEADING_START = r"[{\[]|\\u"
+_LIKE_ANOTHER_KIND = rf'{_MISLEADING_START}|(?:-?\d++|true|false)"'
+# Every document is searched for this. Two plain character sets in front rule out most places.
+_MAY_NEED_MARKS = (
+    r'[0123456789"-][.eE0{\[\\]'
+    r'(?:(?<="[{\[\\])|(?:(?<=\d[.eE])[\deE+-]++|(?<=-0))\s*+[,}\]])'
+)
 
 
 def _replace(text: str, pattern: str, replacement: str) -> str:
@@ -28,17 +46,17 @@ def _replace(text: str, pattern: str, replacement: str) -> str:
 
 def _mark_strings(text: str, starting_with: str) -> str:
     skipped = rf'[^"]++|"(?!{starting_with}){_REST_OF_STRING}|"{_REST_OF_STRING}\s*+:'
-    return _replace(text, rf'\G((?:{skipped})*+)"({_REST_OF_STRING})', f'$1"{_STRING_MARK}$2')
+    return _replace(text, rf'\G((?:{skipped})*+)"({_REST_OF_STRING})', f'$1"\\{_STRING_MARK}$2')
 
 
 def _mark_numbers(text: str) -> str:
     skipped = rf'[^"\d-]++|"{_REST_OF_STRING}|(?!-0)-?\d++(?![.eE])'
     pattern = rf"\G((?:{skipped})*+)({_NUMBER})(?=\s*+[,}}\]])"
-    return _replace(text, pattern, f'$1"{_NUMBER_MARK}$2"')
+    return _replace(text, pattern, f'$1"\\{_NUMBER_MARK}$2"')
 
 
 def _unmark_nested(member: str) -> str:
-    marks = rf'(?<=[:,\[])(?:"{_NUMBER_MARK}([^"]*+)"|("){_STRING_MARK})'
+    marks = f'(?<=[:,\\[])(?:"\\{_NUMBER_MARK}([^"]*+)"(?!:)|(")\\{_STRING_MARK})'
     # Nested values come back with surrogate pairs escaped. Quoting all other escapes and
     # reading the result as one JSON string turns just those back into characters.
     quoted = f"to_json(array({_replace(member, marks, '$1$2')}))"
@@ -46,22 +64,75 @@ def _unmark_nested(member: str) -> str:
     return f"get_json_object({unescaped}, '$[0]')"
 
 
+_TEXT_OF_MEMBER = f"""CASE
+    WHEN startswith(_member, '{{') OR startswith(_member, '[') THEN {_unmark_nested("_member")}
+    WHEN startswith(_member, '{_NUMBER_MARK}') OR startswith(_member, '{_STRING_MARK}')
+        THEN substr(_member, 2)
+    ELSE _member END"""
+
+
+def document(text: str) -> str:
+    """A whole text as a member."""
+    marked = _mark_numbers(_mark_strings(text, _MISLEADING_START))
+    return f"IF({text} RLIKE {literal(_MAY_NEED_MARKS)}, {marked}, {text})"
+
+
 def parse_object(text: str, with_kinds: bool = False) -> str:
     """The members of `text`, or null unless it is exactly one strict JSON object.
 
     `with_kinds` costs a little more and lets `kind_of` tell "7" from 7.
     """
     if with_kinds:
-        marked = _mark_numbers(_mark_strings(text, ""))
-    else:
-        rewritten = _mark_numbers(_mark_strings(text, _MISLEADING_START))
-        marked = f"IF({text} RLIKE {literal(_MAY_NEED_MARKS)}, {rewritten}, {text})"
-    framed = f"""concat('[', {marked}, ',{{"{_STRING_MARK}":0}}]')"""
-    parsed = f"from_json({framed}, 'array<map<string,string>>', {_STRICT})"
-    alone = f"size(_items) = 2 AND _items[1]['{_STRING_MARK}'] IS NOT NULL"
+        return _only_object(_mark_numbers(_mark_strings(text, _LIKE_ANOTHER_KIND)))
+    return _only_object(document(text))
+
+
+def _only_object(member: str) -> str:
+    parsed = f"from_json(concat('[', {member}, ',{_END_MARKER}]'), 'array<{OBJECT}>', {_STRICT})"
+    alone = f"size(_items) = 2 AND _items[1]['{_END_FIELD}'] IS NOT NULL"
     return let("_items", parsed, f"IF({alone}, _items[0], NULL)")
 
 
+def as_shape(member: str, shape: Mapping[str, Shape]) -> str:
+    """A struct of the fields in `shape`, or null unless the member is exactly one strict object.
+
+    A field that should be an object but is not reads as null. Only documents with such a field,
+    and malformed ones, are parsed again, level by level, to tell the two apart.
+    """
+    framed = f"""concat('{{"items":[', {member}, ',{_END_MARKER}]}}')"""
+    layout = literal(f"items array<{_shape_type(shape)}>, trouble string")
+    alone = f"size(_read.items) = 2 AND _read.items[1].`{_END_FIELD}` IS NOT NULL"
+    by_level = _shape_of_members(_only_object(member), shape, depth=0)
+    return let(
+        "_read",
+        f"from_json({framed}, {layout}, {_STRICT})",
+        f"IF(_read.trouble IS NULL AND {alone}, _read.items[0], {by_level})",
+    )
+
+
+def _shape_type(shape: Shape) -> str:
+    if isinstance(shape, str):
+        return shape
+    fields = {**shape, _END_FIELD: MEMBER}
+    return f"struct<{', '.join(f'{quoted(n)}: {_shape_type(s)}' for n, s in fields.items())}>"
+
+
+def _shape_of_members(members: str, shape: Mapping[str, Shape], depth: int) -> str:
+    level, values = f"_level{depth}", {}
+    for name, inner in {**shape, _END_FIELD: MEMBER}.items():
+        value = f"{level}[{literal(name)}]"
+        if inner != MEMBER:
+            value = as_object(value)
+        values[name] = value if isinstance(inner, str) else _shape_of_members(value, inner, depth + 1)
+    return let(level, members, f"IF({level} IS NULL, NULL, {struct(values)})")
+
+
+def names_field(member: str, shaped: str, name: str) -> str:
+    """Whether an object, read into the struct `shaped`, has this field, even holding null."""
+    listed = f"size(array_intersect(json_object_keys({member}), array({literal(name)}))) > 0"
+    return f"({shaped} IS NOT NULL AND ({shaped}.{quoted(name)} IS NOT NULL OR {listed}))"
+
+
 def has_key(members: str, name: str) -> str:
     """Whether the object has this field, even holding null; false for a null object."""
     return f"(map_contains_key({members}, {literal(name)}) IS TRUE)"
@@ -73,7 +144,7 @@ def is_object(member: str) -> str:
 
 def as_object(member: str) -> str:
     """The members of a nested object; null for any other value."""
-    return f"from_json(IF({is_object(member)}, {member}, NULL), 'map<string,string>')"
+    return f"from_json(IF({is_object(member)}, {member}, NULL), '{OBJECT}')"
 
 
 def as_array(member: str) -> str:
@@ -83,16 +154,12 @@ def as_array(member: str) -> str:
 
 def as_text(member: str) -> str:
     """A string's content, or the compact JSON of any other value, with numbers as written."""
-    return f"""CASE
-        WHEN substr({member}, 1, 1) NOT IN ('{{', '[', '{_NUMBER_MARK}', '{_STRING_MARK}')
-            THEN {member}
-        WHEN substr({member}, 1, 1) IN ('{{', '[') THEN {_unmark_nested(member)}
-        ELSE substr({member}, 2) END"""
+    return let("_member", member, _TEXT_OF_MEMBER)
 
 
 def texts(members: str) -> str:
     """A map from each field's name to its text, in document order."""
-    return f"transform_values({members}, (_name, _member) -> {as_text('_member')})"
+    return f"transform_values({members}, (_name, _member) -> {_TEXT_OF_MEMBER})"
 
 
 def member_at(members: str, *path: str) -> str:
@@ -103,7 +170,7 @@ def member_at(members: str, *path: str) -> str:
 
 def text_at(members: str, *path: str) -> str:
     """The text that a path of field names leads to, or null."""
-    return let("_member", member_at(members, *path), as_text("_member"))
+    return as_text(member_at(members, *path))
 
 
 def any_case(fields: str, name: str) -> str:
@@ -116,12 +183,12 @@ def kind_of(member: str) -> str:
     """`string`, `bigint`, `double`, `boolean`, `array`, `struct` or null; needs `with_kinds`."""
     return f"""CASE
         WHEN {member} IS NULL THEN NULL
-        WHEN startswith({member}, '{_STRING_MARK}') THEN 'string'
         WHEN startswith({member}, '{{') THEN 'struct'
         WHEN startswith({member}, '[') THEN 'array'
         WHEN {member} IN ('true', 'false') THEN 'boolean'
         WHEN {member} = '{_NUMBER_MARK}-0' THEN 'bigint'
         WHEN startswith({member}, '{_NUMBER_MARK}') THEN 'double'
+        WHEN {member} NOT RLIKE {_DIGITS} THEN 'string'
         ELSE IF(try_cast({member} AS bigint) IS NULL, 'double', 'bigint') END"""
 
 

@@ -10,7 +10,7 @@ _SEPARATORS = (",", " ", "=")
 ESCAPED_NAME = r"(?:[^\\, =\n]++|\\[, =]?+)++"
 
 _ESCAPED_TEXT = r"(?:[^\\,=]++|\\[,=]?+)*+"
-_PAIR = literal(rf"\G({_ESCAPED_TEXT})=({_ESCAPED_TEXT}),?")
+_NEXT_PAIR = literal(rf"\G(({_ESCAPED_TEXT})=({_ESCAPED_TEXT})),?")
 
 
 def tag(name: str, host_column: bool = True) -> str:
@@ -35,10 +35,15 @@ def escape(text: str) -> str:
     return text
 
 
+def has_escape(text: str) -> str:
+    return f"contains({text}, '\\\\')"
+
+
 def unescape(text: str) -> str:
+    plain = text
     for separator in _SEPARATORS:
-        text = f"replace({text}, '\\\\{separator}', '{separator}')"
-    return text
+        plain = f"replace({plain}, '\\\\{separator}', '{separator}')"
+    return f"IF({has_escape(text)}, {plain}, {text})"
 
 
 def to_tag_set(tags: str) -> str:
@@ -49,13 +54,23 @@ def to_tag_set(tags: str) -> str:
 
 def from_tag_set(text: str) -> str:
     """Escaped `name=value` pairs as tags sorted by name; of a repeated name the first counts."""
-    written = struct(
+    # Only pairs with a backslash, which are few, need a regular expression and unescaping.
+    plain = struct(
+        {
+            "tag_name": "substring_index(_pair, '=', 1)",
+            "place": "_place",
+            "tag_value": "substring_index(_pair, '=', -1)",
+        }
+    )
+    escaped = struct(
         {
-            "names": f"regexp_extract_all({text}, {_PAIR}, 1)",
-            "values": f"regexp_extract_all({text}, {_PAIR}, 2)",
+            "tag_name": unescape(f"regexp_extract(_pair, {_NEXT_PAIR}, 2)"),
+            "place": "_place",
+            "tag_value": unescape(f"regexp_extract(_pair, {_NEXT_PAIR}, 3)"),
         }
     )
-    first_value = "element_at(_written.values, int(array_position(_written.names, _name)))"
-    entry = struct({"tag_name": unescape("_name"), "tag_value": unescape(first_value)})
-    entries = f"sort_array(transform(array_distinct(_written.names), _name -> {entry}))"
-    return let("_written", written, entries)
+    pairs = f"regexp_extract_all({text}, {_NEXT_PAIR}, 1)"
+    read = f"transform({pairs}, (_pair, _place) -> IF({has_escape('_pair')}, {escaped}, {plain}))"
+    firsts = "filter(_sorted, (_tag, _i) -> _i = 0 OR _tag.tag_name <> _sorted[_i - 1].tag_name)"
+    tags = f"transform({firsts}, _tag -> struct(_tag.tag_name, _tag.tag_value))"
+    return let("_sorted", f"sort_array({read})", tags)

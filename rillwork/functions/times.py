@@ -7,7 +7,7 @@ from datetime import UTC, datetime, timedelta
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
 # Epoch milliseconds of the first and last instant of the years 1 to 9999.
-_FIRST_MILLI, _LAST_MILLI = -62_135_596_800_000, 253_402_300_799_999
+FIRST_MILLI, LAST_MILLI = -62_135_596_800_000, 253_402_300_799_999
 
 
 def micros(duration: timedelta) -> int:
@@ -66,7 +66,7 @@ def utc_date(time: str) -> str:
 
 def from_epoch_millis(number: str) -> str:
     """A timestamp, or null outside the years 1 to 9999."""
-    in_range = f"{number} >= {_FIRST_MILLI}L AND {number} <= {_LAST_MILLI}L"
+    in_range = f"{number} >= {FIRST_MILLI}L AND {number} <= {LAST_MILLI}L"
     return f"IF({in_range}, timestamp_millis({number}), NULL)"
 
 

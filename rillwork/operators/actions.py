@@ -6,29 +6,44 @@ from pyspark.sql import DataFrame
 
 from rillwork.domain import DELETE_OPERATIONS, ENTITIES, UPSERT_OPERATIONS
 from rillwork.functions.casts import typed
-from rillwork.functions.json_text import as_object, parse_object, text_at, texts
-from rillwork.functions.sql import one_of
+from rillwork.functions.json_text import (
+    MEMBER,
+    OBJECT,
+    as_object,
+    as_shape,
+    as_text,
+    document,
+    texts,
+)
+from rillwork.functions.sql import let, one_of, struct
 from rillwork.operators.entities import ROW_KEYS, table_columns
 from rillwork.operators.keyed import latest_by_key
-from rillwork.operators.rows import aggregate, derive, derive_once, union_all
+from rillwork.operators.rows import aggregate, derive, union_all, unpack
 
 
-def parse_actions(records: DataFrame) -> DataFrame:
+def parse_actions(records: DataFrame, with_json: bool = False) -> DataFrame:
     """Add operation, table_name, id, is_deleted, the texts of the `object`, and `status`.
 
     `status` is `ok` for a known operation on a known class with an integer id, `ignored` for
-    another class, and else `rejected`. Null values are dropped.
+    another class, and else `rejected`. Null values are dropped. `with_json` adds `object_json`,
+    the object as compact JSON.
     """
-    parsed = derive_once(
-        records.where("record_value IS NOT NULL"), action=parse_object("record_value")
+    shape = {"operation": MEMBER, "clazz": MEMBER, "object": MEMBER if with_json else OBJECT}
+    parts = {
+        "operation": as_text("_action.operation"),
+        "table_name": as_text("_action.clazz"),
+        "object": "_object",
+        "id": typed("_object['id']", "bigint"),
+    }
+    if with_json:
+        parts["object_json"] = as_text("_action.object")
+    members = as_object("_action.object") if with_json else "_action.object"
+    action = let(
+        "_action",
+        as_shape(document("record_value"), shape),
+        let("_object", texts(members), struct(parts)),
     )
-    read = derive_once(
-        parsed,
-        operation=text_at("action", "operation"),
-        table_name=text_at("action", "clazz"),
-        object=texts(as_object("action['object']")),
-    )
-    identified = derive_once(read, id=typed("object['id']", "bigint"))
+    identified = unpack(records.where("record_value IS NOT NULL"), action)
     known_class = one_of("table_name", [entity.name for entity in ENTITIES])
     known_operation = one_of("operation", UPSERT_OPERATIONS + DELETE_OPERATIONS)
     return derive(
@@ -61,9 +76,9 @@ def route(records: DataFrame) -> DataFrame:
     one record, with `status` `rejected`.
     """
     audit = "struct(topic, bigint(NULL) AS record_key, record_value)"
-    entity = f"""struct(table_name AS topic, id AS record_key,
-        IF(is_deleted, NULL, {text_at("action", "object")}) AS record_value)"""
-    return parse_actions(records).selectExpr(
+    entity = """struct(table_name AS topic, id AS record_key,
+        IF(is_deleted, NULL, object_json) AS record_value)"""
+    return parse_actions(records, with_json=True).selectExpr(
         "seq",
         "record_ts",
         "IF(status = 'ok', status, 'rejected') AS status",

@@ -9,76 +9,108 @@ from pyspark.sql import DataFrame
 from rillwork.domain import Entity
 from rillwork.functions.casts import typed
 from rillwork.functions.json_text import (
-    as_object,
-    has_key,
+    MEMBER,
+    OBJECT,
+    Shape,
+    as_shape,
+    as_text,
+    document,
     is_object,
-    is_tombstone,
-    is_wrapped,
+    names_field,
     parse_object,
-    text_at,
     texts,
 )
-from rillwork.functions.sql import choose, let, literal
+from rillwork.functions.sql import choose, let, literal, quoted, struct
 from rillwork.operators.entities import table_columns
-from rillwork.operators.rows import derive, derive_once
+from rillwork.operators.rows import derive, derive_once, unpack
+
+
+def open_envelopes(records: DataFrame) -> DataFrame:
+    """Add `is_wrapped`, `is_tombstone` and `content`: an envelope's payload, else the value."""
+    possible = r"""startswith(_document, '{"schema"') OR contains(_document, '"payload"')
+        OR contains(_document, '\\u00')"""
+    envelope = as_shape("_document", {"schema": {}, "payload": MEMBER})
+    wrapped = " AND ".join(names_field("_document", "_envelope", n) for n in ("schema", "payload"))
+    opened = f"""IF({wrapped},
+        struct(true AS is_wrapped, _envelope.payload AS content),
+        struct(false AS is_wrapped, _document AS content))"""
+    read = let(
+        "_document",
+        document("record_value"),
+        let("_envelope", f"IF({possible}, {envelope}, NULL)", opened),
+    )
+    empty = f"is_wrapped AND content IS NULL AND {parse_object('record_value')}['schema'] IS NULL"
+    contents = unpack(records, read)
+    return derive(contents, is_tombstone=f"record_value IS NULL OR ({empty})")
 
 
-def parse_events(records: DataFrame) -> DataFrame:
-    """Add what every reader of change events needs; the rows are left for `with_rows`.
+def parse_events(
+    records: DataFrame, rows: Shape | None = None, source: Sequence[str] = ()
+) -> DataFrame:
+    """Add the parts of each event, wrapped or bare. What is not asked for is skipped unread.
 
     record_kind: `tombstone`, `malformed` or `event`.
-    is_wrapped, event: whether the value is an envelope, and the members of the event itself.
-    op, ts_ms, table_name, source: its operation, capture time, table and the members of its source.
-    is_event: it has the keys op, source and before.
+    op, ts_ms, table_name: its operation, capture time and table.
+    before, after: its rows, null unless they are objects. With `rows=OBJECT` each is a map from
+        field name to text; any other shape is read as `as_shape` does.
+    source: a struct with the text of each listed field of its source.
+    is_object, is_event: it is a JSON object, and one with the keys op, source and before.
     is_usable: it also has a table, a time and the rows that its operation needs.
     """
-    parsed = derive_once(records, _value=parse_object("record_value"))
-    payload = as_object("_value['payload']")
-    opened = derive_once(
-        parsed,
-        is_wrapped=is_wrapped("_value"),
-        record_kind=f"""CASE WHEN {is_tombstone("record_value", "_value")} THEN 'tombstone'
-            WHEN _value IS NULL THEN 'malformed' ELSE 'event' END""",
-        event=f"IF({is_wrapped('_value')}, {payload}, _value)",
-    ).drop("_value")
-    sourced = derive_once(opened, source=as_object("event['source']"))
-    read = derive_once(
-        sourced,
-        op=text_at("event", "op"),
-        ts_ms=let("_text", text_at("event", "ts_ms"), typed("_text", "bigint")),
-        table_name=text_at("source", "table"),
-        is_event=" AND ".join(has_key("event", key) for key in ("op", "source", "before")),
-    )
-    before, after = is_object("event['before']"), is_object("event['after']")
+    shape = {
+        "before": rows or {},
+        "after": rows or {},
+        "source": dict.fromkeys(["table", *source], MEMBER),
+        "op": MEMBER,
+        "ts_ms": MEMBER,
+    }
+    parts = {
+        "is_object": "_event IS NOT NULL",
+        "is_event": " AND ".join(
+            names_field("content", "_event", name) for name in ("op", "source", "before")
+        ),
+        "op": as_text("_event.op"),
+        "ts_ms": let("_text", as_text("_event.ts_ms"), typed("_text", "bigint")),
+        "source": struct({n: as_text(f"_event.source.{quoted(n)}") for n in shape["source"]}),
+        "before": _row("_event.before", rows),
+        "after": _row("_event.after", rows),
+    }
+    event = let("_event", as_shape("content", shape), struct(parts))
+    read = unpack(open_envelopes(records), event)
+    before, after = "before IS NOT NULL", "after IS NOT NULL"
     has_rows = choose("op", {"u": f"{before} AND {after}", "d": before}, otherwise=after)
-    return derive(
-        read, is_usable=f"is_event AND table_name IS NOT NULL AND ts_ms IS NOT NULL AND {has_rows}"
+    described = derive(
+        read,
+        record_kind="""CASE WHEN is_tombstone THEN 'tombstone'
+            WHEN is_wrapped OR is_object THEN 'event' ELSE 'malformed' END""",
+        table_name="source.table",
+        is_usable=f"is_event AND source.table IS NOT NULL AND ts_ms IS NOT NULL AND {has_rows}",
     )
+    return described.drop("content")
 
 
-def usable_events(records: DataFrame) -> DataFrame:
-    return parse_events(records).where("is_usable")
-
-
-def row_texts(member: str) -> str:
-    """SQL for the text of each field of a row; null unless the member is an object."""
-    return texts(as_object(member))
+def _row(value: str, shape: Shape | None) -> str:
+    if shape == MEMBER:
+        return f"IF({is_object(value)}, {value}, NULL)"
+    return texts(value) if shape == OBJECT else value
 
 
-def with_rows(events: DataFrame, *sides: str) -> DataFrame:
-    """Add `before`, `after` or both, each as a map from field name to text."""
-    return derive_once(events, **{side: row_texts(f"event['{side}']") for side in sides})
+def usable_events(
+    records: DataFrame, rows: Shape | None = None, source: Sequence[str] = ()
+) -> DataFrame:
+    return parse_events(records, rows, source).where("is_usable")
 
 
 def with_changed_fields(events: DataFrame) -> DataFrame:
-    """Add both rows and `changed_fields`: those of before, in order, whose text differs in after.
+    """Add `changed_fields`: those of before, in order, whose text differs in after.
 
-    It is null if after lacks a field of before, as the two rows then cannot be compared.
+    `events` are parsed with `rows=OBJECT`. The list is null if after lacks a field of before,
+    as the two rows then cannot be compared.
     """
-    comparable = "forall(map_keys(before), _field -> map_contains_key(after, _field))"
+    comparable = """map_keys(before) = map_keys(after)
+        OR array_size(array_except(map_keys(before), map_keys(after))) = 0"""
     differing = "map_keys(map_filter(before, (_field, _text) -> NOT _text <=> after[_field]))"
-    rows = with_rows(events, "before", "after")
-    return derive_once(rows, changed_fields=f"IF({comparable}, {differing}, NULL)")
+    return derive_once(events, changed_fields=f"IF({comparable}, {differing}, NULL)")
 
 
 def with_metric_line(events: DataFrame) -> DataFrame:
@@ -102,9 +134,9 @@ def flatten_wrapped(records: DataFrame, columns: dict[str, str]) -> DataFrame:
 
     Only after is read, so the columns of a delete are null.
     """
-    events = parse_events(records).where("is_wrapped AND event IS NOT NULL")
+    events = parse_events(records, OBJECT).where("is_wrapped AND is_object")
     values = {name: typed(f"after[{literal(name)}]", kind) for name, kind in columns.items()}
-    flat = derive(with_rows(events, "after"), cdc_operation="op", **values)
+    flat = derive(events, cdc_operation="op", **values)
     return flat.select(*records.columns, "cdc_operation", *columns)
 
 
@@ -123,7 +155,7 @@ def replica_changes(records: DataFrame, entities: Sequence[Entity]) -> DataFrame
     An update that changes the id also deletes the old row. Values that cannot be applied are
     `rejected`, and tombstones, which follow a delete, are dropped.
     """
-    events = with_rows(parse_events(records).where("record_kind <> 'tombstone'"), "before", "after")
+    events = parse_events(records, OBJECT).where("NOT is_tombstone")
     identified = derive_once(
         events, _old_id=typed("before['id']", "bigint"), _new_id=typed("after['id']", "bigint")
     )

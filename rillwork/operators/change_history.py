@@ -8,16 +8,19 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from rillwork.functions.casts import typed
-from rillwork.functions.json_text import text_at
+from rillwork.functions.json_text import MEMBER, as_object, as_text, texts
 from rillwork.functions.sql import quoted, struct
 from rillwork.functions.times import from_epoch_millis, instant
-from rillwork.operators.change_events import row_texts
+from rillwork.operators.change_events import usable_events
 from rillwork.operators.joins import as_of_join
 from rillwork.operators.keyed import earliest_by_key, latest_by_key
 from rillwork.operators.ordered import Fold, previous, running
 from rillwork.operators.rows import derive, derive_once, union_all
 from rillwork.storage import materialize
 
+# The fields of an event's source that say where the database logged it.
+LOG_POSITION = ("server_id", "file", "pos", "row")
+
 
 def version_history(events: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per version of each id, valid from its event until the id's next one.
@@ -46,21 +49,23 @@ def version_history(events: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def chain_breaks(events: DataFrame) -> DataFrame:
-    """The usable events that do not follow from their key's previous one, with a `finding`."""
-    links = events.where("record_key IS NOT NULL").selectExpr(
-        "seq", "topic", "record_key", "op", "event['before'] AS before", "event['after'] AS after"
-    )
+    """The usable events that do not follow from their key's previous one, with a `finding`.
+
+    `events` are parsed with `rows=MEMBER`.
+    """
+    keyed = events.where("record_key IS NOT NULL")
+    links = keyed.select("seq", "topic", "record_key", "op", "before", "after")
     chained = running(
         materialize(links), ["topic", "record_key"], ["seq"], last=previous("struct(seq, op, after)")
     )
     # Most events repeat the previous row letter for letter, and need no parsing.
     compared = derive_once(
         chained.where("last IS NOT NULL"),
-        _claimed=row_texts("IF(before = last.after, NULL, before)"),
-        _known=row_texts("IF(before = last.after, NULL, last.after)"),
+        _claimed=texts(as_object("IF(before = last.after, NULL, before)")),
+        _known=texts(as_object("IF(before = last.after, NULL, last.after)")),
     )
     differs = """exists(map_entries(_claimed),
-        _f -> map_contains_key(_known, _f.key) AND NOT _f.value <=> _known[_f.key])"""
+        _f -> NOT _f.value <=> _known[_f.key] AND map_contains_key(_known, _f.key))"""
     finding = f"""CASE
         WHEN (op IN ('u', 'd')) IS NOT TRUE THEN IF(last.op <=> 'd', NULL, 'insert_over_row')
         WHEN last.op = 'd' THEN 'change_without_row'
@@ -71,7 +76,7 @@ def chain_breaks(events: DataFrame) -> DataFrame:
 
 def with_change_id(events: DataFrame) -> DataFrame:
     """Add `change_id`, which all deliveries of one change share: its key, op and log position."""
-    position = {name: text_at("source", name) for name in ("server_id", "file", "pos", "row")}
+    position = {name: f"source.{name}" for name in LOG_POSITION}
     identity = {"topic": "topic", "record_key": "record_key", "op": "op", **position}
     return derive(events, change_id=struct(identity))
 
@@ -85,25 +90,26 @@ def first_deliveries(identified: DataFrame, delivered: DataFrame | None = None)
 
 
 def rows_as_of(events: DataFrame, moment: datetime) -> DataFrame:
-    """Each key's row, as JSON, after the usable events that were captured before `moment`."""
+    """Each key's row, as JSON, after the usable events that were captured before `moment`.
+
+    `events` are parsed with `rows=MEMBER`.
+    """
     earlier = events.where(f"record_key IS NOT NULL AND ts_ms < unix_millis({instant(moment)})")
     versions = earlier.selectExpr(
         "topic",
         "record_key",
         "seq",
         "ts_ms",
-        f"IF(op = 'd', NULL, {text_at('event', 'after')}) AS row_json",
+        f"IF(op = 'd', NULL, {as_text('after')}) AS row_json",
     )
     return latest_by_key(versions, ["topic", "record_key"]).where("row_json IS NOT NULL")
 
 
-def renumberings(events: DataFrame) -> DataFrame:
+def renumberings(records: DataFrame) -> DataFrame:
     """The usable updates that change their row's id, as seq, topic, old_id and new_id."""
-    ids = derive_once(
-        events.where("op = 'u'"),
-        _old=text_at("event", "before", "id"),
-        _new=text_at("event", "after", "id"),
-    )
+    events = usable_events(records, rows={"id": MEMBER})
+    updates = events.where("op = 'u' AND before.id <> after.id")
+    ids = derive_once(updates, _old=as_text("before.id"), _new=as_text("after.id"))
     numbered = derive(ids, old_id=typed("_old", "bigint"), new_id=typed("_new", "bigint"))
     return numbered.where("old_id <> new_id").select("seq", "topic", "old_id", "new_id")
 

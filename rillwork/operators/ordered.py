@@ -99,21 +99,21 @@ def plan_slices(positioned: DataFrame, keys: Sequence[str]) -> Slicing | None:
         return None
 
     key_hash = f"xxhash64({', '.join(map(quoted, keys))})"
-    places = positioned.selectExpr(f"{key_hash} AS key", f"{POSITION} AS position")
+    places = positioned.selectExpr(f"{key_hash} AS key", f"{POSITION}.*")
     probes = defaultdict(list)
-    for key, position in places.sample(slices * _PROBES_PER_SLICE / row_count, seed=0).collect():
-        probes[key].append(position)
+    for probe in places.sample(slices * _PROBES_PER_SLICE / row_count, seed=0).collect():
+        probes[probe.key].append(probe)
     hot = sorted(key for key, found in probes.items() if len(found) >= 2 * _PROBES_PER_SLICE)
     if not hot:
         return None
 
     cuts = [
-        {"key": key, "position": position.asDict()}
+        probe.asDict()
         for key in hot
-        for position in sorted(probes[key])[_PROBES_PER_SLICE::_PROBES_PER_SLICE]
+        for probe in sorted(probes[key])[_PROBES_PER_SLICE::_PROBES_PER_SLICE]
     ]
     table = f"from_json({literal(json.dumps(cuts))}, 'array<{places.schema.simpleString()}>')"
-    place = struct({"key": key_hash, "position": POSITION})
+    place = struct({"key": key_hash} | {by: f"{POSITION}.{by}" for by in places.columns[1:]})
     is_hot = f"{key_hash} IN ({', '.join(f'{key}L' for key in hot)})"
     return Slicing(is_hot, f"IF({is_hot}, {_count_up_to(table, len(cuts), place)}, 0)")
 

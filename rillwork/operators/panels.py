@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import json
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rillwork.functions.sql import choose, literal, quoted
+from rillwork.functions.sql import literal, one_of
 from rillwork.functions.times import bucket_start
 from rillwork.operators.aggregates import exact_median
-from rillwork.operators.rows import aggregate, derive, union_all
+from rillwork.operators.rows import aggregate, derive, derive_once, union_all
 from rillwork.operators.series import (
     NEWEST_READING,
     TimeRange,
@@ -61,15 +63,26 @@ class Panel:
 
 
 def _panel_points(points: DataFrame, panels: Sequence[Panel], labels: Sequence[str]) -> DataFrame:
-    cells = []
+    showing = defaultdict(lambda: defaultdict(list))
     for panel in panels:
-        cells.append(f"IF({panel.metric} AND ({panel.where}), {literal(panel.name)}, NULL)")
-        cells.extend(f"IF({panel.metric}, {panel.labels[name]}, NULL)" for name in labels)
-    names = ", ".join(map(quoted, ["panel", *labels]))
-    assigned = readings(points, *[panel.metric for panel in panels]).selectExpr(
-        "seq", "point_ts", "reading", f"stack({len(panels)}, {', '.join(cells)}) AS ({names})"
-    )
-    return assigned.dropna(subset=["panel", *labels])
+        showing[panel.measurement][panel.field_name].append(panel.name)
+    lookup = f"from_json({literal(json.dumps(showing))}, 'map<string,map<string,array<string>>>')"
+    wanted = readings(points, *[panel.metric for panel in panels])
+    assigned = derive(wanted, panel=f"explode({lookup}[measurement][field])")
+    shown = assigned.where(_per_panel({panel.name: panel.where for panel in panels}))
+    values = {name: _per_panel({p.name: p.labels[name] for p in panels}) for name in labels}
+    return derive_once(shown, **values).dropna(subset=labels) if labels else shown
+
+
+def _per_panel(expressions: Mapping[str, str]) -> str:
+    """Each panel's own expression, written once for all panels that share it."""
+    users = defaultdict(list)
+    for panel, expression in expressions.items():
+        users[expression].append(panel)
+    if len(users) == 1:
+        return next(iter(users))
+    cases = [f"WHEN {one_of('panel', panels)} THEN {value}" for value, panels in users.items()]
+    return f"CASE {' '.join(cases)} END"
 
 
 def time_graphs(
@@ -87,7 +100,7 @@ def time_graphs(
 
     parts = []
     if combinable := [panel for panel in panels if panel.statistic != "median"]:
-        statistic = choose("panel", {p.name: _STATISTICS[p.statistic] for p in combinable})
+        statistic = _per_panel({p.name: _STATISTICS[p.statistic] for p in combinable})
         assigned = _panel_points(in_span, combinable, labels)
         parts.append(by_bucket(assigned, line, bucket, reading=statistic))
     if medians := [panel for panel in panels if panel.statistic == "median"]:
@@ -96,7 +109,7 @@ def time_graphs(
         parts.append(exact_median(bucketed, [*line, "bucket_start"], "reading"))
 
     grid = on_grid(union_all(*parts), line, bucket, span)
-    filled = derive(grid, reading=choose("panel", {p.name: _FILLS[p.fill] for p in panels}))
+    filled = derive(grid, reading=_per_panel({p.name: _FILLS[p.fill] for p in panels}))
     # The grid leaves each line whole in one partition, so this order needs no shuffle.
     return filled.drop("last_reading").sortWithinPartitions(*line, "bucket_start")
 

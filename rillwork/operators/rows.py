@@ -17,12 +17,19 @@ def derive(rows: DataFrame, /, **columns: str) -> DataFrame:
 
 
 def derive_once(rows: DataFrame, /, **columns: str) -> DataFrame:
-    """Add costly columns, such as parsed text, so that each is computed once per row.
+    """Add or replace costly columns, such as parsed text, each computed only once per row.
 
     Catalyst copies a projected expression into every filter that it pushes down. The output of
     a generator is never copied, while filters on the other columns still reach the scan.
     """
-    return rows.selectExpr("*", f"inline(array({struct(columns)}))")
+    added = unpack(rows, struct({f"_new_{name}": value for name, value in columns.items()}))
+    kept = [quoted(name) for name in rows.columns if name not in columns]
+    return added.selectExpr(*kept, *[f"{quoted(f'_new_{n}')} AS {quoted(n)}" for n in columns])
+
+
+def unpack(rows: DataFrame, fields: str) -> DataFrame:
+    """Add the fields of a costly struct as columns, computed once per row as in `derive_once`."""
+    return rows.selectExpr("*", f"inline(array({fields}))")
 
 
 def aggregate(rows: DataFrame, keys: Sequence[str], /, **columns: str) -> DataFrame:

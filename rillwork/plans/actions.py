@@ -7,7 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from rillwork.domain import ACTION_TOPIC, DATABASE, ENTITIES, SERVER
-from rillwork.functions.json_text import compact_json
+from rillwork.functions.json_text import OBJECT, compact_json
 from rillwork.functions.sql import choose, literal, struct
 from rillwork.functions.tags import from_tag_set, tag
 from rillwork.functions.times import from_epoch_nanos
@@ -164,7 +164,7 @@ def change_activity(
     Actions become change events, events become metric lines, and lines become points. The points
     are summed directly: a metric store would merge changes that share an id and a time.
     """
-    events = with_metric_line(parse_events(captured_action_events(spark, data_dir)))
+    events = with_metric_line(parse_events(captured_action_events(spark, data_dir), OBJECT))
     lines = parse_lines(events.selectExpr("line AS record_value"))
     tagged = derive(
         lines,

@@ -7,6 +7,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from rillwork.domain import DATABASE, SERVER, TEAM_CHANGES
+from rillwork.functions.json_text import MEMBER
 from rillwork.functions.sql import literal
 from rillwork.operators.change_events import usable_events
 from rillwork.operators.change_history import rows_as_of
@@ -68,4 +69,5 @@ def archive_point_in_time_restore(
         captured = f"startswith(topic, {literal(f'{SERVER}.{DATABASE}.')})"
         records = run.stream(data_dir, "change_records").where(captured)
         archive = run.publish("archive", records, json_files(run))
-    return run.log("restored", ["topic"]).add(rows_as_of(usable_events(archive.read()), as_of))
+    restored = rows_as_of(usable_events(archive.read(), MEMBER), as_of)
+    return run.log("restored", ["topic"]).add(restored)

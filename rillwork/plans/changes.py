@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rillwork.domain import ENTITIES, MEMBER_CHANGES, METRIC_TOPIC, SERVER
 from rillwork.functions.casts import typed
-from rillwork.functions.json_text import text_at
+from rillwork.functions.json_text import MEMBER, OBJECT
 from rillwork.functions.sql import literal
 from rillwork.functions.times import bucket_start
 from rillwork.operators.change_events import (
@@ -18,9 +18,9 @@ from rillwork.operators.change_events import (
     usable_events,
     with_changed_fields,
     with_metric_line,
-    with_rows,
 )
 from rillwork.operators.change_history import (
+    LOG_POSITION,
     chain_breaks,
     first_deliveries,
     follow_renumberings,
@@ -88,7 +88,7 @@ def change_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def change_field_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name and count the changed fields of every update, for tables of any shape."""
-    updates = usable_events(_server_records(spark, data_dir)).where("op = 'u'")
+    updates = usable_events(_server_records(spark, data_dir), OBJECT).where("op = 'u'")
     return with_changed_fields(updates).selectExpr(
         "seq", "table_name", "changed_fields", "array_size(changed_fields) AS change_count"
     )
@@ -105,7 +105,7 @@ def change_metric_lines(
     Events that give no line are quarantined. `watch` is shown each batch of written lines.
     """
     with Run(spark, "change_metric_lines", options) as run:
-        events = parse_events(_entity_change_stream(run, data_dir))
+        events = parse_events(_entity_change_stream(run, data_dir), OBJECT)
         records = with_metric_line(events.where("is_event AND NOT is_wrapped")).selectExpr(
             "seq",
             "IF(line IS NULL, 'rejected', 'ok') AS status",
@@ -140,7 +140,7 @@ def change_replica_merge(
 def member_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the history of member versions, each with the period in which it was valid."""
     records = subscribe(read_table(spark, data_dir, "change_records"), MEMBER_CHANGES)
-    events = with_rows(usable_events(records).where("is_wrapped"), "before", "after")
+    events = usable_events(records, OBJECT).where("is_wrapped")
     rows = derive_once(
         events,
         id=f"IF(op = 'd', {field('id', 'bigint', 'before')}, {field('id', 'bigint', 'after')})",
@@ -156,7 +156,8 @@ def change_redelivery_removal(
 ) -> DataFrame:
     """Write the change stream without the events that a restarted connector delivered again."""
     with Run(spark, "change_redelivery_removal", options) as run:
-        events = usable_events(run.stream(data_dir, "change_records").where(_OF_SERVER))
+        records = run.stream(data_dir, "change_records").where(_OF_SERVER)
+        events = usable_events(records, source=LOG_POSITION)
         cleaned = run.log("cleaned")
 
         def keep_first(batch: DataFrame, batch_id: int) -> None:
@@ -171,21 +172,20 @@ def change_redelivery_removal(
 
 def change_chain_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find lost or repeated changes by checking each event against its key's previous one."""
-    return chain_breaks(usable_events(_server_records(spark, data_dir)))
+    return chain_breaks(usable_events(_server_records(spark, data_dir), MEMBER))
 
 
 def row_id_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow updates that change a row's id to its last id, so that old links can be repaired."""
-    return follow_renumberings(renumberings(usable_events(_server_records(spark, data_dir))))
+    return follow_renumberings(renumberings(_server_records(spark, data_dir)))
 
 
 def capture_delay_percentiles(
     spark: SparkSession, data_dir: str, bucket: timedelta = timedelta(hours=1)
 ) -> DataFrame:
     """Estimate per topic and hour how long changes take from their commit to their capture."""
-    events = usable_events(_server_records(spark, data_dir))
-    stamped = derive_once(events, committed=text_at("source", "ts_sec"))
-    committed = derive(stamped, ts_sec=typed("committed", "bigint")).where("ts_sec > 0")
+    events = usable_events(_server_records(spark, data_dir), source=["ts_sec"])
+    committed = derive_once(events, ts_sec=typed("source.ts_sec", "bigint")).where("ts_sec > 0")
     delays = derive(
         committed,
         bucket_start=bucket_start("record_ts", bucket),

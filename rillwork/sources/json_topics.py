@@ -8,21 +8,28 @@ from pyspark.sql import DataFrame
 
 from rillwork.domain import Entity
 from rillwork.functions.casts import typed
-from rillwork.functions.json_text import any_case, compact_json, parse_object, texts
-from rillwork.functions.sql import choose, literal, one_of, struct
+from rillwork.functions.json_text import (
+    any_case,
+    as_text,
+    compact_json,
+    member_at,
+    parse_object,
+    texts,
+)
+from rillwork.functions.sql import choose, let, literal, one_of, struct
 from rillwork.operators.rows import derive, derive_once
 from rillwork.sources.topics import subscribe
 
+_STATUS = """CASE WHEN record_value IS NULL THEN 'tombstone'
+    WHEN fields IS NULL THEN 'rejected' ELSE 'ok' END"""
+
 
 def with_fields(records: DataFrame) -> DataFrame:
     """Add `fields`, the text of each top-level field, and `status`.
 
     `status` is `tombstone` for a null value, `rejected` for a malformed one, and else `ok`.
     """
-    parsed = derive_once(records, fields=texts(parse_object("record_value")))
-    status = """CASE WHEN record_value IS NULL THEN 'tombstone'
-        WHEN fields IS NULL THEN 'rejected' ELSE 'ok' END"""
-    return derive(parsed, status=status)
+    return derive(derive_once(records, fields=texts(parse_object("record_value"))), status=_STATUS)
 
 
 def field(name: str, type_name: str = "string", fields: str = "fields") -> str:
@@ -34,13 +41,13 @@ def read_json(
     records: DataFrame, columns: Mapping[str, str], ignore_case: bool = False
 ) -> DataFrame:
     """Add `status` and the declared columns, given as name and type. Other fields are ignored."""
-    parsed = with_fields(records)
-    if ignore_case:
-        spelled = ", ".join(f"{literal(name)}, {any_case('fields', name)}" for name in columns)
-        parsed = derive_once(parsed, _declared=f"map({spelled})")
-    source = "_declared" if ignore_case else "fields"
-    values = {name: field(name, type_name, source) for name, type_name in columns.items()}
-    return derive(parsed, **values).drop("fields", "_declared")
+    members = [
+        any_case("_object", name) if ignore_case else member_at("_object", name) for name in columns
+    ]
+    declared = f"IF(_object IS NULL, NULL, array({', '.join(map(as_text, members))}))"
+    parsed = derive_once(records, fields=let("_object", parse_object("record_value"), declared))
+    values = {name: typed(f"fields[{i}]", kind) for i, (name, kind) in enumerate(columns.items())}
+    return derive(parsed, status=_STATUS, **values).drop("fields")
 
 
 def raw_only_if_rejected(rows: DataFrame) -> DataFrame:

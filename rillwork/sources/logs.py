@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from rillwork.functions.json_text import as_object, parse_object, text_at, texts
-from rillwork.functions.sql import literal
-from rillwork.operators.rows import derive_once
+from rillwork.functions.json_text import MEMBER, as_shape, as_text, document
+from rillwork.functions.sql import let, literal, struct
+from rillwork.operators.rows import unpack
 
 # The log collector's own output would feed back into itself.
 COLLECTOR_IMAGE = "logstash"
 
+_SHAPE = {"@timestamp": MEMBER, "message": MEMBER, "docker": {"name": MEMBER, "image": MEMBER}}
 _ISO_TIME = literal(
     r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d{1,6})?(?:Z|[+-]\d\d:\d\d)\z"
 )
@@ -22,20 +23,21 @@ def parse_logs(received: DataFrame, collector_image: str = COLLECTOR_IMAGE) -> D
     A log without a readable time gets the time at which it was received. A malformed payload
     is kept whole as the message. Null payloads and the collector's own logs are dropped.
     """
-    parsed = derive_once(received.where("payload IS NOT NULL"), _log=parse_object("payload"))
-    read = derive_once(
-        parsed,
-        _time=text_at("_log", "@timestamp"),
-        _message=text_at("_log", "message"),
-        _docker=texts(as_object("_log['docker']")),
-    )
+    parts = {
+        "_time": as_text("_log.`@timestamp`"),
+        "container_name": as_text("_log.docker.name"),
+        "image": as_text("_log.docker.image"),
+        "message": f"IF(_log IS NULL, payload, {as_text('_log.message')})",
+        "parse_failed": "_log IS NULL",
+    }
+    log = let("_log", as_shape(document("payload"), _SHAPE), struct(parts))
+    read = unpack(received.where("payload IS NOT NULL"), log)
     written = f"IF(_time RLIKE {_ISO_TIME}, try_cast(_time AS timestamp), NULL)"
-    others = read.where(f"startswith(_docker['image'], {literal(collector_image)}) IS NOT TRUE")
-    return others.selectExpr(
+    return read.where(f"startswith(image, {literal(collector_image)}) IS NOT TRUE").selectExpr(
         f"coalesce({written}, received_ts) AS log_ts",
         "sender",
-        "_docker['name'] AS container_name",
-        "_docker['image'] AS image",
-        "IF(_log IS NULL, payload, _message) AS message",
-        "_log IS NULL AS parse_failed",
+        "container_name",
+        "image",
+        "message",
+        "parse_failed",
     )

@@ -42,8 +42,9 @@ def parse_lines(records: DataFrame) -> DataFrame:
     typed_field = struct(
         {
             "field": unescape("_name"),
-            "value_long": "IF(endswith(_value, 'i'), try_cast(rtrim('i', _value) AS bigint), NULL)",
-            "value_double": """IF(right(_value, 1) IN ('i', '"'), NULL, double(_value))""",
+            "value_long": "IF(endswith(_value, 'i'), try_cast(replace(_value, 'i') AS long), NULL)",
+            "value_double": """IF(endswith(_value, 'i') OR endswith(_value, '"'),
+                NULL, double(_value))""",
             "value_string": f"""IF(startswith(_value, '"'),
                 regexp_replace({unquoted}, {_STRING_ESCAPE}, '$1'), NULL)""",
         }
@@ -58,10 +59,11 @@ def parse_lines(records: DataFrame) -> DataFrame:
         OR abs(_f.value_double) < double('Infinity')"""
     status = f"""CASE WHEN time_ns IS NOT NULL AND forall(_fields, _f -> {in_range}) THEN 'ok'
         WHEN record_value RLIKE {_NOT_BLANK} THEN 'rejected' ELSE 'blank' END"""
+    unrepeated = "filter(_fields, (_f, _i) -> array_position(_names, _names[_i]) = _i + 1)"
     parsed = derive(
         typed,
         measurement=unescape("_measurement"),
-        fields="filter(_fields, (_f, _i) -> array_position(_names, _names[_i]) = _i + 1)",
+        fields=f"IF(size(array_distinct(_names)) = size(_names), _fields, {unrepeated})",
         status=status,
     )
     return parsed.drop("_series", "_measurement", "_names", "_values", "_fields")

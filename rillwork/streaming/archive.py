@@ -144,7 +144,7 @@ class AvroArchive:
                 self.manifest.add(in_runs, "run_start", batch_id)
 
     def _write(self, records: DataFrame, schema_id: int, batch_id: int) -> None:
-        decoded = self._registry.decoded("record_value", self._registry[schema_id].spark_type)
+        decoded = self._registry.decoded("record_value", self._registry[schema_id].stored_type)
         events = records.withColumn("_decoded", decoded).selectExpr(
             "_decoded.row.*", f"log_offset AS {_OFFSET_FIELD}", *PARTITION_KEYS
         )

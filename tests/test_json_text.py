@@ -5,19 +5,25 @@ import pytest
 
 from rillwork.functions.casts import typed
 from rillwork.functions.json_text import (
+    MEMBER,
+    OBJECT,
     any_case,
     as_object,
+    as_shape,
+    as_text,
+    document,
     has_key,
     kind_of,
     member_at,
+    names_field,
     parse_object,
     text_at,
     texts,
 )
-from rillwork.functions.sql import literal
+from rillwork.functions.sql import let, literal, struct
 from tests.build import evaluate
 
-OBJECT = parse_object("value")
+PARSED = parse_object("value")
 
 
 class Number(str):
@@ -32,14 +38,18 @@ def compact(value) -> str:
     return value if isinstance(value, Number) else json.dumps(value, ensure_ascii=False)
 
 
-def field_texts(document: str):
+def strict(text: str) -> dict | None:
     def refuse(constant):
         raise ValueError(constant)
 
     try:
-        parsed = json.loads(document, parse_int=Number, parse_float=Number, parse_constant=refuse)
+        parsed = json.loads(text, parse_int=Number, parse_float=Number, parse_constant=refuse)
     except ValueError:
         return None
+    return parsed if isinstance(parsed, dict) else None
+
+
+def field_texts(parsed) -> list | None:
     if not isinstance(parsed, dict):
         return None
     return [(k, v if v is None or isinstance(v, str) else compact(v)) for k, v in parsed.items()]
@@ -49,7 +59,7 @@ def random_json(rng: random.Random, depth: int = 0) -> str:
     scalars = [
         *("null", "true", "0", "-0", "-7", "1.50", "-0.0", "1e3", "2.5E-10", "12345678.5"),
         *("123456789012345678901234567890", '""', '"7"', '"a:1.5,"', '"é🦊"', r'"\u007bx"'),
-        *(r'"{\"a\": 1.50}"', '"[1.0]"', r'"\\uD83E"', r'"a\\"', r'"\/\t\""', '"\ufdd01"'),
+        *(r'"{\"a\": 1.50}"', '"[1.0]"', r'"\\uD83E"', r'"a\\"', r'"\/\t\""', r'"\u00011"', r'"\u0002"'),
     ]
     kind = "object" if depth == 0 else rng.choice(["object", "array"] + ["scalar"] * 2 * depth)
     gap = rng.choice(["", "", " ", "\n  "])
@@ -62,41 +72,66 @@ def random_json(rng: random.Random, depth: int = 0) -> str:
     return "{" + gap + f"{gap},".join(members) + gap + "}"
 
 
-def test_texts_agree_with_a_strict_parser_on_sound_and_damaged_documents(spark):
+@pytest.fixture(scope="module")
+def documents() -> list[str]:
     rng = random.Random(7)
     documents = [random_json(rng) for _ in range(1500)]
     # Made up for the test: each document with one character dropped or changed, and cut short.
-    for document in documents[:]:
-        cut = rng.randrange(len(document))
-        documents.append(document[:cut] + rng.choice(["", *'{}[]",:.0 ']) + document[cut + 1 :])
-        documents.append(document[:cut])
-    documents = [text for text in documents if "\ud83e" not in str(field_texts(text) or "")]
-    for document, found in zip(documents, evaluate(texts(OBJECT), documents)):
-        if r"\ud83e" not in ascii(field_texts(document)):
-            assert found == field_texts(document), document
+    for text in documents[:]:
+        cut = rng.randrange(len(text))
+        documents.append(text[:cut] + rng.choice(["", *'{}[]",:.0 \t\\']) + text[cut + 1 :])
+        documents.append(text[:cut])
+    # Damage can leave half a surrogate pair, which no Spark string can hold.
+    return [text for text in documents if "\ud83e" not in json.dumps(strict(text), ensure_ascii=False)]
+
+
+def test_texts_agree_with_a_strict_parser(spark, documents):
+    for text, found in zip(documents, evaluate(texts(PARSED), documents)):
+        assert found == field_texts(strict(text)), text
+
+
+def test_shapes_agree_with_a_strict_parser(spark, documents):
+    shape = {"alpha": OBJECT, "1.50": MEMBER, "{beta": {"alpha": MEMBER}}
+    parts = {
+        "all": texts("read.alpha"),
+        "one": as_text("read.`1.50`"),
+        "nested": as_text("read.`{beta`.alpha"),
+        "named": names_field(document("value"), "read", "alpha"),
+    }
+    shaped = let("read", as_shape(document("value"), shape), f"IF(read IS NULL, NULL, {struct(parts)})")
+    for text, found in zip(documents, evaluate(shaped, documents)):
+        parsed, expected = strict(text), None
+        if parsed is not None:
+            expected = {
+                "all": field_texts(parsed.get("alpha")),
+                "one": dict(field_texts(parsed)).get("1.50"),
+                "nested": dict(field_texts(parsed.get("{beta")) or {}).get("alpha"),
+                "named": "alpha" in parsed,
+            }
+        assert found == expected, text
 
 
 def test_only_exactly_one_strict_object_is_read(spark):
     # Made up for the test: text that lenient parsers accept.
     lenient = ['{"a":1} x', '{"a":1}}', '{"a":1}]', '{"a":1},{"b":2}', "{'a':1}", '{"a":NaN}']
     others = [None, "", " ", "null", "7", '"{}"', "[]", '[{"a":1}]', '{"a":01}', '{"a":1,}']
-    assert set(evaluate(OBJECT, lenient + others)) == {None}
-    assert evaluate(texts(OBJECT), ["{}", ' {"a":1}\n']) == [[], [("a", "1")]]
+    assert set(evaluate(PARSED, lenient + others)) == {None}
+    assert evaluate(texts(PARSED), ["{}", ' {"a":1}\n']) == [[], [("a", "1")]]
 
 
 def test_a_string_that_holds_json_is_not_an_object(spark):
     values = ['{"a":{"b":1}}', r'{"a":"{\"b\":1}"}', '{"a":[{"b":1}]}']
-    assert evaluate(text_at(OBJECT, "a", "b"), values) == ["1", None, None]
-    assert evaluate(f"{as_object(member_at(OBJECT, 'a'))} IS NULL", values) == [False, True, True]
+    assert evaluate(text_at(PARSED, "a", "b"), values) == ["1", None, None]
+    assert evaluate(f"{as_object(member_at(PARSED, 'a'))} IS NULL", values) == [False, True, True]
 
 
 def test_a_key_that_holds_null_is_present(spark):
-    assert evaluate(has_key(OBJECT, "a"), ['{"a":null}', '{"A":1}', "x"]) == [True, False, False]
+    assert evaluate(has_key(PARSED, "a"), ['{"a":null}', '{"A":1}', "x"]) == [True, False, False]
 
 
 def test_names_can_match_in_any_case(spark):
     values = ['{"NAME":"x"}', '{"Name":"x","name":"y"}', '{"other":"x"}']
-    assert evaluate(any_case(texts(OBJECT), "name"), values) == ["x", "y", None]
+    assert evaluate(any_case(texts(PARSED), "name"), values) == ["x", "y", None]
 
 
 def test_kinds(spark):
