@@ -123,7 +123,9 @@ def _shape_of_members(members: str, shape: Mapping[str, Shape], depth: int) -> s
         value = f"{level}[{literal(name)}]"
         if inner != MEMBER:
             value = as_object(value)
-        values[name] = value if isinstance(inner, str) else _shape_of_members(value, inner, depth + 1)
+        if not isinstance(inner, str):
+            value = _shape_of_members(value, inner, depth + 1)
+        values[name] = value
     return let(level, members, f"IF({level} IS NULL, NULL, {struct(values)})")
 
 

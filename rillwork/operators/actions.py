@@ -80,6 +80,7 @@ def route(records: DataFrame) -> DataFrame:
         IF(is_deleted, NULL, object_json) AS record_value)"""
     return parse_actions(records, with_json=True).selectExpr(
         "seq",
+        "partition_no",
         "record_ts",
         "IF(status = 'ok', status, 'rejected') AS status",
         f"inline(IF(status = 'ok', array({entity}, {audit}), array({audit})))",

@@ -35,7 +35,9 @@ class AlertRule:
         return TimeRange(*(next_multiple(end, self.frequency) for end in (span.first, span.last)))
 
 
-def _averages(points: DataFrame, rule: AlertRule, keys: Sequence[str], checks: TimeRange):
+def _averages(
+    points: DataFrame, rule: AlertRule, keys: Sequence[str], checks: TimeRange
+) -> DataFrame:
     """Per key and check that sees data: its time as `bucket_start`, and its `reading`."""
     metric = readings(points, is_metric(rule.measurement, rule.field))
     means = by_bucket(metric, keys, rule.bucket, mean="avg(reading)")

@@ -31,17 +31,17 @@ def open_envelopes(records: DataFrame) -> DataFrame:
         OR contains(_document, '\\u00')"""
     envelope = as_shape("_document", {"schema": {}, "payload": MEMBER})
     wrapped = " AND ".join(names_field("_document", "_envelope", n) for n in ("schema", "payload"))
+    empty = f"_envelope.payload IS NULL AND {parse_object('record_value')}['schema'] IS NULL"
+    payload = f"IF({is_object('_envelope.payload')}, _envelope.payload, NULL)"
     opened = f"""IF({wrapped},
-        struct(true AS is_wrapped, _envelope.payload AS content),
-        struct(false AS is_wrapped, _document AS content))"""
+        struct(true AS is_wrapped, {empty} AS is_tombstone, {payload} AS content),
+        struct(false AS is_wrapped, _document IS NULL AS is_tombstone, _document AS content))"""
     read = let(
         "_document",
         document("record_value"),
         let("_envelope", f"IF({possible}, {envelope}, NULL)", opened),
     )
-    empty = f"is_wrapped AND content IS NULL AND {parse_object('record_value')}['schema'] IS NULL"
-    contents = unpack(records, read)
-    return derive(contents, is_tombstone=f"record_value IS NULL OR ({empty})")
+    return unpack(records, read)
 
 
 def parse_events(

@@ -55,9 +55,8 @@ def chain_breaks(events: DataFrame) -> DataFrame:
     """
     keyed = events.where("record_key IS NOT NULL")
     links = keyed.select("seq", "topic", "record_key", "op", "before", "after")
-    chained = running(
-        materialize(links), ["topic", "record_key"], ["seq"], last=previous("struct(seq, op, after)")
-    )
+    last = previous("struct(seq, op, after)")
+    chained = running(materialize(links), ["topic", "record_key"], ["seq"], last=last)
     # Most events repeat the previous row letter for letter, and need no parsing.
     compared = derive_once(
         chained.where("last IS NOT NULL"),
@@ -86,7 +85,9 @@ def first_deliveries(identified: DataFrame, delivered: DataFrame | None = None)
     first = earliest_by_key(identified, ["change_id"])
     if delivered is None:
         return first
-    return first.join(delivered.select("change_id"), "change_id", "left_anti")
+    # Narrowing the history by the new changes first means that a small batch does not shuffle it.
+    repeated = delivered.join(identified.select("change_id").distinct(), "change_id", "left_semi")
+    return first.join(repeated.select("change_id"), "change_id", "left_anti")
 
 
 def rows_as_of(events: DataFrame, moment: datetime) -> DataFrame:

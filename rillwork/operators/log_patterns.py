@@ -50,7 +50,9 @@ def log_patterns(logs: DataFrame, by: Sequence[str], rarity: float = 0.5) -> Dat
 
 
 def _learn_patterns(texts: DataFrame, rarity: float) -> DataFrame:
-    lines = texts.selectExpr("text_id", "weight", "posexplode(split(masked, '\\n')) (line_no, line)")
+    lines = texts.selectExpr(
+        "text_id", "weight", "posexplode(split(masked, '\\n')) (line_no, line)"
+    )
     cut = derive(lines, words=f"regexp_extract_all(line, {_WORD}, 0)")
     words = derive(cut, length="size(words)").selectExpr(
         "text_id", "weight", "line_no", "length", "posexplode(words) AS (position, word)"

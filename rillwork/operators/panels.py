@@ -114,7 +114,9 @@ def time_graphs(
     return filled.drop("last_reading").sortWithinPartitions(*line, "bucket_start")
 
 
-def current_shares(points: DataFrame, metrics: Sequence[str], slice_by: str, bucket: timedelta):
+def current_shares(
+    points: DataFrame, metrics: Sequence[str], slice_by: str, bucket: timedelta
+) -> DataFrame:
     """One pie per metric: each `slice_by` value's mean in its newest bucket, and its share."""
     pie = ["measurement", "field"]
     means = by_bucket(readings(points, *metrics), [*pie, slice_by], bucket, mean="avg(reading)")
@@ -128,4 +130,5 @@ def current_shares(points: DataFrame, metrics: Sequence[str], slice_by: str, buc
     )
     # One row per listed metric.
     totals = F.broadcast(aggregate(current, pie, _total="sum(current_value)"))
-    return derive(current.join(totals, pie), share="try_divide(current_value, _total)").drop("_total")
+    shares = derive(current.join(totals, pie), share="try_divide(current_value, _total)")
+    return shares.drop("_total")

@@ -9,7 +9,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 
 from rillwork.functions.sql import literal, one_of, quoted
-from rillwork.functions.tags import tag
+from rillwork.functions.tags import tag, to_tag_set
 from rillwork.functions.times import bucket_start, instant, micros, to_datetime
 from rillwork.operators.ordered import running, total
 from rillwork.operators.rows import aggregate, derive
@@ -22,6 +22,9 @@ NEWEST_READING = "max_by(reading, struct(point_ts, seq))"
 # A long gap is laid out in stretches of this many buckets, so no row holds a large array.
 _STRETCH = 4096
 
+# Epoch microseconds of a range that starts long after it ends.
+_NO_TIME = (2**57, 0)
+
 
 @dataclass(frozen=True)
 class TimeRange:
@@ -32,9 +35,9 @@ class TimeRange:
 
     @classmethod
     def covering(cls, rows: DataFrame, time: str = "point_ts") -> TimeRange:
-        """From the earliest to the latest time in `rows`; the epoch if there are none."""
+        """From the earliest to the latest time in `rows`; without rows, a range that holds none."""
         ends = rows.selectExpr(f"unix_micros(min({time}))", f"unix_micros(max({time}))").first()
-        return cls(*(to_datetime(end or 0) for end in ends))
+        return cls(*map(to_datetime, _NO_TIME if ends[0] is None else ends))
 
     @classmethod
     def ending(cls, now: datetime, length: timedelta) -> TimeRange:
@@ -54,7 +57,9 @@ def readings(points: DataFrame, *metrics: str) -> DataFrame:
     return points.where(f"reading IS NOT NULL AND ({' OR '.join(metrics) or 'true'})")
 
 
-def by_bucket(points: DataFrame, keys: Sequence[str], size: timedelta, **measures: str):
+def by_bucket(
+    points: DataFrame, keys: Sequence[str], size: timedelta, **measures: str
+) -> DataFrame:
     """Aggregates per key and epoch-aligned `bucket_start`."""
     bucketed = derive(points, bucket_start=bucket_start("point_ts", size))
     return aggregate(bucketed, [*keys, "bucket_start"], **measures)
@@ -96,6 +101,21 @@ def on_grid(
     )
 
 
+def all_series_on_grid(points: DataFrame, size: timedelta) -> DataFrame:
+    """`on_grid` of the mean of every field of every series, which is named by its `tag_set`.
+
+    A series' names take several times the space of a reading. So the points are shuffled under a
+    128-bit fingerprint, and the names travel once per series and rejoin them at the end.
+    """
+    names = "measurement, host, host IS NULL, tags, field"
+    marked = derive(points, _high=f"xxhash64(1, {names})", _low=f"xxhash64(2, {names})")
+    fingerprint = ["_high", "_low"]
+    series = marked.select(*fingerprint, *SERIES_KEYS, "field").distinct()
+    named = derive(series, tag_set=to_tag_set("tags")).drop("tags")
+    means = by_bucket(marked, fingerprint, size, reading="avg(reading)")
+    return on_grid(means, fingerprint, size).join(named, fingerprint).drop(*fingerprint)
+
+
 def sum_of_newest(points: DataFrame, keys: Sequence[str], size: timedelta) -> DataFrame:
     """Per key and bucket, the `total` of each series' newest reading, and `series_count`."""
     newest = by_bucket(points, SERIES_KEYS, size, reading=NEWEST_READING)
@@ -116,7 +136,9 @@ def tag_values(points: DataFrame, lookups: Sequence[tuple[str, str]]) -> DataFra
         for measurement, name in lookups
     )
     wanted = points.where(one_of("measurement", [measurement for measurement, _ in lookups]))
-    pairs = wanted.selectExpr("measurement", f"stack({len(lookups)}, {cells}) (tag_name, tag_value)")
+    pairs = wanted.selectExpr(
+        "measurement", f"stack({len(lookups)}, {cells}) (tag_name, tag_value)"
+    )
     values = materialize(pairs.where("tag_value IS NOT NULL").distinct())
     return running(values, ["measurement", "tag_name"], ["tag_value"], sort_no=total())
 

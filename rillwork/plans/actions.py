@@ -20,7 +20,9 @@ from rillwork.operators.ordered import running
 from rillwork.operators.rows import derive
 from rillwork.operators.series import by_bucket
 from rillwork.sinks.batch_log import BATCH_ID
+from rillwork.sinks.database import merge_into_database
 from rillwork.sinks.metric_store import MetricStore
+from rillwork.sources.databases import JdbcDatabase
 from rillwork.sources.json_topics import read_json
 from rillwork.sources.metric_points import as_samples, json_points, line_points, parse_lines
 from rillwork.sources.tables import read_table
@@ -63,12 +65,25 @@ def route_actions(
 
 
 def actions_to_database(
-    spark: SparkSession, data_dir: str, options: RunOptions | None = None
+    spark: SparkSession,
+    data_dir: str,
+    options: RunOptions | None = None,
+    database: JdbcDatabase | None = None,
 ) -> DataFrame:
-    """Keep the member, address and team tables in step with the stream of actions."""
+    """Keep the member, address and team tables in step with the stream of actions.
+
+    The tables are kept as Parquet and, given a `database`, in its tables of the same names too.
+    """
     with Run(spark, "actions_to_database", options) as run:
         tables = Replicas(run, read_dump(spark, data_dir, ENTITIES))
-        run.start("apply", action_changes(_action_stream(run, data_dir)), tables.merge)
+
+        def apply(changes: DataFrame, batch_id: int) -> None:
+            tables.merge(changes, batch_id)
+            if database is not None:
+                for entity in ENTITIES:
+                    merge_into_database(tables.changes(entity, batch_id), database, entity.name)
+
+        run.start("apply", action_changes(_action_stream(run, data_dir)), apply)
     return tables.read()
 
 

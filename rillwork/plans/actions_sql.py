@@ -56,7 +56,8 @@ CHANGE_ACTIVITY = f"""
             firstname, lastname, gender, phone, marital_status, team_id::VARCHAR, age::VARCHAR,
             role, street_name, street_address, city, state, country, name] END AS new
         FROM versions),
-    steps AS (SELECT *, lag(new) OVER (PARTITION BY table_name, id ORDER BY seq) AS old FROM listed),
+    steps AS (
+        SELECT *, lag(new) OVER (PARTITION BY table_name, id ORDER BY seq) AS old FROM listed),
     compared AS (
         SELECT *, len(list_filter(new, lambda value, i: value IS DISTINCT FROM old[i])) AS altered
         FROM steps WHERE record_ts IS NOT NULL),

@@ -48,10 +48,10 @@ _PER_PROCESS = {"group_value": tag("jolokia_agent_url")}
 _PER_HOST = {"host": "host", "stat_name": "''"}
 _PER_HOST_AND_NAME = {"host": "host", "stat_name": _tag_or_empty("name")}
 
-CPU_PANELS = (
-    Panel("overall_cpu", "cpu", "usage_user", "mean", _OVERALL),
-    Panel("container_cpu", "docker_container_cpu", "usage_percent", "mean", _PER_IMAGE),
+CONTAINER_CPU_PANEL = Panel(
+    "container_cpu", "docker_container_cpu", "usage_percent", "mean", _PER_IMAGE
 )
+CPU_PANELS = (Panel("overall_cpu", "cpu", "usage_user", "mean", _OVERALL), CONTAINER_CPU_PANEL)
 JVM_PANELS = (
     Panel("heap_used", MEMORY, "HeapMemoryUsage.used", "mean", _PER_PROCESS),
     Panel("non_heap_used", MEMORY, "NonHeapMemoryUsage.used", "mean", _PER_PROCESS),

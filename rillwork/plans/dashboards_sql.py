@@ -112,9 +112,11 @@ CLIENT_CURRENT_SHARE = f"""
             {metric("kafka_producer_producer_metrics", "outgoing-byte-total", "outgoing-byte-rate")}
         GROUP BY ALL)
     SELECT *,
-        current_value / nullif(sum(current_value) OVER (PARTITION BY measurement, field), 0) AS share
+        current_value / nullif(sum(current_value) OVER (PARTITION BY measurement, field), 0)
+            AS share
     FROM (SELECT * FROM means
-        QUALIFY bucket_start = max(bucket_start) OVER (PARTITION BY measurement, field, client_id))"""
+        QUALIFY bucket_start = max(bucket_start)
+            OVER (PARTITION BY measurement, field, client_id))"""
 
 DASHBOARD_TAG_VALUES = """
     WITH lookups(measurement, tag_name) AS (VALUES

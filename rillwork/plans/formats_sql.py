@@ -1,6 +1,14 @@
 """What the jobs on JSON with schemas return, in DuckDB SQL."""
 
-from rillwork.plans.shared_sql import EVENTS, as_integer, documents, from_millis, integer, text
+from rillwork.plans.shared_sql import (
+    EVENTS,
+    as_integer,
+    documents,
+    from_millis,
+    integer,
+    json_object,
+    text,
+)
 
 _FIELD_TEXT = "json_extract_string(event, '/' || json_extract_string(f, '$.field'))"
 
@@ -29,8 +37,23 @@ SCHEMA_ENVELOPE_READ = f"""
         {_declared("budget", f"TRY_CAST({text('event', 'budget')} AS DOUBLE)")}
     FROM judged"""
 
+TEAM_CHANGES_TYPED = f"""
+    WITH {EVENTS},
+    judged AS (
+        SELECT *, wrapped AND op IS NOT NULL AND json_type(event, '$.source') = 'OBJECT' AS sound
+        FROM events WHERE topic = 'dbserver1.mydb.team')
+    SELECT seq, CASE WHEN is_tombstone THEN 'tombstone' WHEN sound THEN 'ok' ELSE 'rejected' END
+            AS status,
+        {integer(json_object("record_key"), "payload.id")} AS key_id, op,
+        {integer("new", "id")} AS id, {text("new", "name")} AS name,
+        {from_millis(integer("new", "last_modified"))} AS last_modified,
+        {text("new", "motto")} AS motto
+    FROM (SELECT * REPLACE (IF(sound, op, NULL) AS op, IF(sound, new, NULL) AS new) FROM judged)"""
+
 _ID_FIELD = '{"type":"int64","optional":false,"field":"id"}'
-_KEY_SCHEMA = f'{{"type":"struct","fields":[{_ID_FIELD}],"optional":false,"name":"application.Key"}}'
+_KEY_SCHEMA = (
+    f'{{"type":"struct","fields":[{_ID_FIELD}],"optional":false,"name":"application.Key"}}'
+)
 _VALUE_SCHEMA = (
     f'{{"type":"struct","fields":[{_ID_FIELD},'
     '{"type":"string","optional":false,"field":"name"},'

@@ -20,10 +20,12 @@ from rillwork.sources.json_topics import raw_only_if_rejected, read_json
 from rillwork.sources.metric_points import json_points
 from rillwork.sources.tables import read_table
 from rillwork.sources.topics import subscribe, with_system_columns
+from rillwork.streaming.catalog import StreamCatalog
 from rillwork.streaming.run import Run, RunOptions
 
 __all__ = [
     "even_number_sum",
+    "family_hourly_ages",
     "hero_age_table",
     "hero_derived_streams",
     "hero_json_ingest",
@@ -106,6 +108,25 @@ def hero_window_counts(
     return table.selectExpr("NAME AS name", "rowtime", "rowkey", "COUNT AS record_count")
 
 
+def family_hourly_ages(
+    spark: SparkSession, data_dir: str, options: RunOptions | None = None
+) -> DataFrame:
+    """Keep the family's hourly age statistics current, through two continuous SQL queries."""
+    with Run(spark, "family_hourly_ages", options) as run:
+        catalog = StreamCatalog(run)
+        heroes = subscribe(run.stream(data_dir, "json_records"), "heroes")
+        catalog.declare("heroes", heroes, HERO_COLUMNS)
+        catalog.create_stream("family", "SELECT * FROM {heroes} WHERE " + HERO_STREAMS["family"])
+        ages = catalog.create_table(
+            "ages",
+            ["window_start"],
+            """SELECT window.start AS window_start, sum(age) div count(*) AS average,
+                count(*) AS record_count, max(age) AS max_age, min(age) AS min_age
+            FROM {family} GROUP BY window(timestamp_millis(rowtime), '1 hour')""",
+        )
+    return ages.read()
+
+
 def nested_field_count(
     spark: SparkSession, data_dir: str, options: RunOptions | None = None, path: str = "subField"
 ) -> DataFrame:

@@ -25,6 +25,12 @@ HERO_WINDOW_COUNTS = f"""
     FROM (SELECT name, rowtime // 20000 * 20000 AS rowtime FROM ({HERO_JSON_INGEST}))
     WHERE starts_with(name, 'random') GROUP BY name, rowtime"""
 
+FAMILY_HOURLY_AGES = f"""
+    SELECT make_timestamptz(rowtime // 3600000 * 3600000000) AS window_start,
+        trunc(sum(age) / count(*))::BIGINT AS average, count(*) AS record_count,
+        max(age) AS max_age, min(age) AS min_age
+    FROM ({HERO_JSON_INGEST}) WHERE name = 'varnoth' GROUP BY window_start"""
+
 NESTED_FIELD_COUNT = f"""
     SELECT name, count({text(json_object("obj"), "subField")}) AS value_count
     FROM (SELECT {any_case("doc", "name")} AS name, {any_case("doc", "obj")} AS obj

@@ -7,7 +7,8 @@ _ISO_TIME = r"\d{4}-\d\d-\d\dT([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?(Z|[+-]
 LOG_STORE_LOAD = f"""
     SELECT make_timestamp(epoch_us(log_ts))::DATE AS log_day, * FROM (
         SELECT coalesce(
-                IF(regexp_full_match(written, '{_ISO_TIME}'), TRY_CAST(written AS TIMESTAMPTZ), NULL),
+                IF(regexp_full_match(written, '{_ISO_TIME}'),
+                    TRY_CAST(written AS TIMESTAMPTZ), NULL),
                 received_ts) AS log_ts,
             sender, {text("doc", "docker.name")} AS container_name,
             {text("doc", "docker.image")} AS image,

@@ -11,9 +11,11 @@ from rillwork.functions.text import first_word, utf16_length, window_span_label,
 from rillwork.operators.aggregates import PROCESSING_TIME, count_by_key, window_counts
 from rillwork.operators.keyed import PARTITION_KEYS
 from rillwork.operators.ordered import total
+from rillwork.operators.panels import Panel, time_graphs
 from rillwork.operators.routing import branch
 from rillwork.operators.rows import aggregate, derive, derive_once, union_all
-from rillwork.operators.series import NEWEST_READING, by_bucket, readings
+from rillwork.operators.series import NEWEST_READING, TimeRange, by_bucket, readings
+from rillwork.plans.dashboards import CONTAINER_CPU_PANEL
 from rillwork.sinks.metric_store import MetricStore
 from rillwork.sources.json_topics import raw_only_if_rejected
 from rillwork.sources.metric_points import parse_lines
@@ -25,6 +27,7 @@ from rillwork.streaming.state import RunningState
 
 __all__ = [
     "approx_series_cardinality",
+    "metric_lines_to_panel",
     "metric_minute_rollup",
     "metric_store_load",
     "metric_topic_fan_out",
@@ -60,16 +63,35 @@ def metric_store_load(
 ) -> DataFrame:
     """Parse the stream of metric lines into typed points, and upsert them into the metric store."""
     with Run(spark, "metric_store_load", options) as run:
-        lines = parse_lines(run.stream(data_dir, "metric_lines")).where("status <> 'blank'")
-        received = run.checked_log("received")
-        store = MetricStore(spark, run.path("metrics"))
+        store = _start_store(run, run.stream(data_dir, "metric_lines"), reader)
+    return store.points()
 
-        def load(batch: DataFrame, batch_id: int) -> None:
-            received.append(batch, batch_id)
-            store.upsert(received.accepted(batch_id), batch_id)
 
-        run.start(reader, raw_only_if_rejected(lines), load)
-    return store.points()
+def _start_store(run: Run, records: DataFrame, reader: str) -> MetricStore:
+    received = run.checked_log("received")
+    store = MetricStore(run.spark, run.path("metrics"))
+
+    def load(batch: DataFrame, batch_id: int) -> None:
+        received.append(batch, batch_id)
+        store.upsert(received.accepted(batch_id), batch_id)
+
+    lines = parse_lines(records).where("status <> 'blank'")
+    run.start(reader, raw_only_if_rejected(lines), load)
+    return store
+
+
+def metric_lines_to_panel(
+    spark: SparkSession,
+    data_dir: str,
+    options: RunOptions | None = None,
+    panel: Panel = CONTAINER_CPU_PANEL,
+    span: TimeRange | None = None,
+    bucket: timedelta = timedelta(minutes=1),
+) -> DataFrame:
+    """Bring the metric store up to date from the raw lines, and draw a panel from it."""
+    with Run(spark, "metric_lines_to_panel", options) as run:
+        store = _start_store(run, run.stream(data_dir, "metric_lines"), "loader")
+    return time_graphs(store.readings(panel.measurement, span), [panel], bucket, span)
 
 
 def _copies_and_branches(lines: DataFrame) -> DataFrame:
@@ -151,7 +173,9 @@ def processing_time_counts(
 ) -> DataFrame:
     """Count metric lines per first word in windows of the time at which they are processed."""
     with Run(spark, "processing_time_counts", options) as run:
-        counts = window_counts(_worded_lines(run, data_dir), ["word"], window, time=PROCESSING_TIME)
+        lines = _worded_lines(run, data_dir)
+        # Nothing is late by this clock, so the state of a past window can go.
+        counts = window_counts(lines, ["word"], window, time=PROCESSING_TIME, grace=window)
         table = run.table("counts", ["word", "window_start"])
         run.start("count", counts, table.merge)
     return table.read()
@@ -169,13 +193,11 @@ def periodic_flush_batches(
         report = run.log("flushes")
 
         def flush(records: DataFrame, batch_id: int) -> None:
-            if sink:
+            if sink and not records.isEmpty():
                 sink(records, batch_id)
             report.append(batch_sizes(records), batch_id)
 
         records = run.stream(data_dir, "metric_lines")
-        if sink is None:
-            records = records.drop("record_key", "record_value")
         run.start("flush", records, PeriodicFlusher(run, period, flush).accept)
     return report.read()
 

@@ -28,7 +28,8 @@ _PARSED = rf"""
     fields AS (
         SELECT seq, place, {_unescaped("name")} AS field,
             IF(value[-1] = 'i', TRY_CAST(value[:-2] AS BIGINT), NULL) AS value_long,
-            IF(isfinite(TRY_CAST(value AS DOUBLE)), TRY_CAST(value AS DOUBLE), NULL) AS value_double,
+            IF(isfinite(TRY_CAST(value AS DOUBLE)), TRY_CAST(value AS DOUBLE), NULL)
+                AS value_double,
             IF(value[1] = '"', regexp_replace(value[2:-2], '\\(["\\])', '\1', 'g'), NULL)
                 AS value_string
         FROM written_fields),
@@ -54,6 +55,23 @@ METRIC_STORE_LOAD = f"""
     QUALIFY row_number() OVER (
         PARTITION BY measurement, tag_set, field, time_ns ORDER BY seq DESC, place DESC) = 1"""
 
+METRIC_LINES_TO_PANEL = rf"""
+    WITH points AS (
+        SELECT *, make_timestamptz(time_ns // 60000000000 * 60000000) AS bucket_start,
+            {_unescaped(f"regexp_extract(tag_set, '(?:^|,)container_image=({_NAME})', 1)")}
+                AS group_value
+        FROM ({METRIC_STORE_LOAD})
+        WHERE measurement = 'docker_container_cpu' AND value_string IS NULL),
+    means AS (
+        SELECT group_value, bucket_start, avg(coalesce(value_double, value_long)) AS reading
+        FROM points WHERE field = 'usage_percent' GROUP BY ALL),
+    slots AS (
+        SELECT group_value, unnest((SELECT generate_series(min(bucket_start), max(bucket_start),
+            INTERVAL 1 MINUTE) FROM points)) AS bucket_start
+        FROM (SELECT DISTINCT group_value FROM means))
+    SELECT 'container_cpu' AS panel, *
+    FROM slots LEFT JOIN means USING (group_value, bucket_start)"""
+
 # The exact numbers that the sketches estimate.
 SERIES_CARDINALITY = f"""
     WITH {_PARSED}
@@ -73,8 +91,8 @@ METRIC_TOPIC_FAN_OUT = rf"""
     FROM lines
     UNION ALL SELECT 'telegraf-global-count', word, NULL, count(*) FROM lines GROUP BY word
     UNION ALL
-    SELECT 'telegraf-10s-window-count', concat('[', word, '@', start_ms, '/', start_ms + 10000, ']'),
-        NULL, count(*)
+    SELECT 'telegraf-10s-window-count',
+        concat('[', word, '@', start_ms, '/', start_ms + 10000, ']'), NULL, count(*)
     FROM lines GROUP BY word, start_ms"""
 
 RUNNING_MEASUREMENT_COUNT = f"""

@@ -7,7 +7,7 @@ from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rillwork.functions.tags import tag, tag_equals, tag_matches, to_tag_set
+from rillwork.functions.tags import tag, tag_equals, tag_matches
 from rillwork.functions.times import instant
 from rillwork.operators.alerts import (
     AlertRule,
@@ -18,13 +18,12 @@ from rillwork.operators.alerts import (
 )
 from rillwork.operators.rows import derive
 from rillwork.operators.series import (
-    SERIES_KEYS,
     TimeRange,
+    all_series_on_grid,
     by_bucket,
     is_metric,
     linear_trend,
     numbered_points,
-    on_grid,
     readings,
     sum_of_newest,
 )
@@ -117,13 +116,10 @@ def series_gap_fill(
     spark: SparkSession, data_dir: str, bucket: timedelta = timedelta(seconds=10)
 ) -> DataFrame:
     """Put every series on a regular grid, and fill gaps with null, zero and the previous value."""
-    keys = [*SERIES_KEYS, "field"]
-    points = read_table(spark, data_dir, "metric_points")
-    means = by_bucket(points, keys, bucket, reading="avg(reading)")
-    return on_grid(means, keys, bucket).selectExpr(
+    return all_series_on_grid(read_table(spark, data_dir, "metric_points"), bucket).selectExpr(
         "measurement",
         "host",
-        f"{to_tag_set('tags')} AS tag_set",
+        "tag_set",
         "field",
         "bucket_start",
         "reading AS fill_null",

@@ -54,7 +54,8 @@ HEAP_GROWTH_TREND = f"""
     SELECT agent_url, field, count(*) AS point_count,
         IF(min(age) < 0, regr_slope(reading, age), NULL) AS bytes_per_second,
         regr_intercept(reading, age) + 3600 * bytes_per_second AS projected_bytes
-    FROM (SELECT *, (time - max(time) OVER (PARTITION BY agent_url, field)) / 1e6 AS age FROM points)
+    FROM (SELECT *, (time - max(time) OVER (PARTITION BY agent_url, field)) / 1e6 AS age
+        FROM points)
     GROUP BY agent_url, field"""
 
 # The exact readings, in ascending order, from which the medians are estimated.
@@ -67,7 +68,8 @@ SERIES_GAP_FILL = rf"""
     WITH means AS (
         SELECT struct_pack(measurement, host, field, tag_set := coalesce(array_to_string(
                 list_transform(tags, lambda t: regexp_replace(t.tag_name, '[, =]', '\\\0', 'g')
-                    || '=' || regexp_replace(t.tag_value, '[, =]', '\\\0', 'g')), ','), '')) AS line,
+                    || '=' || regexp_replace(t.tag_value, '[, =]', '\\\0', 'g')), ','), ''))
+                AS line,
             {bucket("point_ts", 10)} AS bucket_start, avg(reading) AS mean
         FROM metric_points GROUP BY ALL),
     slots AS (
@@ -76,7 +78,8 @@ SERIES_GAP_FILL = rf"""
         FROM means GROUP BY line)
     SELECT line.measurement, line.host, line.tag_set, line.field, bucket_start, mean AS fill_null,
         coalesce(mean, 0) AS fill_zero,
-        last_value(mean IGNORE NULLS) OVER (PARTITION BY line ORDER BY bucket_start) AS fill_previous
+        last_value(mean IGNORE NULLS) OVER (PARTITION BY line ORDER BY bucket_start)
+            AS fill_previous
     FROM slots LEFT JOIN means USING (line, bucket_start)"""
 
 RESPONSE_QUEUE_TOTAL = f"""

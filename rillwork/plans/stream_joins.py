@@ -18,24 +18,29 @@ from rillwork.domain import (
 )
 from rillwork.functions.json_text import compact_json
 from rillwork.functions.sql import literal
-from rillwork.operators.actions import parse_actions
+from rillwork.functions.times import duration_text
+from rillwork.operators.actions import parse_actions, route
 from rillwork.operators.change_events import flatten_wrapped
+from rillwork.operators.joins import interval_matches
 from rillwork.operators.rows import derive
-from rillwork.sinks.batch_log import BATCH_ID
-from rillwork.sources.json_topics import entity_row, field, with_fields
+from rillwork.sinks.batch_log import BATCH_ID, BatchLog
+from rillwork.sources.json_topics import entity_row, field, raw_only_if_rejected, with_fields
 from rillwork.sources.tables import read_table
 from rillwork.sources.topics import subscribe
 from rillwork.storage import cached
 from rillwork.streaming.joins import JoinInput, Step
+from rillwork.streaming.lateness import GRACE
 from rillwork.streaming.lookup import TemporalLookup
 from rillwork.streaming.run import BatchHandler, Run, RunOptions
 
 __all__ = [
     "action_team_lookup",
     "member_address_team_join",
+    "member_address_watermark_join",
     "member_address_window_join",
     "member_team_enrichment",
     "member_team_outer_join",
+    "routed_action_join",
 ]
 
 ADDRESS_WINDOW = timedelta(seconds=30)
@@ -43,31 +48,51 @@ TEAM_WINDOW = timedelta(seconds=50)
 AGGREGATE_TOPIC = "Aggregate"
 
 
+def _read_entities(records: DataFrame, entities: Sequence[Entity]) -> DataFrame:
+    """The entities' records with a `status`, and each whole entity as a struct named after it."""
+    rows = {
+        entity.name.lower(): f"IF(topic = {literal(entity.name)}, {entity_row(entity)}, NULL)"
+        for entity in entities
+    }
+    parsed = with_fields(subscribe(records, *[entity.name for entity in entities]))
+    return raw_only_if_rejected(derive(parsed, **rows).drop("fields"))
+
+
+def _side(records: DataFrame, entity: Entity, key: str, *kept: str) -> DataFrame:
+    name = entity.name.lower()
+    return records.selectExpr(
+        *kept,
+        f"{key} AS join_key",
+        "record_ts AS joined_ts",
+        f"seq AS {name}_seq",
+        f"record_key AS {name}_key",
+        name,
+    )
+
+
+def _pair_rows(pairs: DataFrame) -> DataFrame:
+    return pairs.selectExpr(
+        "member_seq",
+        "address_seq",
+        "join_key AS record_key",
+        "joined_ts",
+        "member.lastname",
+        "member.age",
+        "address.city",
+        "address.country",
+    )
+
+
 class _EntityStreams:
-    """Entity topics as join sides, each with its whole entity as a struct named after it."""
-
-    def __init__(self, run: Run, data_dir: str, entities: Sequence[Entity]):
-        topics = [entity.name for entity in entities]
-        rows = {
-            entity.name.lower(): f"IF(topic = {literal(entity.name)}, {entity_row(entity)}, NULL)"
-            for entity in entities
-        }
+    """A stream of entity records as the sides of a join."""
+
+    def __init__(self, run: Run, records: DataFrame, entities: Sequence[Entity]):
         self._run = run
-        self._records = subscribe(run.stream(data_dir, "entity_records"), *topics)
-        self._input = JoinInput(
-            run, topics, lambda records: derive(with_fields(records), **rows).drop("fields")
-        )
+        self._records = _read_entities(records, entities)
+        self._input = JoinInput(run, [entity.name for entity in entities])
 
     def side(self, entity: Entity, key: str = "record_key") -> DataFrame:
-        name = entity.name.lower()
-        return self._input.records(entity.name).selectExpr(
-            BATCH_ID,
-            f"{key} AS join_key",
-            "record_ts AS joined_ts",
-            f"seq AS {name}_seq",
-            f"record_key AS {name}_key",
-            name,
-        )
+        return _side(self._input.records(entity.name), entity, key, BATCH_ID)
 
     def start(self, join: Callable[[Step], None]) -> None:
         self._run.start("join", self._records, lambda *batch: join(self._input.admit(*batch)))
@@ -84,27 +109,42 @@ def member_address_window_join(
 ) -> DataFrame:
     """Pair every member version with every version of its address that is near it in time."""
     with Run(spark, "member_address_window_join", options) as run:
-        streams = _EntityStreams(run, data_dir, [MEMBER, ADDRESS])
+        streams = _EntityStreams(run, run.stream(data_dir, "entity_records"), [MEMBER, ADDRESS])
         joined = run.log("joined")
 
         def join(step: Step) -> None:
             pairs = step.inner(streams.side(MEMBER), streams.side(ADDRESS), within)
-            rows = pairs.selectExpr(
-                "member_seq",
-                "address_seq",
-                "join_key AS record_key",
-                "joined_ts",
-                "member.lastname",
-                "member.age",
-                "address.city",
-                "address.country",
-            )
-            joined.append(rows, step.batch_id)
+            joined.append(_pair_rows(pairs), step.batch_id)
 
         streams.start(join)
     return joined.read()
 
 
+def member_address_watermark_join(
+    spark: SparkSession,
+    data_dir: str,
+    options: RunOptions | None = None,
+    within: timedelta = ADDRESS_WINDOW,
+    grace: timedelta = GRACE,
+) -> DataFrame:
+    """Pair member and address versions in Spark's own state store, for short trigger intervals.
+
+    A batch costs less than in `member_address_window_join`, but which records are too late is
+    decided by the query's watermark, and so depends on where batches are cut.
+    """
+    with Run(spark, "member_address_watermark_join", options) as run:
+        records = run.stream(data_dir, "entity_records")
+        sides = []
+        for entity in (MEMBER, ADDRESS):
+            sound = _read_entities(records, [entity]).where("status = 'ok'")
+            side = _side(sound, entity, "record_key")
+            sides.append(side.withWatermark("joined_ts", duration_text(grace)))
+        joined = run.log("joined")
+        pairs = _pair_rows(interval_matches(*sides, within))
+        run.start("join", pairs, joined.append, mode="append")
+    return joined.read()
+
+
 def member_team_outer_join(
     spark: SparkSession,
     data_dir: str,
@@ -113,7 +153,7 @@ def member_team_outer_join(
 ) -> DataFrame:
     """Join members with their team's records nearby in time, keeping unmatched ones of both."""
     with Run(spark, "member_team_outer_join", options) as run:
-        streams = _EntityStreams(run, data_dir, [MEMBER, TEAM])
+        streams = _EntityStreams(run, run.stream(data_dir, "entity_records"), [MEMBER, TEAM])
         joined = run.log("joined")
 
         def join(step: Step) -> None:
@@ -145,28 +185,44 @@ def member_address_team_join(
     `watch` is shown each batch of joined records after it is written.
     """
     with Run(spark, "member_address_team_join", options) as run:
-        streams = _EntityStreams(run, data_dir, [MEMBER, ADDRESS, TEAM])
-        residents = run.log("residents")
-        output = run.log("topics", ["topic"])
-
-        def add_teams(step: Step) -> None:
-            teams = streams.side(TEAM).where("join_key IS NOT NULL")
-            joined = step.outer(residents.read(with_batch_id=True), teams, TEAM_WINDOW)
-            output.append(_aggregate_records(joined), step.batch_id)
-            if watch:
-                watch(output.read(step.batch_id), step.batch_id)
+        output = _start_aggregates(run, run.stream(data_dir, "entity_records"), watch)
+    return output.read().drop("topic", "record_value")
 
-        def join(step: Step) -> None:
-            adults = streams.side(MEMBER).where("member.age > 18")
-            addresses = streams.side(ADDRESS).where("address.country = 'USA'")
-            residents.append(step.inner(adults, addresses, ADDRESS_WINDOW), step.batch_id)
-            add_teams(step)
 
-        streams.start(join)
-        streams.at_end(add_teams)
+def routed_action_join(
+    spark: SparkSession, data_dir: str, options: RunOptions | None = None
+) -> DataFrame:
+    """Route actions to the entity topics, and join those into the aggregate topic, end to end."""
+    with Run(spark, "routed_action_join", options) as run:
+        actions = subscribe(run.stream(data_dir, "json_records"), ACTION_TOPIC)
+        routed = run.publish("route", route(actions), run.checked_log("routed", ["topic"]))
+        output = _start_aggregates(run, run.follow(routed).drop("status"))
     return output.read().drop("topic", "record_value")
 
 
+def _start_aggregates(run: Run, records: DataFrame, watch: BatchHandler | None = None) -> BatchLog:
+    streams = _EntityStreams(run, records, [MEMBER, ADDRESS, TEAM])
+    residents = run.log("residents")
+    output = run.log("topics", ["topic"])
+
+    def add_teams(step: Step) -> None:
+        teams = streams.side(TEAM).where("join_key IS NOT NULL")
+        joined = step.outer(residents.read(with_batch_id=True), teams, TEAM_WINDOW)
+        output.append(_aggregate_records(joined), step.batch_id)
+        if watch:
+            watch(output.read(step.batch_id), step.batch_id)
+
+    def join(step: Step) -> None:
+        adults = streams.side(MEMBER).where("member.age > 18")
+        addresses = streams.side(ADDRESS).where("address.country = 'USA'")
+        residents.append(step.inner(adults, addresses, ADDRESS_WINDOW), step.batch_id)
+        add_teams(step)
+
+    streams.start(join)
+    streams.at_end(add_teams)
+    return output
+
+
 def _aggregate_records(joined: DataFrame) -> DataFrame:
     """Keyed JSON records, with their sources and main fields as columns beside them."""
     return joined.selectExpr(

@@ -2,10 +2,12 @@
 
 from rillwork.plans.shared_sql import ACTIONS, EVENTS, STREAM_TS, documents, integer, text
 
+_LANDED = "records AS (SELECT *, INTERVAL 4 HOUR AS grace FROM entity_records)"
+
 _SIDES = f"""
     timely AS (
-        SELECT * FROM {documents("entity_records")}
-        QUALIFY record_ts >= {STREAM_TS} - INTERVAL 4 HOUR AND doc IS NOT NULL),
+        SELECT * FROM {documents("records")}
+        QUALIFY record_ts >= {STREAM_TS} - grace AND doc IS NOT NULL),
     members AS (
         SELECT *, {text("doc", "firstname")} AS firstname, {text("doc", "lastname")} AS lastname,
             {integer("doc", "age", "INTEGER")} AS age, {integer("doc", "teamId")} AS team_id
@@ -20,18 +22,22 @@ _SIDES = f"""
         FROM members m JOIN addresses a ON m.record_key = a.record_key
             AND abs(epoch_us(m.record_ts) - epoch_us(a.record_ts)) <= 30000000)"""
 
-MEMBER_ADDRESS_WINDOW_JOIN = f"WITH {_SIDES} SELECT * EXCLUDE (firstname) FROM pairs"
+MEMBER_ADDRESS_WINDOW_JOIN = f"WITH {_LANDED}, {_SIDES} SELECT * EXCLUDE (firstname) FROM pairs"
+
+# All input comes in one batch, before which the watermark drops nothing.
+MEMBER_ADDRESS_WATERMARK_JOIN = f"""
+    WITH records AS (SELECT *, INTERVAL 1000 YEAR AS grace FROM entity_records), {_SIDES}
+    SELECT * EXCLUDE (firstname) FROM pairs"""
 
 MEMBER_TEAM_OUTER_JOIN = f"""
-    WITH {_SIDES}
+    WITH {_LANDED}, {_SIDES}
     SELECT m.seq AS member_seq, t.seq AS team_seq, coalesce(m.team_id, t.record_key) AS team_id,
         greatest(m.record_ts, t.record_ts) AS joined_ts, m.record_key AS member_id,
         lastname, team_name
     FROM members m FULL JOIN teams t ON m.team_id = t.record_key
         AND abs(epoch_us(m.record_ts) - epoch_us(t.record_ts)) <= 50000000"""
 
-MEMBER_ADDRESS_TEAM_JOIN = f"""
-    WITH {_SIDES}
+_AGGREGATES = """
     SELECT member_seq, address_seq, t.seq AS team_seq,
         coalesce(p.record_key, t.record_key) AS record_key,
         greatest(p.joined_ts, t.record_ts) AS joined_ts, firstname, lastname, age, city, team_name
@@ -39,6 +45,16 @@ MEMBER_ADDRESS_TEAM_JOIN = f"""
     FULL JOIN (SELECT * FROM teams WHERE record_key IS NOT NULL) t ON p.record_key = t.record_key
         AND abs(epoch_us(p.joined_ts) - epoch_us(t.record_ts)) <= 50000000"""
 
+MEMBER_ADDRESS_TEAM_JOIN = f"WITH {_LANDED}, {_SIDES} {_AGGREGATES}"
+
+ROUTED_ACTION_JOIN = f"""
+    WITH {ACTIONS},
+    records AS (
+        SELECT seq, table_name AS topic, partition_no, record_ts, id AS record_key,
+            IF(gone, NULL, new::VARCHAR) AS record_value, INTERVAL 4 HOUR AS grace
+        FROM actions),
+    {_SIDES} {_AGGREGATES}"""
+
 MEMBER_TEAM_ENRICHMENT = f"""
     WITH {EVENTS},
     flat AS (

@@ -19,7 +19,7 @@ from rillwork.sources.topics import (
     replay,
     subscribe,
 )
-from rillwork.storage import cached
+from rillwork.storage import cached, materialize
 from rillwork.streaming.lateness import GRACE, partition_clocks, with_lateness
 from rillwork.streaming.run import Run, RunOptions
 
@@ -47,7 +47,9 @@ def _labelled(records: DataFrame, table: str, as_type: str = "string") -> DataFr
     )
 
 
-def _together(spark: SparkSession, data_dir: str, tables: Sequence[str], as_type: str = "string"):
+def _together(
+    spark: SparkSession, data_dir: str, tables: Sequence[str], as_type: str = "string"
+) -> DataFrame:
     return union_all(*[_labelled(read_table(spark, data_dir, t), t, as_type) for t in tables])
 
 
@@ -62,7 +64,8 @@ def topic_merge(
     with Run(spark, "topic_merge", options) as run:
         tables = ("entity_records", "change_records")
         records = union_all(*[_labelled(run.stream(data_dir, table), table) for table in tables])
-        merged = run.publish("merge", subscribe(records, *topics, pattern=pattern), run.log("merged"))
+        chosen = subscribe(records, *topics, pattern=pattern)
+        merged = run.publish("merge", chosen, run.log("merged"))
     return merged.read()
 
 
@@ -122,7 +125,7 @@ def topic_replay_from_position(
 ) -> DataFrame:
     """Replay the JSON topics from the offsets at which a reader joined, late records included."""
     records = read_table(spark, data_dir, "json_records")
-    return replay(records, offsets_at_time(records, joined)).select(
+    return replay(records, materialize(offsets_at_time(records, joined))).select(
         *PARTITION_KEYS, "log_offset", "start_offset", "record_ts", "record_key", "record_value"
     )
 

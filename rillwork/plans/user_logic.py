@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 from collections.abc import Callable
 from datetime import timedelta
+from typing import NoReturn
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,7 +22,7 @@ CONTACT_FIELDS = ("phone", "streetAddress")
 _CHECKSUM_BASE, _CHECKSUM_MODULUS = 31, 1_000_000_007
 
 
-def _not_json(constant: str):
+def _not_json(constant: str) -> NoReturn:
     raise ValueError(f"{constant} is not JSON")
 
 
@@ -38,7 +39,9 @@ def _compact(value) -> str:
 def without_contact_details(text: str) -> str:
     """A JSON object without its contact fields, as compact JSON. Raises on anything else."""
     # Numbers are held as their bytes, so that they come out as written.
-    fields = json.loads(text, parse_int=str.encode, parse_float=str.encode, parse_constant=_not_json)
+    fields = json.loads(
+        text, parse_int=str.encode, parse_float=str.encode, parse_constant=_not_json
+    )
     if not isinstance(fields, dict):
         raise ValueError("the value is not a JSON object")
     return _compact({name: value for name, value in fields.items() if name not in CONTACT_FIELDS})

@@ -6,14 +6,14 @@ import json
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import DataType, LongType, StructField, StructType
 
 from rillwork.functions.sql import quoted
 from rillwork.storage import Folder
 
 BATCH_ID = "batch_id"
 
-_SCHEMA_FILE = "_schema.json"
+_SCHEMA_PREFIX = "_schema-"
 
 
 class BatchLog:
@@ -42,20 +42,32 @@ class BatchLog:
 
     @property
     def schema(self) -> StructType:
+        """The columns as they were last declared."""
         if self._schema is None:
-            self._schema = StructType.fromJson(json.loads(self._folder.read_text(_SCHEMA_FILE)))
+            versions = self._folder.numbers(_SCHEMA_PREFIX)
+            if not versions:
+                raise FileNotFoundError(f"nothing has been written to {self._folder.path}")
+            saved = self._folder.read_text(f"{_SCHEMA_PREFIX}{versions[-1]}")
+            self._schema = StructType.fromJson(json.loads(saved))
         return self._schema
 
     def declare(self, schema: StructType) -> None:
-        """Fix the columns, so that the log can be read while it is still empty."""
-        if self._schema is None and not self._folder.has(_SCHEMA_FILE):
-            self._schema = schema.toNullable()
-            self._folder.write_text(_SCHEMA_FILE, self._schema.json())
-        if _column_types(schema) != _column_types(self.schema):
+        """State the columns, so that the log can be read while it is still empty.
+
+        Columns and struct fields may be added later, and are null in earlier batches.
+        """
+        if self._schema is not None and _covers(self._schema, schema):
+            return
+        version = len(self._folder.numbers(_SCHEMA_PREFIX))
+        if version and _covers(self.schema, schema):
+            return
+        if version and not _covers(schema, self.schema):
             raise ValueError(
                 f"{self._folder.path} holds {self.schema.simpleString()}, "
-                f"not {schema.simpleString()}"
+                f"which cannot become {schema.simpleString()}"
             )
+        self._schema = schema.toNullable()
+        self._folder.write_text(f"{_SCHEMA_PREFIX}{version}", self._schema.json())
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Write `rows` as batch `batch_id`, unless that batch is there already."""
@@ -106,8 +118,11 @@ class BatchLog:
         return rows.selectExpr(*map(quoted, names))
 
 
-def _column_types(schema: StructType) -> dict[str, str]:
-    return {field.name: field.dataType.simpleString() for field in schema}
+def _covers(wide: DataType, narrow: DataType) -> bool:
+    """Whether `wide` has every field of `narrow`, with the same type."""
+    if not (isinstance(wide, StructType) and isinstance(narrow, StructType)):
+        return wide.simpleString() == narrow.simpleString()
+    return all(f.name in wide.names and _covers(wide[f.name].dataType, f.dataType) for f in narrow)
 
 
 class CheckedLog(BatchLog):

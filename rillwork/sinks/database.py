@@ -11,6 +11,8 @@ from rillwork.operators.rows import derive
 from rillwork.sinks.upsert_table import DELETED
 from rillwork.sources.databases import JdbcDatabase
 
+_COPY = "staged_copy"
+
 
 def merge_into_database(changes: DataFrame, database: JdbcDatabase, table: str) -> None:
     """Apply changes that have `seq`, `is_deleted` and the table's columns.
@@ -21,28 +23,25 @@ def merge_into_database(changes: DataFrame, database: JdbcDatabase, table: str)
     """
     names = database.declared_schema(table).names
     last = latest_by_key(changes.select("seq", DELETED, *names), [database.key]).drop("seq")
-    staged = derive(last, **{DELETED: f"int({DELETED})"})
+    # A task that is lost after its commit runs again. The clock tells its two copies apart.
+    clock = "bigint(reflect('java.lang.System', 'nanoTime'))"
+    staged = derive(last, **{DELETED: f"int({DELETED})", _COPY: clock})
 
-    target, key, deleted = map(database.quoted, (table, database.key, DELETED))
+    target, key, deleted, copy = map(database.quoted, (table, database.key, DELETED, _COPY))
     staging = database.quoted(f"staging_{uuid.uuid4().hex}")
     columns = ", ".join(map(database.quoted, names))
-    with database.transaction() as connection:
-        # The outer join copies the column types without their NOT NULL constraints.
-        connection.createStatement().execute(
-            f"CREATE TABLE {staging} AS SELECT b.*, 0 AS {deleted} FROM {target} a"
-            f" LEFT JOIN {target} b ON 1 = 0 WHERE 1 = 0"
-            + (" WITH NO DATA" if database.url.startswith("jdbc:derby:") else "")
-        )
+    staged.limit(0).write.jdbc(database.url, staging, "error", database.properties)
     try:
         writer = staged.write.option("numPartitions", database.connections)
         writer.jdbc(database.url, staging, "append", database.properties)
         with database.transaction() as connection:
             statement = connection.createStatement()
             statement.execute(f"DELETE FROM {target} WHERE {key} IN (SELECT {key} FROM {staging})")
-            # DISTINCT, because a task that was lost after its commit writes its rows twice.
             statement.execute(
-                f"INSERT INTO {target} ({columns})"
-                f" SELECT DISTINCT {columns} FROM {staging} WHERE {deleted} = 0"
+                f"""INSERT INTO {target} ({columns}) SELECT {columns} FROM {staging} JOIN
+                    (SELECT {key} AS kept_key, MIN({copy}) AS kept_copy FROM {staging}
+                    GROUP BY {key}) kept ON {key} = kept_key AND {copy} = kept_copy
+                WHERE {deleted} = 0"""
             )
     finally:
         with database.transaction() as connection:

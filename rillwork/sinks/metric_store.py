@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rillwork.functions.sql import literal
 from rillwork.functions.tags import from_tag_set, to_tag_set
 from rillwork.functions.times import from_epoch_nanos, instant, utc_date
-from rillwork.operators.rows import derive, derive_once
+from rillwork.operators.rows import derive
 from rillwork.operators.series import TimeRange
 from rillwork.sinks.upsert_table import UpsertTable
 
@@ -47,16 +47,17 @@ class MetricStore:
         """All points as stored, each with exactly one of its three value columns set."""
         return self._table.read().select(*_KEYS, "point_day", *_VALUES)
 
-    def readings(self, measurement: str, span: TimeRange) -> DataFrame:
+    def readings(self, measurement: str, span: TimeRange | None = None) -> DataFrame:
         """A measurement's numeric points in the layout that panels and alerts read."""
-        first_day, last_day = (utc_date(instant(end)) for end in (span.first, span.last))
         stored = self._table.read().where(
             f"""measurement_dir = {_folder_name(literal(measurement))}
-            AND point_day >= {first_day} AND point_day <= {last_day}
             AND measurement = {literal(measurement)} AND value_string IS NULL"""
         )
-        timed = derive(stored, point_ts=from_epoch_nanos("time_ns")).where(span.holds())
-        return derive_once(timed, _tags=from_tag_set("tag_set")).selectExpr(
+        timed = derive(stored, point_ts=from_epoch_nanos("time_ns"))
+        if span is not None:
+            first, last = (utc_date(instant(end)) for end in (span.first, span.last))
+            timed = timed.where(f"point_day >= {first} AND point_day <= {last} AND {span.holds()}")
+        return derive(timed, _tags=from_tag_set("tag_set")).selectExpr(
             "seq",
             "measurement",
             "get(filter(_tags, _tag -> _tag.tag_name = 'host'), 0).tag_value AS host",

@@ -59,7 +59,9 @@ class UpsertTable:
         current = self.read_before(None)
         return self.changes.read().drop(DELETED) if current is None else current
 
-    def read_before(self, batch_id: int | None, keys_of: DataFrame | None = None) -> DataFrame | None:
+    def read_before(
+        self, batch_id: int | None, keys_of: DataFrame | None = None
+    ) -> DataFrame | None:
         """The rows as they stood before a batch, or None if no batch came earlier.
 
         `keys_of` narrows the read to the keys that it holds, before anything is shuffled.

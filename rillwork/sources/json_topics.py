@@ -64,8 +64,8 @@ def uniform_json(records: DataFrame, entities: Sequence[Entity]) -> DataFrame:
     """Rewrite each value with exactly its class's fields. Tombstones stay, malformed values go."""
     parsed = with_fields(subscribe(records, *[entity.name for entity in entities]))
     rewritten = choose("topic", {each.name: compact_json(entity_row(each)) for each in entities})
-    kept = parsed.where("status <> 'rejected'")
-    return derive(kept, record_value=f"IF(status = 'ok', {rewritten}, NULL)").select(records.columns)
+    uniform = derive(parsed, record_value=f"IF(status = 'ok', {rewritten}, NULL)")
+    return uniform.where("status <> 'rejected'").select(records.columns)
 
 
 def _fault(entity: Entity) -> str:

@@ -28,7 +28,9 @@ def reader_options(
     return {"kafka.bootstrap.servers": servers, "startingOffsets": offsets, **chosen}
 
 
-def from_kafka_rows(rows: DataFrame, key_type: str = "string", value_type: str = "string"):
+def from_kafka_rows(
+    rows: DataFrame, key_type: str = "string", value_type: str = "string"
+) -> DataFrame:
     """Rename the source's columns. The offset serves as `seq`, as a key keeps its partition."""
     return rows.selectExpr(
         "offset AS seq",

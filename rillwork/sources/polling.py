@@ -69,7 +69,8 @@ def taken_by_polls(sightings: DataFrame, cursor: CursorColumns, topic: str) -> D
     rows = materialize(derive(dated, topic=literal(topic)))
     reached = aggregate(rows, ["topic", "poll_ts"], _cursor=f"max({cursor.position})")
     cursors = derive(reached, _cursor=f"max(_cursor) OVER (PARTITION BY topic {_EARLIER_POLLS})")
-    joined = rows.join(cursors, ["topic", "poll_ts"])
+    # Stored, the cursors have a known size, by which Spark chooses how to join them.
+    joined = rows.join(materialize(cursors), ["topic", "poll_ts"])
     return joined.where(f"_cursor IS NULL OR {cursor.position} > _cursor").drop("_cursor")
 
 

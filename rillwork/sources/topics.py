@@ -50,7 +50,8 @@ def offsets_at_time(records: DataFrame, moment: datetime) -> DataFrame:
 def replay(records: DataFrame, offsets: DataFrame) -> DataFrame:
     """The records, of a batch or a stream, from each partition's `start_offset` on.
 
-    A partition that `offsets` does not list is new, and is read from its earliest record.
+    A partition that `offsets` does not list is new, and is read from its earliest record. Pass
+    stored offsets: Spark then knows their size, and leaves the records unshuffled if it is small.
     """
     located = records.join(offsets, list(PARTITION_KEYS), "left")
     return located.where("start_offset IS NULL OR log_offset >= start_offset")
@@ -65,6 +66,7 @@ class NamedReader:
 
     def consume(self, records: DataFrame) -> bool:
         """Append the records past the stored position, and say whether there were any."""
+        self._output.declare(records.schema)
         batch_id = max(self._positions.changes.batch_ids(), default=-1) + 1
         if batch_id in self._output.batch_ids():
             # The last attempt stopped between writing its records and its position.

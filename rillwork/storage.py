@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -15,6 +16,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
+        self._jvm = spark._jvm
         self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._locate().getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -28,9 +30,11 @@ class Folder:
         """The integers N of all entries named `<prefix>N`, ascending."""
         if not self.has():
             return []
-        names = [entry.getPath().getName() for entry in self._files.listStatus(self._locate())]
-        suffixes = [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
-        return sorted(int(suffix) for suffix in suffixes if suffix.removeprefix("-").isdigit())
+        # One call for the whole listing, however many batches a long-running job has written.
+        apache = self._jvm.org.apache
+        paths = apache.hadoop.fs.FileUtil.stat2Paths(self._files.listStatus(self._locate()))
+        listing = apache.commons.lang3.ArrayUtils.toString(paths)
+        return sorted(map(int, re.findall(rf"/{re.escape(prefix)}(-?\d+)(?=,\w+:/|}}$)", listing)))
 
     @contextmanager
     def publishing(self, name: str) -> Iterator[str]:

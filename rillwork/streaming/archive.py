@@ -89,9 +89,8 @@ class JsonArchive:
         )
 
     def accept(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            self.files.append(batch, batch_id)
-            offsets = batch.select(*PARTITION_KEYS, "log_offset")
+        self.files.append(batch, batch_id)
+        with cached(batch.select(*PARTITION_KEYS, "log_offset")) as offsets:
             self.manifest.add(self._positions.advance(offsets, batch_id), "1", batch_id)
 
 

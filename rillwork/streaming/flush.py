@@ -18,31 +18,36 @@ from rillwork.streaming.run import BatchHandler, Run
 class PeriodicFlusher:
     """Holds each partition's records until its clock reaches the next multiple of `period`.
 
-    `sink` then gets them with that `flush_ts`, and always gets a flush whole. What is still held
-    is stored with every micro-batch, so a stop loses nothing.
+    They then land in the `flushed` folder of the log `buffer`, with that `flush_ts`, and `sink`
+    gets them from there, always a flush whole. What is still `held` lands beside them in the same
+    write, so a stop loses nothing.
     """
 
     def __init__(self, run: Run, period: timedelta, sink: BatchHandler):
+        self.buffer = run.log("buffer", ["state"])
         self._clocks = partition_clocks(run)
-        self._buffer = run.log("buffer")
         self._period, self._sink = period, sink
-        run.on_close(self._flush_rest)
+        run.on_close(lambda batch_id: self._flush(self._held_before(batch_id), "true", batch_id))
 
     def accept(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
             clocked = self._clocks.advance(batch, batch_id)
             fresh = derive(clocked, flush_ts=bucket_end("stream_ts", self._period))
             waiting = union_all(fresh.drop("stream_ts"), self._held_before(batch_id))
-            with cached(waiting.join(self._clocks.after(batch_id), list(PARTITION_KEYS))) as timed:
-                self._sink(timed.where("flush_ts <= stream_ts").drop("stream_ts"), batch_id)
-                self._buffer.append(timed.where("flush_ts > stream_ts").drop("stream_ts"), batch_id)
+            timed = waiting.join(self._clocks.after(batch_id), list(PARTITION_KEYS))
+            self._flush(timed, "flush_ts <= stream_ts", batch_id)
 
-    def _flush_rest(self, batch_id: int) -> None:
-        self._sink(self._held_before(batch_id), batch_id)
+    def _flush(self, waiting: DataFrame, is_due: str, batch_id: int) -> None:
+        sorted_out = derive(waiting, state=f"IF({is_due}, 'flushed', 'held')")
+        self.buffer.append(sorted_out.drop("stream_ts"), batch_id)
+        self._sink(self._records(batch_id, "flushed"), batch_id)
 
     def _held_before(self, batch_id: int) -> DataFrame | None:
-        earlier = self._buffer.batch_ids(before=batch_id)
-        return self._buffer.read(earlier[-1]) if earlier else None
+        earlier = self.buffer.batch_ids(before=batch_id)
+        return self._records(earlier[-1], "held") if earlier else None
+
+    def _records(self, batch_id: int, state: str) -> DataFrame:
+        return self.buffer.read(batch_id).where(f"state = '{state}'").drop("state")
 
 
 def batch_sizes(flushed: DataFrame, keys: Sequence[str] = PARTITION_KEYS) -> DataFrame:

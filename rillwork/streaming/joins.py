@@ -6,7 +6,7 @@ without a partner is let out once no record that could still be accepted can rea
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -15,10 +15,10 @@ from pyspark.sql import DataFrame
 from rillwork.functions.sql import literal
 from rillwork.functions.times import micros
 from rillwork.operators.joins import interval_matches, interval_unmatched
-from rillwork.operators.rows import derive, union_all
+from rillwork.operators.keyed import PARTITION_KEYS
+from rillwork.operators.rows import union_all
 from rillwork.sinks.batch_log import BATCH_ID
 from rillwork.sources.topics import subscribe
-from rillwork.storage import cached
 from rillwork.streaming.lateness import GRACE, is_too_late, partition_clocks
 from rillwork.streaming.run import CLOSING_BATCH, Run
 
@@ -72,29 +72,24 @@ class Step:
 
 
 class JoinInput:
-    """Reads the topics of a join, and sets malformed and too-late records aside.
+    """Takes in the topics of a join, and sets malformed and too-late records aside.
 
-    `read` adds `status` and the typed columns to raw records.
+    Records come with a `status` and their typed columns, and are logged without a shuffle. Only
+    their positions and times are put in order, to list those that are too late.
     """
 
-    def __init__(
-        self,
-        run: Run,
-        topics: Sequence[str],
-        read: Callable[[DataFrame], DataFrame],
-        grace: timedelta = GRACE,
-    ):
+    def __init__(self, run: Run, topics: Sequence[str], grace: timedelta = GRACE):
         self.log = run.checked_log("records", ["topic"])
+        self.too_late = run.log("too_late")
         self._clocks = partition_clocks(run)
         self._settled = run.bookmark("settled")
-        self._topics, self._read, self._grace = list(topics), read, grace
+        self._topics, self._grace = list(topics), grace
 
     def admit(self, batch: DataFrame, batch_id: int) -> Step:
-        with cached(batch):
-            read = self._read(self._clocks.advance(batch, batch_id))
-            judged = derive(read, status=f"IF({is_too_late(self._grace)}, 'too_late', status)")
-            stored = derive(judged, record_value="IF(status = 'ok', NULL, record_value)")
-            self.log.append(stored, batch_id)
+        self.log.append(batch, batch_id)
+        times = self.log.read(batch_id).select("seq", *PARTITION_KEYS, "record_ts")
+        clocked = self._clocks.advance(times, batch_id)
+        self.too_late.append(clocked.where(is_too_late(self._grace)), batch_id)
 
         was_settled = self._settled_before(batch_id)
         settled = max(was_settled, self._slowest_clock(batch_id) - micros(self._grace))
@@ -113,7 +108,8 @@ class JoinInput:
 
     def records(self, topic: str) -> DataFrame:
         """A topic's accepted records so far, with their `batch_id`."""
-        return subscribe(self.log.read(with_batch_id=True).where("status = 'ok'"), topic)
+        sound = subscribe(self.log.read(with_batch_id=True).where("status = 'ok'"), topic)
+        return sound.join(self.too_late.read(), ["seq", *PARTITION_KEYS], "left_anti")
 
     def _settled_before(self, batch_id: int) -> int:
         saved = self._settled.before(batch_id)

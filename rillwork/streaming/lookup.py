@@ -6,8 +6,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from rillwork.functions.times import instant
 from rillwork.operators.joins import as_of_join
 from rillwork.operators.rows import aggregate, union_all
+from rillwork.operators.series import TimeRange
 from rillwork.streaming.run import Run
 
 
@@ -35,5 +37,9 @@ class TemporalLookup:
         self.joined.merge(joined, batch_id)
 
     def _outdated(self, events: DataFrame, batch_id: int) -> DataFrame:
-        changed = aggregate(self.versions.read(batch_id), self._keys, _since="min(record_ts)")
-        return events.join(changed, self._keys).where("record_ts >= _since").drop("_since")
+        arrived = self.versions.read(batch_id)
+        changed = aggregate(arrived, self._keys, _since="min(record_ts)")
+        # A literal bound lets the scan skip the files of older events.
+        oldest = instant(TimeRange.covering(arrived, "record_ts").first)
+        recent = events.where(f"record_ts >= {oldest}")
+        return recent.join(changed, self._keys).where("record_ts >= _since").drop("_since")

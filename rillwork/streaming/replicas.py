@@ -29,6 +29,10 @@ class Replicas:
         accepted = self.received.accepted(batch_id)
         self._tables.merge(accepted.select(*self._columns, "seq", "is_deleted"), batch_id)
 
+    def changes(self, entity: Entity, batch_id: int) -> DataFrame:
+        """The changes that one batch made to one table."""
+        return self.received.accepted(batch_id).where(f"table_name = {literal(entity.name)}")
+
     def read(self) -> DataFrame:
         """The rows of all tables."""
         return self._tables.read().select(self._columns)

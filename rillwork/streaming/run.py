@@ -40,7 +40,7 @@ class RunOptions:
     final: bool = False
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class _Started:
     query: StreamingQuery
     name: str
@@ -84,7 +84,12 @@ class Run:
         return log.read_stream(with_batch_id)
 
     def start(
-        self, name: str, stream: DataFrame, handle: BatchHandler, every: timedelta | None = None
+        self,
+        name: str,
+        stream: DataFrame,
+        handle: BatchHandler,
+        every: timedelta | None = None,
+        mode: str = "update",
     ) -> None:
         """Hand each micro-batch's new or changed rows to `handle`.
 
@@ -97,7 +102,7 @@ class Run:
                 raise RuntimeError(f"new input for {self._folder.path} after its final run")
             handle(batch, batch_id)
 
-        writer = stream.writeStream.outputMode("update").foreachBatch(handle_unless_closed)
+        writer = stream.writeStream.outputMode(mode).foreachBatch(handle_unless_closed)
         if self._options.every is None:
             writer = writer.trigger(availableNow=True)
         else:
@@ -130,12 +135,15 @@ class Run:
     def _wait(self) -> None:
         """Wait for all queries in turns, so that the failure of any one is seen at once."""
         while self._started:
-            started = self._started.pop(0)
-            if not started.query.awaitTermination(1):
-                self._started.append(started)
-            elif not Folder(self.spark, self.path(f"checkpoints/{started.name}/offsets")).numbers():
-                # No file has landed yet. An empty batch makes the outputs readable.
-                started.handle(self.spark.createDataFrame([], started.stream.schema), -1)
+            for started in list(self._started):
+                if started.query.awaitTermination(1):
+                    self._started.remove(started)
+                    self._prime_if_unused(started)
+
+    def _prime_if_unused(self, started: _Started) -> None:
+        """If no file has landed yet, an empty batch makes the query's outputs readable."""
+        if not Folder(self.spark, self.path(f"checkpoints/{started.name}/offsets")).numbers():
+            started.handle(self.spark.createDataFrame([], started.stream.schema), -1)
 
     def _close(self) -> None:
         ended = self._options.final or self._options.folder is None

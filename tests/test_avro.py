@@ -20,6 +20,7 @@ from rillwork.plans.formats import (
     avro_topic_write,
     row_stream,
     team_change_unwrap,
+    team_current_table,
 )
 from rillwork.sources.avro_topics import SchemaRegistry, read_avro_values
 from rillwork.streaming.run import Run, RunOptions
@@ -58,7 +59,9 @@ def read_datum(data: io.BytesIO, schema: dict):
     if kind == "record":
         return {name: read_datum(data, field) for name, field in schema["fields"].items()}
     if kind == "union":
-        return read_datum(data, dict(enumerate(schema["branches"]))[read_datum(data, {"type": "int"})])
+        return read_datum(
+            data, dict(enumerate(schema["branches"]))[read_datum(data, {"type": "int"})]
+        )
     if kind == "string":
         return take(data, read_datum(data, {"type": "long"})).decode()
     if kind == "double":
@@ -126,7 +129,8 @@ def test_rows_that_do_not_fit_are_quarantined(spark, data_dir, tmp_path):
     result = avro_topic_write(spark, land(tmp_path, "application_writes", writes), options)
     body = varint(1) + text("é") + text("") + varint(epoch_micros(writes[0][-1]) // 1000) + b"\0\0"
     assert rows_of(result) == [(1, 1, b"\0\0\0\x01\x2c" + body)]
-    assert rows_of(Run(spark, "", options).checked_log("topics", ["topic"]).quarantined(), "seq") == [(2,)]
+    kept_aside = Run(spark, "", options).checked_log("topics", ["topic"]).quarantined()
+    assert rows_of(kept_aside, "seq") == [(2,)]
 
 
 def test_an_unregistered_subject_fails(spark, tmp_path):
@@ -153,6 +157,10 @@ def test_unwrap_leaves_rows_and_one_tombstone_per_delete(spark, data_dir, tmp_pa
         seen = run.publish("rows", row_stream(run.checked_log("unwrapped")), run.log("seen"))
     assert rows_of(seen.read(), "seq", "id") == [(row[0], row[3]) for row in expected if not row[2]]
 
+    last = {row[1]: row for row in expected if row[1] is not None}
+    current = sorted((key, seq, *row) for seq, key, deleted, *row in last.values() if not deleted)
+    assert rows_of(team_current_table(spark, data_dir), "key_id", "seq", *columns) == current
+
 
 def test_archive_holds_every_sound_event_in_its_chunk(spark, data_dir, tmp_path, read_message):
     events, chunks = [], []
@@ -163,7 +171,9 @@ def test_archive_holds_every_sound_event_in_its_chunk(spark, data_dir, tmp_path,
     for (partition, schema_id), run in itertools.groupby(events, lambda each: (each[0], each[2])):
         for chunk in itertools.batched([each[1] for each in run], 3):
             key = f"topics/{TEAMS}/partition={partition}/{TEAMS}+{partition}+{chunk[0]:010}.avro"
-            chunks.append((partition, chunk[0], chunk[-1], schema_id, len(chunk), len(chunk) < 3, key))
+            chunks.append(
+                (partition, chunk[0], chunk[-1], schema_id, len(chunk), len(chunk) < 3, key)
+            )
 
     assert rows_of(change_archive_avro(spark, data_dir, RunOptions(str(tmp_path)))) == chunks
 
@@ -202,7 +212,9 @@ def test_versions_combine_by_name_and_unsound_messages_are_rejected(spark):
         foreign + varint(3) + b"\2",
     ]
     registry = SchemaRegistry(frame(registered, "avro_schemas"))
-    read = read_avro_values(frame(records("t", *sound, None, *damaged), "avro_records"), registry, "t")
+    read = read_avro_values(
+        frame(records("t", *sound, None, *damaged), "avro_records"), registry, "t"
+    )
     assert [row[1:] for row in rows_of(read, "seq", "status", "row.id", "row.name")] == [
         ("ok", -1, None),
         ("ok", 2**62, "a"),
@@ -236,7 +248,9 @@ def test_collections_enums_and_unions_decode():
 def test_batch_decoding_agrees_with_row_by_row_decoding_on_damaged_data(data_dir, read_message):
     rng = random.Random(11)
     listed = pq.read_table(f"{data_dir}/avro_schemas.parquet").to_pylist()
-    messages = [row["record_value"] for row in topic_records(data_dir, TEAMS) if row["record_value"]]
+    messages = [
+        row["record_value"] for row in topic_records(data_dir, TEAMS) if row["record_value"]
+    ]
     for registered in listed:
         header = b"\0" + struct.pack(">I", registered["schema_id"])
         bodies = [message[5:] for message in messages if message.startswith(header) and message[5:]]
@@ -244,7 +258,9 @@ def test_batch_decoding_agrees_with_row_by_row_decoding_on_damaged_data(data_dir
         for body in bodies[:]:
             place = rng.randrange(len(body))
             bodies.append(body[:place] + bytes([rng.randrange(128)]) + body[place + 1 :])
-        values, sound = decode(pa.array(bodies, pa.binary()), parse_schema(registered["schema_text"]))
+        values, sound = decode(
+            pa.array(bodies, pa.binary()), parse_schema(registered["schema_text"])
+        )
         found = [fields if ok else {} for fields, ok in zip(values.to_pylist(), sound)]
         assert found == [read_message(header + body)[1] for body in bodies]
 
@@ -255,13 +271,19 @@ def test_encodings_are_the_shortest(spark):
     nullable = parse_schema('["double", "null"]')
     found = evaluate(encode("value", nullable), [-1.25, None], "double")
     assert found == [b"\0" + struct.pack("<d", -1.25), b"\2"]
-    assert evaluate(encode("value", {"type": "float"}), [-1.5], "float") == [struct.pack("<f", -1.5)]
+    assert evaluate(encode("value", {"type": "float"}), [-1.5], "float") == [
+        struct.pack("<f", -1.5)
+    ]
     assert evaluate(encode("value", {"type": "int"}), [2**31, None], "bigint") == [None, None]
 
 
 def test_dumped_optional_values_need_their_wrapper(spark, tmp_path):
     row = {"id": 1, "name": "a", "email": "e", "last_modified": 5}
-    proper = {"after": {"x.Value": row}, "source": {"pos": 4, "snapshot": None}, "ts_ms": {"long": 9}}
+    proper = {
+        "after": {"x.Value": row},
+        "source": {"pos": 4, "snapshot": None},
+        "ts_ms": {"long": 9},
+    }
     bare = {"after": row, "source": {"db": {"string": "a", "b": 1}}, "op": "c", "ts_ms": 9}
     land(tmp_path, "change_records", records("team-dump", proper, bare, "null", None, "{cut"))
     result = avro_dump_ingest(spark, str(tmp_path))

@@ -19,7 +19,7 @@ from tests.build import rows_of
 from tests.compare import assert_same_rows, run_sql, sorted_rows, stated_sql
 
 JOBS = all_jobs()
-USES_PYTHON = {"user_value_mapper", "user_ordered_reducer", "user_processor"}
+USES_PYTHON = {"user_value_mapper", "user_ordered_reducer"}
 
 
 @pytest.mark.parametrize("name", [name for name in JOBS if stated_sql(name)])

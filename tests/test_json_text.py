@@ -59,14 +59,17 @@ def random_json(rng: random.Random, depth: int = 0) -> str:
     scalars = [
         *("null", "true", "0", "-0", "-7", "1.50", "-0.0", "1e3", "2.5E-10", "12345678.5"),
         *("123456789012345678901234567890", '""', '"7"', '"a:1.5,"', '"é🦊"', r'"\u007bx"'),
-        *(r'"{\"a\": 1.50}"', '"[1.0]"', r'"\\uD83E"', r'"a\\"', r'"\/\t\""', r'"\u00011"', r'"\u0002"'),
+        *(r'"{\"a\": 1.50}"', '"[1.0]"', r'"\\uD83E"', r'"a\\"', r'"\/\t\""'),
+        *(r'"\u00011"', r'"\u0002"'),
     ]
     kind = "object" if depth == 0 else rng.choice(["object", "array"] + ["scalar"] * 2 * depth)
     gap = rng.choice(["", "", " ", "\n  "])
     if kind == "scalar":
         return rng.choice(scalars)
     if kind == "array":
-        return "[" + f",{gap}".join(random_json(rng, depth + 1) for _ in range(rng.randrange(3))) + "]"
+        return "[" + f",{gap}".join(
+            random_json(rng, depth + 1) for _ in range(rng.randrange(3))
+        ) + "]"
     names = rng.sample(["alpha", "{beta", "1.50", "🦊 fox", "[list]"], rng.randrange(4))
     members = [f'"{name}"{gap}:{gap}{random_json(rng, depth + 1)}' for name in names]
     return "{" + gap + f"{gap},".join(members) + gap + "}"
@@ -82,7 +85,9 @@ def documents() -> list[str]:
         documents.append(text[:cut] + rng.choice(["", *'{}[]",:.0 \t\\']) + text[cut + 1 :])
         documents.append(text[:cut])
     # Damage can leave half a surrogate pair, which no Spark string can hold.
-    return [text for text in documents if "\ud83e" not in json.dumps(strict(text), ensure_ascii=False)]
+    return [
+        text for text in documents if "\ud83e" not in json.dumps(strict(text), ensure_ascii=False)
+    ]
 
 
 def test_texts_agree_with_a_strict_parser(spark, documents):
@@ -98,7 +103,9 @@ def test_shapes_agree_with_a_strict_parser(spark, documents):
         "nested": as_text("read.`{beta`.alpha"),
         "named": names_field(document("value"), "read", "alpha"),
     }
-    shaped = let("read", as_shape(document("value"), shape), f"IF(read IS NULL, NULL, {struct(parts)})")
+    shaped = let(
+        "read", as_shape(document("value"), shape), f"IF(read IS NULL, NULL, {struct(parts)})"
+    )
     for text, found in zip(documents, evaluate(shaped, documents)):
         parsed, expected = strict(text), None
         if parsed is not None:
@@ -154,7 +161,11 @@ def test_kinds(spark):
 @pytest.mark.parametrize(
     ("type_name", "readable", "unreadable"),
     [
-        ("int", {"-007": -7, "2147483647": 2**31 - 1}, ["2147483648", " 1", "1\n", "+1", "1.0", ""]),
+        (
+            "int",
+            {"-007": -7, "2147483647": 2**31 - 1},
+            ["2147483648", " 1", "1\n", "+1", "1.0", ""],
+        ),
         ("bigint", {"-9223372036854775808": -(2**63)}, ["9223372036854775808", "١", "-"]),
         ("double", {"1.5": 1.5, "-2E3": -2000.0, "7": 7.0}, ["NaN", "Infinity", "1d", ".5", "0x1"]),
         ("boolean", {"true": True, "false": False}, ["TRUE", "yes", "1"]),

@@ -22,11 +22,15 @@ def skewed() -> list[tuple]:
     rng = random.Random(3)
     keys = ["hot"] * 100 + [None] * 60 + [f"key{i}" for i in range(140)]
     positions = rng.sample(range(-(10**12), 10**12), 64_000)
-    return [(seq, rng.choice(keys), rng.choice([None, rng.randrange(-99, 9999)])) for seq in positions]
+    return [
+        (seq, rng.choice(keys), rng.choice([None, rng.randrange(-99, 9999)])) for seq in positions
+    ]
 
 
 def fold_by_hand(rows, start=()):
-    state = defaultdict(lambda: (0, None, None), {key: (n, top, now) for key, n, top, now, _ in start})
+    state = defaultdict(
+        lambda: (0, None, None), {key: (n, top, now) for key, n, top, now, _ in start}
+    )
     for seq, key, value in sorted(rows):
         n, top, was = state[key]
         top = max((each for each in (top, value) if each is not None), default=None)
@@ -53,7 +57,9 @@ def test_hot_keys_are_cut_into_small_slices_and_others_are_not(spark, skewed):
 def test_a_value_carries_over_slices_that_have_none(spark):
     rows = [(seq, "only", 42 if seq == 3 else None) for seq in range(20_000)]
     result = running(frame(rows, COLUMNS), ["key"], ["seq"], was=previous("value"))
-    assert rows_of(result, "seq", "was") == [(seq, 42 if seq > 3 else None) for seq in range(20_000)]
+    assert rows_of(result, "seq", "was") == [
+        (seq, 42 if seq > 3 else None) for seq in range(20_000)
+    ]
 
 
 def test_text_orders_by_code_point_across_slices(spark):
@@ -81,7 +87,9 @@ def test_exact_median_matches_sorting(spark, skewed):
     assert dict(rows_of(found)) == {key: statistics.median(each) for key, each in groups.items()}
 
 
-@pytest.mark.parametrize("reducer", [ROLLING_CHECKSUM, Reducer(lambda result, value: value - result)])
+@pytest.mark.parametrize(
+    "reducer", [ROLLING_CHECKSUM, Reducer(lambda result, value: value - result)]
+)
 def test_a_users_fold_sees_values_in_order(spark, skewed, reducer):
     rows = [row for row in skewed if row[2] is not None] + [(0, "single", -5)]
     expected = {}

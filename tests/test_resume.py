@@ -23,6 +23,7 @@ STREAMING_JOBS = [
     "change_replica_merge",
     "entity_current_table",
     "even_number_sum",
+    "family_hourly_ages",
     "hero_age_table",
     "hero_derived_streams",
     "hero_window_counts",
@@ -40,8 +41,10 @@ STREAMING_JOBS = [
     "overlapping_action_counts",
     "periodic_flush_batches",
     "route_actions",
+    "routed_action_join",
     "running_measurement_count",
     "team_change_unwrap",
+    "team_current_table",
     "topic_merge",
     "user_timer_processor",
 ]
@@ -79,9 +82,10 @@ def test_three_sessions_and_a_crash_equal_one_run(spark, data_dir, tmp_path, mon
     job, landed, folder = all_jobs()[name], tmp_path / "landed", str(tmp_path / "job")
 
     job(spark, land_third(data_dir, landed, 0), RunOptions(folder))
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="lost before"):
+    with monkeypatch.context() as patch:
         fail_after_writing(patch)
-        job(spark, land_third(data_dir, landed, 1), RunOptions(folder))
+        with pytest.raises(StreamingQueryException, match="lost before"):
+            job(spark, land_third(data_dir, landed, 1), RunOptions(folder))
     result = job(spark, land_third(data_dir, landed, 2), RunOptions(folder, final=True))
 
     sql = stated_sql(name)
