@@ -17,6 +17,7 @@ from rillwork.functions.json_text import (
 )
 from rillwork.functions.sql import let, one_of, struct
 from rillwork.operators.entities import ROW_KEYS, table_columns
+from rillwork.operators.joins import lookup_join
 from rillwork.operators.keyed import latest_by_key
 from rillwork.operators.rows import aggregate, derive, union_all, unpack
 
@@ -97,7 +98,7 @@ def dangling_rows(rows: DataFrame) -> DataFrame:
         team_id="max(team_id)",
     )
     teams = rows.where("table_name = 'Team'").selectExpr("id AS team_id", "true AS has_team")
-    findings = paired.join(teams, "team_id", "left").selectExpr(
+    findings = lookup_join(paired, teams, ["team_id"], "left", spread_by="id").selectExpr(
         "id",
         """stack(3,
             'member_without_team', team_id, has_member AND has_team IS NULL,

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 
 from rillwork.functions.sql import quoted
 from rillwork.functions.times import bucket_end, epoch_micros, micros, next_multiple, shifted
+from rillwork.operators.joins import lookup_join
 from rillwork.operators.rows import aggregate, derive, join_keys
 from rillwork.operators.series import TimeRange, by_bucket, is_metric, on_grid, readings
 
@@ -98,7 +99,7 @@ def learn_thresholds(points: DataFrame, keys: Sequence[str], deviations: float =
 
 def count_exceedances(points: DataFrame, thresholds: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add to each threshold how many readings it scored, and how many were above it."""
-    scored = join_keys(points, thresholds.select(*keys, "threshold"), keys, "inner")
+    scored = lookup_join(points, thresholds.select(*keys, "threshold"), keys, "inner")
     counts = aggregate(
         scored, keys, scored_count="count(*)", alert_count="count_if(reading > threshold)"
     )

@@ -1,4 +1,4 @@
-"""Joins by key and time.
+"""Joins by key, and by key and time.
 
 A *side* of an interval join has the columns `join_key` and `joined_ts`, and others whose names
 the other side does not use. A result is a side again, so joins chain.
@@ -12,14 +12,35 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rillwork.functions.json_text import compact_json
 from rillwork.functions.sql import quoted
 from rillwork.functions.times import duration_text, floor_div, micros
 from rillwork.operators.ordered import latest, running
-from rillwork.operators.rows import aggregate, derive, union_all
+from rillwork.operators.rows import aggregate, derive, join_keys, union_all
 
+MAX_BROADCAST_BYTES = 32 * 2**20
+
+_SALTS = 1024
 _TIME = "unix_micros(joined_ts)"
 
 
+def lookup_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, spread_by: str = "seq"
+) -> DataFrame:
+    """Join rows, among which a key may be hot, with a table that has each key at most once.
+
+    The table is measured, and broadcast if it is small. Otherwise each key's rows are salted by
+    the column `spread_by`, and a table row is copied to just the salts that its key occurs with.
+    Null equals null. Both sides may be read twice, and `rows` must not be a stream.
+    """
+    (size,) = table.selectExpr(f"sum(octet_length({compact_json('struct(*)')}))").first()
+    if (size or 0) <= MAX_BROADCAST_BYTES:
+        return join_keys(rows, F.broadcast(table), keys, how)
+    salted = derive(rows, _salt=f"pmod(xxhash64({quoted(spread_by)}), {_SALTS})")
+    copies = join_keys(salted.select(*keys, "_salt").distinct(), table, keys, "inner")
+    return join_keys(salted, copies, [*keys, "_salt"], how).drop("_salt")
+
+
 def interval_matches(left: DataFrame, right: DataFrame, within: timedelta) -> DataFrame:
     """Pairs with equal, non-null keys at most `within` apart; a pair's time is the later one.
 

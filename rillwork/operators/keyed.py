@@ -32,6 +32,13 @@ def earliest_by_key(rows: DataFrame, keys: Sequence[str], order: str = "seq") ->
     return _one_per_key(rows, keys, "min_by", order)
 
 
+def mark_one_per_key(rows: DataFrame, keys: Sequence[str], pick: str, flag: str) -> DataFrame:
+    """Add a `flag` that is true for the row whose `seq` the aggregate `pick` gives for its key."""
+    picked = aggregate(rows, keys, seq=pick).selectExpr("seq", f"true AS {quoted(flag)}")
+    # Joining back by seq, which is unique, keeps a hot key from gathering in one task.
+    return rows.join(picked, "seq", "left").fillna(False, [flag])
+
+
 def first_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], count: int) -> DataFrame:
     """Each key's first `count` rows, numbered from 1 in `row_no`."""
     # Up to this limit Spark trims each task's rows before the shuffle, which defuses hot keys.

@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from rillwork.functions.sql import literal
+from rillwork.operators.joins import lookup_join
 from rillwork.operators.rows import aggregate, derive
 from rillwork.storage import materialize
 
@@ -58,10 +59,10 @@ def _learn_patterns(texts: DataFrame, rarity: float) -> DataFrame:
         "text_id", "weight", "line_no", "length", "posexplode(words) AS (position, word)"
     )
     place = ["length", "position", "word"]
-    frequencies = aggregate(words, place, frequency="sum(weight)")
+    frequencies = materialize(aggregate(words, place, frequency="sum(weight)"))
     # The words of one line, and the lines of one message, are bounded by the message's size.
     counted = aggregate(
-        words.join(frequencies, place),
+        lookup_join(words, frequencies, place, "inner", spread_by="text_id"),
         ["text_id", "line_no"],
         words="sort_array(collect_list(struct(position, word, frequency)))",
         ranked=f"sort_array(collect_list(IF(word = '{WILDCARD}', NULL, frequency)))",

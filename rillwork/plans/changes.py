@@ -29,6 +29,7 @@ from rillwork.operators.change_history import (
     with_change_id,
 )
 from rillwork.operators.entities import read_dump
+from rillwork.operators.keyed import mark_one_per_key
 from rillwork.operators.routing import peek
 from rillwork.operators.rows import aggregate, derive, derive_once
 from rillwork.sources.json_topics import field
@@ -80,10 +81,7 @@ def change_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     records = subscribe(read_table(spark, data_dir, "change_records"), MEMBER_CHANGES)
     keyed = with_system_columns(derive(flatten_wrapped(records, MEMBER_COLUMNS), record_key="id"))
     flat = materialize(keyed.select("seq", "rowtime", "rowkey", "cdc_operation", *MEMBER_COLUMNS))
-    # Joining back by seq, which is unique, keeps a hot id from gathering in one task.
-    current = aggregate(flat.where("id IS NOT NULL"), ["id"], seq="max(seq)")
-    marked = flat.join(current.selectExpr("seq", "true AS is_current"), "seq", "left")
-    return marked.fillna(False, ["is_current"])
+    return mark_one_per_key(flat, ["id"], "max(seq) FILTER (WHERE id IS NOT NULL)", "is_current")
 
 
 def change_field_diff(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rillwork.domain import ENTITIES, MEMBER, TEAM
-from rillwork.operators.keyed import PARTITION_KEYS, rekey
+from rillwork.operators.keyed import PARTITION_KEYS, mark_one_per_key, rekey
 from rillwork.operators.ordered import running, total
-from rillwork.operators.rows import aggregate, derive
+from rillwork.operators.rows import derive
 from rillwork.sources.json_topics import check_entities, read_json, uniform_json
 from rillwork.sources.tables import read_table
 from rillwork.sources.topics import subscribe
@@ -37,10 +37,7 @@ def entity_json_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     checked = check_entities(read_table(spark, data_dir, "entity_records"), ENTITIES)
     failing = checked.where("reason IS NOT NULL")
     faults = materialize(failing.select("seq", *PARTITION_KEYS, "log_offset", "reason"))
-    stops = aggregate(faults, PARTITION_KEYS, stop_offset="min(log_offset)")
-    return faults.join(stops, list(PARTITION_KEYS)).selectExpr(
-        *faults.columns, "log_offset = stop_offset AS stops_reader"
-    )
+    return mark_one_per_key(faults, PARTITION_KEYS, "min_by(seq, log_offset)", "stops_reader")
 
 
 def entity_json_publish(

@@ -21,7 +21,7 @@ from rillwork.functions.sql import literal
 from rillwork.functions.times import duration_text
 from rillwork.operators.actions import parse_actions, route
 from rillwork.operators.change_events import flatten_wrapped
-from rillwork.operators.joins import interval_matches
+from rillwork.operators.joins import interval_matches, lookup_join
 from rillwork.operators.rows import derive
 from rillwork.sinks.batch_log import BATCH_ID, BatchLog
 from rillwork.sources.json_topics import entity_row, field, raw_only_if_rejected, with_fields
@@ -278,6 +278,10 @@ def action_team_lookup(
             "seq", "operation", "id AS member_id", f"{field('teamId', 'bigint', 'object')} team_id"
         )
         teams = read_table(spark, data_dir, TEAM.dump).selectExpr("id team_id", "name team_name")
-        named = members.join(teams, "team_id", "left").select(*members.columns, "team_name")
-        enriched = run.publish("lookup", named, run.log("enriched"))
+        enriched = run.log("enriched")
+
+        def enrich(batch: DataFrame, batch_id: int) -> None:
+            enriched.append(lookup_join(batch, teams, ["team_id"], "left"), batch_id)
+
+        run.start("lookup", members, enrich)
     return enriched.read()

@@ -10,6 +10,7 @@ from pyspark.sql.types import IntegralType, StructType, TimestampType
 
 from rillwork.functions.sql import literal, quoted
 from rillwork.functions.times import bucket_end, instant
+from rillwork.operators.joins import lookup_join
 from rillwork.operators.keyed import latest_by_key
 from rillwork.operators.rows import aggregate, derive
 from rillwork.storage import materialize
@@ -69,8 +70,7 @@ def taken_by_polls(sightings: DataFrame, cursor: CursorColumns, topic: str) -> D
     rows = materialize(derive(dated, topic=literal(topic)))
     reached = aggregate(rows, ["topic", "poll_ts"], _cursor=f"max({cursor.position})")
     cursors = derive(reached, _cursor=f"max(_cursor) OVER (PARTITION BY topic {_EARLIER_POLLS})")
-    # Stored, the cursors have a known size, by which Spark chooses how to join them.
-    joined = rows.join(materialize(cursors), ["topic", "poll_ts"])
+    joined = lookup_join(rows, materialize(cursors), ["topic", "poll_ts"], "inner", cursor.id)
     return joined.where(f"_cursor IS NULL OR {cursor.position} > _cursor").drop("_cursor")
 
 

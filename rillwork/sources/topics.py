@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from rillwork.functions.sql import one_of
 from rillwork.functions.text import matches_whole
 from rillwork.functions.times import instant
+from rillwork.operators.joins import lookup_join
 from rillwork.operators.keyed import PARTITION_KEYS
 from rillwork.operators.rows import aggregate, derive
 from rillwork.sinks.batch_log import BatchLog
@@ -48,12 +49,11 @@ def offsets_at_time(records: DataFrame, moment: datetime) -> DataFrame:
 
 
 def replay(records: DataFrame, offsets: DataFrame) -> DataFrame:
-    """The records, of a batch or a stream, from each partition's `start_offset` on.
+    """The records from each partition's `start_offset` on.
 
-    A partition that `offsets` does not list is new, and is read from its earliest record. Pass
-    stored offsets: Spark then knows their size, and leaves the records unshuffled if it is small.
+    A partition that `offsets` does not list is new, and is read from its earliest record.
     """
-    located = records.join(offsets, list(PARTITION_KEYS), "left")
+    located = lookup_join(records, offsets, PARTITION_KEYS, "left")
     return located.where("start_offset IS NULL OR log_offset >= start_offset")
 
 

@@ -8,6 +8,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 
 from rillwork.functions.times import bucket_end
+from rillwork.operators.joins import lookup_join
 from rillwork.operators.keyed import PARTITION_KEYS
 from rillwork.operators.rows import aggregate, derive, union_all
 from rillwork.storage import cached
@@ -34,7 +35,7 @@ class PeriodicFlusher:
             clocked = self._clocks.advance(batch, batch_id)
             fresh = derive(clocked, flush_ts=bucket_end("stream_ts", self._period))
             waiting = union_all(fresh.drop("stream_ts"), self._held_before(batch_id))
-            timed = waiting.join(self._clocks.after(batch_id), list(PARTITION_KEYS))
+            timed = lookup_join(waiting, self._clocks.after(batch_id), PARTITION_KEYS, "inner")
             self._flush(timed, "flush_ts <= stream_ts", batch_id)
 
     def _flush(self, waiting: DataFrame, is_due: str, batch_id: int) -> None:

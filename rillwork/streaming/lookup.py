@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from rillwork.functions.times import instant
-from rillwork.operators.joins import as_of_join
+from rillwork.operators.joins import as_of_join, lookup_join
 from rillwork.operators.rows import aggregate, union_all
 from rillwork.operators.series import TimeRange
 from rillwork.streaming.run import Run
@@ -32,7 +32,7 @@ class TemporalLookup:
         due, known = self.events.read(batch_id), self.versions.read()
         if earlier := self.events.batch_ids(before=batch_id):
             due = union_all(due, self._outdated(self.events.read(*earlier), batch_id))
-            known = known.join(due.select(*self._keys).distinct(), self._keys, "left_semi")
+            known = lookup_join(known, due.select(*self._keys).distinct(), self._keys, "left_semi")
         joined = as_of_join(due, known, self._keys, "unix_micros(record_ts)", self._columns)
         self.joined.merge(joined, batch_id)
 
@@ -42,4 +42,5 @@ class TemporalLookup:
         # A literal bound lets the scan skip the files of older events.
         oldest = instant(TimeRange.covering(arrived, "record_ts").first)
         recent = events.where(f"record_ts >= {oldest}")
-        return recent.join(changed, self._keys).where("record_ts >= _since").drop("_since")
+        affected = lookup_join(recent, changed.dropna(), self._keys, "inner")
+        return affected.where("record_ts >= _since").drop("_since")

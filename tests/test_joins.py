@@ -4,12 +4,24 @@ from datetime import timedelta
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from rillwork.operators.joins import as_of_join, interval_outer_join
+from rillwork.operators import joins
+from rillwork.operators.joins import as_of_join, interval_outer_join, lookup_join
 from rillwork.plans import stream_joins
 from rillwork.streaming.run import Run, RunOptions
 from tests.build import HOUR, at, event, frame, land, record, rows_of, wrapped
 
 
+@pytest.mark.parametrize("fits", [True, False])
+def test_a_lookup_is_broadcast_only_if_it_fits_and_else_salted(spark, monkeypatch, fits):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 1000 if fits else 10)
+    names = {1: "hot", 2: None, None: "no key", 99: "unused"}
+    rows = [(seq, [1, 1, 1, 2, 3, None][seq % 6]) for seq in range(3000)] + [(0, 1)]
+    table = frame(list(names.items()), "key int, name string")
+    joined = lookup_join(frame(rows, "seq bigint, key int"), table, ["key"], "left")
+    assert rows_of(joined) == [(seq, key, names.get(key)) for seq, key in sorted(rows)]
+    assert ("_salt" in joined._jdf.queryExecution().analyzed().toString()) != fits
+
+
 @pytest.mark.parametrize("reach", [0, 1, 7])
 def test_interval_join_matches_comparing_all_pairs(spark, reach):
     rng = random.Random(reach)
