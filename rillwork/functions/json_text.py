@@ -45,22 +45,25 @@ def _replace(text: str, pattern: str, replacement: str) -> str:
 
 
 def _mark_strings(text: str, starting_with: str) -> str:
+    """Mark the string values that start with a match. Each step skips whole tokens up to one."""
     skipped = rf'[^"]++|"(?!{starting_with}){_REST_OF_STRING}|"{_REST_OF_STRING}\s*+:'
     return _replace(text, rf'\G((?:{skipped})*+)"({_REST_OF_STRING})', f'$1"\\{_STRING_MARK}$2')
 
 
 def _mark_numbers(text: str) -> str:
+    """Turn every number but a plain integer into a marked string, which keeps its spelling."""
     skipped = rf'[^"\d-]++|"{_REST_OF_STRING}|(?!-0)-?\d++(?![.eE])'
     pattern = rf"\G((?:{skipped})*+)({_NUMBER})(?=\s*+[,}}\]])"
     return _replace(text, pattern, f'$1"\\{_NUMBER_MARK}$2"')
 
 
 def _unmark_nested(member: str) -> str:
+    """The compact JSON of a nested object or array, with the marks within it undone."""
     marks = f'(?<=[:,\\[])(?:"\\{_NUMBER_MARK}([^"]*+)"(?!:)|(")\\{_STRING_MARK})'
     # Nested values come back with surrogate pairs escaped. Quoting all other escapes and
     # reading the result as one JSON string turns just those back into characters.
-    quoted = f"to_json(array({_replace(member, marks, '$1$2')}))"
-    unescaped = _replace(quoted, r"(\\{4})|\\(\\uD)", "$1$2")
+    as_string = f"to_json(array({_replace(member, marks, '$1$2')}))"
+    unescaped = _replace(as_string, r"(\\{4})|\\(\\uD)", "$1$2")
     return f"get_json_object({unescaped}, '$[0]')"
 
 

@@ -27,6 +27,7 @@ from rillwork.operators.rows import derive, derive_once, unpack
 
 def open_envelopes(records: DataFrame) -> DataFrame:
     """Add `is_wrapped`, `is_tombstone` and `content`: an envelope's payload, else the value."""
+    # Only a value that may spell `payload`, plainly or with escapes, is parsed as an envelope.
     possible = r"""startswith(_document, '{"schema"') OR contains(_document, '"payload"')
         OR contains(_document, '\\u00')"""
     envelope = as_shape("_document", {"schema": {}, "payload": MEMBER})
@@ -41,7 +42,7 @@ def open_envelopes(records: DataFrame) -> DataFrame:
         document("record_value"),
         let("_envelope", f"IF({possible}, {envelope}, NULL)", opened),
     )
-    return unpack(records, read)
+    return unpack(records.drop("is_tombstone"), read)
 
 
 def parse_events(

@@ -5,15 +5,22 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rillwork.functions.sql import quoted, struct
 
+# SQL text or a column.
+Expression = str | Column
 
-def derive(rows: DataFrame, /, **columns: str) -> DataFrame:
-    """Add or replace columns, each given as SQL text."""
-    return rows.withColumns({name: F.expr(value) for name, value in columns.items()})
+
+def _column(value: Expression) -> Column:
+    return F.expr(value) if isinstance(value, str) else value
+
+
+def derive(rows: DataFrame, /, **columns: Expression) -> DataFrame:
+    """Add or replace columns."""
+    return rows.withColumns({name: _column(value) for name, value in columns.items()})
 
 
 def derive_once(rows: DataFrame, /, **columns: str) -> DataFrame:
@@ -32,10 +39,9 @@ def unpack(rows: DataFrame, fields: str) -> DataFrame:
     return rows.selectExpr("*", f"inline(array({fields}))")
 
 
-def aggregate(rows: DataFrame, keys: Sequence[str], /, **columns: str) -> DataFrame:
-    """One row per key, with aggregates given as SQL text."""
-    named = [F.expr(f"{value} AS {quoted(name)}") for name, value in columns.items()]
-    return rows.groupBy(*keys).agg(*named)
+def aggregate(rows: DataFrame, keys: Sequence[str], /, **columns: Expression) -> DataFrame:
+    """One row per key, with the given aggregates."""
+    return rows.groupBy(*keys).agg(*[_column(value).alias(name) for name, value in columns.items()])
 
 
 def union_all(*parts: DataFrame | None) -> DataFrame:

@@ -33,7 +33,10 @@ def _row_changes(records: DataFrame, columns: dict[str, str]) -> DataFrame:
 
 
 def entity_json_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every record that a strict reader refuses, and mark each partition's first one."""
+    """List every record that a strict reader refuses, and mark each partition's first one.
+
+    `sources.json_topics.read_strictly` is that reader: it fails on such a record and names it.
+    """
     checked = check_entities(read_table(spark, data_dir, "entity_records"), ENTITIES)
     failing = checked.where("reason IS NOT NULL")
     faults = materialize(failing.select("seq", *PARTITION_KEYS, "log_offset", "reason"))

@@ -17,8 +17,7 @@ from rillwork.operators.rows import aggregate, derive, derive_once, union_all
 from rillwork.operators.series import NEWEST_READING, TimeRange, by_bucket, readings
 from rillwork.plans.dashboards import CONTAINER_CPU_PANEL
 from rillwork.sinks.metric_store import MetricStore
-from rillwork.sources.json_topics import raw_only_if_rejected
-from rillwork.sources.metric_points import parse_lines
+from rillwork.sources.metric_points import parse_lines, rejected_lines
 from rillwork.sources.tables import read_table
 from rillwork.storage import cached
 from rillwork.streaming.flush import PeriodicFlusher, batch_sizes
@@ -68,15 +67,14 @@ def metric_store_load(
 
 
 def _start_store(run: Run, records: DataFrame, reader: str) -> MetricStore:
-    received = run.checked_log("received")
+    quarantine = run.log("quarantine")
     store = MetricStore(run.spark, run.path("metrics"))
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        received.append(batch, batch_id)
-        store.upsert(received.accepted(batch_id), batch_id)
+        quarantine.append(rejected_lines(batch), batch_id)
+        store.upsert(parse_lines(batch), batch_id)
 
-    lines = parse_lines(records).where("status <> 'blank'")
-    run.start(reader, raw_only_if_rejected(lines), load)
+    run.start(reader, records, load)
     return store
 
 

@@ -14,9 +14,10 @@ from rillwork.operators.rows import derive, union_all
 from rillwork.sources.tables import read_table
 from rillwork.sources.topics import (
     NamedReader,
-    offsets_at_time,
+    Start,
     partition_profile,
     replay,
+    start_offsets,
     subscribe,
 )
 from rillwork.storage import cached, materialize
@@ -121,11 +122,14 @@ def topic_copy_resume(
 
 
 def topic_replay_from_position(
-    spark: SparkSession, data_dir: str, joined: datetime = datetime(2025, 3, 4, tzinfo=UTC)
+    spark: SparkSession, data_dir: str, start: Start = datetime(2025, 3, 4, tzinfo=UTC)
 ) -> DataFrame:
-    """Replay the JSON topics from the offsets at which a reader joined, late records included."""
+    """Replay the JSON topics from the offsets at which a reader joined, late records included.
+
+    `start` is a time, `earliest`, `latest`, or rows of topic, partition_no and start_offset.
+    """
     records = read_table(spark, data_dir, "json_records")
-    return replay(records, materialize(offsets_at_time(records, joined))).select(
+    return replay(records, materialize(start_offsets(records, start))).select(
         *PARTITION_KEYS, "log_offset", "start_offset", "record_ts", "record_key", "record_value"
     )
 

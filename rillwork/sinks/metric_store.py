@@ -10,6 +10,7 @@ from rillwork.functions.times import from_epoch_nanos, instant, utc_date
 from rillwork.operators.rows import derive
 from rillwork.operators.series import TimeRange
 from rillwork.sinks.upsert_table import UpsertTable
+from rillwork.sources.metric_points import line_points
 
 _KEYS = ["measurement", "tag_set", "field", "time_ns"]
 _FOLDERS = ["measurement_dir", "point_day"]
@@ -32,7 +33,7 @@ class MetricStore:
 
     def upsert(self, samples: DataFrame, batch_id: int) -> None:
         """Store rows with seq, measurement, tags, time_ns and an array of typed `fields`."""
-        points = samples.selectExpr(
+        keyed = samples.selectExpr(
             "seq",
             "measurement",
             f"{to_tag_set('tags')} AS tag_set",
@@ -40,8 +41,8 @@ class MetricStore:
             f"{_folder_name('measurement')} AS measurement_dir",
             f"{utc_date(from_epoch_nanos('time_ns'))} AS point_day",
             "fields",
-        ).selectExpr("*", "inline(fields)")
-        self._table.merge(points.drop("fields"), batch_id)
+        )
+        self._table.merge(line_points(keyed), batch_id)
 
     def points(self) -> DataFrame:
         """All points as stored, each with exactly one of its three value columns set."""

@@ -7,71 +7,90 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from rillwork.functions.json_text import as_text, parse_object, text_at
-from rillwork.functions.sql import literal, one_of, struct
+from rillwork.functions.sql import let, literal, one_of, struct
 from rillwork.functions.tags import ESCAPED_NAME, from_tag_set, unescape
 from rillwork.operators.json_tree import explode_members
-from rillwork.operators.rows import derive, derive_once
+from rillwork.operators.rows import derive, derive_once, unpack
 
 # A line is `measurement[,tag=value]... field=value[,field=value]... time_ns`.
 _STRING = r'"(?:[^"\\\n]++|\\["\\]?+)*+"'
 _NUMBER = r"-?\d++(?:i|(?:\.\d++)?+(?:[eE][+-]?\d++)?+)"
-_FIELD = f"{ESCAPED_NAME}=(?:{_STRING}|{_NUMBER})"
 _SERIES = f"{ESCAPED_NAME}(?:,{ESCAPED_NAME}={ESCAPED_NAME})*+"
-_LINE = literal(rf"\A({_SERIES}) {_FIELD}(?:,{_FIELD})*+ -?\d++\n?\z")
 _NEXT_FIELD = literal(rf"\G({ESCAPED_NAME})=({_STRING}|{_NUMBER}),?")
 _MEASUREMENT = literal(rf"\A{ESCAPED_NAME}")
 _STRING_ESCAPE = literal(r'\\(["\\])')
 _NOT_BLANK = literal(r"\S")
 
 
-def parse_lines(records: DataFrame) -> DataFrame:
-    """Add `measurement`, `tags`, `fields`, `time_ns` and `status`: ok, blank or rejected.
+def _line_pattern(number: str, time: str) -> str:
+    field = f"{ESCAPED_NAME}=(?:{_STRING}|{number})"
+    return literal(rf"\A({_SERIES}) {field}(?:,{field})*+ {time}\n?\z")
+
+
+_LINE = _line_pattern(_NUMBER, r"-?\d++")
+# A line whose numbers are too short to overflow is valid without being taken apart.
+_SURELY_VALID = _line_pattern(r"-?\d{1,18}+(?:i|\.\d++)?+", r"[1-8]\d{0,18}+")
+
+
+def check_lines(records: DataFrame) -> DataFrame:
+    """Add `status` (ok, blank or rejected) and a line's parts: `series`, `fields` and `time_ns`.
 
-    Each field has its name and one of value_long, value_double and value_string. Within a line,
-    the first of a repeated tag and the last of a repeated field count.
+    Each field has its name and one of value_long, value_double and value_string. Of a repeated
+    field the last counts.
     """
-    matched = derive_once(records, _series=f"regexp_extract(record_value, {_LINE}, 1)")
     rest = "substr(record_value, length(_series) + 2)"
-    cut = derive_once(
-        matched,
-        _measurement=f"regexp_extract(_series, {_MEASUREMENT}, 0)",
-        _names=f"reverse(regexp_extract_all({rest}, {_NEXT_FIELD}, 1))",
-        _values=f"reverse(regexp_extract_all({rest}, {_NEXT_FIELD}, 2))",
-    )
-    unquoted = "substr(_value, 2, length(_value) - 2)"
-    typed_field = struct(
+    names, values = (f"regexp_extract_all({rest}, {_NEXT_FIELD}, {group})" for group in (1, 2))
+    time = "try_cast(substring_index(record_value, ' ', -1) AS long)"
+    parts = struct(
         {
-            "field": unescape("_name"),
-            "value_long": "IF(endswith(_value, 'i'), try_cast(replace(_value, 'i') AS long), NULL)",
-            "value_double": """IF(endswith(_value, 'i') OR endswith(_value, '"'),
-                NULL, double(_value))""",
-            "value_string": f"""IF(startswith(_value, '"'),
-                regexp_replace({unquoted}, {_STRING_ESCAPE}, '$1'), NULL)""",
+            "series": "_series",
+            "fields": f"zip_with({names}, {values}, (_name, _value) -> {_typed_field()})",
+            "time_ns": f"IF(_series = '', NULL, {time})",
         }
     )
-    typed = derive_once(
-        cut,
-        tags=from_tag_set("substr(_series, length(_measurement) + 2)"),
-        _fields=f"zip_with(_names, _values, (_name, _value) -> {typed_field})",
-        time_ns="IF(_series = '', NULL, try_cast(substring_index(record_value, ' ', -1) AS long))",
-    )
+    cut = unpack(records, let("_series", f"regexp_extract(record_value, {_LINE}, 1)", parts))
     in_range = """_f.value_long IS NOT NULL OR _f.value_string IS NOT NULL
         OR abs(_f.value_double) < double('Infinity')"""
-    status = f"""CASE WHEN time_ns IS NOT NULL AND forall(_fields, _f -> {in_range}) THEN 'ok'
+    status = f"""CASE WHEN time_ns IS NOT NULL AND forall(fields, _f -> {in_range}) THEN 'ok'
         WHEN record_value RLIKE {_NOT_BLANK} THEN 'rejected' ELSE 'blank' END"""
-    unrepeated = "filter(_fields, (_f, _i) -> array_position(_names, _names[_i]) = _i + 1)"
-    parsed = derive(
-        typed,
-        measurement=unescape("_measurement"),
-        fields=f"IF(size(array_distinct(_names)) = size(_names), _fields, {unrepeated})",
-        status=status,
+    is_last = "array_position(reverse(fields.field), _f.field) = size(fields) - _i"
+    unrepeated = f"""IF(size(array_distinct(fields.field)) = size(fields),
+        fields, filter(fields, (_f, _i) -> {is_last}))"""
+    return derive(cut, status=status, fields=unrepeated)
+
+
+def _typed_field() -> str:
+    is_long, is_string = "endswith(_value, 'i')", """endswith(_value, '"')"""
+    content = f"regexp_replace(substr(_value, 2, length(_value) - 2), {_STRING_ESCAPE}, '$1')"
+    return struct(
+        {
+            "field": unescape("_name"),
+            "value_long": f"IF({is_long}, try_cast(replace(_value, 'i') AS long), NULL)",
+            "value_double": f"IF({is_long} OR {is_string}, NULL, double(_value))",
+            "value_string": f"IF({is_string}, {content}, NULL)",
+        }
     )
-    return parsed.drop("_series", "_measurement", "_names", "_values", "_fields")
+
+
+def rejected_lines(records: DataFrame) -> DataFrame:
+    """The records that are neither valid lines nor blank."""
+    doubtful = records.where(f"record_value NOT RLIKE {_SURELY_VALID}")
+    return check_lines(doubtful).where("status = 'rejected'").select(records.columns)
+
+
+def parse_lines(records: DataFrame) -> DataFrame:
+    """The valid lines, with `measurement`, `tags`, `fields` and `time_ns`."""
+    valid = check_lines(records).where("status = 'ok'").drop("status")
+    tags = from_tag_set("substr(series, length(_name) + 2)")
+    named = struct({"measurement": unescape("_name"), "tags": tags})
+    name = f"regexp_extract(series, {_MEASUREMENT}, 0)"
+    return unpack(valid, let("_name", name, named)).drop("series")
 
 
 def line_points(lines: DataFrame) -> DataFrame:
-    """One row per field of parsed, valid lines."""
-    return lines.selectExpr("*", "inline(fields)").drop("fields")
+    """One row per field of parsed lines."""
+    # Every line has a field. The outer form keeps Catalyst from adding a filter to check that.
+    return lines.selectExpr("*", "inline_outer(fields)").drop("fields")
 
 
 def json_points(

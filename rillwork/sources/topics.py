@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime
+from typing import Literal
 
 from pyspark.sql import DataFrame
 
@@ -16,6 +17,8 @@ from rillwork.operators.rows import aggregate, derive
 from rillwork.sinks.batch_log import BatchLog
 from rillwork.streaming.run import Run
 
+Start = Literal["earliest", "latest"] | datetime | DataFrame
+
 
 def subscribe(records: DataFrame, *topics: str, pattern: str | None = None) -> DataFrame:
     """The records of the listed topics and of those whose whole name matches `pattern`."""
@@ -30,22 +33,21 @@ def with_system_columns(records: DataFrame) -> DataFrame:
     return derive(records, rowtime="unix_millis(record_ts)", rowkey="string(record_key)")
 
 
-def earliest_offsets(records: DataFrame) -> DataFrame:
-    """Each topic partition's `start_offset` for reading everything."""
-    return aggregate(records, PARTITION_KEYS, start_offset="min(log_offset)")
-
-
-def offsets_after_latest(records: DataFrame) -> DataFrame:
-    """Each topic partition's `start_offset` for reading only what arrives from now on."""
-    return aggregate(records, PARTITION_KEYS, start_offset="max(log_offset) + 1")
-
+def start_offsets(records: DataFrame, start: Start) -> DataFrame:
+    """Each topic partition's `start_offset`.
 
-def offsets_at_time(records: DataFrame, moment: datetime) -> DataFrame:
-    """Each topic partition's first offset at or after `moment`, else the one after its end."""
-    first_since = f"min(IF(record_ts >= {instant(moment)}, log_offset, NULL))"
-    return aggregate(
-        records, PARTITION_KEYS, start_offset=f"coalesce({first_since}, max(log_offset) + 1)"
-    )
+    `start` is `earliest`; `latest`, for only what arrives from now on; a time, for the first
+    record at or after it, or else the latest; or rows that give the offsets.
+    """
+    if isinstance(start, DataFrame):
+        return start
+    after_latest = "max(log_offset) + 1"
+    if isinstance(start, datetime):
+        first_since = f"min(log_offset) FILTER (WHERE record_ts >= {instant(start)})"
+        offset = f"coalesce({first_since}, {after_latest})"
+    else:
+        offset = {"earliest": "min(log_offset)", "latest": after_latest}[start]
+    return aggregate(records, PARTITION_KEYS, start_offset=offset)
 
 
 def replay(records: DataFrame, offsets: DataFrame) -> DataFrame:
@@ -81,7 +83,7 @@ class NamedReader:
         return True
 
     def _commit(self, batch_id: int) -> None:
-        self._positions.merge(offsets_after_latest(self._output.read(batch_id)), batch_id)
+        self._positions.merge(start_offsets(self._output.read(batch_id), "latest"), batch_id)
 
 
 def partition_profile(records: DataFrame, by: Sequence[str] = PARTITION_KEYS) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from rillwork.functions.sql import quoted
 from rillwork.functions.times import bucket_start, shifted
-from rillwork.operators.rows import aggregate, derive, join_keys, union_all
+from rillwork.operators.rows import Expression, aggregate, derive, join_keys, union_all
 from rillwork.sinks.upsert_table import DELETED, UpsertTable
 from rillwork.streaming.run import Run
 
@@ -19,15 +19,15 @@ from rillwork.streaming.run import Run
 class TimerLogic:
     """What to keep for a key, and what to do once `timeout` passes without a record of it.
 
-    on_record: per state column, SQL for the state that one record makes.
+    on_record: per state column, the state that one record makes; it may call a Python UDF.
     merge: per state column, an aggregate that joins states. `first_ts` gives their order.
     on_timer: turns fired states, with key, fired_ts, first_ts and last_ts, into output rows.
         It gives at most one row for each, and keeps the key and fired_ts.
     """
 
     timeout: timedelta
-    on_record: Mapping[str, str]
-    merge: Mapping[str, str]
+    on_record: Mapping[str, Expression]
+    merge: Mapping[str, Expression]
     on_timer: Callable[[DataFrame], DataFrame]
 
 

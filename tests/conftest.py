@@ -16,6 +16,7 @@ def spark(tmp_path_factory):
             "spark.driver.extraJavaOptions": (
                 f"-XX:+UseParallelGC -Xmn256m -Dderby.stream.error.file={scratch}/derby.log"
             ),
+            "spark.buffer.pageSize": "1m",
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
             # An odd zone shows up any result that depends on the session's.
             "spark.sql.session.timeZone": "Asia/Kathmandu",

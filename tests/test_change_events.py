@@ -19,11 +19,11 @@ def without(value: dict, key: str) -> dict:
 
 def test_metric_lines_name_table_operation_id_and_changed_fields(spark, tmp_path):
     cases = {
-        "update,id=6,name=updated nbChanges=1,found=1 1741046400123000000": event(
-            "u", team(6, "Old otters"), team(6, "New newts"), 1741046400123
+        "update,id=60,name=updated nbChanges=1,found=1 1520202662784000000": event(
+            "u", team(60, "Old otters"), team(60, "New newts"), 1520202662784
         ),
-        "delete,id=4 found=1 1000000000": event("d", team(4), None),
-        "insert,id=5 found=1 1000000000": event("c", None, team(5)),
+        "delete,id=46 found=1 1520202505258000000": event("d", team(46), None, 1520202505258),
+        "insert,id=57 found=1 1520202543833000000": event("c", None, team(57), 1520202543833),
         "insert,id=x y found=1 7000000": event("r", 5, team("x y"), "7"),
         "insert found=1 1000000000": event(None, None, {"code": "a"}),
         "update,id=1 nbChanges=0,found=1 1000000000": event("u", team(1), team("1", extra=2)),

@@ -8,7 +8,7 @@ from rillwork.operators.panels import Panel, time_graphs
 from rillwork.operators.series import TimeRange
 from rillwork.plans import dashboards, metric_streams, monitoring
 from rillwork.sinks.metric_store import MetricStore
-from rillwork.sources.metric_points import parse_lines
+from rillwork.sources.metric_points import check_lines, rejected_lines
 from rillwork.streaming.run import RunOptions
 from tests.build import at, frame, land, point, records, rows_of
 
@@ -31,8 +31,9 @@ def test_lines_are_checked_strictly(spark):
         "m,t=" + "\\ " * 50_000 + " f=1 1",
     ]
     lines = frame(records("telegraf", *invalid, *valid, None, "", " \n"), "metric_lines")
-    found = [status for _, status in rows_of(parse_lines(lines), "seq", "status")]
+    found = [status for _, status in rows_of(check_lines(lines), "seq", "status")]
     assert found == ["rejected"] * len(invalid) + ["ok"] * len(valid) + ["blank"] * 3
+    assert [value for _, value in rows_of(rejected_lines(lines), "seq", "record_value")] == invalid
 
 
 def test_the_store_unescapes_and_keeps_the_last_write_per_field(spark, tmp_path):

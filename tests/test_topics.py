@@ -1,9 +1,11 @@
 import json
+from datetime import timedelta
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from rillwork.functions.text import first_word, utf16_length
 from rillwork.operators.keyed import compact
@@ -13,9 +15,10 @@ from rillwork.plans.archives import change_archive_json
 from rillwork.sinks.upsert_table import UpsertTable
 from rillwork.sources import kafka
 from rillwork.sources.tables import read_table
-from rillwork.sources.topics import NamedReader, earliest_offsets, offsets_after_latest, replay
+from rillwork.sources.topics import NamedReader, replay, start_offsets
 from rillwork.streaming.archive import json_files
 from rillwork.streaming.run import Run, RunOptions
+from rillwork.streaming.timers import TimerLogic
 from tests.build import HOUR, at, evaluate, frame, land, record, records, rows_of
 from tests.compare import assert_same_rows
 
@@ -38,9 +41,9 @@ def test_a_reader_starts_at_the_earliest_after_the_latest_or_at_given_offsets(sp
     known = frame(old, "json_records")
     grown = frame([*old, record(5, "t", "d"), record(6, "t", "e", partition=2)], "json_records")
     given = frame([("t", 0, 3), ("t", 1, 9)], "topic string, partition_no int, start_offset bigint")
-    assert replay(grown, earliest_offsets(known)).count() == 5
-    assert rows_of(replay(grown, offsets_after_latest(known)), "seq") == [(5,), (6,)]
-    assert rows_of(replay(grown, given), "seq") == [(4,), (5,), (6,)]
+    assert replay(grown, start_offsets(known, "earliest")).count() == 5
+    assert rows_of(replay(grown, start_offsets(known, "latest")), "seq") == [(5,), (6,)]
+    assert rows_of(replay(grown, start_offsets(known, given)), "seq") == [(4,), (5,), (6,)]
 
 
 def test_a_named_reader_copies_each_record_once_even_if_it_dies(spark, monkeypatch):
@@ -141,6 +144,21 @@ def test_timers_fire_as_time_passes_and_a_late_record_revises_them(spark, tmp_pa
     assert run(360, final=True) == [(at(0), at(180.001), 4), (at(300), at(420), 2)]
 
 
+def test_a_caller_brings_its_own_record_and_timer_logic(spark, tmp_path):
+    shout = F.pandas_udf(lambda values: values.str.upper(), "string")
+    last_words = TimerLogic(
+        timeout=timedelta(seconds=5),
+        on_record={"said": shout("record_value")},
+        merge={"said": "max_by(said, first_ts)"},
+        on_timer=lambda fired: fired.where("said <> 'BYE'").select("host", "fired_ts", "said"),
+    )
+    heard = [(8, "disk full"), (4, "hello"), (20, "hello"), (21, "bye")]
+    rows = [record(seq, "t", text, "a", second) for seq, (second, text) in enumerate(heard)]
+    data_dir = land(tmp_path, "metric_lines", rows)
+    fired = user_logic.user_timer_processor(spark, data_dir, logic=last_words)
+    assert rows_of(fired) == [("a", at(13), "DISK FULL")]
+
+
 def test_records_map_to_and_from_the_kafka_layout(spark):
     for key_type in ("int", "bigint"):
         rows = [("t", -2, "é"), ("t", 7, None), ("t", None, "")]
