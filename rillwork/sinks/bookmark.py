@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import bisect
 import json
 from typing import Any
 
@@ -26,4 +27,13 @@ class Bookmark:
     def before(self, batch_id: int) -> Any:
         """The last value saved by an earlier batch, or None."""
         earlier = [saved for saved in self._folder.numbers() if saved < batch_id]
-        return json.loads(self._folder.read_text(str(earlier[-1]))) if earlier else None
+        return self._load(earlier[-1]) if earlier else None
+
+    def first_reaching(self, value: Any) -> int:
+        """Of values that never fall, the first batch whose value is at least `value`."""
+        saved = self._folder.numbers()
+        place = bisect.bisect_left(saved, value, key=self._load)
+        return saved[place] if place < len(saved) else self.next_batch_id()
+
+    def _load(self, batch_id: int) -> Any:
+        return json.loads(self._folder.read_text(str(batch_id)))

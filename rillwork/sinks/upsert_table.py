@@ -34,7 +34,9 @@ class UpsertTable:
     ):
         self.keys = list(keys)
         self.changes = BatchLog(spark, f"{path}/changes", partition_by)
-        self._snapshots = BatchLog(spark, f"{path}/snapshots", partition_by)
+        # In key order, a snapshot has few files per folder, and a filter on the key skips most.
+        by_key = [key for key in keys if key not in partition_by]
+        self._snapshots = BatchLog(spark, f"{path}/snapshots", partition_by, order_by=by_key)
         self._order = order
         self._snapshot_every = snapshot_every
 

@@ -31,9 +31,8 @@ def reader_options(
 def from_kafka_rows(
     rows: DataFrame, key_type: str = "string", value_type: str = "string"
 ) -> DataFrame:
-    """Rename the source's columns. The offset serves as `seq`, as a key keeps its partition."""
+    """The source's rows as records. They get their `seq` when they are landed."""
     return rows.selectExpr(
-        "offset AS seq",
         "topic",
         "partition AS partition_no",
         "offset AS log_offset",
@@ -69,13 +68,10 @@ def to_kafka_rows(records: DataFrame) -> DataFrame:
 
 
 def stream_kafka(spark: SparkSession, options: Mapping[str, str], **types: str) -> DataFrame:
+    """The topics that `reader_options` chose, as a stream of records."""
     return from_kafka_rows(spark.readStream.format("kafka").options(**options).load(), **types)
 
 
-def read_kafka(spark: SparkSession, options: Mapping[str, str], **types: str) -> DataFrame:
-    return from_kafka_rows(spark.read.format("kafka").options(**options).load(), **types)
-
-
 def write_kafka(records: DataFrame, servers: str) -> None:
     """Append a batch of records to their topics, at least once."""
     writer = to_kafka_rows(records).write.format("kafka")

@@ -44,14 +44,16 @@ SCHEMAS = {
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    """A table as it stands."""
+    reader = spark.read.schema(SCHEMAS[name]).option("recursiveFileLookup", True)
+    return reader.parquet(f"{data_dir}/{name}.parquet")
 
 
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """A table as a stream of its files, oldest first, including those that land later."""
-    reader = spark.readStream.schema(SCHEMAS[name])
+    reader = spark.readStream.schema(SCHEMAS[name]).option("recursiveFileLookup", True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if not Folder(spark, data_dir).has(f"{name}.parquet"):

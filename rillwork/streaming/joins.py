@@ -6,9 +6,10 @@ without a partner is let out once no record that could still be accepted can rea
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import cache
 
 from pyspark.sql import DataFrame
 
@@ -32,12 +33,14 @@ class Step:
 
     No record with a time before `settled` can be accepted any more. `was_settled` is the same
     before this batch, and `oldest` is the earliest time that the batch can affect.
+    `first_batch_since` gives the first batch that can hold a record at or after a time.
     """
 
     batch_id: int
     was_settled: int
     settled: int
     oldest: int
+    first_batch_since: Callable[[int], int]
 
     def inner(self, left: DataFrame, right: DataFrame, within: timedelta) -> DataFrame:
         """The matches in which at least one side is new."""
@@ -58,7 +61,9 @@ class Step:
         )
 
     def _in_reach(self, side: DataFrame, within: timedelta) -> DataFrame:
-        return side.where(f"joined_ts >= timestamp_micros({self.oldest - 2 * micros(within)}L)")
+        since = self.oldest - 2 * micros(within)
+        recent = side.where(f"{BATCH_ID} >= {self.first_batch_since(since)}")
+        return recent.where(f"joined_ts >= timestamp_micros({since}L)")
 
     def _unmatched(self, rows: DataFrame, others: DataFrame, within: timedelta) -> DataFrame:
         was_final, is_final = (
@@ -83,6 +88,7 @@ class JoinInput:
         self.too_late = run.log("too_late")
         self._clocks = partition_clocks(run)
         self._settled = run.bookmark("settled")
+        self._newest = run.bookmark("newest")
         self._topics, self._grace = list(topics), grace
 
     def admit(self, batch: DataFrame, batch_id: int) -> Step:
@@ -92,31 +98,35 @@ class JoinInput:
         self.too_late.append(clocked.where(is_too_late(self._grace)), batch_id)
 
         was_settled = self._settled_before(batch_id)
-        settled = max(was_settled, self._slowest_clock(batch_id) - micros(self._grace))
+        slowest, fastest = self._clock_range(batch_id)
+        settled = max(was_settled, slowest - micros(self._grace))
         self._settled.save(settled, batch_id)
+        self._newest.save(fastest, batch_id)
         oldest = was_settled
         if was_settled > _DAWN:
             # A partition that appears only now may bring records from before the settled time.
             earliest = f"least(unix_micros(min(record_ts)), {was_settled}L)"
             oldest = self.log.accepted(batch_id).selectExpr(earliest).first()[0]
-        return Step(batch_id, was_settled, settled, oldest)
+        return Step(batch_id, was_settled, settled, oldest, cache(self._newest.first_reaching))
 
     def end(self, batch_id: int) -> Step:
         """The last step, after which nothing can match any more."""
         was_settled = self._settled_before(batch_id)
-        return Step(batch_id, was_settled, _DUSK, was_settled)
+        return Step(batch_id, was_settled, _DUSK, was_settled, cache(self._newest.first_reaching))
 
     def records(self, topic: str) -> DataFrame:
         """A topic's accepted records so far, with their `batch_id`."""
         sound = subscribe(self.log.read(with_batch_id=True).where("status = 'ok'"), topic)
-        return sound.join(self.too_late.read(), ["seq", *PARTITION_KEYS], "left_anti")
+        too_late = self.too_late.read(with_batch_id=True)
+        return sound.join(too_late, [BATCH_ID, "topic", "seq"], "left_anti")
 
     def _settled_before(self, batch_id: int) -> int:
         saved = self._settled.before(batch_id)
         return _DAWN if saved is None else saved
 
-    def _slowest_clock(self, batch_id: int) -> int:
-        """The earliest of all partitions' clocks, once every topic has been heard from."""
+    def _clock_range(self, batch_id: int) -> tuple[int, int]:
+        """The slowest partition's clock, once every topic has been heard from, and the fastest."""
         heard = " AND ".join(f"bool_or(topic = {literal(topic)})" for topic in self._topics)
         slowest = f"IF({heard}, unix_micros(min(stream_ts)), {_DAWN}L)"
-        return self._clocks.after(batch_id).selectExpr(slowest).first()[0]
+        fastest = f"coalesce(unix_micros(max(stream_ts)), {_DAWN}L)"
+        return self._clocks.after(batch_id).selectExpr(slowest, fastest).first()

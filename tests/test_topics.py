@@ -17,6 +17,7 @@ from rillwork.sources import kafka
 from rillwork.sources.tables import read_table
 from rillwork.sources.topics import NamedReader, replay, start_offsets
 from rillwork.streaming.archive import json_files
+from rillwork.streaming.landing import start_landing
 from rillwork.streaming.run import Run, RunOptions
 from rillwork.streaming.timers import TimerLogic
 from tests.build import HOUR, at, evaluate, frame, land, record, records, rows_of
@@ -159,6 +160,21 @@ def test_a_caller_brings_its_own_record_and_timer_logic(spark, tmp_path):
     assert rows_of(fired) == [("a", at(13), "DISK FULL")]
 
 
+def test_landing_numbers_a_live_stream_for_the_jobs(spark, tmp_path):
+    source, data_dir = tmp_path / "source", str(tmp_path / "landed")
+    first = [record(n, "t", "a", second=n % 97, partition=n % 3) for n in range(9000)]
+    for rows in (first, [record(9000, "t", "b", second=-5)]):
+        with Run(spark, "landing", RunOptions(str(tmp_path / "landing"))) as run:
+            live = run.stream(land(source, "metric_lines", rows), "metric_lines").drop("seq")
+            start_landing(run, live, data_dir, "metric_lines")
+        options = RunOptions(str(tmp_path / "job"))
+        counts = metric_streams.running_measurement_count(spark, data_dir, options)
+    assert rows_of(counts) == [*[(n, "a", n) for n in range(1, 9001)], (9001, "b", 1)]
+    landed = read_table(spark, data_dir, "metric_lines")
+    by_seq = [(p, offset) for p, _, offset in rows_of(landed, "partition_no", "seq", "log_offset")]
+    assert by_seq == rows_of(landed, "partition_no", "log_offset")
+
+
 def test_records_map_to_and_from_the_kafka_layout(spark):
     for key_type in ("int", "bigint"):
         rows = [("t", -2, "é"), ("t", 7, None), ("t", None, "")]
