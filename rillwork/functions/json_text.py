@@ -32,7 +32,7 @@ _REST_OF_STRING = r'(?:[^"\\]++|\\.)*+"'
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
 _DIGITS = literal(r"\A-?\d++\z")
 _MISLEADING_START = r"[{\[]|\\u"
-_LIKE_ANOTHER_KIND = rf'{_MISLEADING_START}|(?:-?\d++|true|false)"'
+_LIKE_A_SCALAR = r'(?:-?\d++|true|false)"'
 # Every document is searched for this. Two plain character sets in front rule out most places.
 _MAY_NEED_MARKS = (
     r'[0123456789"-][.eE0{\[\\]'
@@ -85,9 +85,11 @@ def parse_object(text: str, with_kinds: bool = False) -> str:
 
     `with_kinds` costs a little more and lets `kind_of` tell "7" from 7.
     """
-    if with_kinds:
-        return _only_object(_mark_numbers(_mark_strings(text, _LIKE_ANOTHER_KIND)))
-    return _only_object(document(text))
+    if not with_kinds:
+        return _only_object(document(text))
+    doubtful = literal(f'"{_LIKE_A_SCALAR}')
+    marked = _mark_numbers(_mark_strings(text, f"{_MISLEADING_START}|{_LIKE_A_SCALAR}"))
+    return _only_object(f"IF({text} RLIKE {doubtful}, {marked}, {document(text)})")
 
 
 def _only_object(member: str) -> str:

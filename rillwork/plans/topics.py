@@ -73,8 +73,11 @@ def topic_merge(
 def first_messages(spark: SparkSession, data_dir: str, count: int = 1) -> DataFrame:
     """Show the first records of every topic, by offset and then partition."""
     records = _together(spark, data_dir, TEXT_TABLES).drop("seq", "record_ts")
-    first = first_rows(records, ["source_table", "topic"], ["log_offset", "partition_no"], count)
-    return first.select("source_table", "topic", "row_no", *records.columns[2:])
+    keys, order = ["source_table", "topic"], ["log_offset", "partition_no"]
+    # A pass over the positions alone gives a bound by which the scan skips most keys and values.
+    (bound,) = first_rows(records, keys, order, count).selectExpr("max(log_offset)").first()
+    first = first_rows(records.where(f"log_offset <= {bound or 0}"), keys, order, count)
+    return first.select(*keys, "row_no", "partition_no", "log_offset", "record_key", "record_value")
 
 
 def topic_partition_report(spark: SparkSession, data_dir: str) -> DataFrame:
