@@ -111,7 +111,7 @@ def overlapping_action_counts(
 
 def _count_records(actions: DataFrame, window: timedelta) -> DataFrame:
     """The changed counts of both count topics as JSON records, from one aggregation."""
-    cells = ", ".join(f"{literal(topic)}, {name}" for topic, name in COUNT_TOPICS.items())
+    cells = ", ".join(f"{literal(topic)}, {name.lower()}" for topic, name in COUNT_TOPICS.items())
     groups = actions.selectExpr(
         "record_ts", f"stack({len(COUNT_TOPICS)}, {cells}) AS (topic, record_key)"
     )

@@ -24,7 +24,7 @@ from rillwork.plans.formats import (
 )
 from rillwork.sources.avro_topics import SchemaRegistry, read_avro_values
 from rillwork.streaming.run import Run, RunOptions
-from tests.build import at, evaluate, frame, land, records, rows_of
+from tests.build import at, evaluate, frame, land, record, records, rows_of
 
 TEAMS, APPLICATIONS = "dbserver1.mydb.team", "mysql-application"
 
@@ -186,17 +186,96 @@ def test_archive_holds_every_sound_event_in_its_chunk(spark, data_dir, tmp_path,
     assert sorted(archived) == events
 
 
+def record_schema(record_name: str, **fields) -> dict:
+    listed = [{"name": name, "type": kind} for name, kind in fields.items()]
+    return {"type": "record", "name": record_name, "fields": listed}
+
+
+def framed(schema_id: int, *parts: bytes) -> bytes:
+    return b"\0" + struct.pack(">I", schema_id) + b"".join(parts)
+
+
+@pytest.fixture
+def built_dir(tmp_path) -> str:
+    """Made up for the test: two schema versions, a retry, a cut value and unreadable keys."""
+
+    def envelope(**row) -> dict:
+        return record_schema("event", op="string", after=["null", record_schema("row", **row)])
+
+    schemas = [
+        (1, f"{TEAMS}-key", 1, record_schema("key", id="long")),
+        (2, f"{TEAMS}-value", 1, envelope(id="long")),
+        (3, f"{TEAMS}-value", 2, envelope(id="long", motto="string")),
+        (4, f"{APPLICATIONS}-value", 1, record_schema("row", name="string")),
+    ]
+    land(tmp_path, "avro_schemas", [(*row[:3], json.dumps(row[3])) for row in schemas])
+    one, two = framed(1, varint(1)), framed(1, varint(2))
+    created = framed(2, text("c"), b"\2", varint(1))
+    rows = [
+        record(1, TEAMS, created, one),
+        record(2, TEAMS, created, one),
+        record(3, TEAMS, created[:-1], one),
+        record(10, TEAMS, framed(2, text("c"), b"\2", varint(2)), two),
+        record(11, TEAMS, framed(2, text("d"), b"\0"), two),
+        record(12, TEAMS, None, two),
+        record(13, TEAMS, framed(3, text("u"), b"\2", varint(1), text("🦊")), one),
+        record(14, TEAMS, created, b"\1"),
+        record(10**11, TEAMS, created, None, partition=1),
+        record(20, APPLICATIONS, framed(4, text(""))),
+        record(21, APPLICATIONS, None),
+        record(22, APPLICATIONS, b""),
+    ]
+    return land(tmp_path, "avro_records", rows)
+
+
+def test_reading_odd_records(spark, built_dir):
+    assert rows_of(
+        avro_topic_read(spark, built_dir), "seq", "status", "schema_id", "name", "id"
+    ) == [
+        (20, "ok", 4, "", None),
+        (21, "tombstone", None, None, None),
+        (22, "rejected", None, None, None),
+    ]
+
+
+def test_unwrapping_odd_records(spark, built_dir):
+    unwrapped = team_change_unwrap(spark, built_dir)
+    assert rows_of(unwrapped, "seq", "key_id", "is_tombstone", "id", "motto") == [
+        (1, 1, False, 1, None),
+        (2, 1, False, 1, None),
+        (10, 2, False, 2, None),
+        (12, 2, True, None, None),
+        (13, 1, False, 1, "🦊"),
+        (14, None, False, 1, None),
+        (10**11, None, False, 1, None),
+    ]
+    assert rows_of(team_current_table(spark, built_dir), "key_id", "seq", "motto") == [(1, 13, "🦊")]
+
+
+def test_only_size_and_schema_end_a_chunk(spark, built_dir, tmp_path):
+    options = RunOptions(str(tmp_path / "job"))
+    manifest = rows_of(change_archive_avro(spark, built_dir, options))
+    assert [row[:-1] for row in manifest] == [
+        (0, 1, 10, 2, 3, False),
+        (0, 11, 11, 2, 1, True),
+        (0, 13, 13, 3, 1, True),
+        (0, 14, 14, 2, 1, True),
+        (1, 10**11, 10**11, 2, 1, True),
+    ]
+    assert manifest[-1][-1] == f"topics/{TEAMS}/partition=1/{TEAMS}+1+100000000000.avro"
+    assert rows_of(Run(spark, "", options).log("quarantine").read(), "seq") == [(3,)]
+
+
 def test_versions_combine_by_name_and_unsound_messages_are_rejected(spark):
     def schema(**fields) -> str:
-        listed = [{"name": name, "type": kind} for name, kind in fields.items()]
-        return json.dumps({"type": "record", "name": "row", "fields": listed})
+        return json.dumps(record_schema("row", **fields))
 
     registered = [
         (1, "t-value", 1, schema(id="int")),
         (2, "t-value", 2, schema(name="string", id="long")),
         (3, "other-value", 1, schema(id="long", extra="boolean")),
     ]
-    first, second, foreign = (b"\0" + struct.pack(">I", number) for number in (1, 2, 3))
+    first, second, foreign = map(framed, (1, 2, 3))
     sound = [first + varint(-1), second + text("a") + varint(2**62), foreign + varint(3) + b"\1"]
     # Made up for the test: messages damaged in each possible way.
     damaged = [
@@ -232,8 +311,7 @@ def test_collections_enums_and_unions_decode():
         "again": "size",
         "either": ["null", "int", {"type": "fixed", "name": "pair", "size": 2}],
     }
-    listed = [{"name": name, "type": kind} for name, kind in fields.items()]
-    schema = parse_schema(json.dumps({"type": "record", "name": "a.row", "fields": listed}))
+    schema = parse_schema(json.dumps(record_schema("a.row", **fields)))
     two_blocks = varint(1) + varint(7) + varint(-2) + varint(2) + varint(8) + varint(9) + b"\0"
     one_entry = varint(1) + text("k") + varint(1) + struct.pack("<f", 1.5) + b"\0"
     data = [two_blocks + one_entry + b"\2\0\4hi", b"\0\0\0\2\0", b"\0\0\4\0\0", varint(10**9)]
@@ -252,7 +330,7 @@ def test_batch_decoding_agrees_with_row_by_row_decoding_on_damaged_data(data_dir
         row["record_value"] for row in topic_records(data_dir, TEAMS) if row["record_value"]
     ]
     for registered in listed:
-        header = b"\0" + struct.pack(">I", registered["schema_id"])
+        header = framed(registered["schema_id"])
         bodies = [message[5:] for message in messages if message.startswith(header) and message[5:]]
         # Made up for the test: each body with one byte changed.
         for body in bodies[:]:

@@ -1,3 +1,5 @@
+"""All records here are made up for the tests; values such as "{cut" are malformed on purpose."""
+
 import random
 
 from rillwork.plans import changes

@@ -1,3 +1,5 @@
+"""All records here are made up for the tests; values such as "{cut" are malformed on purpose."""
+
 import json
 
 import pytest
@@ -151,6 +153,17 @@ def test_tables_ignore_older_records_that_arrive_later(spark, tmp_path):
     assert rows_of(teams) == [(2, "two", 1, None)]
 
 
+def test_rekeying_unifies_spellings_and_spreads_records_without_a_team(spark, tmp_path):
+    teams = [7, "007", 8, 7, *[None, "n/a"] * 20]
+    values = [{"teamId": team} for team in teams]
+    land(tmp_path, "entity_records", records("Member", *values, None, "{cut")[::-1])
+    rekeyed = rows_of(entities.members_rekeyed_by_team(spark, str(tmp_path)))
+    keyed = [("7", 1), ("7", 2), ("8", 1), ("7", 3)]
+    assert [row[1:3] for row in rekeyed] == keyed + [(None, None)] * 40
+    assert len({row[3] for row in rekeyed if row[1] == "7"}) == 1
+    assert {row[3] for row in rekeyed if row[1] is None} == {0, 1, 2, 3}
+
+
 def test_routing_keeps_objects_as_written_and_quarantines_invalid_actions(spark, tmp_path):
     spaced = '{"operation":"NEW_MEMBER","clazz":"Address","object":{ "z": [1.50], "id": "3" }}'
     deleting = {"operation": "DELETE_TEAM", "clazz": "Member", "object": {"id": 4}}

@@ -1,3 +1,5 @@
+"""All records here are made up for the tests; values such as "{cut" are malformed on purpose."""
+
 import random
 from datetime import date
 
@@ -48,6 +50,22 @@ def test_recent_logs_are_newest_first_with_nulls_last(spark, tmp_path):
         assert rows_of(newest, "row_no", "container_name", "message") == expected[:count]
 
 
+def test_patterns_are_counted_per_image_without_its_version(spark, tmp_path):
+    rows = [
+        *[log(1, message="took 12 ms", image="app:1")] * 2,
+        log(5, message="took  7.5 ms\n", image="app:2"),
+        log(2, message="took 1 ms"),
+        log(3, message=" ", image="app"),
+        log(4, message=None, image="app"),
+        (at(6), "host", "{cut"),
+    ]
+    assert rows_of(logs.log_message_patterns(spark, land(tmp_path, "container_logs", rows))) == [
+        (None, "took <*> ms", 1, at(2), at(2), "took 1 ms"),
+        ("app", "", 1, at(3), at(3), " "),
+        ("app", "took <*> ms", 3, at(1), at(5), "took  7.5 ms\n"),
+    ]
+
+
 def test_patterns_recover_the_templates_that_made_the_messages(spark):
     rng = random.Random(1)
     templates = {

@@ -1,3 +1,5 @@
+"""All records here are made up for the tests; values such as "{cut" are malformed on purpose."""
+
 import json
 from datetime import timedelta
 
@@ -112,6 +114,14 @@ def test_lateness_is_per_partition_and_survives_a_restart(spark, tmp_path):
         run(record(0, "Team", None))
 
 
+def test_processing_time_ignores_the_times_of_records(spark, tmp_path):
+    lines = [("cpu,a", -(10**9)), ("cpu b", 10**9), ("", 0), (" x", 0), ("CPU", 0), (None, 0)]
+    rows = [record(seq, "t", line, second=second) for seq, (line, second) in enumerate(lines)]
+    counts = metric_streams.processing_time_counts(spark, land(tmp_path, "metric_lines", rows))
+    assert rows_of(counts, "word", "record_count") == [("", 2), ("CPU", 1), ("cpu", 2)]
+    assert len(set(rows_of(counts, "window_start"))) == 1
+
+
 def test_a_flush_stays_whole_across_a_restart(spark, tmp_path):
     handed = []
 
