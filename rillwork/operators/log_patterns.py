@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from rillwork.functions.sql import literal
 from rillwork.operators.joins import lookup_join
-from rillwork.operators.rows import aggregate, derive
+from rillwork.operators.rows import aggregate, derive, derive_once
 from rillwork.storage import materialize
 
 WILDCARD = "<*>"
@@ -54,7 +54,7 @@ def _learn_patterns(texts: DataFrame, rarity: float) -> DataFrame:
     lines = texts.selectExpr(
         "text_id", "weight", "posexplode(split(masked, '\\n')) (line_no, line)"
     )
-    cut = derive(lines, words=f"regexp_extract_all(line, {_WORD}, 0)")
+    cut = derive_once(lines, words=f"regexp_extract_all(line, {_WORD}, 0)")
     words = derive(cut, length="size(words)").selectExpr(
         "text_id", "weight", "line_no", "length", "posexplode(words) AS (position, word)"
     )

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from rillwork.sinks.batch_log import BATCH_ID
 from rillwork.storage import Folder
 
 
@@ -45,18 +47,24 @@ SCHEMAS = {
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table as it stands."""
-    reader = spark.read.schema(SCHEMAS[name]).option("recursiveFileLookup", True)
-    return reader.parquet(f"{data_dir}/{name}.parquet")
+    return _declared(spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet"), name)
 
 
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """A table as a stream of its files, oldest first, including those that land later."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("recursiveFileLookup", True)
+    # A stream must know of the folders that landing makes before the first one is there.
+    reader = spark.readStream.schema(f"{SCHEMAS[name]}, {BATCH_ID} bigint")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    if not Folder(spark, data_dir).has(f"{name}.parquet"):
-        raise FileNotFoundError(f"{data_dir} has no table {name}")
-    # A file stream needs a folder or a pattern; the braces make a pattern of a single file.
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+    location = f"{name}.parquet"
+    if Folder(spark, data_dir).has_file(location):
+        # A file stream needs a folder or a pattern; the braces make a pattern of a single file.
+        location = f"{{{location}}}"
+    return _declared(reader.parquet(f"{data_dir}/{location}"), name)
+
+
+def _declared(rows: DataFrame, name: str) -> DataFrame:
+    """The table's own columns in their own order, however its folders are partitioned."""
+    return rows.selectExpr(*StructType.fromDDL(SCHEMAS[name]).names)

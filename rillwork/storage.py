@@ -26,6 +26,9 @@ class Folder:
     def has(self, name: str = "") -> bool:
         return self._files.exists(self._locate(name))
 
+    def has_file(self, name: str) -> bool:
+        return self._files.isFile(self._locate(name))
+
     def numbers(self, prefix: str = "") -> list[int]:
         """The integers N of all entries named `<prefix>N`, ascending."""
         if not self.has():

@@ -9,14 +9,15 @@ import pytest
 
 from rillwork.__main__ import main
 from rillwork.plans import all_jobs
-from rillwork.plans.json_streams import hero_derived_streams
+from rillwork.plans.json_streams import even_number_sum, hero_derived_streams
 from rillwork.plans.metric_streams import running_measurement_count
 from rillwork.sinks.batch_log import BatchLog
 from rillwork.sinks.upsert_table import UpsertTable
-from rillwork.sources.tables import SCHEMAS
+from rillwork.sources.tables import SCHEMAS, read_table
 from rillwork.storage import scratch_path
 from rillwork.streaming.run import RunOptions
 from tests.build import frame, land, record, rows_of
+from tests.compare import assert_same_rows
 
 
 def test_a_batch_appears_once_and_a_failed_one_not_at_all(spark, tmp_path):
@@ -66,6 +67,30 @@ def test_scratch_lies_under_the_sessions_checkpoint_folder(spark):
     assert scratch_path(spark, "a") != scratch_path(spark, "a")
 
 
+def test_a_table_may_be_partitioned_by_topic(spark, data_dir, tmp_path):
+    records = read_table(spark, data_dir, "json_records")
+    records.write.partitionBy("topic").parquet(f"{tmp_path}/json_records.parquet")
+    assert_same_rows(read_table(spark, str(tmp_path), "json_records"), records)
+    assert_same_rows(even_number_sum(spark, str(tmp_path)), even_number_sum(spark, data_dir))
+
+
+@pytest.mark.parametrize(
+    ("name", "pushed", "unread"),
+    [
+        ("change_field_diff", "StringStartsWith(topic,dbserver1.)", "record_key"),
+        ("json_rows_to_points", "In(topic, [heroes,nested])", "log_offset"),
+        ("cpu_alert", "EqualTo(measurement,cpu)", "tags"),
+        ("cpu_dashboard", "GreaterThanOrEqual(point_ts", "host"),
+        ("snapshot_diff_events", "EqualTo(db_name,mydb)", "committed_ts"),
+    ],
+)
+def test_filters_and_column_choices_reach_the_scan(spark, data_dir, name, pushed, unread):
+    plan = all_jobs()[name](spark, data_dir)._jdf.queryExecution().sparkPlan()
+    scan = plan.collectLeaves().last().metadata()
+    assert pushed in scan.apply("PushedFilters")
+    assert unread not in scan.apply("ReadSchema")
+
+
 def test_files_per_batch_cuts_the_input(spark, tmp_path):
     for seq in range(3):
         land(tmp_path, "metric_lines", [record(seq, "t", "cpu x")])
