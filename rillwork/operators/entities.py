@@ -5,30 +5,14 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
-
 from rillwork.domain import Entity, Field
 from rillwork.functions.casts import typed
 from rillwork.functions.json_text import compact_json
 from rillwork.functions.sql import choose, literal, quoted, struct
-from rillwork.operators.rows import union_all
-from rillwork.sources.tables import read_table
 
 ROW_KEYS = ("table_name", "id")
 
 
-def read_dump(spark: SparkSession, data_dir: str, entities: Sequence[Entity]) -> DataFrame:
-    """The dumped rows of all entities. The columns of the other tables are null."""
-    return union_all(
-        *[
-            read_table(spark, data_dir, entity.dump).selectExpr(
-                f"{literal(entity.name)} AS table_name", "*"
-            )
-            for entity in entities
-        ]
-    )
-
-
 def table_columns(
     entities: Sequence[Entity], fields: str, spelling: Callable[[Field], str]
 ) -> list[str]:

@@ -15,14 +15,14 @@ from rillwork.operators.actions import action_changes, apply_changes, dangling_r
 from rillwork.operators.aggregates import window_counts
 from rillwork.operators.change_capture import LAST_WRITE, event_records, write_changes
 from rillwork.operators.change_events import parse_events, with_metric_line
-from rillwork.operators.entities import ROW_KEYS, own_columns_json, read_dump
+from rillwork.operators.entities import ROW_KEYS, own_columns_json
 from rillwork.operators.ordered import running
 from rillwork.operators.rows import derive
 from rillwork.operators.series import by_bucket
 from rillwork.sinks.batch_log import BATCH_ID
 from rillwork.sinks.database import merge_into_database
 from rillwork.sinks.metric_store import MetricStore
-from rillwork.sources.databases import JdbcDatabase
+from rillwork.sources.databases import JdbcDatabase, read_dump
 from rillwork.sources.json_topics import read_json
 from rillwork.sources.metric_points import as_samples, json_points, line_points, parse_lines
 from rillwork.sources.tables import read_table

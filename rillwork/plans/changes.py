@@ -28,10 +28,10 @@ from rillwork.operators.change_history import (
     version_history,
     with_change_id,
 )
-from rillwork.operators.entities import read_dump
 from rillwork.operators.keyed import mark_one_per_key
 from rillwork.operators.routing import peek
 from rillwork.operators.rows import aggregate, derive, derive_once
+from rillwork.sources.databases import read_dump
 from rillwork.sources.json_topics import field
 from rillwork.sources.tables import read_table
 from rillwork.sources.topics import subscribe, with_system_columns

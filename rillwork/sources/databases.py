@@ -9,9 +9,11 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
+from rillwork.domain import Entity
 from rillwork.functions.sql import literal
 from rillwork.operators.rows import union_all
 from rillwork.sources.envelopes import row_json
+from rillwork.sources.tables import read_table
 from rillwork.storage import Folder
 
 
@@ -97,6 +99,18 @@ class JdbcDatabase:
         return self.spark.read.jdbc(self.url, relation, properties=self.properties, **division)
 
 
+def read_dump(spark: SparkSession, data_dir: str, entities: Sequence[Entity]) -> DataFrame:
+    """The dumped rows of all entities, with table_name. Other tables' columns are null."""
+    return union_all(
+        *[
+            read_table(spark, data_dir, entity.dump).selectExpr(
+                f"{literal(entity.name)} AS table_name", "*"
+            )
+            for entity in entities
+        ]
+    )
+
+
 def bulk_records(database: Database, tables: Sequence[str], topic_prefix: str) -> DataFrame:
     """Every row of the listed tables as an unkeyed JSON record of topic `<prefix><table>`."""
     parts = []
