@@ -24,6 +24,17 @@ _SALTS = 1024
 _TIME = "unix_micros(joined_ts)"
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Measure a table, which reads it once, against the most that may be broadcast."""
+    (size,) = table.selectExpr(f"sum(octet_length({compact_json('struct(*)')}))").first()
+    return (size or 0) <= MAX_BROADCAST_BYTES
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """A join side that is broadcast if it measures small enough, and shuffled otherwise."""
+    return F.broadcast(table) if fits_broadcast(table) else table
+
+
 def lookup_join(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, spread_by: str = "seq"
 ) -> DataFrame:
@@ -33,8 +44,7 @@ def lookup_join(
     the column `spread_by`, and a table row is copied to just the salts that its key occurs with.
     Null equals null. Both sides may be read twice, and `rows` must not be a stream.
     """
-    (size,) = table.selectExpr(f"sum(octet_length({compact_json('struct(*)')}))").first()
-    if (size or 0) <= MAX_BROADCAST_BYTES:
+    if fits_broadcast(table):
         return join_keys(rows, F.broadcast(table), keys, how)
     salted = derive(rows, _salt=f"pmod(xxhash64({quoted(spread_by)}), {_SALTS})")
     copies = join_keys(salted.select(*keys, "_salt").distinct(), table, keys, "inner")
