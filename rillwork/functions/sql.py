@@ -22,6 +22,26 @@ def one_of(value: str, choices: Iterable[str]) -> str:
     return f"{value} IN ({listed})" if listed else "false"
 
 
+def in_ranges(value: str, ranges: Iterable[tuple[int, int]], form: str = "{}L") -> str:
+    """Whether `value` lies in any of the closed ranges, as a search tree that scans can apply.
+
+    `form` makes a literal of a range's end.
+    """
+    apart: list[list[int]] = []
+    for low, high in sorted(ranges):
+        if apart and low <= apart[-1][1]:
+            apart[-1][1] = max(apart[-1][1], high)
+        else:
+            apart.append([low, high])
+
+    def tree(some: list[list[int]]) -> str:
+        covered = f"{value} >= {form.format(some[0][0])} AND {value} <= {form.format(some[-1][1])}"
+        half = len(some) // 2
+        return f"{covered} AND ({tree(some[:half])} OR {tree(some[half:])})" if half else covered
+
+    return f"({tree(apart)})" if apart else "false"
+
+
 def struct(fields: Mapping[str, str]) -> str:
     pairs = ", ".join(f"{literal(name)}, {value}" for name, value in fields.items())
     return f"named_struct({pairs})"

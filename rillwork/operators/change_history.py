@@ -83,11 +83,7 @@ def with_change_id(events: DataFrame) -> DataFrame:
 def first_deliveries(identified: DataFrame, delivered: DataFrame | None = None) -> DataFrame:
     """The first record of each `change_id`, unless `delivered` has that change already."""
     first = earliest_by_key(identified, ["change_id"])
-    if delivered is None:
-        return first
-    # Narrowing the history by the new changes first means that a small batch does not shuffle it.
-    repeated = delivered.join(identified.select("change_id").distinct(), "change_id", "left_semi")
-    return first.join(repeated.select("change_id"), "change_id", "left_anti")
+    return first if delivered is None else first.join(delivered, "change_id", "left_anti")
 
 
 def rows_as_of(events: DataFrame, moment: datetime) -> DataFrame:

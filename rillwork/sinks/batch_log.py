@@ -14,13 +14,16 @@ from rillwork.storage import Folder
 BATCH_ID = "batch_id"
 
 _SCHEMA_PREFIX = "_schema-"
+# Stored types, and wider ones that they can be read as.
+_WIDENED = {("int", "bigint"), ("int", "double"), ("float", "double")}
 
 
 class BatchLog:
     """Files under `path/batch_id=N/`, which any batch or stream reader can read.
 
     A batch appears whole or not at all, and only once, so a retried batch repeats no rows.
-    With `order_by`, each file of a partition folder holds one ascending range of rows.
+    With `order_by`, each file of a partition folder holds one ascending range of rows. With
+    `rebalance`, rows are first gathered by folder, so that many folders get few files each.
     """
 
     def __init__(
@@ -31,7 +34,9 @@ class BatchLog:
         order_by: Sequence[str] = (),
         file_format: str = "parquet",
         file_options: Mapping[str, str] | None = None,
+        rebalance: bool = False,
     ):
+        self._rebalance = rebalance
         self._spark = spark
         self._folder = Folder(spark, path)
         self._partition_by = list(partition_by)
@@ -80,6 +85,8 @@ class BatchLog:
         if self._order_by:
             layout = self._partition_by + self._order_by
             rows = rows.repartitionByRange(*layout).sortWithinPartitions(*layout)
+        elif self._rebalance:
+            rows = rows.hint("rebalance", *self._partition_by)
         with self._folder.publishing(name) as draft:
             rows.write.save(draft, self._format, partitionBy=self._partition_by, **self._options)
 
@@ -119,9 +126,10 @@ class BatchLog:
 
 
 def _covers(wide: DataType, narrow: DataType) -> bool:
-    """Whether `wide` has every field of `narrow`, with the same type."""
+    """Whether `wide` has every field of `narrow`, with the same or a wider type."""
     if not (isinstance(wide, StructType) and isinstance(narrow, StructType)):
-        return wide.simpleString() == narrow.simpleString()
+        names = narrow.simpleString(), wide.simpleString()
+        return names[0] == names[1] or names in _WIDENED
     return all(f.name in wide.names and _covers(wide[f.name].dataType, f.dataType) for f in narrow)
 
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import bisect
 import json
 from typing import Any
 
@@ -24,16 +23,12 @@ class Bookmark:
     def next_batch_id(self) -> int:
         return max(self._folder.numbers(), default=-1) + 1
 
-    def before(self, batch_id: int) -> Any:
-        """The last value saved by an earlier batch, or None."""
-        earlier = [saved for saved in self._folder.numbers() if saved < batch_id]
+    def before(self, batch_id: int | None) -> Any:
+        """The last value saved by an earlier batch, or by any; None if there is none."""
+        if batch_id is not None and self._folder.has(str(batch_id - 1)):
+            return self._load(batch_id - 1)
+        earlier = [saved for saved in self._folder.numbers() if batch_id is None or saved < batch_id]
         return self._load(earlier[-1]) if earlier else None
 
-    def first_reaching(self, value: Any) -> int:
-        """Of values that never fall, the first batch whose value is at least `value`."""
-        saved = self._folder.numbers()
-        place = bisect.bisect_left(saved, value, key=self._load)
-        return saved[place] if place < len(saved) else self.next_batch_id()
-
     def _load(self, batch_id: int) -> Any:
         return json.loads(self._folder.read_text(str(batch_id)))

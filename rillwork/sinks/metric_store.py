@@ -29,7 +29,9 @@ class MetricStore:
 
     def __init__(self, spark: SparkSession, path: str):
         # The folders follow from the key. Listing them lets filters on them pass the merge.
-        self._table = UpsertTable(spark, path, _KEYS + _FOLDERS, "seq", partition_by=_FOLDERS)
+        self._table = UpsertTable(
+            spark, path, _KEYS + _FOLDERS, "seq", _FOLDERS, lookup_by=_KEYS[:2], rebalance=True
+        )
 
     def upsert(self, samples: DataFrame, batch_id: int) -> None:
         """Store rows with seq, measurement, tags, time_ns and an array of typed `fields`."""

@@ -6,18 +6,25 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rillwork.functions.sql import in_ranges, quoted
 from rillwork.operators.keyed import latest_by_key
-from rillwork.operators.rows import derive, join_keys, union_all
+from rillwork.operators.rows import aggregate, derive, join_keys
 from rillwork.sinks.batch_log import BATCH_ID, BatchLog
+from rillwork.sinks.tiered_log import TieredLog
 
 DELETED = "is_deleted"
 
+_HASH = "lookup_hash"
+# A lookup asks the scan for at most 2 to this power ranges of hashes.
+_RANGE_BITS = 7
+
 
 class UpsertTable:
-    """A snapshot plus the changes since, of which a reader takes the latest per key.
+    """Snapshots plus the changes since, of which a reader takes the latest per key.
 
-    A batch costs only its own size. After every `snapshot_every` batches a new snapshot is
-    written, which bounds what a reader has to merge. Nothing is ever overwritten.
+    A batch writes only its own rows, and `TieredLog` folds them. Snapshots are sorted by a hash
+    of `lookup_by`, by default all keys, so that a lookup reads only the pages with its keys.
+    Nothing is ever overwritten.
 
     With `order`, the row with the greatest value in that column wins, whichever batch brought
     it. Without it the later batch wins, and a batch must hold each key at most once.
@@ -30,25 +37,36 @@ class UpsertTable:
         keys: Sequence[str],
         order: str | None = None,
         partition_by: Sequence[str] = (),
-        snapshot_every: int = 32,
+        snapshot_every: int | None = None,
+        lookup_by: Sequence[str] | None = None,
+        rebalance: bool = False,
     ):
         self.keys = list(keys)
-        self.changes = BatchLog(spark, f"{path}/changes", partition_by)
-        # In key order, a snapshot has few files per folder, and a filter on the key skips most.
-        by_key = [key for key in keys if key not in partition_by]
-        self._snapshots = BatchLog(spark, f"{path}/snapshots", partition_by, order_by=by_key)
+        self.changes = BatchLog(spark, f"{path}/changes", partition_by, rebalance=rebalance)
         self._order = order
-        self._snapshot_every = snapshot_every
+        self._lookup_by = list(lookup_by or keys)
+        self._hash = f"xxhash64({', '.join(map(quoted, self._lookup_by))})"
+        others = [key for key in keys if key not in [*self._lookup_by, *partition_by]]
+        self._log = TieredLog(
+            spark,
+            path,
+            self.changes,
+            [_HASH, *others],
+            partition_by,
+            lambda rows: derive(self._latest(rows), **{_HASH: self._hash}),
+            snapshot_every,
+        )
 
     def merge(self, changes: DataFrame, batch_id: int) -> None:
         """Upsert rows, and delete the keys of those whose optional `is_deleted` is true."""
-        if DELETED not in changes.columns:
-            changes = derive(changes, **{DELETED: "false"})
+        changes = _with_deletes(changes)
         if self._order:
             changes = latest_by_key(changes, self.keys, self._order)
-        self.changes.append(changes, batch_id)
-        if (batch_id + 1) % self._snapshot_every == 0 and batch_id >= 0:
-            self._snapshots.append(self._latest(before=batch_id + 1), batch_id)
+        self._log.append(changes, batch_id)
+
+    def declare(self, changes: DataFrame) -> None:
+        """State the columns, so that the table can be read before its first batch."""
+        self.changes.declare(_with_deletes(changes).schema)
 
     def load(self, rows: DataFrame) -> None:
         """Fill a new table with rows of distinct keys. Any later change replaces them."""
@@ -66,23 +84,32 @@ class UpsertTable:
     ) -> DataFrame | None:
         """The rows as they stood before a batch, or None if no batch came earlier.
 
-        `keys_of` narrows the read to the keys that it holds, before anything is shuffled.
+        `keys_of` narrows the read to the `lookup_by` values that it holds, before any shuffle.
         """
-        latest = self._latest(batch_id, keys_of)
-        return None if latest is None else latest.where(f"NOT {DELETED}").drop(DELETED)
-
-    def _latest(self, before: int | None, keys_of: DataFrame | None = None) -> DataFrame | None:
-        snapshot = self._snapshots.batch_ids(before)[-1:]
-        later = [i for i in self.changes.batch_ids(before) if not snapshot or i > snapshot[0]]
-        if not snapshot and not later:
+        snapshots, batches = self._log.parts(batch_id)
+        rows = self._log.read_parts(snapshots, batches)
+        if rows is None:
             return None
-        rows = union_all(
-            self._snapshots.read(*snapshot, with_batch_id=True) if snapshot else None,
-            self.changes.read(*later, with_batch_id=True) if later else None,
-        )
         if keys_of is not None:
-            rows = join_keys(rows, keys_of.select(*self.keys).distinct(), self.keys, "left_semi")
-        if len(snapshot) + len(later) > 1:
-            order = f"struct({self._order}, {BATCH_ID})" if self._order else BATCH_ID
-            rows = latest_by_key(rows, self.keys, order)
-        return rows.drop(BATCH_ID)
+            wanted = keys_of.select(*self._lookup_by)
+            if snapshots:
+                rows = rows.where(f"{_HASH} IS NULL OR {self._hashes_of(wanted)}")
+            rows = join_keys(rows, wanted.distinct(), self._lookup_by, "left_semi")
+        if len(snapshots) + len(batches) > 1:
+            rows = self._latest(rows)
+        return rows.where(f"NOT {DELETED}").drop(DELETED, BATCH_ID, _HASH)
+
+    def _hashes_of(self, wanted: DataFrame) -> str:
+        stored = self.changes.schema
+        typed = wanted.select([wanted[key].cast(stored[key].dataType) for key in self._lookup_by])
+        hashes = typed.selectExpr(f"{self._hash} AS _hash", f"_hash >> {64 - _RANGE_BITS} AS part")
+        ranges = aggregate(hashes, ["part"], low="min(_hash)", high="max(_hash)")
+        return in_ranges(_HASH, ranges.select("low", "high").collect())
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        order = f"struct({self._order}, {BATCH_ID})" if self._order else BATCH_ID
+        return latest_by_key(rows, self.keys, order)
+
+
+def _with_deletes(changes: DataFrame) -> DataFrame:
+    return changes if DELETED in changes.columns else derive(changes, **{DELETED: "false"})

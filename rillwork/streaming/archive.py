@@ -22,7 +22,7 @@ from rillwork.streaming.run import Run
 from rillwork.streaming.state import RunningState
 
 _AVRO_FILES = "org.apache.spark.sql.avro.AvroFileFormat"
-_JSON_OPTIONS = {
+JSON_OPTIONS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timeZone": "UTC",
     "ignoreNullFields": "false",
@@ -37,6 +37,7 @@ class _Manifest:
         if chunk_size < 1:
             raise ValueError("a chunk holds at least one record")
         self._table = run.table("manifest", [*PARTITION_KEYS, "chunk_start", *chunk_columns])
+        self._last_chunks = run.table("last_chunks", PARTITION_KEYS, order="chunk_start")
         self._extension, self._size = extension, chunk_size
 
     def add(self, numbered: DataFrame, run_start: str, batch_id: int) -> None:
@@ -50,7 +51,7 @@ class _Manifest:
         )
         object_key = f"topics/%1$s/partition=%2$d/%1$s+%2$d+%3$010d.{self._extension}"
         chunks = aggregate(
-            union_all(singles, self._table.read_before(batch_id, keys_of=singles)),
+            union_all(singles, self._open_chunks(singles, batch_id)),
             self._table.keys,
             first_offset="min(first_offset)",
             last_offset="max(last_offset)",
@@ -66,6 +67,13 @@ class _Manifest:
     def read(self) -> DataFrame:
         return self._table.read().drop("chunk_start")
 
+    def _open_chunks(self, singles: DataFrame, batch_id: int) -> DataFrame | None:
+        """The short last chunks of the batch's partitions, without reading the whole manifest."""
+        if batch_id <= 0:
+            return None
+        self._last_chunks.merge(self._table.changes.read(batch_id - 1), batch_id - 1)
+        return self._last_chunks.read_before(batch_id, keys_of=singles).where("is_short")
+
 
 def json_files(run: Run) -> BatchLog:
     """Whole records, one JSON line each, in folders by topic and partition."""
@@ -74,7 +82,7 @@ def json_files(run: Run) -> BatchLog:
         PARTITION_KEYS,
         order_by=["log_offset"],
         file_format="json",
-        file_options=_JSON_OPTIONS,
+        file_options=JSON_OPTIONS,
     )
 
 
@@ -130,7 +138,7 @@ class AvroArchive:
         )
 
     def accept(self, batch: DataFrame, batch_id: int) -> None:
-        named = batch.withColumn("schema_id", self._registry.decoded("record_value")["schema_id"])
+        named = batch.withColumn("schema_id", self._registry.decoded(batch)["schema_id"])
         with cached(with_avro_status(named)) as checked:
             self.quarantine.append(checked.where("status = 'rejected'")[batch.columns], batch_id)
             sound = checked.where("status = 'ok'")
@@ -143,7 +151,7 @@ class AvroArchive:
                 self.manifest.add(in_runs, "run_start", batch_id)
 
     def _write(self, records: DataFrame, schema_id: int, batch_id: int) -> None:
-        decoded = self._registry.decoded("record_value", self._registry[schema_id].stored_type)
+        decoded = self._registry.decoded(records, row_type=self._registry[schema_id].stored_type)
         events = records.withColumn("_decoded", decoded).selectExpr(
             "_decoded.row.*", f"log_offset AS {_OFFSET_FIELD}", *PARTITION_KEYS
         )

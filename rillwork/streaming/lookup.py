@@ -17,30 +17,32 @@ class TemporalLookup:
     """Gives each event the `columns` of its key's version at the event's own `record_ts`.
 
     Events come out at once. When a version arrives late, the events that should have seen it
-    are upserted again, so `joined` is the same however the streams were interleaved.
+    are upserted again, so `joined` is the same however the streams were interleaved. Versions
+    and joined events are laid out by key and time, and a batch looks up only its own keys.
     """
 
     def __init__(self, run: Run, keys: Sequence[str], columns: Sequence[str]):
         self.events = run.log("events")
-        self.versions = run.log("versions")
-        self.joined = run.table("joined", ["seq"])
+        self.versions = run.table("versions", [*keys, "record_ts", "seq"], lookup_by=keys)
+        self.joined = run.table("joined", [*keys, "record_ts", "seq"], lookup_by=keys)
         self._keys, self._columns = list(keys), list(columns)
 
     def advance(self, events: DataFrame, versions: DataFrame, batch_id: int) -> None:
         self.events.append(events, batch_id)
-        self.versions.append(versions, batch_id)
-        due, known = self.events.read(batch_id), self.versions.read()
-        if earlier := self.events.batch_ids(before=batch_id):
-            due = union_all(due, self._outdated(self.events.read(*earlier), batch_id))
-            known = lookup_join(known, due.select(*self._keys).distinct(), self._keys, "left_semi")
+        self.versions.merge(versions, batch_id)
+        due = self.events.read(batch_id)
+        if batch_id > 0:
+            due = union_all(due, self._outdated(batch_id))
+        known = self.versions.read_before(batch_id + 1, keys_of=due if batch_id > 0 else None)
         joined = as_of_join(due, known, self._keys, "unix_micros(record_ts)", self._columns)
         self.joined.merge(joined, batch_id)
 
-    def _outdated(self, events: DataFrame, batch_id: int) -> DataFrame:
-        arrived = self.versions.read(batch_id)
+    def _outdated(self, batch_id: int) -> DataFrame:
+        """The earlier events at or after a version that this batch brought."""
+        arrived = self.versions.changes.read(batch_id).dropna(subset=self._keys)
         changed = aggregate(arrived, self._keys, _since="min(record_ts)")
-        # A literal bound lets the scan skip the files of older events.
+        # A literal bound lets the scan skip older events.
         oldest = instant(TimeRange.covering(arrived, "record_ts").first)
-        recent = events.where(f"record_ts >= {oldest}")
-        affected = lookup_join(recent, changed.dropna(), self._keys, "inner")
-        return affected.where("record_ts >= _since").drop("_since")
+        recent = self.joined.read_before(batch_id, keys_of=arrived).where(f"record_ts >= {oldest}")
+        affected = lookup_join(recent, changed, self._keys, "inner")
+        return affected.where("record_ts >= _since").drop("_since", *self._columns)

@@ -9,9 +9,21 @@ from pyspark.sql import DataFrame
 from rillwork.functions.sql import quoted
 from rillwork.operators.rows import aggregate, union_all
 from rillwork.sinks.upsert_table import UpsertTable
+from rillwork.storage import cached
 from rillwork.streaming.run import Run
 
 
+def add_to_totals(totals: UpsertTable, sums: DataFrame, batch_id: int) -> None:
+    """Add a batch's `sums`, one row per key of `totals`, to what earlier batches stored."""
+    if batch_id <= 0:
+        totals.merge(sums, batch_id)
+        return
+    with cached(sums):
+        both = union_all(sums, totals.read_before(batch_id, keys_of=sums))
+        added = {name: f"sum({quoted(name)})" for name in sums.columns if name not in totals.keys}
+        totals.merge(aggregate(both, totals.keys, **added), batch_id)
+
+
 class LiveTotals:
     """Keeps `row_count` and the given sums per group in step with the changes to `rows`.
 
