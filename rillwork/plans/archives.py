@@ -28,7 +28,7 @@ def change_archive_json(
     chunk_size: int = 3,
 ) -> DataFrame:
     """Archive the change topics that match a pattern as JSON files, and return the manifest."""
-    with Run(spark, "change_archive_json", options) as run:
+    with Run(spark, "change_archive_json", options, in_order=True) as run:
         archive = JsonArchive(run, chunk_size)
         records = subscribe(run.stream(data_dir, "change_records"), pattern=pattern)
         run.start("archive", records, archive.accept)
@@ -44,7 +44,7 @@ def change_archive_avro(
 ) -> DataFrame:
     """Archive an Avro change topic as Avro files, and return the manifest."""
     registry = SchemaRegistry(read_table(spark, data_dir, "avro_schemas"))
-    with Run(spark, "change_archive_avro", options) as run:
+    with Run(spark, "change_archive_avro", options, in_order=True) as run:
         archive = AvroArchive(run, registry, chunk_size)
         run.start("archive", subscribe(run.stream(data_dir, "avro_records"), topic), archive.accept)
     return archive.manifest.read().select(

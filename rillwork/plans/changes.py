@@ -35,7 +35,7 @@ from rillwork.sources.databases import read_dump
 from rillwork.sources.json_topics import field
 from rillwork.sources.tables import read_table
 from rillwork.sources.topics import subscribe, with_system_columns
-from rillwork.storage import materialize
+from rillwork.storage import cached, materialize
 from rillwork.streaming.replicas import Replicas
 from rillwork.streaming.run import BatchHandler, Run, RunOptions
 
@@ -153,15 +153,17 @@ def change_redelivery_removal(
     spark: SparkSession, data_dir: str, options: RunOptions | None = None
 ) -> DataFrame:
     """Write the change stream without the events that a restarted connector delivered again."""
-    with Run(spark, "change_redelivery_removal", options) as run:
+    with Run(spark, "change_redelivery_removal", options, in_order=True) as run:
         records = run.stream(data_dir, "change_records").where(_OF_SERVER)
         events = usable_events(records, source=LOG_POSITION)
         cleaned = run.log("cleaned")
+        seen = run.table("seen", ["change_id"])
 
         def keep_first(batch: DataFrame, batch_id: int) -> None:
-            earlier = cleaned.batch_ids(before=batch_id)
-            delivered = cleaned.read(*earlier) if earlier else None
-            cleaned.append(first_deliveries(batch, delivered), batch_id)
+            with cached(batch):
+                delivered = seen.read_before(batch_id, keys_of=batch)
+                cleaned.append(first_deliveries(batch, delivered), batch_id)
+            seen.merge(cleaned.read(batch_id).select("change_id"), batch_id)
 
         identified = with_change_id(events).select("seq", "change_id", "record_ts", "record_value")
         run.start("clean", identified, keep_first)

@@ -151,7 +151,7 @@ def running_measurement_count(
     spark: SparkSession, data_dir: str, options: RunOptions | None = None
 ) -> DataFrame:
     """Write each measurement's count after every single line, as a changelog."""
-    with Run(spark, "running_measurement_count", options) as run:
+    with Run(spark, "running_measurement_count", options, in_order=True) as run:
         counts = RunningState(run, "counts", ["word"], "seq", running_count=total())
         changelog = run.log("changelog")
 
@@ -187,7 +187,7 @@ def periodic_flush_batches(
     sink: BatchHandler | None = None,
 ) -> DataFrame:
     """Buffer each partition's records, hand them to `sink` every period, and report the batches."""
-    with Run(spark, "periodic_flush_batches", options) as run:
+    with Run(spark, "periodic_flush_batches", options, in_order=True) as run:
         report = run.log("flushes")
 
         def flush(records: DataFrame, batch_id: int) -> None:

@@ -23,7 +23,7 @@ def number_records(records: DataFrame, after: int = 0) -> DataFrame:
 
 def start_landing(run: Run, records: DataFrame, data_dir: str, table: str) -> None:
     """Keep appending a stream of records, such as one from Kafka, to `table`, each exactly once."""
-    landed = BatchLog(run.spark, f"{data_dir}/{table}.parquet")
+    landed = BatchLog(run.spark, f"{data_dir}/{table}.parquet", order_by=["seq"])
     last_seq = run.bookmark(f"landed/{table}")
 
     def land(batch: DataFrame, batch_id: int) -> None:

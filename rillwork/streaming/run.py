@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import time
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rillwork.functions.times import duration_text
@@ -14,7 +16,7 @@ from rillwork.sinks.batch_log import BatchLog, CheckedLog
 from rillwork.sinks.bookmark import Bookmark
 from rillwork.sinks.upsert_table import UpsertTable
 from rillwork.sources.tables import stream_table
-from rillwork.storage import Folder, scratch_path
+from rillwork.storage import Folder, materialize, scratch_path
 
 BatchHandler = Callable[[DataFrame, int], None]
 
@@ -30,7 +32,7 @@ class RunOptions:
 
     folder: where outputs, state and checkpoints live. The same folder resumes the job.
     every: keep running, with a micro-batch at this interval.
-    files_per_batch: the most input files that one micro-batch takes.
+    files_per_batch: the most input files that one batch takes, or as many rows as they hold.
     final: no more input will come, so release what is held back. Implied without a folder.
     """
 
@@ -49,15 +51,32 @@ class _Started:
 
 
 class Run:
-    """Names a job's outputs and starts its queries. Leaving the `with` block waits for them."""
+    """Names a job's outputs and starts its queries. Leaving the `with` block waits for them.
 
-    def __init__(self, spark: SparkSession, job: str, options: RunOptions | None = None):
+    A job that is `in_order` gets its rows in ascending ranges of `seq`, however they are spread
+    over the files that have landed.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        job: str,
+        options: RunOptions | None = None,
+        in_order: bool = False,
+    ):
         self.spark = spark
+        self._in_order = in_order
         self._options = options or RunOptions()
         self._folder = Folder(spark, self._options.folder or scratch_path(spark, job))
         self._started: list[_Started] = []
         self._closers: list[Callable[[int], None]] = []
 
+    @property
+    def is_final(self) -> bool:
+        """Whether the input has ended with what is there now."""
+        options = self._options
+        return (options.final or options.folder is None) and options.every is None
+
     def path(self, name: str) -> str:
         return f"{self._folder.path}/{name}"
 
@@ -75,7 +94,8 @@ class Run:
 
     def stream(self, data_dir: str, table: str) -> DataFrame:
         """A landed table as a stream, from its earliest record."""
-        return stream_table(self.spark, data_dir, table, self._options.files_per_batch)
+        limit = None if self._in_order else self._options.files_per_batch
+        return stream_table(self.spark, data_dir, table, limit)
 
     def follow(self, log: BatchLog, with_batch_id: bool = False) -> DataFrame:
         """As a stream, a log that a query started earlier in this run writes."""
@@ -100,7 +120,9 @@ class Run:
         def handle_unless_closed(batch: DataFrame, batch_id: int) -> None:
             if self._folder.has(_CLOSED):
                 raise RuntimeError(f"new input for {self._folder.path} after its final run")
-            handle(batch, batch_id)
+            steps = self._steps(name, batch, batch_id) if self._in_order else [(batch_id, batch)]
+            for step_id, rows in steps:
+                handle(rows, step_id)
 
         writer = stream.writeStream.outputMode(mode).foreachBatch(handle_unless_closed)
         if self._options.every is None:
@@ -110,12 +132,19 @@ class Run:
         query = writer.start(checkpointLocation=self.path(f"checkpoints/{name}"))
         self._started.append(_Started(query, name, stream, handle))
 
-    def publish(self, name: str, stream: DataFrame, log: BatchLog) -> BatchLog:
+    def publish[Log: BatchLog](self, name: str, stream: DataFrame, log: Log) -> Log:
         """Keep appending a stream's new or changed rows to a log that others can follow."""
         log.declare(stream.schema)
         self.start(name, stream, log.append)
         return log
 
+    def repeat(self, step: Callable[[], object]) -> None:
+        """Call `step` once or, in a job that keeps running, again after every interval."""
+        step()
+        while self._options.every is not None:
+            time.sleep(self._options.every.total_seconds())
+            step()
+
     def on_close(self, release: Callable[[int], None]) -> None:
         """Call `release` with a last batch id after the final run has handled all input."""
         self._closers.append(release)
@@ -132,6 +161,24 @@ class Run:
             for started in self._started:
                 started.query.stop()
 
+    def _steps(self, name: str, batch: DataFrame, trigger: int) -> Iterable[tuple[int, DataFrame]]:
+        """Cut all that a trigger took into numbered batches, the same ones in every attempt."""
+        planned = self.bookmark(f"steps/{name}")
+        first_id, earlier_cuts = planned.before(trigger) or (-1, [])
+        first_id, cuts = first_id + len(earlier_cuts) + 1, []
+        if self._options.files_per_batch and "seq" in batch.columns:
+            cuts = _seq_cuts(batch, self._options.files_per_batch)
+        planned.save([first_id, cuts], trigger)
+        _, cuts = planned.before(trigger + 1)
+        if not cuts:
+            return [(first_id, batch)]
+        # Sorted once, the rows of each range can be read without the others.
+        staged = materialize(batch.repartitionByRange("seq").sortWithinPartitions("seq"))
+        after = ["true", *[f"seq > {cut}L" for cut in cuts]]
+        up_to = [*[f"(seq <= {cut}L OR seq IS NULL)" for cut in cuts], "true"]
+        parts = [staged.where(a).where(b) for a, b in zip(after, up_to, strict=True)]
+        return enumerate(parts, first_id)
+
     def _wait(self) -> None:
         """Wait for all queries in turns, so that the failure of any one is seen at once."""
         while self._started:
@@ -146,10 +193,20 @@ class Run:
             started.handle(self.spark.createDataFrame([], started.stream.schema), -1)
 
     def _close(self) -> None:
-        ended = self._options.final or self._options.folder is None
-        if not (ended and self._closers) or self._options.every is not None:
+        if not (self.is_final and self._closers):
             return
         if not self._folder.has(_CLOSED):
             self._folder.write_text(_CLOSED, "")
         for release in self._closers:
             release(CLOSING_BATCH)
+
+
+def _seq_cuts(batch: DataFrame, files_per_batch: int) -> list[int]:
+    """Where to cut a micro-batch into equal parts of `files_per_batch` files' worth of rows."""
+    n_files = batch.selectExpr("input_file_name()").distinct().count()
+    n_parts = -(-n_files // files_per_batch)
+    if n_parts < 2:
+        return []
+    shares = [part / n_parts for part in range(1, n_parts)]
+    cuts = batch.select(F.percentile_approx("seq", shares, 100 * n_parts)).first()[0]
+    return sorted(set(cuts or ()))

@@ -26,6 +26,10 @@ class RunningState:
         self._table = run.table(name, keys)
         self._keys, self._order, self._folds = list(keys), order, folds
 
+    def load(self, start: DataFrame) -> None:
+        """Give a new state its first values: one row per key, with a column for each fold."""
+        self._table.load(derive(start, **{_REACHED: "bigint(NULL)"}))
+
     def advance(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Save the state after `batch`, which should be cached, and return it with its folds."""
         earlier = self._table.read_before(batch_id, keys_of=batch)
