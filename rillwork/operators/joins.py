@@ -17,8 +17,11 @@ from rillwork.functions.sql import quoted
 from rillwork.functions.times import duration_text, floor_div, micros
 from rillwork.operators.ordered import latest, running
 from rillwork.operators.rows import aggregate, derive, join_keys, union_all
+from rillwork.storage import materialize
 
 MAX_BROADCAST_BYTES = 32 * 2**20
+# About as many rows of each side of an interval join meet in one task at most, per key and cell.
+TILE_ROWS = 1_000
 
 _SALTS = 1024
 _TIME = "unix_micros(joined_ts)"
@@ -55,7 +58,8 @@ def interval_matches(left: DataFrame, right: DataFrame, within: timedelta) -> Da
     """Pairs with equal, non-null keys at most `within` apart; a pair's time is the later one.
 
     Rows meet by key and time cell, so a hot key spreads over many tasks and rows are only
-    compared with others near them in time. Works on two watermarked streams as well.
+    compared with others near them in time. A burst within one cell is cut into tiles. Works on
+    two watermarked streams as well, without the tiles.
     """
     reach = micros(within)
     width = 2 * reach or 1
@@ -67,8 +71,50 @@ def interval_matches(left: DataFrame, right: DataFrame, within: timedelta) -> Da
     gap = f"INTERVAL {duration_text(within)}"
     near = f"""join_key = _right_key AND _cell = _right_cell
         AND _right_ts >= joined_ts - {gap} AND _right_ts <= joined_ts + {gap}"""
+    if not left.isStreaming and (dense := _dense_cells(placed, reaching)) is not None:
+        placed = _in_tiles(placed, dense, "join_key", "_cell", "_tile", "_own * _across + _other")
+        reaching = _in_tiles(
+            reaching,
+            dense.toDF("_key", "_at", "_across", "_down"),
+            "_right_key",
+            "_right_cell",
+            "_right_tile",
+            "_other * _down + _own",
+        )
+        near += " AND _tile = _right_tile"
     pairs = derive(placed.join(reaching, F.expr(near)), joined_ts="greatest(joined_ts, _right_ts)")
-    return pairs.drop("_cell", "_right_cell", "_right_key", "_right_ts")
+    return pairs.drop("_cell", "_tile", "_right_cell", "_right_key", "_right_tile", "_right_ts")
+
+
+def _dense_cells(placed: DataFrame, reaching: DataFrame) -> DataFrame | None:
+    """The cells with more pairs than a tile, and into how many strips each side is cut there."""
+    sides = union_all(
+        placed.selectExpr("join_key AS _key", "_cell AS _at", "1 AS _left"),
+        reaching.selectExpr("_right_key AS _key", "_right_cell AS _at", "1 AS _right"),
+    )
+    sizes = aggregate(
+        sides.where("_key IS NOT NULL"), ["_key", "_at"], left="count(_left)", right="count(_right)"
+    )
+    dense = sizes.where(f"double(left) * right > {TILE_ROWS**2}").selectExpr(
+        "_key", "_at", f"ceil(left / {TILE_ROWS}) _down", f"ceil(right / {TILE_ROWS}) _across"
+    )
+    return None if dense.isEmpty() else materialize(dense)
+
+
+def _in_tiles(
+    side: DataFrame, dense: DataFrame, key: str, cell: str, tile: str, number: str
+) -> DataFrame:
+    """Put each row into one of `_down` strips, and copy it to that strip's `_across` tiles."""
+    sized = side.join(broadcast_if_small(dense), F.expr(f"{key} = _key AND {cell} = _at"), "left")
+    copies = sized.fillna(1, ["_down", "_across"]).selectExpr(
+        "*",
+        f"pmod(xxhash64({', '.join(map(quoted, side.columns))}), _down) AS _own",
+        "explode(sequence(0, _across - 1)) AS _other",
+    )
+    # Tiles are small and their results large, so Spark must not coalesce them by size.
+    tasks = int(side.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tiled = copies.selectExpr(*map(quoted, side.columns), f"{number} AS {tile}")
+    return tiled.repartition(tasks, key, cell, tile)
 
 
 def interval_unmatched(rows: DataFrame, others: DataFrame, within: timedelta) -> DataFrame:

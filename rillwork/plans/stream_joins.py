@@ -22,16 +22,19 @@ from rillwork.functions.times import duration_text
 from rillwork.operators.actions import parse_actions, route
 from rillwork.operators.change_events import flatten_wrapped
 from rillwork.operators.joins import interval_matches, lookup_join
+from rillwork.operators.ordered import maximum
 from rillwork.operators.rows import derive
-from rillwork.sinks.batch_log import BATCH_ID, BatchLog
+from rillwork.sinks.batch_log import BATCH_ID
+from rillwork.sinks.tiered_log import TieredLog
 from rillwork.sources.json_topics import entity_row, field, raw_only_if_rejected, with_fields
 from rillwork.sources.tables import read_table
 from rillwork.sources.topics import subscribe
 from rillwork.storage import cached
-from rillwork.streaming.joins import JoinInput, Step
-from rillwork.streaming.lateness import GRACE
+from rillwork.streaming.joins import Finality, JoinInput, OuterJoinOutput, Step
+from rillwork.streaming.lateness import GRACE, is_too_late
 from rillwork.streaming.lookup import TemporalLookup
 from rillwork.streaming.run import BatchHandler, Run, RunOptions
+from rillwork.streaming.state import RunningState
 
 __all__ = [
     "action_team_lookup",
@@ -86,10 +89,16 @@ def _pair_rows(pairs: DataFrame) -> DataFrame:
 class _EntityStreams:
     """A stream of entity records as the sides of a join."""
 
-    def __init__(self, run: Run, records: DataFrame, entities: Sequence[Entity]):
+    def __init__(
+        self,
+        run: Run,
+        records: DataFrame,
+        entities: Sequence[Entity],
+        finality: Finality | None = None,
+    ):
         self._run = run
         self._records = _read_entities(records, entities)
-        self._input = JoinInput(run, [entity.name for entity in entities])
+        self._input = JoinInput(run, [entity.name for entity in entities], finality or Finality())
 
     def side(self, entity: Entity, key: str = "record_key") -> DataFrame:
         return _side(self._input.records(entity.name), entity, key, BATCH_ID)
@@ -108,7 +117,7 @@ def member_address_window_join(
     within: timedelta = ADDRESS_WINDOW,
 ) -> DataFrame:
     """Pair every member version with every version of its address that is near it in time."""
-    with Run(spark, "member_address_window_join", options) as run:
+    with Run(spark, "member_address_window_join", options, in_order=True) as run:
         streams = _EntityStreams(run, run.stream(data_dir, "entity_records"), [MEMBER, ADDRESS])
         joined = run.log("joined")
 
@@ -129,16 +138,29 @@ def member_address_watermark_join(
 ) -> DataFrame:
     """Pair member and address versions in Spark's own state store, for short trigger intervals.
 
-    A batch costs less than in `member_address_window_join`, but which records are too late is
-    decided by the query's watermark, and so depends on where batches are cut.
+    A watermark drops records without a trace, and by where batches are cut. So a first query sets
+    aside, under `status=too_late`, the records that are more than `grace` behind any earlier one of
+    the two topics. The join follows the rest, of which its watermark can drop none.
     """
-    with Run(spark, "member_address_watermark_join", options) as run:
-        records = run.stream(data_dir, "entity_records")
-        sides = []
-        for entity in (MEMBER, ADDRESS):
-            sound = _read_entities(records, [entity]).where("status = 'ok'")
-            side = _side(sound, entity, "record_key")
-            sides.append(side.withWatermark("joined_ts", duration_text(grace)))
+    with Run(spark, "member_address_watermark_join", options, in_order=True) as run:
+        records = _read_entities(run.stream(data_dir, "entity_records"), [MEMBER, ADDRESS])
+        clock = RunningState(run, "clock", ["clock"], "seq", stream_ts=maximum("record_ts"))
+        checked = run.checked_log("records", ["topic"])
+        checked.declare(records.schema)
+
+        def check(batch: DataFrame, batch_id: int) -> None:
+            status = f"IF(status = 'ok' AND {is_too_late(grace)}, 'too_late', status)"
+            with cached(derive(batch, clock="0")) as rows:
+                judged = derive(clock.advance(rows, batch_id), status=status)
+                checked.append(judged.select(batch.columns), batch_id)
+
+        run.start("check", records, check)
+        sound = run.follow(checked).where("status = 'ok'")
+        delay = duration_text(grace + timedelta(seconds=1))
+        sides = [
+            _side(subscribe(sound, each.name), each, "record_key").withWatermark("joined_ts", delay)
+            for each in (MEMBER, ADDRESS)
+        ]
         joined = run.log("joined")
         pairs = _pair_rows(interval_matches(*sides, within))
         run.start("join", pairs, joined.append, mode="append")
@@ -150,11 +172,13 @@ def member_team_outer_join(
     data_dir: str,
     options: RunOptions | None = None,
     within: timedelta = TEAM_WINDOW,
+    finality: Finality | None = None,
 ) -> DataFrame:
     """Join members with their team's records nearby in time, keeping unmatched ones of both."""
-    with Run(spark, "member_team_outer_join", options) as run:
-        streams = _EntityStreams(run, run.stream(data_dir, "entity_records"), [MEMBER, TEAM])
-        joined = run.log("joined")
+    with Run(spark, "member_team_outer_join", options, in_order=True) as run:
+        records = run.stream(data_dir, "entity_records")
+        streams = _EntityStreams(run, records, [MEMBER, TEAM], finality)
+        joined = OuterJoinOutput(run, "joined", ["member_seq"], ["team_seq"])
 
         def join(step: Step) -> None:
             members = streams.side(MEMBER, key="member.teamId")
@@ -167,7 +191,7 @@ def member_team_outer_join(
                 "member.lastname",
                 "team.name AS team_name",
             )
-            joined.append(rows, step.batch_id)
+            joined.append(rows, step)
 
         streams.start(join)
         streams.at_end(join)
@@ -179,38 +203,44 @@ def member_address_team_join(
     data_dir: str,
     options: RunOptions | None = None,
     watch: BatchHandler | None = None,
+    finality: Finality | None = None,
 ) -> DataFrame:
     """Join adult members, their USA addresses and the teams of the same key into one topic.
 
     `watch` is shown each batch of joined records after it is written.
     """
-    with Run(spark, "member_address_team_join", options) as run:
-        output = _start_aggregates(run, run.stream(data_dir, "entity_records"), watch)
+    with Run(spark, "member_address_team_join", options, in_order=True) as run:
+        output = _start_aggregates(run, run.stream(data_dir, "entity_records"), finality, watch)
     return output.read().drop("topic", "record_value")
 
 
 def routed_action_join(
-    spark: SparkSession, data_dir: str, options: RunOptions | None = None
+    spark: SparkSession,
+    data_dir: str,
+    options: RunOptions | None = None,
+    finality: Finality | None = None,
 ) -> DataFrame:
     """Route actions to the entity topics, and join those into the aggregate topic, end to end."""
-    with Run(spark, "routed_action_join", options) as run:
+    with Run(spark, "routed_action_join", options, in_order=True) as run:
         actions = subscribe(run.stream(data_dir, "json_records"), ACTION_TOPIC)
         routed = run.publish("route", route(actions), run.checked_log("routed", ["topic"]))
-        output = _start_aggregates(run, run.follow(routed).drop("status"))
+        output = _start_aggregates(run, run.follow(routed).drop("status"), finality)
     return output.read().drop("topic", "record_value")
 
 
-def _start_aggregates(run: Run, records: DataFrame, watch: BatchHandler | None = None) -> BatchLog:
-    streams = _EntityStreams(run, records, [MEMBER, ADDRESS, TEAM])
-    residents = run.log("residents")
-    output = run.log("topics", ["topic"])
+def _start_aggregates(
+    run: Run, records: DataFrame, finality: Finality | None, watch: BatchHandler | None = None
+) -> OuterJoinOutput:
+    streams = _EntityStreams(run, records, [MEMBER, ADDRESS, TEAM], finality)
+    residents = TieredLog(run.spark, run.path("residents"), run.log("residents/new"), ["joined_ts"])
+    output = OuterJoinOutput(run, "topics", ["member_seq", "address_seq"], ["team_seq"], ["topic"])
 
     def add_teams(step: Step) -> None:
         teams = streams.side(TEAM).where("join_key IS NOT NULL")
-        joined = step.outer(residents.read(with_batch_id=True), teams, TEAM_WINDOW)
-        output.append(_aggregate_records(joined), step.batch_id)
+        joined = step.outer(residents.read(step.batch_id + 1), teams, TEAM_WINDOW)
+        output.append(_aggregate_records(joined), step)
         if watch:
-            watch(output.read(step.batch_id), step.batch_id)
+            watch(output.log.read(step.batch_id), step.batch_id)
 
     def join(step: Step) -> None:
         adults = streams.side(MEMBER).where("member.age > 18")

@@ -24,10 +24,11 @@ _SIDES = f"""
 
 MEMBER_ADDRESS_WINDOW_JOIN = f"WITH {_LANDED}, {_SIDES} SELECT * EXCLUDE (firstname) FROM pairs"
 
-# All input comes in one batch, before which the watermark drops nothing.
 MEMBER_ADDRESS_WATERMARK_JOIN = f"""
-    WITH records AS (SELECT *, INTERVAL 1000 YEAR AS grace FROM entity_records), {_SIDES}
-    SELECT * EXCLUDE (firstname) FROM pairs"""
+    WITH records AS (
+        SELECT *, INTERVAL 4 HOUR AS grace FROM entity_records WHERE topic IN ('Member', 'Address')
+        QUALIFY record_ts >= max(record_ts) OVER (ORDER BY seq) - INTERVAL 4 HOUR),
+    {_SIDES} SELECT * EXCLUDE (firstname) FROM pairs"""
 
 MEMBER_TEAM_OUTER_JOIN = f"""
     WITH {_LANDED}, {_SIDES}

@@ -1,50 +1,74 @@
 """Interval joins of streams whose result does not depend on where batches are cut.
 
-Accepted records wait in a log. Each micro-batch joins its new records with that log. A record
-without a partner is let out once no record that could still be accepted can reach it.
+Accepted records wait in a log that is sorted by time. Each micro-batch joins its new records with
+the stretches of that log that they reach. A record without a partner is let out once no record
+that could still be accepted can reach it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
-from functools import cache
 
 from pyspark.sql import DataFrame
 
-from rillwork.functions.sql import literal
+from rillwork.functions.sql import in_ranges, literal
 from rillwork.functions.times import micros
 from rillwork.operators.joins import interval_matches, interval_unmatched
-from rillwork.operators.keyed import PARTITION_KEYS
-from rillwork.operators.rows import union_all
+from rillwork.operators.rows import aggregate, derive, join_keys, union_all
 from rillwork.sinks.batch_log import BATCH_ID
+from rillwork.sinks.tiered_log import TieredLog
 from rillwork.sources.topics import subscribe
+from rillwork.storage import cached
 from rillwork.streaming.lateness import GRACE, is_too_late, partition_clocks
 from rillwork.streaming.run import CLOSING_BATCH, Run
 
 # Epoch microseconds before and after any real time.
 _DAWN, _DUSK = -(2**58), 2**58
 
+# A batch's times are summed up in stretches. With more of them, it reads from first to last.
+_STRETCH = timedelta(minutes=5)
+_MAX_STRETCHES = 100
+
+Span = tuple[int, int]
+
+
+@dataclass(frozen=True)
+class Finality:
+    """Which partitions an outer join waits for before it lets out a row without a partner.
+
+    partitions: how many each topic has. By default, the join waits for those that it has seen.
+    idle_after: do not wait for a partition that is further than this behind the fastest.
+
+    If a partition that was not waited for brings a partner after all, the row is withdrawn.
+    """
+
+    partitions: Mapping[str, int] | None = None
+    idle_after: timedelta | None = None
+
 
 @dataclass(frozen=True)
 class Step:
     """What one batch adds to the joins. Sides have `batch_id`; times are epoch microseconds.
 
-    No record with a time before `settled` can be accepted any more. `was_settled` is the same
-    before this batch, and `oldest` is the earliest time that the batch can affect.
-    `first_batch_since` gives the first batch that can hold a record at or after a time.
+    No record with a time before `settled` is expected any more, and `was_settled` is the same
+    before this batch. The batch's own records lie within `spans`.
     """
 
     batch_id: int
     was_settled: int
     settled: int
-    oldest: int
-    first_batch_since: Callable[[int], int]
+    spans: Sequence[Span]
+
+    @property
+    def reopens(self) -> bool:
+        """Whether the batch has records from a time that was taken for settled."""
+        return any(first < self.was_settled for first, _ in self.spans)
 
     def inner(self, left: DataFrame, right: DataFrame, within: timedelta) -> DataFrame:
         """The matches in which at least one side is new."""
-        left, right = (self._in_reach(side, within) for side in (left, right))
+        left, right = (_near(side, self.spans, within) for side in (left, right))
         new, old = f"{BATCH_ID} = {self.batch_id}", f"{BATCH_ID} < {self.batch_id}"
         sides = [(left.where(new), right)]
         if self.batch_id > 0:
@@ -60,73 +84,122 @@ class Step:
             matches, self._unmatched(left, right, within), self._unmatched(right, left, within)
         )
 
-    def _in_reach(self, side: DataFrame, within: timedelta) -> DataFrame:
-        since = self.oldest - 2 * micros(within)
-        recent = side.where(f"{BATCH_ID} >= {self.first_batch_since(since)}")
-        return recent.where(f"joined_ts >= timestamp_micros({since}L)")
-
     def _unmatched(self, rows: DataFrame, others: DataFrame, within: timedelta) -> DataFrame:
         was_final, is_final = (
             f"joined_ts < timestamp_micros({settled - micros(within)}L)"
             for settled in (self.was_settled, self.settled)
         )
-        due = self._in_reach(rows, within).where(
+        spans = [(self.was_settled, self.settled), *[s for s in self.spans if s[0] < self.settled]]
+        due = _near(rows, spans, within).where(
             f"{is_final} AND (NOT {was_final} OR {BATCH_ID} = {self.batch_id})"
         )
-        return interval_unmatched(due.drop(BATCH_ID), self._in_reach(others, within), within)
+        return interval_unmatched(due.drop(BATCH_ID), _near(others, spans, within), within)
+
+
+def _near(side: DataFrame, spans: Sequence[Span], within: timedelta) -> DataFrame:
+    """Twice the reach, as a side may be the result of a narrower join, and timed by a partner."""
+    reach = 2 * micros(within)
+    widened = [(first - reach, last + reach) for first, last in spans]
+    return side.where(in_ranges("joined_ts", widened, "timestamp_micros({}L)"))
 
 
 class JoinInput:
     """Takes in the topics of a join, and sets malformed and too-late records aside.
 
-    Records come with a `status` and their typed columns, and are logged without a shuffle. Only
-    their positions and times are put in order, to list those that are too late.
+    Records come with a `status` and their typed columns. They are logged once, in a folder by that
+    status, which is `too_late` for sound records beyond the grace period.
     """
 
-    def __init__(self, run: Run, topics: Sequence[str], grace: timedelta = GRACE):
+    def __init__(
+        self, run: Run, topics: Sequence[str], finality: Finality, grace: timedelta = GRACE
+    ):
         self.log = run.checked_log("records", ["topic"])
-        self.too_late = run.log("too_late")
+        self._by_time = TieredLog(
+            run.spark, run.path("accepted"), self.log, ["record_ts"], ["topic"], _accepted
+        )
         self._clocks = partition_clocks(run)
         self._settled = run.bookmark("settled")
-        self._newest = run.bookmark("newest")
-        self._topics, self._grace = list(topics), grace
+        self._partitions = dict.fromkeys(topics, 1) | dict(finality.partitions or {})
+        self._idle_after, self._grace = finality.idle_after, grace
 
     def admit(self, batch: DataFrame, batch_id: int) -> Step:
-        self.log.append(batch, batch_id)
-        times = self.log.read(batch_id).select("seq", *PARTITION_KEYS, "record_ts")
-        clocked = self._clocks.advance(times, batch_id)
-        self.too_late.append(clocked.where(is_too_late(self._grace)), batch_id)
+        status = f"IF(status = 'ok' AND {is_too_late(self._grace)}, 'too_late', status)"
+        with cached(batch):
+            clocked = self._clocks.advance(batch, batch_id)
+            self._by_time.append(derive(clocked, status=status).drop("stream_ts"), batch_id)
 
         was_settled = self._settled_before(batch_id)
-        slowest, fastest = self._clock_range(batch_id)
-        settled = max(was_settled, slowest - micros(self._grace))
+        settled = max(was_settled, self._slowest_clock(batch_id) - micros(self._grace))
         self._settled.save(settled, batch_id)
-        self._newest.save(fastest, batch_id)
-        oldest = was_settled
-        if was_settled > _DAWN:
-            # A partition that appears only now may bring records from before the settled time.
-            earliest = f"least(unix_micros(min(record_ts)), {was_settled}L)"
-            oldest = self.log.accepted(batch_id).selectExpr(earliest).first()[0]
-        return Step(batch_id, was_settled, settled, oldest, cache(self._newest.first_reaching))
+        spans = self._spans(batch_id) if batch_id > 0 else [(_DAWN, _DUSK)]
+        return Step(batch_id, was_settled, settled, spans)
 
     def end(self, batch_id: int) -> Step:
         """The last step, after which nothing can match any more."""
-        was_settled = self._settled_before(batch_id)
-        return Step(batch_id, was_settled, _DUSK, was_settled, cache(self._newest.first_reaching))
+        return Step(batch_id, self._settled_before(batch_id), _DUSK, [])
 
     def records(self, topic: str) -> DataFrame:
         """A topic's accepted records so far, with their `batch_id`."""
-        sound = subscribe(self.log.read(with_batch_id=True).where("status = 'ok'"), topic)
-        too_late = self.too_late.read(with_batch_id=True)
-        return sound.join(too_late, [BATCH_ID, "topic", "seq"], "left_anti")
+        return subscribe(_accepted(self._by_time.read()), topic)
 
     def _settled_before(self, batch_id: int) -> int:
         saved = self._settled.before(batch_id)
         return _DAWN if saved is None else saved
 
-    def _clock_range(self, batch_id: int) -> tuple[int, int]:
-        """The slowest partition's clock, once every topic has been heard from, and the fastest."""
-        heard = " AND ".join(f"bool_or(topic = {literal(topic)})" for topic in self._topics)
-        slowest = f"IF({heard}, unix_micros(min(stream_ts)), {_DAWN}L)"
-        fastest = f"coalesce(unix_micros(max(stream_ts)), {_DAWN}L)"
-        return self._clocks.after(batch_id).selectExpr(slowest, fastest).first()
+    def _slowest_clock(self, batch_id: int) -> int:
+        """Of the partitions that are waited for, once all of them have been heard from."""
+        heard = " AND ".join(
+            f"count_if(topic = {literal(topic)}) >= {n}" for topic, n in self._partitions.items()
+        )
+        slowest = "unix_micros(min(stream_ts))"
+        if self._idle_after is not None:
+            slowest = f"greatest({slowest}, unix_micros(max(stream_ts)) - {micros(self._idle_after)})"
+        return self._clocks.after(batch_id).selectExpr(f"IF({heard}, {slowest}, {_DAWN}L)").first()[0]
+
+    def _spans(self, batch_id: int) -> list[Span]:
+        times = self.log.accepted(batch_id).selectExpr(
+            "unix_micros(record_ts) AS time", f"time div {micros(_STRETCH)} AS stretch"
+        )
+        spans = aggregate(times.dropna(), ["stretch"], first="min(time)", last="max(time)")
+        found = spans.select("first", "last").take(_MAX_STRETCHES + 1)
+        if len(found) > _MAX_STRETCHES:
+            found = spans.selectExpr("min(first)", "max(last)").collect()
+        return list(map(tuple, found))
+
+
+def _accepted(records: DataFrame) -> DataFrame:
+    return records.where("status = 'ok'")
+
+
+class OuterJoinOutput:
+    """The rows of an outer join, whose sides are named by the columns `left` and `right`.
+
+    `log` is append-only. `withdrawn` names rows without a partner that got one after all.
+    """
+
+    def __init__(
+        self,
+        run: Run,
+        name: str,
+        left: Sequence[str],
+        right: Sequence[str],
+        partition_by: Sequence[str] = (),
+    ):
+        self.log = run.log(name, partition_by)
+        self.withdrawn = run.log("withdrawn")
+        self._left, self._right = list(left), list(right)
+
+    def append(self, rows: DataFrame, step: Step) -> None:
+        self.log.append(rows, step.batch_id)
+        if step.reopens:
+            keys = self._left + self._right
+            matched = self.log.read(step.batch_id).dropna(subset=keys)
+            alone = union_all(matched.select(self._left), matched.select(self._right))
+            settled = self.log.read().where(f"joined_ts < timestamp_micros({step.was_settled}L)")
+            self.withdrawn.append(join_keys(settled[keys], alone, keys, "left_semi"), step.batch_id)
+
+    def read(self) -> DataFrame:
+        """The rows that stand."""
+        if not self.withdrawn.batch_ids():
+            return self.log.read()
+        return join_keys(self.log.read(), self.withdrawn.read(), self._left + self._right, "anti")

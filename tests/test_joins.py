@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 from rillwork.operators import joins
 from rillwork.operators.joins import as_of_join, interval_outer_join, lookup_join
 from rillwork.plans import stream_joins
+from rillwork.streaming.joins import Finality
 from rillwork.streaming.run import Run, RunOptions
 from tests.build import HOUR, at, event, frame, land, record, rows_of, wrapped
 
@@ -107,9 +108,9 @@ def test_three_way_join_at_its_edges(spark, tmp_path):
         (7, 8, None, at(0)),
     ]
     assert dict(watched)[14] == '{"member":null,"address":null,"team":{"id":3,"name":null}}'
-    run = Run(spark, "", options)
-    assert rows_of(run.log("too_late").read(), "seq") == [(13,)]
-    assert rows_of(run.checked_log("records", ["topic"]).quarantined(), "seq") == [(11,)]
+    logged = Run(spark, "", options).checked_log("records", ["topic"])
+    assert rows_of(logged.read().where("status = 'too_late'"), "seq") == [(13,)]
+    assert rows_of(logged.quarantined(), "seq") == [(11,)]
 
 
 def test_unmatched_rows_wait_until_nothing_can_match_them(spark, tmp_path):
@@ -134,6 +135,43 @@ def test_unmatched_rows_wait_until_nothing_can_match_them(spark, tmp_path):
         run(entity(9, "Team", 1, edge))
 
 
+@pytest.mark.parametrize(
+    ("finality", "early"), [(None, [(1, None)]), (Finality(partitions={"Team": 2}), [])]
+)
+@pytest.mark.parametrize(
+    "job", [stream_joins.member_team_outer_join, stream_joins.member_address_team_join]
+)
+def test_a_partner_from_a_new_partition_leaves_only_the_match(spark, tmp_path, job, finality, early):
+    def run(*rows, final=False) -> list:
+        options = RunOptions(str(tmp_path / "job"), final=final)
+        data_dir = land(tmp_path, "entity_records", list(rows))
+        return rows_of(job(spark, data_dir, options, finality=finality), "member_seq", "team_seq")
+
+    later = [record(3 + i, t, None, 9, 5 * HOUR) for i, t in enumerate(["Member", "Address", "Team"])]
+    assert run(entity(1, "Member", 1, 0), entity(2, "Address", 1, 0), *later) == early
+    assert run(entity(6, "Team", 1, 10, partition=1), final=True) == [(1, 6)]
+
+
+def test_an_idle_partition_need_not_hold_rows_back(spark, tmp_path):
+    rows = [entity(1, "Member", 1, 0), record(2, "Team", None), record(3, "Member", None, 9, 6 * HOUR)]
+    data_dir, options = land(tmp_path, "entity_records", rows), RunOptions(str(tmp_path / "job"))
+    finality = Finality(idle_after=timedelta(hours=1))
+    result = stream_joins.member_team_outer_join(spark, data_dir, options, finality=finality)
+    assert rows_of(result, "member_seq", "team_seq") == [(1, None)]
+
+
+def test_the_watermark_join_lists_the_records_that_are_too_late(spark, tmp_path):
+    options = RunOptions(str(tmp_path / "job"))
+    first = [entity(1, "Member", 1, 0), entity(2, "Member", 2, 4 * HOUR)]
+    second = [entity(4, "Address", 1, 0), entity(5, "Address", 1, -1)]
+    for rows in (first, [entity(3, "Address", 3, 4 * HOUR)], second):
+        data_dir = land(tmp_path, "entity_records", rows)
+        result = stream_joins.member_address_watermark_join(spark, data_dir, options)
+    assert rows_of(result, "member_seq", "address_seq") == [(1, 4)]
+    logged = Run(spark, "", options).checked_log("records", ["topic"]).read()
+    assert rows_of(logged.where("status = 'too_late'"), "seq") == [(5,)]
+
+
 def test_enrichment_sees_the_version_of_its_time_even_if_that_arrives_later(spark, tmp_path):
     def change(seq, table, second, after) -> tuple:
         value = wrapped(event("u" if after else "d", {"id": 1}, after))
