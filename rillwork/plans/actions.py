@@ -6,17 +6,15 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rillwork.domain import ACTION_TOPIC, DATABASE, ENTITIES, SERVER
+from rillwork.domain import ACTION_TOPIC, ENTITIES, METRIC_TOPIC
 from rillwork.functions.json_text import OBJECT, compact_json
 from rillwork.functions.sql import choose, literal, struct
 from rillwork.functions.tags import from_tag_set, tag
 from rillwork.functions.times import from_epoch_nanos
 from rillwork.operators.actions import action_changes, apply_changes, dangling_rows, route
 from rillwork.operators.aggregates import window_counts
-from rillwork.operators.change_capture import LAST_WRITE, event_records, write_changes
 from rillwork.operators.change_events import parse_events, with_metric_line
-from rillwork.operators.entities import ROW_KEYS, own_columns_json
-from rillwork.operators.ordered import running
+from rillwork.operators.entities import ROW_KEYS
 from rillwork.operators.rows import derive
 from rillwork.operators.series import by_bucket
 from rillwork.sinks.batch_log import BATCH_ID
@@ -28,12 +26,16 @@ from rillwork.sources.metric_points import as_samples, json_points, line_points,
 from rillwork.sources.tables import read_table
 from rillwork.sources.topics import subscribe
 from rillwork.storage import materialize
+from rillwork.streaming.archive import JSON_OPTIONS
+from rillwork.streaming.capture import RECORD_ORDER, ActionCapture
 from rillwork.streaming.replicas import Replicas
 from rillwork.streaming.run import Run, RunOptions
+from rillwork.streaming.totals import add_to_totals
 
 __all__ = [
     "action_counts_to_metrics",
     "actions_to_database",
+    "actions_to_metric_store",
     "change_activity",
     "orphan_rows_after_actions",
     "overlapping_action_counts",
@@ -157,32 +159,40 @@ def action_counts_to_metrics(
     )
 
 
-def captured_action_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The change records that applying all actions to the dumped tables gives rise to."""
-    row = own_columns_json(ENTITIES)
-    dumped = read_dump(spark, data_dir, ENTITIES).selectExpr(
-        *ROW_KEYS, f"struct({row} AS row) AS last_write"
+def _metric_lines(records: DataFrame) -> DataFrame:
+    """Captured change records as records of the metric topic."""
+    events = with_metric_line(parse_events(records.where("NOT is_tombstone"), OBJECT))
+    return events.selectExpr(
+        "seq", f"{literal(METRIC_TOPIC)} AS topic", "record_ts", "record_key", "line AS record_value"
     )
-    writes = _valid_changes(spark, data_dir).selectExpr(
-        "seq", "record_ts", *ROW_KEYS, f"IF(is_deleted, NULL, {row}) AS after"
-    )
-    changes = write_changes(running(materialize(writes), ROW_KEYS, ["seq"], dumped, **LAST_WRITE))
-    records = event_records(derive(changes, db_name=literal(DATABASE)), SERVER, ["id"])
-    return records.select("seq", "topic", "record_ts", "record_key", "record_value")
 
 
 def change_activity(
-    spark: SparkSession, data_dir: str, bucket: timedelta = timedelta(minutes=1)
+    spark: SparkSession,
+    data_dir: str,
+    options: RunOptions | None = None,
+    bucket: timedelta = timedelta(minutes=1),
 ) -> DataFrame:
     """Total the row changes that actions cause per minute, table and operation, end to end.
 
     Actions become change events, events become metric lines, and lines become points. The points
     are summed directly: a metric store would merge changes that share an id and a time.
     """
-    events = with_metric_line(parse_events(captured_action_events(spark, data_dir), OBJECT))
-    lines = parse_lines(events.selectExpr("line AS record_value"))
+    with Run(spark, "change_activity", options, in_order=True) as run:
+        captured = ActionCapture(run, read_dump(spark, data_dir, ENTITIES))
+        totals = run.table("totals", ["bucket_start", "table_name", "operation"])
+
+        def add(batch: DataFrame, batch_id: int) -> None:
+            with captured.records(batch, batch_id) as records:
+                add_to_totals(totals, _activity(_metric_lines(records), bucket), batch_id)
+
+        run.start("total", action_changes(_action_stream(run, data_dir)), add)
+    return totals.read()
+
+
+def _activity(lines: DataFrame, bucket: timedelta) -> DataFrame:
     tagged = derive(
-        lines,
+        parse_lines(lines.select("record_value")),
         point_ts=from_epoch_nanos("time_ns"),
         table_name=tag("table"),
         operation=tag("operation"),
@@ -197,3 +207,32 @@ def change_activity(
     return totals.select(
         "bucket_start", "table_name", "operation", "change_count", "changed_fields"
     )
+
+
+def actions_to_metric_store(
+    spark: SparkSession, data_dir: str, options: RunOptions | None = None
+) -> DataFrame:
+    """Apply actions, capture and archive their changes, and store those as metric points.
+
+    Each batch passes all stages in turn, and every stage reads what the one before it wrote.
+    """
+    with Run(spark, "actions_to_metric_store", options, in_order=True) as run:
+        dump = read_dump(spark, data_dir, ENTITIES)
+        tables, captured = Replicas(run, dump), ActionCapture(run, dump)
+        changes = run.log("change_topics", ["topic"], order_by=RECORD_ORDER)
+        archive = run.log("archive", ["topic"], file_format="json", file_options=JSON_OPTIONS)
+        lines = run.log("metric_topic", ["topic"])
+        store = MetricStore(spark, run.path("metrics"))
+
+        def advance(batch: DataFrame, batch_id: int) -> None:
+            tables.merge(batch, batch_id)
+            with captured.records(tables.received.read(batch_id), batch_id) as records:
+                changes.append(records, batch_id)
+            archive.append(changes.read(batch_id), batch_id)
+            lines.append(_metric_lines(changes.read(batch_id)), batch_id)
+            store.upsert(parse_lines(lines.read(batch_id)), batch_id)
+
+        run.start("flow", action_changes(_action_stream(run, data_dir)), advance)
+    return store.points().selectExpr(
+        "measurement", "tag_set", "field", "time_ns", "value_double AS reading"
+    )

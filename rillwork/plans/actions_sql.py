@@ -1,16 +1,6 @@
 """What the action jobs return, in DuckDB SQL."""
 
-from rillwork.plans.shared_sql import ACTIONS, DUMP, bucket, last_by_seq, table_columns
-
-_VERSIONS = f"""{ACTIONS}, {DUMP},
-    versions AS (
-        SELECT *, -1::BIGINT AS seq, false AS gone FROM dump
-        UNION ALL BY NAME
-        SELECT seq, record_ts, gone, table_name, id, {table_columns("firstname", "lastname")}
-        FROM actions),
-    final AS (
-        SELECT * EXCLUDE (seq, record_ts, gone)
-        FROM (SELECT * FROM versions {last_by_seq("table_name", "id")}) WHERE NOT gone)"""
+from rillwork.plans.shared_sql import ACTIONS, ROW_CHANGES, ROW_VERSIONS, bucket
 
 ROUTE_ACTIONS = f"""
     WITH {ACTIONS}
@@ -19,10 +9,10 @@ ROUTE_ACTIONS = f"""
     FROM actions
     UNION ALL SELECT seq, topic, NULL, record_value FROM actions"""
 
-ACTIONS_TO_DATABASE = f"WITH {_VERSIONS} SELECT * FROM final"
+ACTIONS_TO_DATABASE = f"WITH {ROW_VERSIONS} SELECT * FROM final"
 
 ORPHAN_ROWS_AFTER_ACTIONS = f"""
-    WITH {_VERSIONS},
+    WITH {ROW_VERSIONS},
     members AS (FROM final WHERE table_name = 'Member'),
     addresses AS (FROM final WHERE table_name = 'Address'),
     teams AS (FROM final WHERE table_name = 'Team')
@@ -50,7 +40,7 @@ ACTION_COUNTS_TO_METRICS = f"""
     WHERE tag_value IS NOT NULL GROUP BY ALL"""
 
 CHANGE_ACTIVITY = f"""
-    WITH {_VERSIONS},
+    WITH {ROW_VERSIONS},
     listed AS (
         SELECT seq, record_ts, table_name, id, CASE WHEN NOT gone THEN [
             firstname, lastname, gender, phone, marital_status, team_id::VARCHAR, age::VARCHAR,
@@ -70,3 +60,20 @@ CHANGE_ACTIVITY = f"""
         count(*) AS change_count,
         (sum(altered) FILTER (operation = 'update'))::BIGINT AS changed_fields
     FROM changes WHERE operation IS NOT NULL GROUP BY ALL"""
+
+ACTIONS_TO_METRIC_STORE = f"""
+    WITH {ROW_CHANGES},
+    compared AS (
+        SELECT *, IF(op = 'u', list_filter(json_keys(new),
+            lambda name: (old ->> name) IS DISTINCT FROM (new ->> name)), []) AS altered
+        FROM row_changes WHERE record_ts IS NOT NULL),
+    tagged AS (
+        SELECT *, epoch_ms(record_ts) * 1000000 AS time_ns, list_sort(
+            [['table', table_name], ['id', id::VARCHAR], ['operation',
+                CASE op WHEN 'c' THEN 'insert' WHEN 'u' THEN 'update' ELSE 'delete' END]]
+            || [[name, 'updated'] FOR name IN altered]) AS tags
+        FROM compared)
+    SELECT DISTINCT 'cdc' AS measurement,
+        array_to_string([tag[1] || '=' || tag[2] FOR tag IN tags], ',') AS tag_set, field, time_ns,
+        IF(field = 'found', 1, len(altered))::DOUBLE AS reading
+    FROM (SELECT *, unnest(IF(op = 'u', ['found', 'nbChanges'], ['found'])) AS field FROM tagged)"""

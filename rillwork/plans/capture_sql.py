@@ -1,6 +1,6 @@
 """What the jobs that bring tables into topics return, in DuckDB SQL."""
 
-from rillwork.plans.shared_sql import MIDNIGHT, bucket, last_by_seq
+from rillwork.plans.shared_sql import MIDNIGHT, ROW_CHANGES, bucket, last_by_seq
 
 _ROWS_AS_JSON = """(
     SELECT 'Member' AS table_name, id, to_json(t)::VARCHAR AS row_json FROM db_members t
@@ -80,3 +80,15 @@ POLLING_DRIFT_REPORT = f"""
         old.name AS copy_name, old.last_modified AS copy_modified
     FROM (SELECT id, arg_max(new, poll_ts) AS old FROM taken GROUP BY id)
     FULL JOIN {_FINAL} USING (id) WHERE old IS DISTINCT FROM new"""
+
+SNAPSHOT_THEN_CHANGE_CAPTURE = f"""
+    WITH {ROW_CHANGES},
+    captured AS (
+        SELECT 'dbserver1.mydb.' || table_name AS topic, json_object('id', id)::VARCHAR AS record_key,
+            IF(record_ts IS NULL, NULL, seq) AS seq, false AS is_tombstone,
+            record_ts IS NULL AS is_snapshot, op, coalesce(epoch_ms(record_ts) // 1000, 0) AS ts_sec,
+            old AS before_json, new AS after_json
+        FROM row_changes)
+    FROM captured
+    UNION ALL SELECT topic, record_key, seq, true, false, NULL, NULL, NULL, NULL
+    FROM captured WHERE op = 'd'"""

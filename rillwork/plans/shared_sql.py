@@ -124,6 +124,30 @@ def table_columns(firstname: str, lastname: str) -> str:
     )
 
 
+ROW_VERSIONS = f"""{ACTIONS}, {DUMP},
+    versions AS (
+        SELECT *, -1::BIGINT AS seq, false AS gone FROM dump
+        UNION ALL BY NAME
+        SELECT seq, record_ts, gone, table_name, id, {table_columns("firstname", "lastname")}
+        FROM actions),
+    final AS (
+        SELECT * EXCLUDE (seq, record_ts, gone)
+        FROM (SELECT * FROM versions {last_by_seq("table_name", "id")}) WHERE NOT gone)"""
+
+ROW_CHANGES = f"""{ROW_VERSIONS},
+    rendered AS (
+        SELECT seq, record_ts, table_name, id, CASE WHEN gone THEN NULL
+            WHEN table_name = 'Member' THEN to_json(struct_pack(
+                id, firstname, lastname, gender, phone, marital_status, team_id, age, role))
+            WHEN table_name = 'Address'
+                THEN to_json(struct_pack(id, street_name, street_address, city, state, country))
+            ELSE to_json(struct_pack(id, name)) END::VARCHAR AS new
+        FROM versions),
+    row_changes AS (
+        SELECT *, CASE WHEN old IS NULL THEN 'c' WHEN new IS NULL THEN 'd' ELSE 'u' END AS op
+        FROM (SELECT *, lag(new) OVER (PARTITION BY table_name, id ORDER BY seq) AS old FROM rendered)
+        WHERE old IS DISTINCT FROM new)"""
+
 NUMBERS = f"""(
     SELECT * FROM (SELECT *, {as_integer("record_value", "INTEGER")} AS number FROM json_records)
     WHERE topic = 'numbers' AND number IS NOT NULL)"""

@@ -108,19 +108,29 @@ def topic_compaction(
 
 
 def topic_copy_resume(
-    spark: SparkSession, data_dir: str, options: RunOptions | None = None, reader: str = "copier"
+    spark: SparkSession,
+    data_dir: str,
+    options: RunOptions | None = None,
+    reader: str = "copier",
+    stops: Sequence[float] = (0.5,),
 ) -> DataFrame:
-    """Copy the JSON topics to another log in two sessions of one named reader.
+    """Copy the JSON topics to another log as a named reader, which stores its position.
 
-    The first session stops halfway. The second knows only the reader's name, and goes on from
-    the position stored under it.
+    The reader stops at each of `stops`, given as shares of the range of `seq`, so that a failure
+    in a long copy costs only one stretch. Each time it goes on from the position under its name.
     """
-    records = read_table(spark, data_dir, "json_records")
-    halfway = records.selectExpr("coalesce(min(seq) + (max(seq) - min(seq)) div 2, 0)").first()[0]
     run = Run(spark, "topic_copy_resume", options)
     copy = run.log("copy", ["topic"])
-    NamedReader(run, reader, copy).consume(records.where(f"seq <= {halfway}"))
-    NamedReader(run, reader, copy).consume(records)
+
+    def consume(up_to: str = "true") -> None:
+        records = read_table(spark, data_dir, "json_records")
+        NamedReader(run, reader, copy).consume(records.where(up_to))
+
+    landed = read_table(spark, data_dir, "json_records")
+    first, last = landed.selectExpr("coalesce(min(seq), 0)", "coalesce(max(seq), 0)").first()
+    for share in sorted(stops):
+        consume(f"seq <= {first + int(share * (last - first))}")
+    run.repeat(consume)
     return copy.read()
 
 
@@ -141,7 +151,7 @@ def late_record_split(
     spark: SparkSession, data_dir: str, options: RunOptions | None = None, grace: timedelta = GRACE
 ) -> DataFrame:
     """Accept entity records that are late by at most the grace period, and set the rest aside."""
-    with Run(spark, "late_record_split", options) as run:
+    with Run(spark, "late_record_split", options, in_order=True) as run:
         clocks = partition_clocks(run)
         outputs = run.log("records", ["outcome"])
 

@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import IntegralType, StructType, TimestampType
 
 from rillwork.functions.sql import literal, quoted
-from rillwork.functions.times import bucket_end, instant
+from rillwork.functions.times import bucket_end, bucket_start, instant
 from rillwork.operators.joins import lookup_join
 from rillwork.operators.keyed import latest_by_key
 from rillwork.operators.rows import aggregate, derive
+from rillwork.sinks.upsert_table import DELETED
 from rillwork.storage import materialize
 from rillwork.streaming.run import Run
 
@@ -81,6 +82,7 @@ class IncrementalLoader:
         cursor.check(declared)
         self.output = run.log("topics", ["topic"])
         self._stored = run.bookmark("cursor")
+        self._polled = run.bookmark("last_poll")
         self._topic, self._cursor, self._columns = topic, cursor, declared.names
 
     def poll(self, table: DataFrame, now: datetime) -> None:
@@ -88,10 +90,22 @@ class IncrementalLoader:
         fresh = self._past_stored_cursor(table)
         self._publish(derive(fresh, topic=literal(self._topic), poll_ts=instant(now)))
 
-    def catch_up(self, sightings: DataFrame) -> None:
-        """Run many polls at once, from rows that carry the `poll_ts` at which they were seen."""
-        fresh = self._past_stored_cursor(sightings)
+    def catch_up(self, writes: DataFrame, period: timedelta, has_ended: bool) -> None:
+        """Run all polls that are due, at once, over the table's writes since the last poll.
+
+        A period is polled only after a later write has closed it, or once the input `has_ended`.
+        """
+        if (last_poll := self._polled.before(None)) is not None:
+            writes = writes.where(f"committed_ts >= timestamp_micros({last_poll}L)")
+        edge = (bucket_end if has_ended else bucket_start)("max(committed_ts)", period)
+        (until,) = writes.selectExpr(f"unix_micros({edge})").first()
+        if until in (None, last_poll) and self.output.batch_ids():
+            return
+        closed = writes.where(f"committed_ts < timestamp_micros({until or 0}L)")
+        fresh = self._past_stored_cursor(first_sightings(closed, self._cursor.id, period))
         self._publish(taken_by_polls(fresh, self._cursor, self._topic))
+        # Should this be lost, the same periods are polled again, and the cursor lets nothing by.
+        self._polled.save(until, self._polled.next_batch_id())
 
     def _past_stored_cursor(self, rows: DataFrame) -> DataFrame:
         if self._stored.next_batch_id() in self.output.batch_ids():
@@ -109,3 +123,27 @@ class IncrementalLoader:
     def _store_cursor(self, batch_id: int) -> None:
         reached = self.output.read(batch_id).selectExpr(f"max({self._cursor.position})").first()[0]
         self._stored.save(reached or self._stored.before(batch_id), batch_id)
+
+
+class PolledCopy:
+    """A copy of a live table, kept current from the rows that polls of it publish.
+
+    A poll cannot see a row go, so the table must delete softly: by setting its column `deleted`
+    and its cursor time. Changes at or behind the cursor never reach the copy.
+    """
+
+    def __init__(
+        self, run: Run, topic: str, declared: StructType, cursor: CursorColumns, deleted: str
+    ):
+        self.loader = IncrementalLoader(run, topic, declared, cursor)
+        self.rows = run.table("copy", [cursor.id])
+        self._deleted = deleted
+
+    def poll(self, table: DataFrame, now: datetime) -> None:
+        """Publish the rows of `table` past the cursor, and apply all that the copy lacks."""
+        self.loader.poll(table, now)
+        applied = max(self.rows.changes.batch_ids(), default=-1)
+        for batch_id in (each for each in self.loader.output.batch_ids() if each > applied):
+            published = self.loader.output.read(batch_id).drop("topic")
+            marked = published.withColumnRenamed(self._deleted, DELETED)
+            self.rows.merge(marked.fillna(False, [DELETED]), batch_id)

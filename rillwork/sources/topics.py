@@ -8,17 +8,19 @@ from typing import Literal
 
 from pyspark.sql import DataFrame
 
-from rillwork.functions.sql import one_of
+from rillwork.functions.sql import literal, one_of
 from rillwork.functions.text import matches_whole
 from rillwork.functions.times import instant
 from rillwork.operators.joins import lookup_join
 from rillwork.operators.keyed import PARTITION_KEYS
-from rillwork.operators.rows import aggregate, derive
+from rillwork.operators.rows import aggregate, derive, join_keys
 from rillwork.sinks.batch_log import BatchLog
 from rillwork.streaming.run import Run
 
 Start = Literal["earliest", "latest"] | datetime | DataFrame
 
+_MAX_TOPIC_BOUNDS = 50
+
 
 def subscribe(records: DataFrame, *topics: str, pattern: str | None = None) -> DataFrame:
     """The records of the listed topics and of those whose whole name matches `pattern`."""
@@ -55,10 +57,24 @@ def replay(records: DataFrame, offsets: DataFrame) -> DataFrame:
 
     A partition that `offsets` does not list is new, and is read from its earliest record.
     """
-    located = lookup_join(records, offsets, PARTITION_KEYS, "left")
+    ahead = records.where(_lower_bounds(records, offsets))
+    located = lookup_join(ahead, offsets, PARTITION_KEYS, "left")
     return located.where("start_offset IS NULL OR log_offset >= start_offset")
 
 
+def _lower_bounds(records: DataFrame, offsets: DataFrame) -> str:
+    """Each topic's lowest start as literals, by which the scan skips earlier keys and values."""
+    partitions = records.select(*PARTITION_KEYS).distinct()
+    starts = join_keys(partitions, offsets, PARTITION_KEYS, "left")
+    lowest = aggregate(starts, ["topic"], bound=f"min(coalesce(start_offset, {-(2**63)}L))")
+    listed = lowest.orderBy("bound").take(_MAX_TOPIC_BOUNDS)
+    if not listed or any(topic is None for topic, _ in listed):
+        return "true"
+    # Topics beyond the list start no earlier than its last one.
+    own = [f"topic = {literal(topic)} AND log_offset >= {bound}L" for topic, bound in listed[:-1]]
+    return " OR ".join([f"log_offset >= {listed[-1].bound}L", *own])
+
+
 class NamedReader:
     """Copies records to a log and remembers, under its name, how far it got in each partition."""
 
