@@ -55,11 +55,3 @@ def join_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str)
     renamed = {key: f"_right_{key}" for key in keys}
     equal = " AND ".join(f"{quoted(key)} <=> {quoted(other)}" for key, other in renamed.items())
     return left.join(right.withColumnsRenamed(renamed), F.expr(equal), how).drop(*renamed.values())
-
-
-def collect_at_most(rows: DataFrame, limit: int, what: str) -> list:
-    """Fetch metadata, such as schemas, and fail if there is more of it than can be planned."""
-    fetched = rows.take(limit + 1)
-    if len(fetched) > limit:
-        raise ValueError(f"found more than {limit} {what}")
-    return fetched

@@ -60,9 +60,10 @@ def hero_json_ingest(
     spark: SparkSession, data_dir: str, options: RunOptions | None = None
 ) -> DataFrame:
     """Load the hero topic into a typed table, and keep malformed records with their position."""
-    heroes = raw_only_if_rejected(read_heroes(read_table(spark, data_dir, "json_records")))
-    written = Run(spark, "hero_json_ingest", options).checked_log("heroes").add(heroes)
-    return written.select("seq", "rowtime", "rowkey", "status", *HERO_COLUMNS)
+    with Run(spark, "hero_json_ingest", options) as run:
+        heroes = raw_only_if_rejected(read_heroes(run.stream(data_dir, "json_records")))
+        table = run.publish("load", heroes, run.checked_log("heroes"))
+    return table.read().select("seq", "rowtime", "rowkey", "status", *HERO_COLUMNS)
 
 
 def hero_derived_streams(

@@ -303,6 +303,20 @@ def test_versions_combine_by_name_and_unsound_messages_are_rejected(spark):
     ]
 
 
+def test_a_huge_registry_and_a_schema_that_contains_itself(spark, tmp_path):
+    plain = json.dumps(record_schema("row", id="long"))
+    linked = json.dumps(record_schema("row", next=["null", "row"], id="long"))
+    unused = [(i, f"other-{i}", 1, linked) for i in range(3, 12_000)]
+    subject = f"{APPLICATIONS}-value"
+    land(tmp_path, "avro_schemas", [(1, subject, 1, plain), (2, subject, 2, linked), *unused])
+    chain = framed(2) + b"\2\2\0" + varint(9) + varint(8) + varint(7)
+    # Made up for the test: the last two messages are cut off and endless.
+    messages = [framed(1) + varint(5), chain, chain[:-1], framed(2) + b"\2" * 5_000]
+    result = avro_topic_read(spark, land(tmp_path, "avro_records", records(APPLICATIONS, *messages)))
+    found = [row[1:] for row in rows_of(result, "seq", "status", "id")]
+    assert found == [("ok", 5), ("ok", 7), ("rejected", None), ("rejected", None)]
+
+
 def test_collections_enums_and_unions_decode():
     fields = {
         "list": {"type": "array", "items": "long"},

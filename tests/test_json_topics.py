@@ -8,7 +8,8 @@ from pyspark.sql.types import StructType
 from rillwork.domain import MEMBER
 from rillwork.plans import actions, entities, json_streams, topics, user_logic
 from rillwork.plans.formats import schema_envelope_read
-from rillwork.sources.envelopes import envelope, read_envelopes
+from rillwork.sources.envelopes import envelope
+from rillwork.sources.inline_schemas import read_envelopes
 from rillwork.sources.json_topics import read_strictly
 from rillwork.streaming.run import Run, RunOptions
 from tests.build import at, frame, land, record, records, rows_of
