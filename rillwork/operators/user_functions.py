@@ -53,11 +53,15 @@ class Reducer:
     join_parts: Callable[[Any, Any, int], Any] | None = None
 
 
-def reduce_in_order(rows: DataFrame, key: str, value: str, reducer: Reducer) -> DataFrame:
+def reduce_in_order(
+    rows: DataFrame, key: str, value: str, reducer: Reducer | Callable[[Any, Any], Any]
+) -> DataFrame:
     """Fold each key's values in `seq` order, from its first value: value_count and reduced.
 
     Spark sorts the rows and they stream through the function, so no key is ever held in memory.
     """
+    if not isinstance(reducer, Reducer):
+        reducer = Reducer(reducer)
     function, join_parts = reducer.function, reducer.join_parts
     positioned = with_position(rows, ["seq"])
     slicing = plan_slices(positioned, [key]) if join_parts else None

@@ -2,24 +2,32 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rillwork.domain import ENTITIES, MEMBER, TEAM
 from rillwork.operators.keyed import PARTITION_KEYS, mark_one_per_key, rekey
-from rillwork.operators.ordered import running, total
+from rillwork.operators.ordered import total
 from rillwork.operators.rows import derive
+from rillwork.sinks.upsert_table import UpsertTable
 from rillwork.sources.json_topics import check_entities, read_json, uniform_json
 from rillwork.sources.tables import read_table
 from rillwork.sources.topics import subscribe
-from rillwork.storage import materialize
+from rillwork.storage import cached, materialize
+from rillwork.streaming.catalog import StreamCatalog
+from rillwork.streaming.profiles import MemberProfiles, rows_named
 from rillwork.streaming.run import Run, RunOptions
+from rillwork.streaming.state import RunningState
 from rillwork.streaming.totals import LiveTotals
 
 __all__ = [
+    "continuous_sql_tables",
     "entity_current_table",
     "entity_json_publish",
     "entity_json_validation",
     "live_team_headcount",
+    "member_profile_table",
     "members_rekeyed_by_team",
 ]
 
@@ -47,9 +55,11 @@ def entity_json_publish(
     spark: SparkSession, data_dir: str, options: RunOptions | None = None
 ) -> DataFrame:
     """Publish the entities again as uniform JSON, keeping keys, tombstones and explicit nulls."""
-    records = uniform_json(read_table(spark, data_dir, "entity_records"), ENTITIES)
-    topics = Run(spark, "entity_json_publish", options).log("topics", ["topic"])
-    return topics.add(records.drop("partition_no", "log_offset")).drop("record_ts")
+    with Run(spark, "entity_json_publish", options) as run:
+        records = uniform_json(run.stream(data_dir, "entity_records"), ENTITIES)
+        topics = run.log("topics", ["topic"])
+        run.publish("publish", records.drop("partition_no", "log_offset"), topics)
+    return topics.read().drop("record_ts")
 
 
 def entity_current_table(
@@ -83,37 +93,108 @@ def live_team_headcount(
         headcount = LiveTotals(
             run, "headcount", current, ["team_id"], age_sum="age", ages="int(age IS NOT NULL)"
         )
+        teams = run.table("teams", ["team_id"])
 
         def update(batch: DataFrame, batch_id: int) -> None:
             current.merge(batch, batch_id)
             headcount.follow(batch_id)
+            teams.merge(_changed_teams(current, headcount.totals, batch_id), batch_id)
 
         run.start("update", rows, update)
-    teams = subscribe(current.read(), TEAM.name).selectExpr("record_key AS team_id", "name")
-    named = headcount.totals.read().join(teams, "team_id", "left")
-    return named.selectExpr(
+    return teams.read()
+
+
+def _changed_teams(current: UpsertTable, totals: UpsertTable, batch_id: int) -> DataFrame:
+    """The rows of the teams whose members or name a batch changed; deletes for emptied ones."""
+    renamed = subscribe(current.changes.read(batch_id), TEAM.name).select("record_key")
+    touched = totals.changes.read(batch_id).select("team_id").union(renamed).distinct()
+    names = rows_named(current, TEAM.name, touched, "team_id", batch_id)
+    counted = touched.join(totals.read_before(batch_id + 1, keys_of=touched), "team_id", "left")
+    return counted.join(names.selectExpr("named_key team_id", "name"), "team_id", "left").selectExpr(
         "team_id",
         "name AS team_name",
         "row_count AS member_count",
         "IF(ages > 0, age_sum, NULL) AS age_sum",
+        "row_count IS NULL AS is_deleted",
     )
 
 
+def member_profile_table(
+    spark: SparkSession, data_dir: str, options: RunOptions | None = None
+) -> DataFrame:
+    """Keep one wide table of the current members, each with its current address and team."""
+    texts = dict.fromkeys(["firstname", "lastname", "city", "country", "name"], "string")
+    with Run(spark, "member_profile_table", options) as run:
+        records = subscribe(run.stream(data_dir, "entity_records"), *[e.name for e in ENTITIES])
+        rows = _row_changes(records, texts | {"age": "int", "teamId": "bigint"}).selectExpr(
+            *_ROW_KEYS, "seq", "is_deleted", *texts, "age", "teamId AS team_id"
+        )
+        current = run.table("current", _ROW_KEYS, order="seq", partition_by=["topic"])
+        profiles = MemberProfiles(run, current)
+
+        def update(batch: DataFrame, batch_id: int) -> None:
+            current.merge(batch, batch_id)
+            profiles.follow(batch_id)
+
+        run.start("update", rows, update)
+    return profiles.rows.read()
+
+
+def team_activity_queries(catalog: StreamCatalog, records: DataFrame) -> None:
+    """Join each member record to its team as it stood then, and count them by team and name."""
+    catalog.declare("members", subscribe(records, MEMBER.name), {"teamId": "bigint"}, any_case=False)
+    catalog.declare_table("teams", subscribe(records, TEAM.name), {"name": "string"}, any_case=False)
+    catalog.create_stream(
+        "joined",
+        """SELECT seq, member.teamId AS team_id, team.name AS team_name
+        FROM {members} AS member LEFT JOIN {teams:members.teamId} AS team USING (seq)""",
+    )
+    catalog.create_table(
+        "activity",
+        ["team_id", "team_name"],
+        """SELECT team_id, team_name, count(*) AS record_count,
+            min(seq) AS first_seq, max(seq) AS last_seq
+        FROM {joined} GROUP BY team_id, team_name""",
+    )
+
+
+def continuous_sql_tables(
+    spark: SparkSession,
+    data_dir: str,
+    options: RunOptions | None = None,
+    define: Callable[[StreamCatalog, DataFrame], None] = team_activity_queries,
+    result: str = "SELECT * FROM {activity}",
+) -> DataFrame:
+    """Run a chain of continuous SQL queries over the entity topics, and query what they keep.
+
+    `define` gets the catalog and the stream of records, and gives the catalog its SQL.
+    """
+    with Run(spark, "continuous_sql_tables", options, in_order=True) as run:
+        catalog = StreamCatalog(run)
+        define(catalog, run.stream(data_dir, "entity_records"))
+    return catalog.query(result)
+
+
 def members_rekeyed_by_team(
     spark: SparkSession, data_dir: str, options: RunOptions | None = None, partitions: int = 4
 ) -> DataFrame:
     """Write the member topic keyed by team, so that a team's records share a partition in order."""
-    members = subscribe(read_table(spark, data_dir, "entity_records"), MEMBER.name)
-    readable = read_json(members, {"teamId": "bigint"}).where("status = 'ok'")
-    rekeyed = rekey(readable, "teamId", partitions)
-    records = materialize(
-        rekeyed.select("seq", "partition_no", "record_ts", "record_key", "record_value")
-    )
-    position = total("IF(record_key IS NULL, NULL, 1L)")
-    numbered = running(records, ["record_key"], ["seq"], key_position=position)
-    run = Run(spark, "members_rekeyed_by_team", options)
-    written = run.log("members_by_team", ["partition_no"], order_by=["seq"]).add(numbered)
-    return written.selectExpr(
+    with Run(spark, "members_rekeyed_by_team", options, in_order=True) as run:
+        members = subscribe(run.stream(data_dir, "entity_records"), MEMBER.name)
+        readable = read_json(members, {"teamId": "bigint"}).where("status = 'ok'")
+        records = rekey(readable, "teamId", partitions).select(
+            "seq", "partition_no", "record_ts", "record_key", "record_value"
+        )
+        position = total("IF(record_key IS NULL, NULL, 1L)")
+        positions = RunningState(run, "positions", ["record_key"], "seq", key_position=position)
+        written = run.log("members_by_team", ["partition_no"], order_by=["seq"])
+
+        def write(batch: DataFrame, batch_id: int) -> None:
+            with cached(batch):
+                written.append(positions.advance(batch, batch_id), batch_id)
+
+        run.start("rekey", records, write)
+    return written.read().selectExpr(
         "seq",
         "record_key AS rowkey",
         "key_position",

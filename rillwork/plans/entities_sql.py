@@ -69,3 +69,26 @@ MEMBER_POSITIONS_BY_TEAM = f"""
         record_value
     FROM (SELECT *, ({_value("teamId")})::VARCHAR AS rowkey FROM {_ENTITIES})
     WHERE topic = 'Member' AND doc IS NOT NULL"""
+
+MEMBER_PROFILE_TABLE = f"""
+    SELECT member_id, member_seq, firstname, lastname, age, team_id,
+        address_seq, city, country, team_seq, team_name
+    FROM (SELECT record_key AS member_id, seq AS member_seq, {_value("firstname")} AS firstname,
+            {_value("lastname")} AS lastname, {_value("age")} AS age, {_value("teamId")} AS team_id
+        FROM {_CURRENT} WHERE topic = 'Member')
+    LEFT JOIN (SELECT record_key AS member_id, seq AS address_seq, {_value("city")} AS city,
+            {_value("country")} AS country
+        FROM {_CURRENT} WHERE topic = 'Address') USING (member_id)
+    LEFT JOIN (SELECT record_key AS team_id, seq AS team_seq, {_value("name")} AS team_name
+        FROM {_CURRENT} WHERE topic = 'Team') USING (team_id)"""
+
+CONTINUOUS_SQL_TABLES = f"""
+    SELECT team_id, team_name, count(*) AS record_count, min(m.seq) AS first_seq,
+        max(m.seq) AS last_seq
+    FROM (SELECT seq, {_value("teamId")} AS team_id FROM {documents("entity_records")}
+        WHERE topic = 'Member' AND doc IS NOT NULL) m
+    ASOF LEFT JOIN (SELECT seq, record_key, {_value("name")} AS team_name
+        FROM {documents("entity_records")}
+        WHERE topic = 'Team' AND (doc IS NOT NULL OR record_value IS NULL)) t
+        ON t.record_key = m.team_id AND m.seq > t.seq
+    GROUP BY ALL"""

@@ -16,6 +16,7 @@ from rillwork.operators.alerts import (
     count_exceedances,
     learn_thresholds,
 )
+from rillwork.operators.counters import counter_steps, rates_by_host
 from rillwork.operators.rows import derive
 from rillwork.operators.series import (
     TimeRange,
@@ -33,6 +34,7 @@ from rillwork.streaming.run import Run, RunOptions
 
 __all__ = [
     "approx_bucket_median",
+    "counter_rates",
     "cpu_alert",
     "heap_growth_trend",
     "host_alert_transitions",
@@ -44,6 +46,10 @@ __all__ = [
 
 CPU_ALERT = AlertRule("cpu", "usage_user", threshold=10)
 
+# The fields of containers, processes and clients that only ever count up.
+COUNTERS = """field IN ('usage_total', 'CollectionCount', 'CollectionTime', 'Count')
+    OR endswith(field, '-total')"""
+
 HOST_CPU = is_metric("cpu", "usage_user")
 CONTAINER_CPU = is_metric("docker_container_cpu", "usage_percent")
 
@@ -159,3 +165,11 @@ def recent_series_points(
         "reading",
         "point_no",
     )
+
+
+def counter_rates(
+    spark: SparkSession, data_dir: str, bucket: timedelta = timedelta(minutes=1)
+) -> DataFrame:
+    """Turn cumulative counters into increases and rates per minute, allowing for restarts."""
+    points = readings(read_table(spark, data_dir, "metric_points"), COUNTERS)
+    return rates_by_host(counter_steps(points), bucket)

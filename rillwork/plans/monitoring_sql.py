@@ -1,6 +1,6 @@
 """What the alerts, trends and series queries return, in DuckDB SQL."""
 
-from rillwork.plans.shared_sql import MIDNIGHT, NEWEST, bucket, grid, metric, tag
+from rillwork.plans.shared_sql import MIDNIGHT, NEWEST, bucket, grid, last_by_seq, metric, tag
 
 _HOST_CPU = metric("cpu", "usage_user")
 _CHECKS = f"(SELECT bucket_start AS check_ts FROM {grid(60, later=1)})"
@@ -99,3 +99,23 @@ RECENT_SERIES_POINTS = f"""
     WHERE measurement = 'docker_container_cpu' AND field = 'usage_percent'
         AND point_ts >= (SELECT max(point_ts) FROM metric_points) - INTERVAL 5 MINUTE
         AND {tag("cpu")} = 'cpu-total' AND regexp_matches(container_name, '_[0-9]*[0-7]$')"""
+
+COUNTER_RATES = f"""
+    WITH counted AS (
+        FROM metric_points
+        WHERE reading IS NOT NULL AND (ends_with(field, '-total')
+            OR field IN ('usage_total', 'CollectionCount', 'CollectionTime', 'Count'))
+        {last_by_seq("measurement", "host", "tags", "field", "point_ts")}),
+    steps AS (
+        SELECT *, reading - lag(reading) OVER counter AS rise,
+            (epoch_us(point_ts) - epoch_us(lag(point_ts) OVER counter)) / 1e6 AS seconds
+        FROM counted WINDOW counter AS (PARTITION BY measurement, host, tags, field ORDER BY point_ts)),
+    per_counter AS (
+        SELECT measurement, host, tags, field, {bucket("point_ts", 60)} AS bucket_start,
+            sum(IF(rise < 0, reading, rise)) AS risen, sum(seconds) AS seconds,
+            count(*) FILTER (rise < 0) AS restarts
+        FROM steps WHERE rise IS NOT NULL GROUP BY ALL)
+    SELECT measurement, host, field, bucket_start, sum(risen) AS increase,
+        sum(risen / seconds) AS rate_per_second, sum(restarts)::BIGINT AS restart_count,
+        count(*) AS series_count
+    FROM per_counter GROUP BY ALL"""

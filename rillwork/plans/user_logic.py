@@ -9,13 +9,20 @@ from typing import NoReturn
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rillwork.operators.series import SERIES_KEYS, readings
 from rillwork.operators.user_functions import Reducer, map_values, reduce_in_order
 from rillwork.plans.json_streams import read_numbers
 from rillwork.sources.tables import read_table
 from rillwork.streaming.run import Run, RunOptions
+from rillwork.streaming.sequential import Record, SequentialLogic, SequentialProcessor
 from rillwork.streaming.timers import TimerLogic, TimerProcessor
 
-__all__ = ["user_ordered_reducer", "user_timer_processor", "user_value_mapper"]
+__all__ = [
+    "user_ordered_reducer",
+    "user_sequential_processor",
+    "user_timer_processor",
+    "user_value_mapper",
+]
 
 CONTACT_FIELDS = ("phone", "streetAddress")
 
@@ -62,6 +69,34 @@ SILENT_HOSTS = TimerLogic(
 )
 
 
+def _forward(state: dict, point: Record, reason: str, skipped: int) -> list[Record]:
+    state.update(last=point["reading"], held=None, held_count=0)
+    return [{**point, "reason": reason, "skipped_count": skipped}]
+
+
+def _forward_if_moved(state: dict, point: Record) -> list[Record]:
+    if not state:
+        return _forward(state, point, "first", 0)
+    if 10 * abs(point["reading"] - state["last"]) > abs(state["last"]):
+        return _forward(state, point, "change", state["held_count"])
+    state.update(held=point, held_count=state["held_count"] + 1)
+    return []
+
+
+def _forward_held(state: dict) -> list[Record]:
+    return _forward(state, state["held"], "timer", state["held_count"] - 1) if state["held"] else []
+
+
+MOVED_READINGS = SequentialLogic(
+    new_state=dict,
+    on_record=_forward_if_moved,
+    on_timer=_forward_held,
+    period=timedelta(minutes=1),
+    output="""seq bigint, measurement string, host string, field string, point_ts timestamp,
+        reading double, reason string, skipped_count bigint""",
+)
+
+
 def user_value_mapper(
     spark: SparkSession,
     data_dir: str,
@@ -73,7 +108,7 @@ def user_value_mapper(
 
 
 def user_ordered_reducer(
-    spark: SparkSession, data_dir: str, reducer: Reducer = ROLLING_CHECKSUM
+    spark: SparkSession, data_dir: str, reducer: Reducer | Callable = ROLLING_CHECKSUM
 ) -> DataFrame:
     """Fold each meter's numbers in arrival order; by default into an order-sensitive checksum."""
     numbers = read_numbers(read_table(spark, data_dir, "json_records"))
@@ -93,3 +128,20 @@ def user_timer_processor(
         processor = TimerProcessor(run, ["host"], logic)
         processor.start(lines.where("host IS NOT NULL"))
     return processor.firings.read()
+
+
+def user_sequential_processor(
+    spark: SparkSession,
+    data_dir: str,
+    options: RunOptions | None = None,
+    logic: SequentialLogic = MOVED_READINGS,
+) -> DataFrame:
+    """Run order-dependent logic per series and field; by default to pass on readings that moved.
+
+    A reading has moved if it is over a tenth off the last one passed on. Of the others, the
+    newest is passed on once a minute.
+    """
+    with Run(spark, "user_sequential_processor", options, in_order=True) as run:
+        processor = SequentialProcessor(run, [*SERIES_KEYS, "field"], "point_ts", logic)
+        processor.start(readings(run.stream(data_dir, "metric_points")))
+    return processor.forwarded()

@@ -3,39 +3,149 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from string import Formatter
 
 from pyspark.sql import DataFrame
 
+from rillwork.functions.sql import literal, quoted
+from rillwork.operators.joins import as_of_join
+from rillwork.operators.rows import union_all
 from rillwork.sinks.batch_log import BatchLog
-from rillwork.sinks.upsert_table import UpsertTable
+from rillwork.sinks.upsert_table import DELETED, UpsertTable
 from rillwork.sources.json_topics import read_json
 from rillwork.sources.topics import with_system_columns
+from rillwork.storage import cached
 from rillwork.streaming.run import Run
 
+_SYSTEM_COLUMNS = ("seq", "rowtime", "rowkey")
+
 
 class StreamCatalog:
-    """The named streams of one run. A query reads one by its name in braces: `FROM {heroes}`."""
+    """The named streams and tables of one run. A query names them in braces.
+
+    `{heroes}` is a stream, or the stream of a table's changes, with `is_deleted`.
+
+    `{teams:members.teamId}` has, for each record of the stream `members`, its `seq` and the row
+    of the declared table `teams` whose key is that record's `teamId`, as the records of lower `seq`
+    left it. So `FROM {members} LEFT JOIN {teams:members.teamId} AS team USING (seq)` joins a
+    stream to a table, and a hot key never gathers in one task. The run must be `in_order`.
+    """
 
     def __init__(self, run: Run):
         self._run = run
-        self._streams: dict[str, DataFrame] = {}
+        self._declared: dict[str, DataFrame] = {}
+        self._stored: dict[str, BatchLog | UpsertTable] = {}
 
-    def declare(self, name: str, records: DataFrame, columns: Mapping[str, str]) -> None:
-        """Name a JSON topic as a stream of rowtime, rowkey and `columns`, spelled in any case."""
-        rows = read_json(records, columns, ignore_case=True).where("status = 'ok'")
-        self._streams[name] = with_system_columns(rows).select("rowtime", "rowkey", *columns)
+    def declare(
+        self, name: str, records: DataFrame, columns: Mapping[str, str], any_case: bool = True
+    ) -> None:
+        """Name a JSON topic as a stream of seq, rowtime, rowkey and the fields `columns`."""
+        rows = _typed(records, columns, any_case).where("status = 'ok'")
+        self._declared[name] = rows.select(*_SYSTEM_COLUMNS, *map(quoted, columns))
+
+    def declare_table(
+        self, name: str, records: DataFrame, columns: Mapping[str, str], any_case: bool = True
+    ) -> UpsertTable:
+        """Keep a JSON topic as a table of each `rowkey`'s last row. A tombstone removes its key."""
+        rows = _typed(records, columns, any_case).where("status <> 'rejected' AND rowkey IS NOT NULL")
+        self._declared[name] = changes = rows.selectExpr(
+            *_SYSTEM_COLUMNS, *map(quoted, columns), f"status = 'tombstone' AS {DELETED}"
+        )
+        return self._keep(name, self._run.table(name, ["rowkey"], order="seq"), changes)
 
     def create_stream(self, name: str, query: str) -> BatchLog:
         """Keep a query's rows running into a new named stream."""
-        log = self._run.publish(name, self._select(query), self._run.log(name))
-        self._streams[name] = self._run.follow(log)
+        self._stored[name] = log = self._run.log(name)
+        if any(lookup for _, lookup in _named_in(query)):
+            self._start_lookups(name, query, log)
+        else:
+            self._run.publish(name, self._continuous(query), log)
         return log
 
     def create_table(self, name: str, keys: Sequence[str], query: str) -> UpsertTable:
         """Keep the result of a query that groups by `keys` current as a readable table."""
-        table = self._run.table(name, keys)
-        self._run.start(name, self._select(query), table.merge)
+        return self._keep(name, self._run.table(name, keys), self._continuous(query))
+
+    def query(self, query: str) -> DataFrame:
+        """Run a query once, over what the tables and created streams hold now."""
+        return self._sql(query, {each: self._stored[each[0]].read() for each in _named_in(query)})
+
+    def _keep(self, name: str, table: UpsertTable, changes: DataFrame) -> UpsertTable:
+        self._stored[name] = table
+        table.declare(changes)
+        self._run.start(name, changes, table.merge)
         return table
 
-    def _select(self, query: str) -> DataFrame:
-        return self._run.spark.sql(query, **self._streams)
+    def _stream(self, name: str) -> DataFrame:
+        if name in self._declared:
+            return self._declared[name]
+        stored = self._stored[name]
+        return self._run.follow(stored.changes if isinstance(stored, UpsertTable) else stored)
+
+    def _continuous(self, query: str) -> DataFrame:
+        return self._sql(query, {each: self._stream(each[0]) for each in _named_in(query)})
+
+    def _sql(self, query: str, relations: Mapping[tuple[str, str], DataFrame]) -> DataFrame:
+        aliases = {named: f"relation{i}" for i, named in enumerate(relations)}
+        text = "".join(
+            plain.replace("{", "{{").replace("}", "}}") + (f"{{{aliases[name, by]}}}" if name else "")
+            for plain, name, by, _ in Formatter().parse(query)
+        )
+        # A micro-batch has a session of its own.
+        session = next(iter(relations.values())).sparkSession
+        return session.sql(text, **{aliases[key]: rows for key, rows in relations.items()})
+
+    def _start_lookups(self, name: str, query: str, log: BatchLog) -> None:
+        """One query takes the stream with the changes of its tables, and joins batch by batch."""
+        lookups = [(table, by) for table, by in _named_in(query) if by]
+        streams = {by.partition(".")[0] or named for named, by in _named_in(query)}
+        if len(streams) != 1:
+            raise ValueError(f"a query that joins tables reads one stream, not {sorted(streams)}")
+        (stream,) = streams
+        versions = {
+            table: self._run.table(f"versions/{name}/{table}", ["rowkey", "seq"], lookup_by=["rowkey"])
+            for table, _ in lookups
+        }
+        inputs = {stream: self._stream(stream)} | {each: self._declared[each] for each in versions}
+        merged = union_all(
+            *[
+                rows.selectExpr("seq", f"{literal(each)} AS _input", f"struct(*) AS {quoted(each)}")
+                for each, rows in inputs.items()
+            ]
+        )
+
+        def join(batch: DataFrame, batch_id: int) -> None:
+            def own(each: str) -> DataFrame:
+                return batch.where(f"_input = {literal(each)}").select(f"{quoted(each)}.*")
+
+            with cached(batch):
+                for table, kept in versions.items():
+                    kept.merge(own(table).withColumnRenamed(DELETED, "_is_gone"), batch_id)
+                relations = {
+                    (table, by): _seen_by(own(stream), by.partition(".")[2], versions[table], batch_id)
+                    for table, by in lookups
+                }
+                log.append(self._sql(query, relations | {(stream, ""): own(stream)}), batch_id)
+
+        shapes = {(each, by): inputs[each].drop(DELETED).schema for each, by in _named_in(query)}
+        empty = {key: self._run.spark.createDataFrame([], shape) for key, shape in shapes.items()}
+        log.declare(self._sql(query, empty).schema)
+        self._run.start(name, merged, join)
+
+
+def _typed(records: DataFrame, columns: Mapping[str, str], any_case: bool) -> DataFrame:
+    return with_system_columns(read_json(records, columns, ignore_case=any_case))
+
+
+def _named_in(query: str) -> list[tuple[str, str]]:
+    """Each name in braces, with what follows its colon."""
+    return list(dict.fromkeys((name, by) for _, name, by, _ in Formatter().parse(query) if name))
+
+
+def _seen_by(records: DataFrame, key: str, versions: UpsertTable, batch_id: int) -> DataFrame:
+    """The table row that each record's `key` names at the record's `seq`, under that `seq`."""
+    asking = records.selectExpr("seq", f"string({key}) AS rowkey")
+    known = versions.read_before(batch_id + 1, keys_of=asking)
+    columns = [column for column in known.columns if column not in asking.columns]
+    joined = as_of_join(asking, known, ["rowkey"], "seq", columns).where("NOT _is_gone")
+    return joined.select(*[quoted(column) for column in known.columns]).drop("_is_gone")
