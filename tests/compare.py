@@ -1,4 +1,4 @@
-"""Comparing Spark results with DuckDB's and with each other."""
+"""Comparing Spark results with DuckDB's and with each other, and looking into their plans."""
 
 import importlib
 import math
@@ -6,6 +6,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from rillwork.plans import all_jobs
 from rillwork.sources.tables import SCHEMAS
@@ -17,10 +18,10 @@ def stated_sql(job_name: str) -> str | None:
     return getattr(statements, job_name.upper(), None)
 
 
-def run_sql(sql: str, data_dir) -> pa.Table:
+def run_sql(sql: str, data_dir, tables=SCHEMAS) -> pa.Table:
     with duckdb.connect(config={"threads": 2}) as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for table in SCHEMAS:
+        for table in tables:
             path = Path(data_dir) / f"{table}.parquet"
             if path.exists():
                 files = path / "*.parquet" if path.is_dir() else path
@@ -58,3 +59,43 @@ def assert_same_rows(actual, expected) -> None:
     for left, right in zip(sorted_rows(actual), sorted_rows(expected), strict=False):
         assert left == right or all(map(_close, left, right)), f"{left} != {right}"
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} != {expected.num_rows} rows"
+
+
+def written_rows(monkeypatch) -> list[DataFrame]:
+    """A list that gets every DataFrame that is written from now on."""
+    written, begin = [], DataFrameWriter.__init__
+
+    def note(writer, rows):
+        written.append(rows)
+        begin(writer, rows)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", note)
+    return written
+
+
+def plan_text(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def _file_scans(node) -> list:
+    """Of a plan, also within its adaptive stages."""
+    name = node.getClass().getSimpleName()
+    if name == "AdaptiveSparkPlanExec":
+        return _file_scans(node.executedPlan())
+    if name.endswith("QueryStageExec"):
+        return _file_scans(node.plan())
+    children = [node.children().apply(i) for i in range(node.children().size())]
+    return [node] if name == "FileSourceScanExec" else sum(map(_file_scans, children), [])
+
+
+def pushed_filters(rows: DataFrame) -> str:
+    scans = _file_scans(rows._jdf.queryExecution().sparkPlan())
+    return " ".join(scan.metadata().apply("PushedFilters") for scan in scans)
+
+
+def rows_scanned(rows: DataFrame) -> int:
+    """Compute the rows, and count those that came out of files for them."""
+    rows.collect()
+    scans = _file_scans(rows._jdf.queryExecution().executedPlan())
+    assert scans
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)

@@ -5,6 +5,7 @@ import math
 import time
 
 import pytest
+from pyspark.sql.streaming import DataStreamWriter
 
 from rillwork.plans import (
     all_jobs,
@@ -16,20 +17,36 @@ from rillwork.plans import (
     monitoring_sql,
 )
 from tests.build import rows_of
-from tests.compare import assert_same_rows, run_sql, sorted_rows, stated_sql
+from tests.compare import (
+    assert_same_rows,
+    plan_text,
+    run_sql,
+    sorted_rows,
+    stated_sql,
+    written_rows,
+)
 
 JOBS = all_jobs()
 USES_PYTHON = {"user_value_mapper", "user_ordered_reducer"}
 
 
 @pytest.mark.parametrize("name", [name for name in JOBS if stated_sql(name)])
-def test_result_and_plan(spark, data_dir, name):
+def test_result_and_plans(spark, data_dir, monkeypatch, name):
+    written, streams, start = written_rows(monkeypatch), [], DataStreamWriter.start
+
+    def start_and_note(writer, **options):
+        streams.append(start(writer, **options))
+        return streams[-1]
+
+    monkeypatch.setattr(DataStreamWriter, "start", start_and_note)
     result = JOBS[name](spark, data_dir)
     expected = run_sql(stated_sql(name), data_dir)
     assert expected.num_rows > 0
     assert_same_rows(result, expected)
 
-    plan = result._jdf.queryExecution().executedPlan().toString()
+    streamed = [query._jsq.explainInternal(False) for query in streams]
+    plan = "\n".join([*streamed, *map(plan_text, [*written, result])])
+    assert data_dir in plan
     for unwanted in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
         assert unwanted not in plan
     assert name in USES_PYTHON or "Arrow" not in plan

@@ -2,14 +2,18 @@
 
 import os
 import random
-from functools import partialmethod
 
+import pyarrow.parquet as pq
 import pytest
 
 from rillwork.plans import all_jobs
+from rillwork.sinks import tiered_log
+from rillwork.sources.tables import SCHEMAS
+from rillwork.streaming.landing import start_landing
 from rillwork.streaming.run import Run, RunOptions
 from tests.build import HOUR, land, record
 from tests.compare import assert_same_rows, run_sql, stated_sql
+from tests.test_resume import STATIC_TABLES
 
 TOPICS = ["Member", "Address", "Team"]
 DELAYS = [0, 0, 0, 10, 30, 50, 60, 80, 4 * HOUR - 50, 4 * HOUR, 4 * HOUR + 10, 5 * HOUR]
@@ -40,13 +44,60 @@ def stream_dir(spark, tmp_path_factory) -> str:
     [
         "live_team_headcount",
         "member_address_team_join",
+        "member_profile_table",
         "periodic_flush_batches",
         "user_timer_processor",
     ],
 )
 def test_batches_and_snapshots_do_not_change_the_result(spark, stream_dir, monkeypatch, name):
-    monkeypatch.setattr(Run, "table", partialmethod(Run.table, snapshot_every=2))
+    monkeypatch.setattr(tiered_log, "SNAPSHOT_EVERY", 2)
     result = all_jobs()[name](spark, stream_dir, RunOptions(files_per_batch=1))
     expected = run_sql(stated_sql(name), stream_dir)
     assert expected.num_rows > 0
     assert_same_rows(result, expected)
+
+
+@pytest.fixture(scope="module")
+def interleaved_dir(data_dir, tmp_path_factory) -> str:
+    """Every growing table in two files that take its rows in turns."""
+    folder = tmp_path_factory.mktemp("interleaved")
+    for name in SCHEMAS:
+        table = pq.read_table(f"{data_dir}/{name}.parquet")
+        for part in [table] if name in STATIC_TABLES else [table[::2], table[1::2]]:
+            land(folder, name, part)
+    return str(folder)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "application_change_capture",
+        "change_archive_avro",
+        "change_archive_json",
+        "change_redelivery_removal",
+        "continuous_sql_tables",
+        "late_record_split",
+        "member_address_team_join",
+        "member_address_window_join",
+        "member_team_enrichment",
+        "member_team_outer_join",
+        "periodic_flush_batches",
+        "routed_action_join",
+        "running_measurement_count",
+    ],
+)
+def test_small_batches_of_interleaved_files(spark, data_dir, interleaved_dir, monkeypatch, name):
+    monkeypatch.setattr(tiered_log, "SNAPSHOT_EVERY", 1)
+    job, sql = all_jobs()[name], stated_sql(name)
+    result = job(spark, interleaved_dir, RunOptions(files_per_batch=1))
+    assert_same_rows(result, run_sql(sql, data_dir) if sql else job(spark, data_dir))
+
+
+def test_small_batches_of_a_table_that_landing_wrote(spark, data_dir, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    with Run(session, "landing") as run:
+        start_landing(run, run.stream(data_dir, "metric_lines"), str(tmp_path), "metric_lines")
+    job, options = all_jobs()["running_measurement_count"], RunOptions(f"{tmp_path}/job", None, 3)
+    assert_same_rows(job(spark, str(tmp_path), options), job(spark, str(tmp_path)))
+    assert Run(spark, "", options).log("changelog").batch_ids() == [0, 1, 2]

@@ -5,6 +5,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from rillwork.plans import all_jobs
+from rillwork.session import CLUSTER_SETTINGS
 from rillwork.sources.tables import SCHEMAS
 from rillwork.streaming.run import Run, RunOptions
 from tests.build import land
@@ -14,26 +15,37 @@ STREAMING_JOBS = [
     "action_counts_to_metrics",
     "action_team_lookup",
     "actions_to_database",
+    "actions_to_metric_store",
     "application_change_capture",
     "archive_point_in_time_restore",
+    "avro_dump_ingest",
+    "avro_topic_read",
+    "avro_topic_write",
+    "change_activity",
     "change_archive_avro",
     "change_archive_json",
     "change_metric_lines",
     "change_redelivery_removal",
     "change_replica_merge",
+    "continuous_sql_tables",
     "entity_current_table",
+    "entity_json_publish",
     "even_number_sum",
     "family_hourly_ages",
     "hero_age_table",
     "hero_derived_streams",
+    "hero_json_ingest",
     "hero_window_counts",
     "late_record_split",
     "live_team_headcount",
     "log_store_load",
     "member_address_team_join",
+    "member_address_watermark_join",
     "member_address_window_join",
+    "member_profile_table",
     "member_team_enrichment",
     "member_team_outer_join",
+    "members_rekeyed_by_team",
     "metric_minute_rollup",
     "metric_store_load",
     "metric_topic_fan_out",
@@ -43,9 +55,15 @@ STREAMING_JOBS = [
     "route_actions",
     "routed_action_join",
     "running_measurement_count",
+    "schema_envelope_read",
+    "schema_envelope_write",
+    "snapshot_then_change_capture",
     "team_change_unwrap",
+    "team_changes_typed",
     "team_current_table",
+    "topic_json_to_avro",
     "topic_merge",
+    "user_sequential_processor",
     "user_timer_processor",
 ]
 STATIC_TABLES = ("avro_schemas", "db_members", "db_addresses", "db_teams")
@@ -91,3 +109,40 @@ def test_three_sessions_and_a_crash_equal_one_run(spark, data_dir, tmp_path, mon
     sql = stated_sql(name)
     assert_same_rows(result, run_sql(sql, data_dir) if sql else job(spark, data_dir))
     assert not spark.streams.active
+
+
+@pytest.mark.parametrize("name", ["application_incremental_load", "topic_copy_resume"])
+def test_polling_jobs_resume_as_their_input_grows(spark, data_dir, tmp_path, name):
+    for third in range(3):
+        options = RunOptions(str(tmp_path / "job"), final=third == 2)
+        result = all_jobs()[name](spark, land_third(data_dir, tmp_path / "landed", third), options)
+    assert_same_rows(result, run_sql(stated_sql(name), data_dir))
+
+
+@pytest.mark.parametrize("name", ["entity_json_publish", "snapshot_then_change_capture"])
+def test_a_second_run_appends_nothing_to_the_stored_topics(spark, data_dir, tmp_path, name):
+    options = RunOptions(str(tmp_path))
+    for _ in range(2):
+        all_jobs()[name](spark, data_dir, options)
+    stored = Run(spark, name, options).log("topics", ["topic"]).read()
+    assert stored.count() == run_sql(stated_sql(name), data_dir).num_rows
+
+
+def test_the_stored_headcount_is_whole_after_every_batch(spark, data_dir, tmp_path):
+    name, options = "live_team_headcount", RunOptions(str(tmp_path / "job"))
+    for third in range(2):
+        landed = land_third(data_dir, tmp_path / "landed", third)
+        all_jobs()[name](spark, landed, options)
+        stored = Run(spark, name, options).table("teams", ["team_id"]).read()
+        assert_same_rows(stored, run_sql(stated_sql(name), landed))
+
+
+def test_state_in_rocksdb_is_resumed(spark, data_dir, tmp_path):
+    session, options = spark.newSession(), RunOptions(str(tmp_path / "job"))
+    for setting, value in CLUSTER_SETTINGS.items():
+        session.conf.set(setting, value)
+    for third in range(3):
+        landed = land_third(data_dir, tmp_path / "landed", third)
+        result = all_jobs()["hero_age_table"](session, landed, options)
+    assert_same_rows(result, run_sql(stated_sql("hero_age_table"), data_dir))
+    assert list(tmp_path.glob("job/checkpoints/**/*.changelog"))

@@ -200,3 +200,14 @@ def test_records_map_to_and_from_the_kafka_layout(spark):
         "startingOffsets": '{"a.b": {"0": 5}}',
         "subscribePattern": r"\Qa.b\E|(?:c.*)",
     }
+
+
+def test_the_fan_out_keeps_record_keys_and_reports_its_flushes(spark, tmp_path):
+    lines = [record(1, "t", "abc", "a"), record(2, "t", "abcde"), record(3, "t", "x", "b", 0, 1)]
+    options = RunOptions(str(tmp_path / "job"))
+    metric_streams.metric_topic_fan_out(spark, land(tmp_path, "metric_lines", lines), options)
+    run = Run(spark, "", options)
+    copies = rows_of(run.log("topics", ["topic"]).read(), "seq", "record_key")
+    assert copies == [(1, "a")] * 2 + [(2, None)] * 2 + [(3, "b")] * 2
+    flushes = rows_of(run.log("flushes").read(), "partition_no", "batch_size", "last_offset")
+    assert flushes == [(0, 2, 2), (1, 1, 3)]
