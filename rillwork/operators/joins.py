@@ -6,21 +6,21 @@ the other side does not use. A result is a side again, so joins chain.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rillwork.functions.json_text import compact_json
-from rillwork.functions.sql import quoted
+from rillwork.functions.sql import quoted, struct
 from rillwork.functions.times import duration_text, floor_div, micros
 from rillwork.operators.ordered import latest, running
 from rillwork.operators.rows import aggregate, derive, join_keys, union_all
 from rillwork.storage import materialize
 
 MAX_BROADCAST_BYTES = 32 * 2**20
-# About as many rows of each side of an interval join meet in one task at most, per key and cell.
+# About as many rows of one key from each side of a tiled join meet in one task.
 TILE_ROWS = 1_000
 
 _SALTS = 1024
@@ -54,6 +54,57 @@ def lookup_join(
     return join_keys(salted, copies, [*keys, "_salt"], how).drop("_salt")
 
 
+def tiled_join(
+    left: DataFrame, right: DataFrame, keys: Mapping[str, str], condition: str = "true"
+) -> DataFrame:
+    """An inner join in which a key may be hot on both sides, which share no column name.
+
+    `keys` maps left columns to right ones. A key with more pairs than one tile has each side cut
+    into strips, and every two strips meet as a tile. Both sides are read twice. Streams are joined
+    without tiles.
+    """
+    equal = " AND ".join(f"{quoted(ours)} = {quoted(theirs)}" for ours, theirs in keys.items())
+    dense = None if left.isStreaming else _dense_keys(left, right, keys)
+    if dense is not None:
+        left = _in_tiles(left, list(keys), dense, "_left", "_right")
+        right = _in_tiles(right, list(keys.values()), dense, "_right", "_left")
+        equal += " AND _left_tile = _right_tile"
+    return left.join(right, F.expr(f"{equal} AND ({condition})")).drop("_left_tile", "_right_tile")
+
+
+def _key_of(columns: Iterable[str]) -> str:
+    return struct({f"part{i}": quoted(name) for i, name in enumerate(columns)})
+
+
+def _dense_keys(left: DataFrame, right: DataFrame, keys: Mapping[str, str]) -> DataFrame | None:
+    """The keys with more pairs than one tile, and into how many strips each side is cut there."""
+    sides = union_all(
+        left.dropna(subset=list(keys)).selectExpr(f"{_key_of(keys)} AS _key", "1 AS ours"),
+        right.selectExpr(f"{_key_of(keys.values())} AS _key", "1 AS theirs"),
+    )
+    sizes = aggregate(sides, ["_key"], ours="count(ours)", theirs="count(theirs)")
+    dense = sizes.where(f"double(ours) * theirs > {TILE_ROWS**2}").selectExpr(
+        "_key",
+        f"ceil(ours / {TILE_ROWS}) AS _left_strips",
+        f"ceil(theirs / {TILE_ROWS}) AS _right_strips",
+    )
+    return None if dense.isEmpty() else broadcast_if_small(materialize(dense))
+
+
+def _in_tiles(side: DataFrame, keys: list[str], dense: DataFrame, own: str, other: str) -> DataFrame:
+    """Put each row into one strip of its `own` side, once for every strip of the `other`."""
+    sized = side.join(dense, F.expr(f"{_key_of(keys)} = _key"), "left")
+    copies = sized.selectExpr(
+        *map(quoted, side.columns),
+        f"pmod(xxhash64({_key_of(side.columns)}), coalesce({own}_strips, 1)) AS {own}_strip",
+        f"explode(sequence(0, coalesce({other}_strips, 1) - 1)) AS {other}_strip",
+    )
+    tiled = derive(copies, **{f"{own}_tile": "shiftleft(_left_strip, 32) + _right_strip"})
+    # Tiles are small and their results large, so Spark must not coalesce them by size.
+    tasks = int(side.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return tiled.drop("_left_strip", "_right_strip").repartition(tasks, *keys, f"{own}_tile")
+
+
 def interval_matches(left: DataFrame, right: DataFrame, within: timedelta) -> DataFrame:
     """Pairs with equal, non-null keys at most `within` apart; a pair's time is the later one.
 
@@ -69,52 +120,10 @@ def interval_matches(left: DataFrame, right: DataFrame, within: timedelta) -> Da
         "*", f"explode(array({first_cell}, {first_cell} + 1)) AS _right_cell"
     ).withColumnsRenamed({"join_key": "_right_key", "joined_ts": "_right_ts"})
     gap = f"INTERVAL {duration_text(within)}"
-    near = f"""join_key = _right_key AND _cell = _right_cell
-        AND _right_ts >= joined_ts - {gap} AND _right_ts <= joined_ts + {gap}"""
-    if not left.isStreaming and (dense := _dense_cells(placed, reaching)) is not None:
-        placed = _in_tiles(placed, dense, "join_key", "_cell", "_tile", "_own * _across + _other")
-        reaching = _in_tiles(
-            reaching,
-            dense.toDF("_key", "_at", "_across", "_down"),
-            "_right_key",
-            "_right_cell",
-            "_right_tile",
-            "_other * _down + _own",
-        )
-        near += " AND _tile = _right_tile"
-    pairs = derive(placed.join(reaching, F.expr(near)), joined_ts="greatest(joined_ts, _right_ts)")
-    return pairs.drop("_cell", "_tile", "_right_cell", "_right_key", "_right_tile", "_right_ts")
-
-
-def _dense_cells(placed: DataFrame, reaching: DataFrame) -> DataFrame | None:
-    """The cells with more pairs than a tile, and into how many strips each side is cut there."""
-    sides = union_all(
-        placed.selectExpr("join_key AS _key", "_cell AS _at", "1 AS _left"),
-        reaching.selectExpr("_right_key AS _key", "_right_cell AS _at", "1 AS _right"),
-    )
-    sizes = aggregate(
-        sides.where("_key IS NOT NULL"), ["_key", "_at"], left="count(_left)", right="count(_right)"
-    )
-    dense = sizes.where(f"double(left) * right > {TILE_ROWS**2}").selectExpr(
-        "_key", "_at", f"ceil(left / {TILE_ROWS}) _down", f"ceil(right / {TILE_ROWS}) _across"
-    )
-    return None if dense.isEmpty() else materialize(dense)
-
-
-def _in_tiles(
-    side: DataFrame, dense: DataFrame, key: str, cell: str, tile: str, number: str
-) -> DataFrame:
-    """Put each row into one of `_down` strips, and copy it to that strip's `_across` tiles."""
-    sized = side.join(broadcast_if_small(dense), F.expr(f"{key} = _key AND {cell} = _at"), "left")
-    copies = sized.fillna(1, ["_down", "_across"]).selectExpr(
-        "*",
-        f"pmod(xxhash64({', '.join(map(quoted, side.columns))}), _down) AS _own",
-        "explode(sequence(0, _across - 1)) AS _other",
-    )
-    # Tiles are small and their results large, so Spark must not coalesce them by size.
-    tasks = int(side.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    tiled = copies.selectExpr(*map(quoted, side.columns), f"{number} AS {tile}")
-    return tiled.repartition(tasks, key, cell, tile)
+    near = f"_right_ts >= joined_ts - {gap} AND _right_ts <= joined_ts + {gap}"
+    pairs = tiled_join(placed, reaching, {"join_key": "_right_key", "_cell": "_right_cell"}, near)
+    timed = derive(pairs, joined_ts="greatest(joined_ts, _right_ts)")
+    return timed.drop("_cell", "_right_cell", "_right_key", "_right_ts")
 
 
 def interval_unmatched(rows: DataFrame, others: DataFrame, within: timedelta) -> DataFrame:

@@ -86,7 +86,9 @@ def with_position(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     return derive(rows, **{POSITION: struct({f"by{i}": part for i, part in enumerate(order)})})
 
 
-def plan_slices(positioned: DataFrame, keys: Sequence[str]) -> Slicing | None:
+def plan_slices(
+    positioned: DataFrame, keys: Sequence[str], min_rows: int | None = None
+) -> Slicing | None:
     """Choose where to cut hot keys, or return None if no key outweighs half a task.
 
     As in a range partitioning, a bounded number of rows is probed to place the cuts. The cuts
@@ -94,7 +96,7 @@ def plan_slices(positioned: DataFrame, keys: Sequence[str]) -> Slicing | None:
     """
     tasks = int(positioned.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     row_count = positioned.count()
-    slices = min(row_count // MIN_SLICE_ROWS, _SLICES_PER_TASK * tasks, MAX_SLICES)
+    slices = min(row_count // (min_rows or MIN_SLICE_ROWS), _SLICES_PER_TASK * tasks, MAX_SLICES)
     if slices < 2:
         return None
 
@@ -130,16 +132,17 @@ def running(
     keys: Sequence[str],
     order: Sequence[str],
     start: DataFrame | None = None,
+    min_slice_rows: int | None = None,
     **folds: Fold,
 ) -> DataFrame:
     """Add one new column per fold, computed over each key's rows in `order`.
 
     `order` must be unique within a key; null is a key like any other. `start` may hold, per key,
     the folds' values over earlier rows. `rows` is read more than once, so cache or materialize
-    it if it is costly.
+    it if it is costly. For large rows, `min_slice_rows` allows smaller slices.
     """
     positioned = with_position(rows, order)
-    slicing = plan_slices(positioned, keys)
+    slicing = plan_slices(positioned, keys, min_slice_rows)
     inputs = union_all(fold_inputs(positioned, folds), start)
     if slicing is None:
         folded = _fold_within(inputs, keys, folds)

@@ -5,11 +5,14 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 
 from pyspark.sql import DataFrame, SparkSession
 
+_temporary_paths: ContextVar[list[str] | None] = ContextVar("temporary_paths", default=None)
+
 
 class Folder:
     """A folder on any Hadoop file system whose renames are atomic."""
@@ -23,6 +26,9 @@ class Folder:
     def _locate(self, name: str = ""):
         return self._path_class(f"{self.path}/{name}")
 
+    def _remove(self) -> None:
+        self._files.delete(self._locate(), True)
+
     def has(self, name: str = "") -> bool:
         return self._files.exists(self._locate(name))
 
@@ -78,10 +84,28 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into shared storage, for plans that read them several times."""
     path = scratch_path(rows.sparkSession, "rows")
+    if (temporary := _temporary_paths.get()) is not None:
+        temporary.append(path)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """When the block ends, remove the tables that `materialize` has made within it.
+
+    Yields a `materialize` for results, which outlive the block.
+    """
+    outside, made = copy_context(), []
+    token = _temporary_paths.set(made)
+    try:
+        yield lambda rows: outside.run(materialize, rows)
+    finally:
+        _temporary_paths.reset(token)
+        for path in made:
+            Folder(spark, path)._remove()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` on the executors within the block; lost parts are computed again."""
