@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import timedelta
 
 from rillwork.plans import all_jobs
@@ -12,12 +12,11 @@ from rillwork.session import cluster_session, local_session
 from rillwork.streaming.run import RunOptions
 
 
-def _parser() -> argparse.ArgumentParser:
-    jobs = dict(sorted(all_jobs().items()))
+def _parser(jobs: Mapping[str, Callable]) -> argparse.ArgumentParser:
     listing = [f"  {name}\n      {job.__doc__.splitlines()[0]}" for name, job in jobs.items()]
     parser = argparse.ArgumentParser(
         prog="rillwork",
-        description="Run a stream, change-data or metric job on Spark.",
+        description="Run a job on Spark.",
         epilog="\n".join(["jobs:", *listing]),
         formatter_class=argparse.RawDescriptionHelpFormatter,
     )
@@ -33,10 +32,13 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    parser = _parser()
+def main(
+    arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] | None = None
+) -> None:
+    jobs = dict(sorted((jobs or all_jobs()).items()))
+    parser = _parser(jobs)
     given = parser.parse_args(arguments)
-    job = all_jobs()[given.job]
+    job = jobs[given.job]
     every = None if given.every is None else timedelta(seconds=given.every)
     options = RunOptions(given.folder, every, given.files_per_batch, given.final)
     keeps_state = "options" in inspect.signature(job).parameters

@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from rillwork.session import local_session
+from rillwork.storage import scratch_path
 
 
 @pytest.fixture(scope="session")
@@ -39,3 +40,10 @@ def data_root() -> Path:
 @pytest.fixture(scope="session")
 def data_dir(data_root) -> str:
     return str(data_root / "sf0.01")
+
+
+@pytest.fixture
+def scratch_tables(spark):
+    """A function that lists what lies in the session's scratch folder."""
+    folder = Path(scratch_path(spark, "any").removeprefix("file:")).parent
+    return lambda: set(folder.glob("*"))

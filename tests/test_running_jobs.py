@@ -14,7 +14,7 @@ from rillwork.plans.metric_streams import running_measurement_count
 from rillwork.sinks.batch_log import BatchLog
 from rillwork.sinks.upsert_table import UpsertTable
 from rillwork.sources.tables import SCHEMAS, read_table
-from rillwork.storage import scratch_path
+from rillwork.storage import materialize, scratch_path, temporary_tables
 from rillwork.streaming.run import RunOptions
 from tests.build import frame, land, record, rows_of
 from tests.compare import assert_same_rows
@@ -67,6 +67,17 @@ def test_scratch_lies_under_the_sessions_checkpoint_folder(spark):
     assert scratch_path(spark, "a") != scratch_path(spark, "a")
 
 
+def test_only_the_tables_made_within_a_block_go_when_it_ends(spark, scratch_tables):
+    earlier = materialize(spark.range(3))
+    before = scratch_tables()
+    with temporary_tables(spark) as keep:
+        with temporary_tables(spark) as hand_out:
+            inner = hand_out(materialize(earlier))
+        result = keep(inner)
+    assert len(scratch_tables() - before) == 1
+    assert rows_of(result) == rows_of(earlier) == [(0,), (1,), (2,)]
+
+
 def test_a_table_may_be_partitioned_by_topic(spark, data_dir, tmp_path):
     records = read_table(spark, data_dir, "json_records")
     records.write.partitionBy("topic").parquet(f"{tmp_path}/json_records.parquet")
