@@ -16,7 +16,6 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 
 from rillwork.llm.batches import TEXT_KEY, keyed_by_text
-from rillwork.llm.components import connected_components
 from rillwork.llm.shared_shingles import identify_sets, linkable_sets
 from rillwork.llm.token_groups import GROUP_MEMBERS, link_sets
 from rillwork.operators.joins import broadcast_if_small, lookup_join
@@ -63,13 +62,11 @@ def _classify(docs: DataFrame, threshold: float, width: int, group_members: int)
     share = Fraction(threshold).limit_denominator(10**6)
     identified = materialize(identify_sets(docs, width))
     sets = materialize(linkable_sets(docs, identified, width, share))
-    links = materialize(link_sets(sets, share, group_members))
 
     place = f"struct(doc_id IS NULL AS is_last, {_ROW_KEY} AS key) AS first"
     facts = union_all(
         identified.where("set_id IS NOT NULL").selectExpr("set_id", "1L AS n_links", place),
-        links.selectExpr("node AS set_id", "n_links"),
-        connected_components(links).selectExpr("node AS set_id", "root"),
+        link_sets(sets, share, group_members),
     )
     summed = aggregate(
         facts,

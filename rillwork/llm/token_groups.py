@@ -6,8 +6,11 @@ only for the sets whose bound reaches the threshold.
 
 Sets are sent out as queries a group at a time. Which groups they are bounded against is read from
 the matrix in its sparse form, (token, group), on the members' rarest tokens alone: two similar
-sets always share one of those. A crowd of near copies is cut into many groups, so comparing them
-spreads over tasks, and a task returns a row per set, never a row per pair.
+sets always share one of those.
+
+Sets of one size that differ only in tokens of their own, as pages made from one template do, are
+*twins*: they have the same links, and count as one member. Any other crowd of near copies is cut
+into many groups, so comparing them spreads over tasks, which return rows per member, not per pair.
 """
 
 from __future__ import annotations
@@ -21,9 +24,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from rillwork.llm.batches import Columns, arrow_schema, map_groups, record_batch
-from rillwork.llm.components import local_roots
+from rillwork.llm.components import connected_components, local_roots
 from rillwork.llm.shared_shingles import at_least
-from rillwork.operators.joins import broadcast_if_small
+from rillwork.operators.joins import broadcast_if_small, lookup_join, tiled_join
 from rillwork.operators.rows import aggregate, derive, union_all
 from rillwork.storage import materialize
 
@@ -43,7 +46,7 @@ _LINKS = "node bigint, other bigint, n_links bigint"
 class _Group:
     """Members' ids, sizes and rows, their sorted token union, and a bit per token and member."""
 
-    set_ids: np.ndarray
+    ids: np.ndarray
     sizes: np.ndarray
     n_rows: np.ndarray
     tokens: np.ndarray
@@ -64,18 +67,35 @@ class _Group:
 
 
 def link_sets(sets: DataFrame, threshold: Fraction, group_members: int) -> DataFrame:
-    """Edges (`node`, `other`) that connect sets just as all their links would.
+    """Each set that has a link: `set_id`, the `root` of its component, and `n_links`.
 
-    Summed by `node`, `n_links` is the number of rows that have a different set linked to it.
+    `n_links` is the number of rows that have a different set linked to it.
     """
-    groups = materialize(
-        map_groups(
-            _partition(sets, group_members),
-            "group_id",
-            lambda members: _store(members, threshold),
-            _GROUPS,
-        )
+    sets = derive(sets, member_id="xxhash64(n_shingles, shared)", n_shared="length(shared) div 8")
+    links = materialize(_link_members(sets, threshold, group_members))
+    facts = union_all(
+        sets.select("member_id", "n_rows"),
+        links.selectExpr("node AS member_id", "n_links"),
+        connected_components(links).selectExpr("node AS member_id", "root"),
+    )
+    members = aggregate(
+        facts,
+        ["member_id"],
+        twin_rows="sum(n_rows)",
+        n_links="coalesce(sum(n_links), 0)",
+        root="coalesce(min(root), member_id)",
     )
+    found = lookup_join(sets.drop("shared"), materialize(members), ["member_id"], "inner", "set_id")
+    twins_link = f"""n_shared * {threshold.denominator}
+        >= (2 * n_shingles - n_shared) * {threshold.numerator}"""
+    counted = derive(found, n_links=f"n_links + IF({twins_link}, twin_rows - n_rows, 0)")
+    return counted.where("n_links > 0").select("set_id", "root", "n_links")
+
+
+def _link_members(sets: DataFrame, threshold: Fraction, group_members: int) -> DataFrame:
+    """Edges that connect members just as all their links would, and each `node`'s linked rows."""
+    grouped = _partition(sets, group_members)
+    groups = materialize(map_groups(grouped, "group_id", lambda g: _store(g, threshold), _GROUPS))
     queries = groups.selectExpr("group_id AS query_id", "content AS query")
     targets = groups.selectExpr("group_id AS target_id", "content AS target")
     between = _neighbours(groups, threshold).join(queries, "query_id").join(targets, "target_id")
@@ -91,17 +111,21 @@ def link_sets(sets: DataFrame, threshold: Fraction, group_members: int) -> DataF
 
 
 def _partition(sets: DataFrame, group_members: int) -> DataFrame:
-    """Sets with one anchor form a group, or as many as keep within the bounds on average."""
-    load = f"sum(greatest(length(shared) / 8 / {GROUP_TOKENS}, 1 / {group_members}))"
-    crowds = materialize(aggregate(sets, ["anchor"], parts=f"ceil({load})").where("parts > 1"))
+    """Members with one anchor form a group, or as many as keep within the bounds on average."""
+    sizes = sets.select("member_id", "anchor", "n_shared").distinct()
+    load = f"sum(greatest(n_shared / {GROUP_TOKENS}, 1 / {group_members}))"
+    crowds = materialize(aggregate(sizes, ["anchor"], parts=f"ceil({load})").where("parts > 1"))
+    members = aggregate(
+        sets, ["member_id", "anchor", "n_shingles"], shared="any_value(shared)", n_rows="sum(n_rows)"
+    )
     return derive(
-        sets.join(broadcast_if_small(crowds), "anchor", "left"),
-        group_id="xxhash64(anchor, pmod(set_id, coalesce(parts, 1)))",
+        members.join(broadcast_if_small(crowds), "anchor", "left"),
+        group_id="xxhash64(anchor, pmod(member_id, coalesce(parts, 1)))",
     )
 
 
 def _store(members: pa.Table, threshold: Fraction) -> Columns:
-    facts = np.array([members[name].to_numpy() for name in ("set_id", "n_shingles", "n_rows")])
+    facts = np.array([members[name].to_numpy() for name in ("member_id", "n_shingles", "n_rows")])
     sizes = facts[1]
     owned = [np.frombuffer(shared, np.int64) for shared in members["shared"].to_pylist()]
     tokens = np.unique(np.concatenate(owned))
@@ -129,18 +153,15 @@ def _store(members: pa.Table, threshold: Fraction) -> Columns:
 def _neighbours(groups: DataFrame, threshold: Fraction) -> DataFrame:
     """The pairs of different groups that may hold a link, each once."""
     probed = groups.selectExpr("group_id", "smallest", "largest", "explode(probed) AS token")
-    indexed = groups.selectExpr("group_id", "smallest", "largest", "explode(indexed) AS token")
-    sizes_fit = f"""b.smallest <= a.largest
-        AND b.largest * {threshold.denominator} >= a.smallest * {threshold.numerator}"""
-    met = probed.alias("a").join(indexed.alias("b"), "token")
-    return (
-        met.where(f"a.group_id != b.group_id AND {sizes_fit}")
-        .selectExpr(
-            "least(a.group_id, b.group_id) AS query_id",
-            "greatest(a.group_id, b.group_id) AS target_id",
-        )
-        .distinct()
+    indexed = groups.selectExpr(
+        "group_id AS other_id", "struct(smallest, largest) AS other", "explode(indexed) AS held"
     )
+    may_link = f"""group_id != other_id AND other.smallest <= largest
+        AND other.largest * {threshold.denominator} >= smallest * {threshold.numerator}"""
+    met = tiled_join(probed, indexed, {"token": "held"}, may_link)
+    return met.selectExpr(
+        "least(group_id, other_id) AS query_id", "greatest(group_id, other_id) AS target_id"
+    ).distinct()
 
 
 def _are_similar(overlap: np.ndarray, both_sizes: np.ndarray, threshold: Fraction) -> np.ndarray:
@@ -171,9 +192,9 @@ def _links(query: dict, target: dict | None, threshold: Fraction) -> np.ndarray:
     else:
         right = right + len(asking.sizes)
 
-    set_ids = np.append(asking.set_ids, asked.set_ids)
+    ids = np.append(asking.ids, asked.ids)
     n_rows = np.append(asking.n_rows, asked.n_rows)
-    n_links = np.zeros(len(set_ids), np.int64)
+    n_links = np.zeros(len(ids), np.int64)
     np.add.at(n_links, np.append(left, right), n_rows[np.append(right, left)])
-    roots = local_roots(len(set_ids), left, right)
-    return np.array([set_ids, set_ids[roots], n_links])[:, n_links > 0]
+    roots = local_roots(len(ids), left, right)
+    return np.array([ids, ids[roots], n_links])[:, n_links > 0]

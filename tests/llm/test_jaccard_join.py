@@ -80,6 +80,16 @@ def test_odd_rows_and_a_tie_with_the_threshold(spark):
     assert (12, 5, 11, 1) in found
 
 
+@pytest.mark.parametrize("with_the_template", [False, True])
+def test_twins_link_directly_through_a_third_or_not_at_all(spark, with_the_template):
+    template = prose(random.Random(4), 44)
+    texts = [template] * with_the_template
+    for own_words in (1, 5, 6, 10, 11):
+        own = [" ".join(f"{own_words}-{i}-{k}" for k in range(own_words)) for i in (0, 1, 2, 2)]
+        texts += [f"{template} {ending}" for ending in own]
+    assert bag(link_near_copies(documents(spark, texts))) == brute_force(list(enumerate(texts)))
+
+
 def test_dropping_leaves_the_first_row_of_each_component(spark):
     docs = with_clashing_columns(documents(spark, odd_rows()))
     kept = drop_near_copies(docs)
