@@ -27,11 +27,12 @@ from rillwork.llm.words import utf8
 SCORE_COLUMNS = "score double, saving double"
 
 PIECE_BYTES = 1024
-DICTIONARY_BYTES = 2**16
+DICTIONARY_BYTES = 2**15
 TRAINING_PIECES_PER_TEXT = 3
 
 _LEVEL = 3
 _FOLDS = 3
+_PRIOR_BYTES = 64
 _SEGMENT_BYTES = 200
 _MATCH_BYTES = 6
 
@@ -68,23 +69,31 @@ class Dictionaries:
         size = min(DICTIONARY_BYTES, *[sum(map(len, pieces)) // 2 for pieces in kinds])
         return cls(*[_train(pieces, size) for pieces in kinds])
 
-    def savings(self, texts: Sequence[list[bytes]]) -> np.ndarray:
-        """How many bytes less the good dictionary needs than the bad one, per byte of text."""
+    def bytes_saved(self, texts: Sequence[list[bytes]]) -> np.ndarray:
+        """How many bytes less the good dictionary needs for each text than the bad one."""
         sizes = []
         for content in (self.bad, self.good):
             dictionary = zstandard.ZstdCompressionDict(content)
             compress = zstandard.ZstdCompressor(_LEVEL, dictionary, write_dict_id=False).compress
             sizes.append([sum(len(compress(piece)) for piece in pieces) for pieces in texts])
-        return np.subtract(*sizes) / np.array([sum(map(len, pieces)) or 1 for pieces in texts])
+        return np.subtract(*sizes)
+
+
+def _per_byte(saved: np.ndarray, texts: Sequence[list[bytes]], usual: float) -> np.ndarray:
+    """A few bytes tell little, so a short text leans on the `usual` saving. An empty one has 0."""
+    lengths = np.array([sum(map(len, pieces)) for pieces in texts])
+    return np.where(lengths > 0, (saved + usual * _PRIOR_BYTES) / (lengths + _PRIOR_BYTES), 0.0)
 
 
 @dataclass(frozen=True)
 class QualityModel:
     dictionaries: Dictionaries
+    usual_saving: float
     calibration: Calibration
 
     def assess(self, texts: pa.Array) -> Columns:
-        savings = self.dictionaries.savings([_pieces(text) for text in utf8(texts)])
+        cut = [_pieces(text) for text in utf8(texts)]
+        savings = _per_byte(self.dictionaries.bytes_saved(cut), cut, self.usual_saving)
         return {"score": self.calibration.probability(savings), "saving": savings}
 
 
@@ -107,12 +116,14 @@ def fit_quality(
     texts, known = fetched["pieces"].to_pylist(), fetched["label"].to_numpy()
 
     folds = np.arange(len(texts)) % _FOLDS
-    unseen_savings = np.zeros(len(texts))
+    saved = np.zeros(len(texts))
     for fold in range(_FOLDS):
         held_out = np.flatnonzero(folds == fold)
         others = Dictionaries.train(texts, np.where(folds == fold, -1, known))
-        unseen_savings[held_out] = others.savings([texts[i] for i in held_out])
-    return QualityModel(Dictionaries.train(texts, known), Calibration.fit(unseen_savings, known))
+        saved[held_out] = others.bytes_saved([texts[i] for i in held_out])
+    usual = float(np.median(_per_byte(saved, texts, 0.0))) if texts else 0.0
+    calibration = Calibration.fit(_per_byte(saved, texts, usual), known)
+    return QualityModel(Dictionaries.train(texts, known), usual, calibration)
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:

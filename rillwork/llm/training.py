@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from rillwork.llm.batches import id_and_text
 from rillwork.operators.rows import aggregate
 
-_RIDGE = 1e-3
+_WRONG_LABELS = 0.002
+_RIDGE = 1e-2
 _NEWTON_STEPS = 100
 
 
@@ -38,23 +39,30 @@ class Calibration:
 
     intercept: float
     slope: float
+    lowest: float = 0.0
+    highest: float = 1.0
 
     @classmethod
     def fit(cls, statistics: np.ndarray, labels: np.ndarray) -> Calibration:
-        """Platt scaling. Its softened targets keep the curve finite for any labels, even none."""
-        ones = labels.sum()
-        targets = np.where(labels == 1, (ones + 1) / (ones + 2), 1 / (len(labels) - ones + 2))
+        """Logistic regression, kept as far from 0 and 1 as the numbers of labels warrant.
+
+        Each label may be wrong, so that a few stray ones do not flatten the curve.
+        """
+        trust = np.where(labels == 1, 1 - _WRONG_LABELS, _WRONG_LABELS)
         centre, spread = (statistics.mean(), statistics.std()) if len(labels) else (0.0, 0.0)
         spread = max(spread, 1e-6)
         inputs = np.column_stack([np.ones(len(labels)), (statistics - centre) / spread])
         weights = np.zeros(2)
         for _ in range(_NEWTON_STEPS):
             chances = _sigmoid(inputs @ weights)
+            targets = chances * trust / (chances * trust + (1 - chances) * (1 - trust))
             curvature = inputs.T * (chances * (1 - chances)) @ inputs + _RIDGE * np.eye(2)
             step = np.linalg.solve(curvature, inputs.T @ (targets - chances) - _RIDGE * weights)
             weights += step / max(1.0, np.abs(step).max())
-        slope = weights[1] / spread
-        return cls(float(weights[0] - slope * centre), float(slope))
+        slope, ones = float(weights[1] / spread), int(labels.sum())
+        lowest, highest = 1 / (len(labels) - ones + 2), (ones + 1) / (ones + 2)
+        return cls(float(weights[0] - slope * centre), slope, lowest, highest)
 
     def probability(self, statistics: np.ndarray) -> np.ndarray:
-        return _sigmoid(self.intercept + self.slope * statistics)
+        rise = _sigmoid(self.intercept + self.slope * statistics)
+        return self.lowest + (self.highest - self.lowest) * rise
