@@ -24,7 +24,7 @@ from rillwork.llm.line_index import LineIndex
 from rillwork.llm.native_text import ascii_lower
 from rillwork.operators.joins import broadcast_if_small
 from rillwork.operators.rows import aggregate, derive_once, join_keys, union_all
-from rillwork.storage import materialize, scratch_path
+from rillwork.storage import materialize, scratch_path, temporary_tables
 
 
 def dedup_lines(docs: DataFrame, min_length: int = 10, batches: int = 4) -> DataFrame:
@@ -37,14 +37,28 @@ def dedup_lines(docs: DataFrame, min_length: int = 10, batches: int = 4) -> Data
     table gives an empty result.
     """
     index = LineIndex(docs.sparkSession, scratch_path(docs.sparkSession, "line-index"))
-    lines = materialize(_hashed_lines(docs, min_length))
-    dropped = [_not_owned(lines.where(ids), index) for ids in _id_ranges(docs, batches)]
-    return _without_lines(docs, union_all(*dropped))
+    return _dedup(docs, index, min_length, dict(enumerate(_id_ranges(docs, batches))))
 
 
-def dedup_line_batch(docs: DataFrame, index: LineIndex, min_length: int = 10) -> DataFrame:
-    """As `dedup_lines`, for the next batch of a growing corpus, which is added to `index`."""
-    return _without_lines(docs, _not_owned(materialize(_hashed_lines(docs, min_length)), index))
+def dedup_line_batch(
+    docs: DataFrame, index: LineIndex, batch_no: int | None = None, min_length: int = 10
+) -> DataFrame:
+    """As `dedup_lines`, for the next batch of a growing corpus, which is added to `index`.
+
+    A batch that is given again under its `batch_no`, counted from 0, gets the same result.
+    """
+    number = index.n_batches if batch_no is None else batch_no
+    return _dedup(docs, index, min_length, {number: "true"})
+
+
+def _dedup(
+    docs: DataFrame, index: LineIndex, min_length: int, batches: dict[int, str]
+) -> DataFrame:
+    with temporary_tables(docs.sparkSession) as keep:
+        lines = materialize(_hashed_lines(docs, min_length))
+        dropped = union_all(*[_not_owned(lines.where(b), index, n) for n, b in batches.items()])
+        numbers = keep(aggregate(dropped, TEXT_KEY, dropped="collect_set(line_no)"))
+    return _without_lines(docs, numbers)
 
 
 def _hashed_lines(docs: DataFrame, min_length: int) -> DataFrame:
@@ -63,15 +77,14 @@ def _id_ranges(docs: DataFrame, batches: int) -> list[str]:
     return [f"NOT {below} AND {up_to}" for below, up_to in pairwise([*cuts, "true"])]
 
 
-def _not_owned(lines: DataFrame, index: LineIndex) -> DataFrame:
+def _not_owned(lines: DataFrame, index: LineIndex, batch_no: int) -> DataFrame:
     """Add a batch to the index, and return the lines whose key belongs to another document."""
-    owned = index.add(aggregate(lines, ["line_hash"], owner="min(doc_id)"))
+    owned = index.add(aggregate(lines, ["line_hash"], owner="min(doc_id)"), batch_no)
     owned = owned.withColumnRenamed("owner", "doc_id")
     return join_keys(lines, owned, ["line_hash", "doc_id"], "left_anti")
 
 
-def _without_lines(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    numbers = materialize(aggregate(dropped, TEXT_KEY, dropped="collect_set(line_no)"))
+def _without_lines(docs: DataFrame, numbers: DataFrame) -> DataFrame:
     joined = join_keys(keyed_by_text(docs), broadcast_if_small(numbers), TEXT_KEY, "left")
     kept = "transform(array_except(sequence(0, size(lines) - 1), dropped), i -> lines[i])"
     return restored(

@@ -46,12 +46,15 @@ class LineIndex:
         self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
         self.runs: list[SortedRun] = []
         if self.n_batches:
-            manifest = json.loads(self._folder.read_text(f"{_MANIFEST}{self.n_batches}"))
-            self.buckets = manifest["buckets"]
-            self.runs = [SortedRun(**run) for run in manifest["runs"]]
-
-    def add(self, owners: DataFrame) -> DataFrame:
-        """Store those of a batch's distinct hashes that are new, and return them."""
+            self.buckets, self.runs = self._after(self.n_batches)
+
+    def add(self, owners: DataFrame, batch_no: int) -> DataFrame:
+        """Store those of a batch's distinct hashes that are new, once, and return them."""
+        if not 0 <= batch_no <= self.n_batches:
+            raise ValueError(f"the next batch is number {self.n_batches}, not {batch_no}")
+        if batch_no < self.n_batches:
+            _, runs = self._after(batch_no + 1)
+            return self.read(runs[-1])
         runs = self._compacted()
         fresh = owners.repartition(self.buckets, "line_hash")
         for run in runs:
@@ -75,6 +78,10 @@ class LineIndex:
         self._spark.sql(f"DROP TABLE {name}")
         return rows
 
+    def _after(self, n_batches: int) -> tuple[int, list[SortedRun]]:
+        manifest = json.loads(self._folder.read_text(f"{_MANIFEST}{n_batches}"))
+        return manifest["buckets"], [SortedRun(**run) for run in manifest["runs"]]
+
     def _compacted(self) -> list[SortedRun]:
         """The runs, whose levels never rise along the list, with full levels merged."""
         runs = list(self.runs)

@@ -57,13 +57,14 @@ def test_an_index_is_continued_and_compacted_level_by_level(spark, tmp_path):
         assert hashes == sorted(set(hashes))
 
 
-def test_a_batch_that_fails_leaves_the_index_as_it_was(spark, tmp_path, monkeypatch):
+def test_a_batch_can_be_repeated_after_a_failure_or_a_success(spark, tmp_path, monkeypatch):
     docs = documents(spark, corpus(20))
     with monkeypatch.context() as patched, pytest.raises(ZeroDivisionError):
         patched.setattr(Folder, "write_text", lambda *_: 1 / 0)
         dedup_line_batch(docs, LineIndex(spark, str(tmp_path)))
-    again = dedup_line_batch(docs, LineIndex(spark, str(tmp_path)))
-    assert bag(again, *RESULT) == brute_force(corpus(20))
+    for _ in range(2):
+        again = dedup_line_batch(docs, LineIndex(spark, str(tmp_path)), batch_no=0)
+        assert bag(again, *RESULT) == brute_force(corpus(20))
 
 
 def test_runs_are_merged_with_a_batch_without_being_shuffled(spark, tmp_path, monkeypatch):
@@ -76,7 +77,7 @@ def test_runs_are_merged_with_a_batch_without_being_shuffled(spark, tmp_path, mo
     monkeypatch.setattr(LineIndex, "_write", noting)
     for count in (10, 20, 30):
         batch = spark.range(count).selectExpr("binary(string(id)) AS line_hash", "id AS owner")
-        assert index.add(batch).count() == 10
+        assert index.add(batch, index.n_batches).count() == 10
     assert plans[-1].count("SortMergeJoin") == 2 and plans[-1].count("Exchange") == 1
 
 
