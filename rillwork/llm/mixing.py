@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rillwork.functions.sql import quoted
 from rillwork.llm.batches import restored
 from rillwork.operators.ordered import running, total
 from rillwork.operators.rows import derive, join_keys
@@ -60,7 +61,7 @@ class Mixture:
 
 
 def fair_period(weights: Sequence[int]) -> list[tuple[int, int, int, int]]:
-    """For each of `sum(weights)` slots: the source, its block, and when that is released and due."""
+    """For each of `sum(weights)` slots: the source, its block, and its release and deadline."""
     period = sum(weights)
     waiting = [(0, source, 0) for source, weight in enumerate(weights) if weight]
     released: list[tuple[int, int, int, int]] = []
@@ -79,11 +80,15 @@ def fair_period(weights: Sequence[int]) -> list[tuple[int, int, int, int]]:
 def mix_sources(
     docs: DataFrame,
     mixture: Mixture,
-    block_rows: int = 8,
+    block_size: int = 8,
     n_slots: int | None = None,
+    size: str | None = None,
     seed: int = 0,
 ) -> DataFrame:
-    """The mixture: rows of `docs`, each with its `position` there, from 0 and without gaps.
+    """The mixture: rows of `docs`, each with the `position` at which it starts there, from 0.
+
+    Weights, blocks and positions count rows, or else the units of the column `size`, such as
+    tokens. A row is at least one unit; one that outlasts its block goes on in its source's next.
 
     Added as well are the `slot`, `release` and `deadline` of the row's block, its `epoch` and
     its source's `target_share`. A source that runs out starts again in its next epoch. The
@@ -102,11 +107,12 @@ def mix_sources(
         "source string, lane bigint",
     )
     keyed = docs.select(F.expr("string(source) AS source"), F.struct("*").alias("row"))
+    units = f"greatest(bigint(row.{quoted(size)}), 1L)" if size else "1L"
     laned = join_keys(keyed, F.broadcast(listed), ["source"], "left").selectExpr(
-        "row", f"coalesce(lane, {len(names)}) AS lane"
+        "row", f"coalesce(lane, {len(names)}) AS lane", f"{units} AS units"
     )
 
-    sizes = dict(laned.groupBy("lane").count().collect())
+    sizes = dict(laned.groupBy("lane").sum("units").collect())
     given = [*mixture.weights.values(), mixture.others]
     weights = [int(weight) * (lane in sizes) for lane, weight in enumerate(given)]
     divisor = math.gcd(*weights) or 1
@@ -114,13 +120,13 @@ def mix_sources(
     slots = fair_period(weights)
     period = len(slots)
     if n_slots is None:
-        n_slots = _slots_for_all(slots, weights, {k: -(-n // block_rows) for k, n in sizes.items()})
+        n_slots = _slots_for_all(slots, weights, {k: -(-n // block_size) for k, n in sizes.items()})
 
     lanes = _table(
         docs,
-        ["lane", "weight", "n_rows", "n_turns"],
+        ["lane", "weight", "n_units", "n_turns"],
         [
-            (lane, weights[lane], sizes[lane], block_rows * blocks)
+            (lane, weights[lane], sizes[lane], block_size * blocks)
             for lane, blocks in enumerate(_blocks_within(slots, weights, n_slots))
             if blocks
         ],
@@ -131,21 +137,21 @@ def mix_sources(
         [(slot, *taken) for slot, taken in enumerate(slots)],
     )
 
-    ranked = running(laned, ["lane"], [f"xxhash64({int(seed)}, row.doc_id)"], rank=total())
+    ranked = running(laned, ["lane"], [f"xxhash64({int(seed)}, row.doc_id)"], end=total("units"))
     turns = (
         ranked.join(lanes, "lane")
-        .where("rank <= n_turns")
-        .selectExpr("*", "posexplode(sequence(rank - 1, n_turns - 1, n_rows)) AS (epoch, turn)")
+        .where("end - units < n_turns")
+        .selectExpr("*", "posexplode(sequence(end - units, n_turns - 1, n_units)) (epoch, turn)")
     )
     placed = derive(
         turns,
-        block=f"turn div {block_rows} % weight",
-        start=f"turn div {block_rows} div weight * {period}",
+        block=f"turn div {block_size} % weight",
+        start=f"turn div {block_size} div weight * {period}",
     ).join(schedule, ["lane", "block"])
     return restored(
         placed,
         docs,
-        position=f"(start + slot) * {block_rows} + turn % {block_rows}",
+        position=f"(start + slot) * {block_size} + turn % {block_size}",
         slot="start + slot",
         release="start + release",
         deadline="start + deadline",

@@ -20,7 +20,7 @@ def in_order(mixed):
 
 def test_every_prefix_is_within_one_block_of_the_weights(spark):
     weights, sizes = {"web": 5, "books": 3, "code": 9}, {"web": 300, "books": 7, "code": 90}
-    rows = in_order(mix_sources(corpus(spark, **sizes), Mixture(weights), block_rows=4))
+    rows = in_order(mix_sources(corpus(spark, **sizes), Mixture(weights), block_size=4))
     seen = Counter()
     for row in rows:
         assert row.release <= row.slot == row.position // 4 < row.deadline
@@ -33,6 +33,16 @@ def test_every_prefix_is_within_one_block_of_the_weights(spark):
     assert rows[-4].epoch == 0
 
 
+def test_weights_can_count_tokens(spark):
+    docs = corpus(spark, short=60, long=20).selectExpr("*", "IF(doc_id < 60, 5, 45) AS n_tokens")
+    mixed = mix_sources(docs, Mixture({"short": 1, "long": 1}), block_size=30, size="n_tokens")
+    tokens = Counter()
+    for row in sorted(mixed.collect(), key=lambda row: row.position):
+        assert abs(tokens[row.source] - row.position / 2) < 30
+        tokens[row.source] += row.n_tokens
+    assert tokens == {"short": 900, "long": 900}
+
+
 def test_slicing_a_hot_source_changes_nothing_but_the_seed_does(spark, monkeypatch):
     docs, mixture = corpus(spark, web=900, books=40), Mixture({"web": 3, "books": 1})
     whole = bag(mix_sources(docs, mixture))
@@ -44,7 +54,7 @@ def test_slicing_a_hot_source_changes_nothing_but_the_seed_does(spark, monkeypat
 def test_a_budget_and_sources_without_weight_or_rows(spark):
     docs = corpus(spark, web=100, spam=10, wiki=20, news=20)
     mixture = Mixture({"web": 2, "spam": 0, "absent": 7}, others=1)
-    rows = in_order(mix_sources(docs, mixture, block_rows=2, n_slots=9))
+    rows = in_order(mix_sources(docs, mixture, block_size=2, n_slots=9))
     found = Counter(row.source for row in rows)
     assert (found["web"], found["spam"], found["wiki"] + found["news"]) == (12, 0, 6)
 
@@ -58,7 +68,7 @@ def test_odd_rows_each_take_a_turn(spark):
     rows = [(1, "a", None), (1, "a", None), (None, None, ""), (2, None, "x" * 2_000_000)]
     plain = spark.createDataFrame(rows, "doc_id bigint, source string, text string")
     docs = with_clashing_columns(plain)
-    mixed = mix_sources(docs, Mixture.tempered(docs), block_rows=1)
+    mixed = mix_sources(docs, Mixture.tempered(docs), block_size=1)
     assert bag(mixed, *plain.columns) == Counter(rows)
     assert {(row.rank, row.row, row["a.b"]) for row in in_order(mixed)} == {("mine",) * 3}
     assert mix_sources(corpus(spark), Mixture.tempered(corpus(spark))).count() == 0
