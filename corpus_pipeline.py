@@ -15,7 +15,7 @@ from rillwork.llm.mixing import Mixture, mix_sources
 from rillwork.llm.queries import TOXIC_FROM, toxicity_model
 from rillwork.llm.tables import read_table
 from rillwork.llm.toxicity import drop_toxic
-from rillwork.storage import materialize
+from rillwork.storage import materialize, temporary_tables
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,8 +53,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents, writing each result to shared storage."""
+    """Apply the stages to the folder's documents.
+
+    Each result is written to shared storage and read again, and only the last one stays there.
+    """
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    *filters, (_, last) = STAGES
+    with temporary_tables(spark) as keep:
+        for _, stage in filters:
+            docs = materialize(stage(spark, docs, sf_dir))
+        return keep(last(spark, docs, sf_dir))
