@@ -40,5 +40,6 @@ def _lengths(ours: list[int], theirs: list[int]) -> np.ndarray:
     others = np.array(theirs, np.int64)
     lengths = np.zeros(len(theirs) + 1, np.int32)
     for value in ours:
-        lengths[1:] = np.maximum.accumulate(np.maximum(lengths[:-1] + (others == value), lengths[1:]))
+        extended = lengths[:-1] + (others == value)
+        lengths[1:] = np.maximum.accumulate(np.maximum(extended, lengths[1:]))
     return lengths

@@ -115,7 +115,7 @@ def beside_text(docs: DataFrame) -> DataFrame:
 
 
 def restored(rows: DataFrame, docs: DataFrame, /, **added: str) -> DataFrame:
-    """The columns of `docs` out of the struct `row`, then `added`, which replace their namesakes."""
+    """The columns of `docs` out of the struct `row`, then `added`, which replace namesakes."""
     kept = [f"row.{quoted(name)}" for name in docs.drop(*added).columns]
     return rows.selectExpr(*kept, *[f"{value} AS {name}" for name, value in added.items()])
 

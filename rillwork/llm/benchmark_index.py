@@ -199,7 +199,8 @@ class BenchmarkIndex:
             )
         )
         first, last, nos, edits = np.array(matches, np.int64).reshape(-1, 4).T
-        found = np.column_stack([words.text_of(first), nos, *words.character_spans(first, last), edits])
+        spans = words.character_spans(first, last)
+        found = np.column_stack([words.text_of(first), nos, *spans, edits])
         leaks: list[list[tuple]] = [[] for _ in range(len(texts))]
         for text, no, *match in found.tolist():
             leaks[text].append((self.items[no].item_id, *match))

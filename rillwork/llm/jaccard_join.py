@@ -20,7 +20,7 @@ from rillwork.llm.shared_shingles import identify_sets, linkable_sets
 from rillwork.llm.token_groups import GROUP_MEMBERS, link_sets
 from rillwork.operators.joins import broadcast_if_small, lookup_join
 from rillwork.operators.rows import aggregate, derive, join_keys, union_all
-from rillwork.storage import materialize
+from rillwork.storage import materialize, temporary_tables
 
 _ROW_KEY = f"struct({', '.join(TEXT_KEY)})"
 
@@ -60,13 +60,17 @@ def _classify(docs: DataFrame, threshold: float, width: int, group_members: int)
     if not 0 < threshold <= 1 or width < 1:
         raise ValueError("threshold must be above 0 and at most 1, and width at least 1")
     share = Fraction(threshold).limit_denominator(10**6)
-    identified = materialize(identify_sets(docs, width))
-    sets = materialize(linkable_sets(docs, identified, width, share))
+    with temporary_tables(docs.sparkSession) as keep:
+        identified = materialize(identify_sets(docs, width))
+        sets = materialize(linkable_sets(docs, identified, width, share))
+        return keep(_with_components(identified, link_sets(sets, share, group_members)))
 
+
+def _with_components(identified: DataFrame, linked_sets: DataFrame) -> DataFrame:
     place = f"struct(doc_id IS NULL AS is_last, {_ROW_KEY} AS key) AS first"
     facts = union_all(
         identified.where("set_id IS NOT NULL").selectExpr("set_id", "1L AS n_links", place),
-        link_sets(sets, share, group_members),
+        linked_sets,
     )
     summed = aggregate(
         facts,

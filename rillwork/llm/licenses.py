@@ -141,7 +141,8 @@ def _containing_blocks(
     hopeful = f"size(words) >= {fewest} AND exists(words, w -> {one_of('w', sorted(prefix_words))})"
     order = _array([literal(word) for word in rarest_first], "string")
     ranked = derive_once(
-        blocks.where(hopeful), ranks=f"sort_array(transform(words, w -> array_position({order}, w)))"
+        blocks.where(hopeful),
+        ranks=f"sort_array(transform(words, w -> array_position({order}, w)))",
     )
     probes = ranked.selectExpr(
         "*", f"posexplode(slice(ranks, 1, size(ranks) - {fewest} + 1)) AS (block_place, rank)"

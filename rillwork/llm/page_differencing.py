@@ -122,7 +122,8 @@ def _template_lines(page: Page, possible: list[int], path: str, neighbours: list
     title, *hashes = np.frombuffer(_outline(page), np.int64).tolist()
     spared = IN_ARTICLE | PROSE
     whole = sum(len(page.lines[i]) for i in possible)
-    for other in sorted(neighbours, key=lambda n: (-len(commonprefix([path, n["path"]])), n["path"])):
+    by_path = sorted(neighbours, key=lambda each: each["path"])
+    for other in sorted(by_path, key=lambda each: -len(commonprefix([path, each["path"]]))):
         other_title, *other_hashes = np.frombuffer(other["outline"], np.int64).tolist()
         shared = set(common_subsequence(hashes, other_hashes))
         in_common = sum(len(page.lines[i]) for i in possible if i in shared)

@@ -64,7 +64,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _verdict(held_out: str, threshold: float) -> list[str]:
-    return ["doc_id", f"{held_out} AS held_out", "score", f"int(score >= {threshold}D) AS predicted"]
+    predicted = f"int(score >= {threshold}D) AS predicted"
+    return ["doc_id", f"{held_out} AS held_out", "score", predicted]
 
 
 def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:

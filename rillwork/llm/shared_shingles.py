@@ -129,7 +129,9 @@ def identify_sets(docs: DataFrame, width: int) -> DataFrame:
         sets = _Sets.of(batch["text"], width)
         shingles, n_sets = np.unique(sets.entries()[1].shingles, return_counts=True)
         often = n_sets >= _MIN_REPEATS
-        repeated = pa.StructArray.from_arrays([shingles[often], n_sets[often]], ["shingle", "n_sets"])
+        repeated = pa.StructArray.from_arrays(
+            [shingles[often], n_sets[often]], ["shingle", "n_sets"]
+        )
         sizes = np.diff(sets.offsets)
         return {name: batch[name] for name in TEXT_KEY} | {
             "n_shingles": sizes,
@@ -195,7 +197,7 @@ def _gather(bucket: pa.Table, threshold: Fraction) -> Columns:
     starts = np.searchsorted(entries.set_ids, set_ids)
     ends = np.searchsorted(entries.set_ids, set_ids, side="right")
     linkable = ends - starts >= at_least(threshold, sizes)
-    owned = [entries[start:end] for start, end in zip(starts[linkable], ends[linkable], strict=True)]
+    owned = [entries[own] for own in map(slice, starts[linkable], ends[linkable])]
     return {
         "set_id": set_ids[linkable],
         "n_shingles": sizes[linkable],

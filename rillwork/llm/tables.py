@@ -1,4 +1,4 @@
-"""The tables of a corpus. Each is `<name>.parquet` in a data folder: a file, or a folder of files."""
+"""The tables of a corpus. Each is `<name>.parquet` in a data folder: a file or a folder."""
 
 from __future__ import annotations
 

@@ -116,7 +116,10 @@ def _partition(sets: DataFrame, group_members: int) -> DataFrame:
     load = f"sum(greatest(n_shared / {GROUP_TOKENS}, 1 / {group_members}))"
     crowds = materialize(aggregate(sizes, ["anchor"], parts=f"ceil({load})").where("parts > 1"))
     members = aggregate(
-        sets, ["member_id", "anchor", "n_shingles"], shared="any_value(shared)", n_rows="sum(n_rows)"
+        sets,
+        ["member_id", "anchor", "n_shingles"],
+        shared="any_value(shared)",
+        n_rows="sum(n_rows)",
     )
     return derive(
         members.join(broadcast_if_small(crowds), "anchor", "left"),

@@ -31,7 +31,7 @@ from rillwork.llm.segments import Segments, maximal_segments
 from rillwork.llm.training import Calibration, labelled_texts
 from rillwork.llm.words import Words
 from rillwork.operators.rows import aggregate
-from rillwork.storage import materialize
+from rillwork.storage import materialize, temporary_tables
 
 SCORE_COLUMNS = (
     "score double, passages array<struct<start: bigint, end: bigint, p_value: double>>"
@@ -122,7 +122,9 @@ class ToxicityModel:
         p_values, evidence = self.law.judge(segments.score, owners, words.counts)
         shown = p_values <= SIGNIFICANCE
         spans = words.character_spans(segments.first[shown], segments.last[shown])
-        passages = pa.StructArray.from_arrays([*spans, p_values[shown]], ["start", "end", "p_value"])
+        passages = pa.StructArray.from_arrays(
+            [*spans, p_values[shown]], ["start", "end", "p_value"]
+        )
         offsets = offsets_of(np.bincount(owners[shown], minlength=len(texts)))
         return {
             "score": self.calibration.probability(evidence),
@@ -145,10 +147,13 @@ def fit_toxicity(
     """
     sample = labelled_texts(docs, labels, label, max_training_rows)
     sketched = with_text_columns(sample, _smallest_shingle, "sketch bigint")
-    training = materialize(aggregate(sketched, ["sketch", "label"], text="min(text)"))
-    odds = _count_tokens(training, max_vocabulary)
+    with temporary_tables(docs.sparkSession):
+        training = materialize(aggregate(sketched, ["sketch", "label"], text="min(text)"))
+        odds = _count_tokens(training, max_vocabulary)
+        return _calibrated(odds, materialize(_scan_unseen(training, odds)))
 
-    scanned = materialize(_scan_unseen(training, odds))
+
+def _calibrated(odds: WordOdds, scanned: DataFrame) -> ToxicityModel:
     clean = scanned.where("label = 0").selectExpr(
         "sum(n_words)", "sum(size(scores))", "sum(aggregate(scores, 0D, (a, b) -> a + b))"
     )

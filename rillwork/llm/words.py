@@ -89,9 +89,10 @@ class Words:
     def character_spans(self, first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where the words `first` to `last` start and end in their text, in code points."""
         trailing = np.flatnonzero(self.data & 0xC0 == 0x80)
+        text_starts = self.text_starts[self.text_of(first)]
         origin, start, end = (
             place - np.searchsorted(trailing, place)
-            for place in (self.text_starts[self.text_of(first)], self.starts[first], self.ends[last])
+            for place in (text_starts, self.starts[first], self.ends[last])
         )
         return start - origin, end - origin
 

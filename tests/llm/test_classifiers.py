@@ -29,7 +29,8 @@ def labels(spark, rows):
 def fitted(spark, fit, makers):
     rng = random.Random(1)
     marks = [int(i % 5 == 0) for i in range(400)]
-    docs = documents(spark, [makers[mark](rng, rng.randint(20, 300)) for mark in marks] + [None, ""])
+    texts = [makers[mark](rng, rng.randint(20, 300)) for mark in marks]
+    docs = documents(spark, [*texts, None, ""])
     odd = [(400, 0), (401, 0), (None, 1), (3, None), (5, 1), (7, 9), (999, 1)]
     return fit(with_clashing_columns(docs), labels(spark, [*enumerate(marks), *odd]), "mark")
 

@@ -11,7 +11,8 @@ from tests.llm.build import bag, documents, lower, with_clashing_columns
 LONG = "x" * 3_000_000
 ROWS = [
     *enumerate(["Same", "sAME", "same ", "É", "é", None, "", LONG + "a", LONG + "b", LONG + "A"]),
-    *[(20, "twice"), (20, "twice"), (20, "other"), (None, "same"), (None, "no id"), (None, "No id")],
+    *[(20, "twice"), (20, "twice"), (20, "other")],
+    *[(None, "same"), (None, "no id"), (None, "No id")],
     *[(100 + i, f"text {i}" if i % 3 else "hot") for i in range(600)],
 ]
 

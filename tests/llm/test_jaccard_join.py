@@ -69,7 +69,8 @@ def test_tiny_groups_buckets_and_broadcasts_lose_no_link(spark, monkeypatch, thr
 def odd_rows():
     long = prose(random.Random(2), 200_000)
     texts = [None, "", " \n", "Two words", "two\tWORDS", "two words more", "É", "é", long]
-    texts += [f"{long} end", long[:600_000], "a b c d e f g h", "a b c d e f g h i", "b c d e f g h"]
+    texts += [f"{long} end", long[:600_000]]
+    texts += ["a b c d e f g h", "a b c d e f g h i", "b c d e f g h"]
     repeated = [(20, "same row"), (20, "same row"), (20, "other text"), (21, ""), (21, "")]
     return [*enumerate(texts), *repeated, (None, "two words"), (None, "all alone")]
 

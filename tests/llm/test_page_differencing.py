@@ -68,7 +68,7 @@ def test_the_markup_check_removes_what_differs_and_spares_shared_paragraphs(spar
         <aside>See also {i}</aside><footer>Page {i}"""
 
     site = {f"http://a.example/{i}": page(i) for i in range(2)}
-    assert texts(spark, site) == [f"Title {i} A shared quote Fish & chips {i} <p>" for i in range(2)]
+    assert texts(spark, site) == [f"Title {i} A shared quote Fish & chips {i} <p>" for i in (0, 1)]
 
 
 @pytest.mark.parametrize(
