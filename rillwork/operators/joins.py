@@ -91,7 +91,9 @@ def _dense_keys(left: DataFrame, right: DataFrame, keys: Mapping[str, str]) -> D
     return None if dense.isEmpty() else broadcast_if_small(materialize(dense))
 
 
-def _in_tiles(side: DataFrame, keys: list[str], dense: DataFrame, own: str, other: str) -> DataFrame:
+def _in_tiles(
+    side: DataFrame, keys: list[str], dense: DataFrame, own: str, other: str
+) -> DataFrame:
     """Put each row into one strip of its `own` side, once for every strip of the `other`."""
     sized = side.join(dense, F.expr(f"{_key_of(keys)} = _key"), "left")
     copies = sized.selectExpr(

@@ -163,7 +163,11 @@ def _metric_lines(records: DataFrame) -> DataFrame:
     """Captured change records as records of the metric topic."""
     events = with_metric_line(parse_events(records.where("NOT is_tombstone"), OBJECT))
     return events.selectExpr(
-        "seq", f"{literal(METRIC_TOPIC)} AS topic", "record_ts", "record_key", "line AS record_value"
+        "seq",
+        f"{literal(METRIC_TOPIC)} AS topic",
+        "record_ts",
+        "record_key",
+        "line AS record_value",
     )
 
 

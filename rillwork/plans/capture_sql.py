@@ -84,9 +84,11 @@ POLLING_DRIFT_REPORT = f"""
 SNAPSHOT_THEN_CHANGE_CAPTURE = f"""
     WITH {ROW_CHANGES},
     captured AS (
-        SELECT 'dbserver1.mydb.' || table_name AS topic, json_object('id', id)::VARCHAR AS record_key,
+        SELECT 'dbserver1.mydb.' || table_name AS topic,
+            json_object('id', id)::VARCHAR AS record_key,
             IF(record_ts IS NULL, NULL, seq) AS seq, false AS is_tombstone,
-            record_ts IS NULL AS is_snapshot, op, coalesce(epoch_ms(record_ts) // 1000, 0) AS ts_sec,
+            record_ts IS NULL AS is_snapshot, op,
+            coalesce(epoch_ms(record_ts) // 1000, 0) AS ts_sec,
             old AS before_json, new AS after_json
         FROM row_changes)
     FROM captured

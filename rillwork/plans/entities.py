@@ -110,7 +110,8 @@ def _changed_teams(current: UpsertTable, totals: UpsertTable, batch_id: int) ->
     touched = totals.changes.read(batch_id).select("team_id").union(renamed).distinct()
     names = rows_named(current, TEAM.name, touched, "team_id", batch_id)
     counted = touched.join(totals.read_before(batch_id + 1, keys_of=touched), "team_id", "left")
-    return counted.join(names.selectExpr("named_key team_id", "name"), "team_id", "left").selectExpr(
+    named = counted.join(names.selectExpr("named_key AS team_id", "name"), "team_id", "left")
+    return named.selectExpr(
         "team_id",
         "name AS team_name",
         "row_count AS member_count",
@@ -142,8 +143,9 @@ def member_profile_table(
 
 def team_activity_queries(catalog: StreamCatalog, records: DataFrame) -> None:
     """Join each member record to its team as it stood then, and count them by team and name."""
-    catalog.declare("members", subscribe(records, MEMBER.name), {"teamId": "bigint"}, any_case=False)
-    catalog.declare_table("teams", subscribe(records, TEAM.name), {"name": "string"}, any_case=False)
+    members, teams = subscribe(records, MEMBER.name), subscribe(records, TEAM.name)
+    catalog.declare("members", members, {"teamId": "bigint"}, any_case=False)
+    catalog.declare_table("teams", teams, {"name": "string"}, any_case=False)
     catalog.create_stream(
         "joined",
         """SELECT seq, member.teamId AS team_id, team.name AS team_name

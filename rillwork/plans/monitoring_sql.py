@@ -109,7 +109,8 @@ COUNTER_RATES = f"""
     steps AS (
         SELECT *, reading - lag(reading) OVER counter AS rise,
             (epoch_us(point_ts) - epoch_us(lag(point_ts) OVER counter)) / 1e6 AS seconds
-        FROM counted WINDOW counter AS (PARTITION BY measurement, host, tags, field ORDER BY point_ts)),
+        FROM counted
+        WINDOW counter AS (PARTITION BY measurement, host, tags, field ORDER BY point_ts)),
     per_counter AS (
         SELECT measurement, host, tags, field, {bucket("point_ts", 60)} AS bucket_start,
             sum(IF(rise < 0, reading, rise)) AS risen, sum(seconds) AS seconds,

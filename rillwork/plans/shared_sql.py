@@ -145,7 +145,8 @@ ROW_CHANGES = f"""{ROW_VERSIONS},
         FROM versions),
     row_changes AS (
         SELECT *, CASE WHEN old IS NULL THEN 'c' WHEN new IS NULL THEN 'd' ELSE 'u' END AS op
-        FROM (SELECT *, lag(new) OVER (PARTITION BY table_name, id ORDER BY seq) AS old FROM rendered)
+        FROM (SELECT *, lag(new) OVER (PARTITION BY table_name, id ORDER BY seq) AS old
+            FROM rendered)
         WHERE old IS DISTINCT FROM new)"""
 
 NUMBERS = f"""(

@@ -27,7 +27,7 @@ class Bookmark:
         """The last value saved by an earlier batch, or by any; None if there is none."""
         if batch_id is not None and self._folder.has(str(batch_id - 1)):
             return self._load(batch_id - 1)
-        earlier = [saved for saved in self._folder.numbers() if batch_id is None or saved < batch_id]
+        earlier = [each for each in self._folder.numbers() if batch_id is None or each < batch_id]
         return self._load(earlier[-1]) if earlier else None
 
     def _load(self, batch_id: int) -> Any:

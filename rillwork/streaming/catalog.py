@@ -47,7 +47,8 @@ class StreamCatalog:
         self, name: str, records: DataFrame, columns: Mapping[str, str], any_case: bool = True
     ) -> UpsertTable:
         """Keep a JSON topic as a table of each `rowkey`'s last row. A tombstone removes its key."""
-        rows = _typed(records, columns, any_case).where("status <> 'rejected' AND rowkey IS NOT NULL")
+        keyed = records.where("record_key IS NOT NULL")
+        rows = _typed(keyed, columns, any_case).where("status <> 'rejected'")
         self._declared[name] = changes = rows.selectExpr(
             *_SYSTEM_COLUMNS, *map(quoted, columns), f"status = 'tombstone' AS {DELETED}"
         )
@@ -88,7 +89,8 @@ class StreamCatalog:
     def _sql(self, query: str, relations: Mapping[tuple[str, str], DataFrame]) -> DataFrame:
         aliases = {named: f"relation{i}" for i, named in enumerate(relations)}
         text = "".join(
-            plain.replace("{", "{{").replace("}", "}}") + (f"{{{aliases[name, by]}}}" if name else "")
+            plain.replace("{", "{{").replace("}", "}}")
+            + (f"{{{aliases[name, by]}}}" if name else "")
             for plain, name, by, _ in Formatter().parse(query)
         )
         # A micro-batch has a session of its own.
@@ -103,7 +105,9 @@ class StreamCatalog:
             raise ValueError(f"a query that joins tables reads one stream, not {sorted(streams)}")
         (stream,) = streams
         versions = {
-            table: self._run.table(f"versions/{name}/{table}", ["rowkey", "seq"], lookup_by=["rowkey"])
+            table: self._run.table(
+                f"versions/{name}/{table}", ["rowkey", "seq"], lookup_by=["rowkey"]
+            )
             for table, _ in lookups
         }
         inputs = {stream: self._stream(stream)} | {each: self._declared[each] for each in versions}
@@ -121,11 +125,12 @@ class StreamCatalog:
             with cached(batch):
                 for table, kept in versions.items():
                     kept.merge(own(table).withColumnRenamed(DELETED, "_is_gone"), batch_id)
+                records = own(stream)
                 relations = {
-                    (table, by): _seen_by(own(stream), by.partition(".")[2], versions[table], batch_id)
+                    (table, by): _seen_by(records, by.partition(".")[2], versions[table], batch_id)
                     for table, by in lookups
                 }
-                log.append(self._sql(query, relations | {(stream, ""): own(stream)}), batch_id)
+                log.append(self._sql(query, relations | {(stream, ""): records}), batch_id)
 
         shapes = {(each, by): inputs[each].drop(DELETED).schema for each, by in _named_in(query)}
         empty = {key: self._run.spark.createDataFrame([], shape) for key, shape in shapes.items()}

@@ -153,8 +153,10 @@ class JoinInput:
         )
         slowest = "unix_micros(min(stream_ts))"
         if self._idle_after is not None:
-            slowest = f"greatest({slowest}, unix_micros(max(stream_ts)) - {micros(self._idle_after)})"
-        return self._clocks.after(batch_id).selectExpr(f"IF({heard}, {slowest}, {_DAWN}L)").first()[0]
+            fastest = "unix_micros(max(stream_ts))"
+            slowest = f"greatest({slowest}, {fastest} - {micros(self._idle_after)})"
+        clocks = self._clocks.after(batch_id)
+        return clocks.selectExpr(f"IF({heard}, {slowest}, {_DAWN}L)").first()[0]
 
     def _spans(self, batch_id: int) -> list[Span]:
         times = self.log.accepted(batch_id).selectExpr(

@@ -14,7 +14,9 @@ from rillwork.storage import cached
 from rillwork.streaming.run import Run
 
 
-def rows_named(current: UpsertTable, topic: str, by: DataFrame, key: str, batch_id: int) -> DataFrame:
+def rows_named(
+    current: UpsertTable, topic: str, by: DataFrame, key: str, batch_id: int
+) -> DataFrame:
     """The rows of one topic, after a batch, whose `record_key` is a `key` of the rows `by`."""
     wanted = by.selectExpr(f"{literal(topic)} AS topic", f"{key} AS record_key")
     found = subscribe(current.read_before(batch_id + 1, keys_of=wanted), topic)

@@ -97,7 +97,9 @@ def _processed(rows: DataFrame, logic: SequentialLogic, at_end: bool) -> DataFra
     return rows.mapInArrow(process, schema)
 
 
-def _run_key(key: str, rows: Iterable[dict], logic: SequentialLogic, at_end: bool) -> Iterator[dict]:
+def _run_key(
+    key: str, rows: Iterable[dict], logic: SequentialLogic, at_end: bool
+) -> Iterator[dict]:
     def forward(records: Iterable[Record]) -> list[dict]:
         return [{"kind": "forwarded", "record": dict(record)} for record in records]
 

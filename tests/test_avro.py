@@ -312,7 +312,8 @@ def test_a_huge_registry_and_a_schema_that_contains_itself(spark, tmp_path):
     chain = framed(2) + b"\2\2\0" + varint(9) + varint(8) + varint(7)
     # Made up for the test: the last two messages are cut off and endless.
     messages = [framed(1) + varint(5), chain, chain[:-1], framed(2) + b"\2" * 5_000]
-    result = avro_topic_read(spark, land(tmp_path, "avro_records", records(APPLICATIONS, *messages)))
+    data_dir = land(tmp_path, "avro_records", records(APPLICATIONS, *messages))
+    result = avro_topic_read(spark, data_dir)
     found = [row[1:] for row in rows_of(result, "seq", "status", "id")]
     assert found == [("ok", 5), ("ok", 7), ("rejected", None), ("rejected", None)]
 

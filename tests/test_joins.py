@@ -141,19 +141,21 @@ def test_unmatched_rows_wait_until_nothing_can_match_them(spark, tmp_path):
 @pytest.mark.parametrize(
     "job", [stream_joins.member_team_outer_join, stream_joins.member_address_team_join]
 )
-def test_a_partner_from_a_new_partition_leaves_only_the_match(spark, tmp_path, job, finality, early):
+def test_a_partner_from_a_new_partition_leaves_only_a_match(spark, tmp_path, job, finality, early):
     def run(*rows, final=False) -> list:
         options = RunOptions(str(tmp_path / "job"), final=final)
         data_dir = land(tmp_path, "entity_records", list(rows))
         return rows_of(job(spark, data_dir, options, finality=finality), "member_seq", "team_seq")
 
-    later = [record(3 + i, t, None, 9, 5 * HOUR) for i, t in enumerate(["Member", "Address", "Team"])]
+    topics = enumerate(["Member", "Address", "Team"], start=3)
+    later = [record(seq, topic, None, 9, 5 * HOUR) for seq, topic in topics]
     assert run(entity(1, "Member", 1, 0), entity(2, "Address", 1, 0), *later) == early
     assert run(entity(6, "Team", 1, 10, partition=1), final=True) == [(1, 6)]
 
 
 def test_an_idle_partition_need_not_hold_rows_back(spark, tmp_path):
-    rows = [entity(1, "Member", 1, 0), record(2, "Team", None), record(3, "Member", None, 9, 6 * HOUR)]
+    later = record(3, "Member", None, 9, 6 * HOUR)
+    rows = [entity(1, "Member", 1, 0), record(2, "Team", None), later]
     data_dir, options = land(tmp_path, "entity_records", rows), RunOptions(str(tmp_path / "job"))
     finality = Finality(idle_after=timedelta(hours=1))
     result = stream_joins.member_team_outer_join(spark, data_dir, options, finality=finality)

@@ -53,7 +53,8 @@ def test_state_and_timer_survive_a_restart(spark, tmp_path):
     def run(*points, final=False) -> list:
         data_dir = land(tmp_path, "metric_points", list(points))
         options = RunOptions(str(tmp_path / "job"), final=final)
-        return [seen for (seen,) in rows_of(user_sequential_processor(spark, data_dir, options, logic))]
+        forwarded = user_sequential_processor(spark, data_dir, options, logic)
+        return [seen for (seen,) in rows_of(forwarded)]
 
     assert run(point(2, 19, 0), point(1, 10, 0)) == []
     assert run(point(3, 5, 0), point(4, 15, 0), point(5, 20, 0)) == [[1, 2, 3, 4]]
@@ -68,7 +69,7 @@ def test_sql_joins_a_derived_stream_to_a_table_and_follows_a_table(spark, tmp_pa
         catalog.create_stream(
             "placed", "SELECT seq, name FROM {adults} JOIN {teams:adults.team} USING (seq)"
         )
-        catalog.create_table("sizes", ["name"], "SELECT name, count(*) n FROM {placed} GROUP BY name")
+        catalog.create_table("sizes", ["name"], "SELECT name, count(*) n FROM {placed} GROUP BY 1")
         catalog.create_stream("crowded", "SELECT name, n FROM {sizes} WHERE n > 1")
 
     def run(*values, first_seq, result) -> list:
@@ -78,7 +79,8 @@ def test_sql_joins_a_derived_stream_to_a_table_and_follows_a_table(spark, tmp_pa
 
     adult, child = ("Member", {"team": 1, "age": 30}), ("Member", {"team": 1, "age": 9})
     old, new = ("Team", {"name": "old"}), ("Team", {"name": "new"})
-    assert run(adult, old, adult, child, first_seq=0, result="SELECT name FROM {teams}") == [("old",)]
+    found = run(adult, old, adult, child, first_seq=0, result="SELECT name FROM {teams}")
+    assert found == [("old",)]
     both = "SELECT * FROM {sizes} LEFT JOIN {crowded} USING (name)"
     found = run(adult, new, adult, ("Team", None), adult, first_seq=4, result=both)
     assert found == [("new", 1, None), ("old", 2, 2)]
