@@ -59,6 +59,12 @@ def _pieces(texts: pa.Array, max_bytes: int) -> Iterator[slice]:
     return map(slice, offsets, offsets[1:])
 
 
+def _release_memory() -> None:
+    """Workers outlive their tasks, and each would otherwise hold on to the most it ever needed."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def with_text_columns(
     rows: DataFrame, compute: Callable[[pa.Array], Columns], ddl: str, text: str = "text"
 ) -> DataFrame:
@@ -68,6 +74,7 @@ def with_text_columns(
     def apply(texts):
         parts = [compute(texts[piece]) for piece in _pieces(texts, BATCH_BYTES)]
         table = pa.Table.from_batches([record_batch(part, schema) for part in parts], schema)
+        _release_memory()
         return table.to_struct_array().combine_chunks()
 
     computed = F.arrow_udf(apply, StructType.fromDDL(ddl))(F.col(text).cast("string"))
@@ -88,6 +95,7 @@ def map_texts(
         for batch in batches:
             for piece in _pieces(batch["text"], max_bytes):
                 yield record_batch(compute(batch[piece]), schema)
+        _release_memory()
 
     return rows.mapInArrow(apply, ddl)
 
@@ -99,7 +107,10 @@ def map_groups(
     schema = arrow_schema(ddl)
 
     def apply(group):
-        return pa.Table.from_batches([record_batch(compute(group), schema)])
+        result = pa.Table.from_batches([record_batch(compute(group), schema)])
+        if group.get_total_buffer_size() > BATCH_BYTES:
+            _release_memory()
+        return result
 
     return rows.groupBy(key).applyInArrow(apply, ddl)
 
