@@ -19,12 +19,14 @@ from rillwork.llm.arrays import run_offsets
 
 # Working arrays take some thirty times the memory of their text.
 BATCH_BYTES = 2**20
+TRANSFER_BYTES = 7 * BATCH_BYTES
 
 # Tells rows apart even where an id is null or has several texts.
 TEXT_KEY = ("doc_id", "text_hash")
 
 Columns = Mapping[str, object]
 
+_TRANSFER_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _ID_AND_TEXT = ("bigint(doc_id) AS doc_id", "coalesce(string(text), '') AS text")
 
 
@@ -59,6 +61,28 @@ def _pieces(texts: pa.Array, max_bytes: int) -> Iterator[slice]:
     return map(slice, offsets, offsets[1:])
 
 
+def _regrouped(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about `max_bytes`, whatever size they come in."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        for piece in _pieces(batch["text"], BATCH_BYTES):
+            held.append(batch[piece])
+            if len(held) * BATCH_BYTES >= max_bytes:
+                yield pa.concat_batches(held)
+                held = []
+    if held:
+        yield pa.concat_batches(held)
+
+
+def _bound_transfers(spark: SparkSession) -> None:
+    """Unless the session has its own limit, have Spark hand Python smaller batches than usual.
+
+    Each batch is held several times, outside the heap and in the worker.
+    """
+    if spark.conf.get(_TRANSFER_SETTING, None) is None:
+        spark.conf.set(_TRANSFER_SETTING, TRANSFER_BYTES)
+
+
 def _release_memory() -> None:
     """Workers outlive their tasks, and each would otherwise hold on to the most it ever needed."""
     pa.default_memory_pool().release_unused()
@@ -69,6 +93,7 @@ def with_text_columns(
     rows: DataFrame, compute: Callable[[pa.Array], Columns], ddl: str, text: str = "text"
 ) -> DataFrame:
     """Add the columns of `ddl`, which `compute` makes from texts; columns so named are replaced."""
+    _bound_transfers(rows.sparkSession)
     schema = arrow_schema(ddl)
 
     def apply(texts):
@@ -77,7 +102,8 @@ def with_text_columns(
         _release_memory()
         return table.to_struct_array().combine_chunks()
 
-    computed = F.arrow_udf(apply, StructType.fromDDL(ddl))(F.col(text).cast("string"))
+    kind = "binary" if rows.select(text).dtypes[0][1] == "binary" else "string"
+    computed = F.arrow_udf(apply, StructType.fromDDL(ddl))(F.col(text).cast(kind))
     # Behind a generator, the call is not repeated for filters on its result.
     return rows.drop(*schema.names).select("*", F.inline(F.array(computed)))
 
@@ -89,12 +115,12 @@ def map_texts(
     max_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Replace each batch of rows, of about `max_bytes` of `text`, by any number of rows."""
+    _bound_transfers(rows.sparkSession)
     schema = arrow_schema(ddl)
 
     def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for piece in _pieces(batch["text"], max_bytes):
-                yield record_batch(compute(batch[piece]), schema)
+        for batch in _regrouped(batches, max_bytes):
+            yield record_batch(compute(batch), schema)
         _release_memory()
 
     return rows.mapInArrow(apply, ddl)
@@ -104,6 +130,7 @@ def map_groups(
     rows: DataFrame, key: str, compute: Callable[[pa.Table], Columns], ddl: str
 ) -> DataFrame:
     """Replace the rows of each key, whose size the caller has bounded, by any number of rows."""
+    _bound_transfers(rows.sparkSession)
     schema = arrow_schema(ddl)
 
     def apply(group):

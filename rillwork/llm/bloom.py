@@ -7,14 +7,13 @@ they have seen twice; these notes merge in any order, one stretch of the filter
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from rillwork.llm.arrays import groups, mix, pack, run_offsets, unpack
 from rillwork.llm.batches import arrow_schema, record_batch
@@ -26,6 +25,10 @@ _NOTES = "stretch int, words binary, seen binary, twice binary"
 _STRETCHES = "stretch int, twice binary"
 
 
+def _leading_bits(digests: list[bytes]) -> np.ndarray:
+    return np.frombuffer(b"".join(digest[:8] for digest in digests), "<i8")
+
+
 def _places(hashes: np.ndarray, n_words: int) -> tuple[np.ndarray, np.ndarray]:
     """The word of each hash, and its bits there."""
     choices = mix(hashes)
@@ -46,10 +49,10 @@ def _note(words: np.ndarray, bits: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     return words[starts], np.bitwise_or.reduceat(bits, starts), twice
 
 
-def _gathered(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
+def _gathered(batches: Iterable[list[bytes]]) -> Iterator[np.ndarray]:
     held: list[np.ndarray] = []
-    for batch in batches:
-        held.append(batch[0].to_numpy())
+    for digests in batches:
+        held.append(_leading_bits(digests))
         if sum(map(len, held)) >= _ROWS_PER_NOTE:
             yield np.concatenate(held)
             held = []
@@ -62,16 +65,18 @@ class RepeatFilter:
     repeated_bits: Broadcast
 
     @classmethod
-    def build(cls, rows: DataFrame, digest: str, n_rows: int, max_bytes: int) -> RepeatFilter:
-        """A filter of `BITS_PER_ROW` bits for each of about `n_rows` rows, up to `max_bytes`."""
-        spark = rows.sparkSession
-        wanted = max(1, min(n_rows * BITS_PER_ROW // 64, max_bytes // 8))
+    def build(
+        cls, values: DataFrame, digests_of: Callable[[pa.Array], list[bytes]], max_bytes: int
+    ) -> RepeatFilter:
+        """A filter of one column, with `BITS_PER_ROW` bits for each row, up to `max_bytes`."""
+        spark = values.sparkSession
+        wanted = max(1, min(values.count() * BITS_PER_ROW // 64, max_bytes // 8))
         n_stretches = min(wanted, int(spark.conf.get("spark.sql.shuffle.partitions")))
         width = wanted // n_stretches
         note_schema, stretch_schema = arrow_schema(_NOTES), arrow_schema(_STRETCHES)
 
         def take_notes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for hashes in _gathered(batches):
+            for hashes in _gathered(digests_of(batch[0]) for batch in batches):
                 words, seen, twice = _note(*_places(hashes, n_stretches * width))
                 notes = [
                     (stretch, pack(words[at] % width), pack(seen[at]), pack(twice[at]))
@@ -89,20 +94,14 @@ class RepeatFilter:
             for stretch, (_, twice) in merged.items():
                 yield record_batch({"stretch": [stretch], "twice": [pack(twice)]}, stretch_schema)
 
-        notes = rows.select(F.xxhash64(digest)).mapInArrow(take_notes, _NOTES)
+        notes = values.mapInArrow(take_notes, _NOTES)
         stretches = notes.repartition("stretch").mapInArrow(merge_notes, _STRETCHES)
         bits = np.zeros((n_stretches, width), np.uint64)
         for stretch, twice in stretches.collect():
             bits[stretch] = unpack(twice, np.uint64)
         return cls(spark.sparkContext.broadcast(bits.ravel()))
 
-    def may_repeat(self, digest: str) -> Column:
+    def may_repeat(self, digests: list[bytes]) -> np.ndarray:
         """False only for a digest that occurs once."""
-        repeated_bits = self.repeated_bits
-
-        @F.arrow_udf("boolean")
-        def all_bits_repeat(hashes):
-            words, bits = _places(hashes.to_numpy(), len(repeated_bits.value))
-            return pa.array(repeated_bits.value[words] & bits == bits)
-
-        return all_bits_repeat(F.xxhash64(digest))
+        words, bits = _places(_leading_bits(digests), len(self.repeated_bits.value))
+        return self.repeated_bits.value[words] & bits == bits

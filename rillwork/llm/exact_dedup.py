@@ -15,7 +15,6 @@ import hashlib
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from rillwork.llm.batches import Columns, beside_text, id_and_text, with_text_columns
 from rillwork.llm.bloom import RepeatFilter
@@ -26,6 +25,8 @@ from rillwork.storage import materialize
 
 MAX_FILTER_BYTES = 64 * 2**20
 
+_DIGEST, _SUSPECT = "digest binary", "suspect boolean"
+
 
 def mark_exact_copies(docs: DataFrame, max_filter_bytes: int = MAX_FILTER_BYTES) -> DataFrame:
     """For each row: `doc_id`, `keep_id`, `group_size`, `kept` and the SHA-256 `digest` of its text.
@@ -34,9 +35,14 @@ def mark_exact_copies(docs: DataFrame, max_filter_bytes: int = MAX_FILTER_BYTES)
     tied or the row is repeated, and every row counts in `group_size`. Other columns are ignored,
     and an empty table gives an empty result.
     """
-    numbered = F.monotonically_increasing_id().alias("row_no")
-    digests = materialize(_with_digest(id_and_text(docs)).select("doc_id", "digest", numbered))
-    single, suspect = _split(digests, digests.count(), max_filter_bytes)
+    hashed = with_text_columns(id_and_text(docs), lambda t: {"digest": _digests(t)}, _DIGEST)
+    digests = materialize(derive(hashed.drop("text"), row_no="monotonically_increasing_id()"))
+    repeats = RepeatFilter.build(digests.select("digest"), utf8, max_filter_bytes)
+
+    def look_up(stored: pa.Array) -> Columns:
+        return {"suspect": repeats.may_repeat(stored.to_pylist())}
+
+    single, suspect = _split(with_text_columns(digests, look_up, _SUSPECT, text="digest"))
 
     kept_rows = aggregate(
         suspect, ["digest"], stays="max(struct(doc_id, row_no))", group_size="count(*)"
@@ -54,22 +60,22 @@ def drop_exact_copies(docs: DataFrame, max_filter_bytes: int = MAX_FILTER_BYTES)
 
     Of rows that tie in `doc_id`, or are repeated, any one stays.
     """
-    single, suspect = _split(
-        _with_digest(beside_text(docs)).drop("text"), docs.count(), max_filter_bytes
-    )
+    repeats = RepeatFilter.build(docs.select("text"), _digests, max_filter_bytes)
+
+    def look_up(texts: pa.Array) -> Columns:
+        digests = _digests(texts)
+        return {"digest": digests, "suspect": repeats.may_repeat(digests)}
+
+    marked = with_text_columns(beside_text(docs), look_up, f"{_DIGEST}, {_SUSPECT}")
+    single, suspect = _split(marked)
     kept = aggregate(suspect, ["digest"], row="max_by(row, struct(row.doc_id))")
     return single.select("row.*").union(kept.select("row.*"))
 
 
-def _with_digest(rows: DataFrame) -> DataFrame:
-    def digests(texts: pa.Array) -> Columns:
-        return {"digest": [hashlib.sha256(text.lower()).digest() for text in utf8(texts)]}
-
-    return with_text_columns(rows, digests, "digest binary")
+def _digests(texts: pa.Array) -> list[bytes]:
+    return [hashlib.sha256(text.lower()).digest() for text in utf8(texts)]
 
 
-def _split(rows: DataFrame, n_rows: int, max_filter_bytes: int) -> tuple[DataFrame, DataFrame]:
+def _split(marked: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The rows whose digest surely occurs once, and the others."""
-    repeats = RepeatFilter.build(rows, "digest", n_rows, max_filter_bytes)
-    marked = derive(rows, suspect=repeats.may_repeat("digest"))
-    return marked.where("NOT suspect").drop("suspect"), marked.where("suspect").drop("suspect")
+    return marked.where("NOT suspect"), marked.where("suspect")

@@ -31,7 +31,7 @@ from rillwork.llm.words import Words
 from rillwork.operators.rows import aggregate
 
 MAX_COMMON_SHINGLES = 1_000_000
-ENTRIES_PER_BUCKET = 2_000_000
+ENTRIES_PER_BUCKET = 1_000_000
 
 _TEXT_BYTES = 4 * BATCH_BYTES
 _MIN_REPEATS = 3

@@ -46,9 +46,12 @@ def test_dropping_leaves_one_whole_row_of_each_text(spark):
 
 
 def test_the_filter_clears_most_single_rows_and_no_repeated_one(spark):
-    rows = spark.range(20_000, numPartitions=5).selectExpr("string(id % 19000) AS digest")
-    suspects = rows.where(RepeatFilter.build(rows, "digest", 20_000, 2**20).may_repeat("digest"))
-    found = Counter(int(row.digest) < 1_000 for row in suspects.collect())
+    def digests_of(numbers):
+        return [hashlib.sha256(b"%d" % number).digest() for number in numbers.to_pylist()]
+
+    numbers = spark.range(20_000, numPartitions=5).selectExpr("id % 19000")
+    repeats, listed = RepeatFilter.build(numbers, digests_of, 2**20), numbers.toArrow()[0]
+    found = Counter(listed.to_numpy()[repeats.may_repeat(digests_of(listed))] < 1_000)
     assert found[True] == 2_000 and found[False] < 400
 
 
