@@ -42,6 +42,7 @@ from rillwork.storage import materialize
 # A neighbour with the same title and this share of a page's text shows the same article.
 COPY_SHARE = 0.8
 
+_MIN_SLICE_PAGES = 200
 _URL = r"^\s*(?:(?:[a-zA-Z][\w+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#]*)([^#]*)"
 _ADDRESS = ["host", "path"]
 _EXTRACTED = "page_id bigint, url string, text string, n_lines bigint, n_shared_lines bigint"
@@ -77,7 +78,9 @@ def _neighbours(located: DataFrame) -> DataFrame:
     outlined = with_text_columns(located.where("host != ''"), _outlines, "outline binary")
     outlines = materialize(aggregate(outlined, _ADDRESS, outline="min(outline)"))
     this = "struct(path, outline)"
-    adjacent = running(outlines, ["host"], ["path"], before=previous(this))
+    adjacent = running(
+        outlines, ["host"], ["path"], min_slice_rows=_MIN_SLICE_PAGES, before=previous(this)
+    )
     both_ways = f"stack(2, path, before, before.path, {this}) AS (path, neighbour)"
     paired = adjacent.where(F.col("before").isNotNull()).selectExpr("host", both_ways)
     return materialize(aggregate(paired, _ADDRESS, neighbours="collect_list(neighbour)"))
