@@ -78,21 +78,22 @@ def scratch_path(spark: SparkSession, label: str) -> str:
             raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="rillwork-"))
         root = context.getCheckpointDir()
-    return f"{root.rstrip('/')}/rillwork/{label}-{uuid.uuid4().hex}"
+    path = f"{root.rstrip('/')}/rillwork/{label}-{uuid.uuid4().hex}"
+    if (temporary := _temporary_paths.get()) is not None:
+        temporary.append(path)
+    return path
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into shared storage, for plans that read them several times."""
     path = scratch_path(rows.sparkSession, "rows")
-    if (temporary := _temporary_paths.get()) is not None:
-        temporary.append(path)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
 def temporary_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """When the block ends, remove the tables that `materialize` has made within it.
+    """When the block ends, remove the scratch folders and tables that were made within it.
 
     Yields a `materialize` for results, which outlive the block.
     """
