@@ -36,8 +36,10 @@ def dedup_lines(docs: DataFrame, min_length: int = 10, batches: int = 4) -> Data
     any length are handled whole. Columns named like the added ones are replaced, and an empty
     table gives an empty result.
     """
-    index = LineIndex(docs.sparkSession, scratch_path(docs.sparkSession, "line-index"))
-    return _dedup(docs, index, min_length, dict(enumerate(_id_ranges(docs, batches))))
+    spark, by_id = docs.sparkSession, dict(enumerate(_id_ranges(docs, batches)))
+    with temporary_tables(spark) as keep:
+        index = LineIndex(spark, scratch_path(spark, "line-index"))
+        return _without_lines(docs, keep(_dropped_lines(docs, index, min_length, by_id)))
 
 
 def dedup_line_batch(
@@ -48,17 +50,17 @@ def dedup_line_batch(
     A batch that is given again under its `batch_no`, counted from 0, gets the same result.
     """
     number = index.n_batches if batch_no is None else batch_no
-    return _dedup(docs, index, min_length, {number: "true"})
+    with temporary_tables(docs.sparkSession) as keep:
+        return _without_lines(docs, keep(_dropped_lines(docs, index, min_length, {number: "true"})))
 
 
-def _dedup(
+def _dropped_lines(
     docs: DataFrame, index: LineIndex, min_length: int, batches: dict[int, str]
 ) -> DataFrame:
-    with temporary_tables(docs.sparkSession) as keep:
-        lines = materialize(_hashed_lines(docs, min_length))
-        dropped = union_all(*[_not_owned(lines.where(b), index, n) for n, b in batches.items()])
-        numbers = keep(aggregate(dropped, TEXT_KEY, dropped="collect_set(line_no)"))
-    return _without_lines(docs, numbers)
+    """The numbers of each text's `dropped` lines. `batches` has the condition for each number."""
+    lines = materialize(_hashed_lines(docs, min_length))
+    dropped = union_all(*[_not_owned(lines.where(own), index, no) for no, own in batches.items()])
+    return aggregate(dropped, TEXT_KEY, dropped="collect_set(line_no)")
 
 
 def _hashed_lines(docs: DataFrame, min_length: int) -> DataFrame:
