@@ -5,10 +5,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rillwork.functions.sql import in_ranges, quoted
 from rillwork.operators.keyed import latest_by_key
-from rillwork.operators.rows import aggregate, derive, join_keys
+from rillwork.operators.rows import derive, join_keys
 from rillwork.sinks.batch_log import BATCH_ID, BatchLog
 from rillwork.sinks.tiered_log import TieredLog
 
@@ -23,7 +24,8 @@ class UpsertTable:
     """Snapshots plus the changes since, of which a reader takes the latest per key.
 
     A batch writes only its own rows, and `TieredLog` folds them. Snapshots are sorted by a hash
-    of `lookup_by`, by default all keys, so that a lookup reads only the pages with its keys.
+    of `lookup_by`, by default all keys, so that a lookup of few keys reads only their pages. One of
+    many keys still skips the files whose integer keys are out of its range.
     Nothing is ever overwritten.
 
     With `order`, the row with the greatest value in that column wins, whichever batch brought
@@ -93,18 +95,27 @@ class UpsertTable:
         if keys_of is not None:
             wanted = keys_of.select(*self._lookup_by)
             if snapshots:
-                rows = rows.where(f"{_HASH} IS NULL OR {self._hashes_of(wanted)}")
+                rows = rows.where(self._scan_bounds(wanted))
             rows = join_keys(rows, wanted.distinct(), self._lookup_by, "left_semi")
         if len(snapshots) + len(batches) > 1:
             rows = self._latest(rows)
         return rows.where(f"NOT {DELETED}").drop(DELETED, BATCH_ID, _HASH)
 
-    def _hashes_of(self, wanted: DataFrame) -> str:
+    def _scan_bounds(self, wanted: DataFrame) -> str:
+        """Literal ranges of hashes and of integer keys, which hold all the wanted rows."""
         stored = self.changes.schema
         typed = wanted.select([wanted[key].cast(stored[key].dataType) for key in self._lookup_by])
-        hashes = typed.selectExpr(f"{self._hash} AS _hash", f"_hash >> {64 - _RANGE_BITS} AS part")
-        ranges = aggregate(hashes, ["part"], low="min(_hash)", high="max(_hash)")
-        return in_ranges(_HASH, ranges.select("low", "high").collect())
+        hashed = derive(typed, **{_HASH: self._hash})
+        numbers = [quoted(name) for name, kind in hashed.dtypes if kind in ("int", "bigint")]
+        ends = [F.struct(F.min(name), F.max(name)) for name in numbers]
+        parts = hashed.groupBy(F.shiftright(_HASH, 64 - _RANGE_BITS)).agg(*ends).collect()
+        bounds = []
+        for place, name in enumerate(numbers, start=1):
+            ranges = [part[place] for part in parts if None not in part[place]]
+            if ranges and name != quoted(_HASH):
+                ranges = [(min(low for low, _ in ranges), max(high for _, high in ranges))]
+            bounds.append(f"({name} IS NULL OR {in_ranges(name, ranges)})")
+        return " AND ".join(bounds)
 
     def _latest(self, rows: DataFrame) -> DataFrame:
         order = f"struct({self._order}, {BATCH_ID})" if self._order else BATCH_ID

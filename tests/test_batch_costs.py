@@ -32,6 +32,7 @@ def test_a_large_old_snapshot_is_neither_rewritten_nor_read_whole(spark, tmp_pat
     assert sorted(found.collect()) == [(3, 3), (1_999_999, 0)]
     assert rows_scanned(found) < 100_000
     assert len({path.split("/")[-2] for path in found.inputFiles()}) <= 3
+    assert rows_scanned(table.read_before(7, keys_of=spark.range(2_000_000, 2_050_000))) == 0
 
 
 def test_a_join_batch_reads_only_the_times_that_it_reaches(spark, tmp_path, monkeypatch):
