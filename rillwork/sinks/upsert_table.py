@@ -111,7 +111,7 @@ class UpsertTable:
         parts = hashed.groupBy(F.shiftright(_HASH, 64 - _RANGE_BITS)).agg(*ends).collect()
         bounds = []
         for place, name in enumerate(numbers, start=1):
-            ranges = [part[place] for part in parts if None not in part[place]]
+            ranges = [part[place] for part in parts if part[place][0] is not None]
             if ranges and name != quoted(_HASH):
                 ranges = [(min(low for low, _ in ranges), max(high for _, high in ranges))]
             bounds.append(f"({name} IS NULL OR {in_ranges(name, ranges)})")

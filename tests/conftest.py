@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -13,7 +14,7 @@ def spark(tmp_path_factory):
     session = local_session(
         cores=8,
         settings={
-            "spark.driver.memory": "2g",
+            "spark.driver.memory": "3g",
             "spark.driver.extraJavaOptions": (
                 f"-XX:+UseParallelGC -Xmn256m -Dderby.stream.error.file={scratch}/derby.log"
             ),
@@ -47,3 +48,19 @@ def scratch_tables(spark):
     """A function that lists what lies in the session's scratch folder."""
     folder = Path(scratch_path(spark, "any").removeprefix("file:")).parent
     return lambda: set(folder.glob("*"))
+
+
+@pytest.fixture(scope="module")
+def side_by_side(request, spark):
+    """Runs `case(session, name)` for the chosen names of one test in threads, to save time.
+
+    Small streaming jobs mostly wait. Each test then takes its own outcome from the result.
+    """
+
+    def run(test, case) -> dict[str, Future]:
+        chosen = [item for item in request.session.items if item.function is test]
+        names = [item.callspec.params["name"] for item in chosen]
+        with ThreadPoolExecutor(4) as pool:
+            return {name: pool.submit(case, spark.newSession(), name) for name in names}
+
+    return run

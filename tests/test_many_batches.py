@@ -39,6 +39,19 @@ def stream_dir(spark, tmp_path_factory) -> str:
     return str(folder)
 
 
+def file_by_file(side_by_side, test, folder: str, snapshot_every: int) -> dict:
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(tiered_log, "SNAPSHOT_EVERY", snapshot_every)
+        options = RunOptions(files_per_batch=1)
+        return side_by_side(test, lambda spark, name: all_jobs()[name](spark, folder, options))
+
+
+@pytest.fixture(scope="module")
+def on_the_stream(side_by_side, stream_dir):
+    test = test_batches_and_snapshots_do_not_change_the_result
+    return file_by_file(side_by_side, test, stream_dir, snapshot_every=2)
+
+
 @pytest.mark.parametrize(
     "name",
     [
@@ -49,9 +62,8 @@ def stream_dir(spark, tmp_path_factory) -> str:
         "user_timer_processor",
     ],
 )
-def test_batches_and_snapshots_do_not_change_the_result(spark, stream_dir, monkeypatch, name):
-    monkeypatch.setattr(tiered_log, "SNAPSHOT_EVERY", 2)
-    result = all_jobs()[name](spark, stream_dir, RunOptions(files_per_batch=1))
+def test_batches_and_snapshots_do_not_change_the_result(stream_dir, on_the_stream, name):
+    result = on_the_stream[name].result()
     expected = run_sql(stated_sql(name), stream_dir)
     assert expected.num_rows > 0
     assert_same_rows(result, expected)
@@ -68,6 +80,12 @@ def interleaved_dir(data_dir, tmp_path_factory) -> str:
     return str(folder)
 
 
+@pytest.fixture(scope="module")
+def on_interleaved_files(side_by_side, interleaved_dir):
+    test = test_small_batches_of_interleaved_files
+    return file_by_file(side_by_side, test, interleaved_dir, snapshot_every=1)
+
+
 @pytest.mark.parametrize(
     "name",
     [
@@ -86,10 +104,9 @@ def interleaved_dir(data_dir, tmp_path_factory) -> str:
         "running_measurement_count",
     ],
 )
-def test_small_batches_of_interleaved_files(spark, data_dir, interleaved_dir, monkeypatch, name):
-    monkeypatch.setattr(tiered_log, "SNAPSHOT_EVERY", 1)
+def test_small_batches_of_interleaved_files(spark, data_dir, on_interleaved_files, name):
     job, sql = all_jobs()[name], stated_sql(name)
-    result = job(spark, interleaved_dir, RunOptions(files_per_batch=1))
+    result = on_interleaved_files[name].result()
     assert_same_rows(result, run_sql(sql, data_dir) if sql else job(spark, data_dir))
 
 

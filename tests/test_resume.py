@@ -3,6 +3,7 @@
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import SparkSession
 
 from rillwork.plans import all_jobs
 from rillwork.session import CLUSTER_SETTINGS
@@ -81,8 +82,8 @@ def land_third(data_dir: str, folder, third: int) -> str:
     return str(folder)
 
 
-def fail_after_writing(patch) -> None:
-    """Make every query die after it has handled a batch, but before Spark commits it."""
+def fail_after_writing(patch, doomed: set[SparkSession]) -> None:
+    """Make these sessions' queries die after they have handled a batch, but before its commit."""
     start = Run.start
 
     def start_doomed(run, name, stream, handle, **options):
@@ -90,25 +91,34 @@ def fail_after_writing(patch) -> None:
             handle(batch, batch_id)
             raise RuntimeError("lost before the commit")
 
-        start(run, name, stream, handle_and_fail, **options)
+        start(run, name, stream, handle_and_fail if run.spark in doomed else handle, **options)
 
     patch.setattr(Run, "start", start_doomed)
 
 
-@pytest.mark.parametrize("name", STREAMING_JOBS)
-def test_three_sessions_and_a_crash_equal_one_run(spark, data_dir, tmp_path, monkeypatch, name):
-    job, landed, folder = all_jobs()[name], tmp_path / "landed", str(tmp_path / "job")
+@pytest.fixture(scope="module")
+def resumed(side_by_side, data_dir, tmp_path_factory):
+    root, doomed = tmp_path_factory.mktemp("resumed"), set()
 
-    job(spark, land_third(data_dir, landed, 0), RunOptions(folder))
-    with monkeypatch.context() as patch:
-        fail_after_writing(patch)
+    def in_three_sessions(spark, name):
+        job, landed, folder = all_jobs()[name], root / name / "landed", str(root / name / "job")
+        job(spark, land_third(data_dir, landed, 0), RunOptions(folder))
+        doomed.add(spark)
         with pytest.raises(StreamingQueryException, match="lost before"):
             job(spark, land_third(data_dir, landed, 1), RunOptions(folder))
-    result = job(spark, land_third(data_dir, landed, 2), RunOptions(folder, final=True))
+        doomed.remove(spark)
+        return job(spark, land_third(data_dir, landed, 2), RunOptions(folder, final=True))
+
+    with pytest.MonkeyPatch.context() as patch:
+        fail_after_writing(patch, doomed)
+        return side_by_side(test_three_sessions_and_a_crash_equal_one_run, in_three_sessions)
 
-    sql = stated_sql(name)
-    assert_same_rows(result, run_sql(sql, data_dir) if sql else job(spark, data_dir))
-    assert not spark.streams.active
+
+@pytest.mark.parametrize("name", STREAMING_JOBS)
+def test_three_sessions_and_a_crash_equal_one_run(spark, data_dir, resumed, name):
+    result, sql = resumed[name].result(), stated_sql(name)
+    assert_same_rows(result, run_sql(sql, data_dir) if sql else all_jobs()[name](spark, data_dir))
+    assert not result.sparkSession.streams.active
 
 
 @pytest.mark.parametrize("name", ["application_incremental_load", "topic_copy_resume"])
