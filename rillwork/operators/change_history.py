@@ -12,7 +12,7 @@ from rillwork.functions.json_text import MEMBER, as_object, as_text, texts
 from rillwork.functions.sql import quoted, struct
 from rillwork.functions.times import from_epoch_millis, instant
 from rillwork.operators.change_events import usable_events
-from rillwork.operators.joins import as_of_join
+from rillwork.operators.joins import as_of_join, lookup_join
 from rillwork.operators.keyed import earliest_by_key, latest_by_key
 from rillwork.operators.ordered import Fold, previous, running
 from rillwork.operators.rows import derive, derive_once, union_all
@@ -126,13 +126,13 @@ def follow_renumberings(steps: DataFrame) -> DataFrame:
         columns=["next_seq"],
     )
     current, finished = materialize(linked), []
-    while not current.where("next_seq IS NOT NULL").isEmpty():
+    while not (unfinished := current.where("next_seq IS NOT NULL")).isEmpty():
         successors = union_all(current, *finished).selectExpr(
             "topic", "seq AS next_seq", "struct(final_id, hops, next_seq) AS ahead"
         )
         finished.append(current.where("next_seq IS NULL"))
         jumped = derive(
-            current.join(successors, ["topic", "next_seq"]),
+            lookup_join(unfinished, successors, ["topic", "next_seq"], "inner"),
             final_id="ahead.final_id",
             hops="hops + ahead.hops",
             next_seq="ahead.next_seq",
