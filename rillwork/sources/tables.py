@@ -8,6 +8,9 @@ from pyspark.sql.types import StructType
 from rillwork.sinks.batch_log import BATCH_ID
 from rillwork.storage import Folder
 
+_TASK_BYTES = 2**19
+_SMALL_FILE_BYTES = 2**25
+
 
 def _topic_table(key_type: str, value_type: str) -> str:
     return (
@@ -47,7 +50,8 @@ SCHEMAS = {
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table as it stands."""
-    return _declared(spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet"), name)
+    rows = spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return _spread(_declared(rows, name), data_dir, name)
 
 
 def stream_table(
@@ -59,10 +63,18 @@ def stream_table(
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     location = f"{name}.parquet"
-    if Folder(spark, data_dir).has_file(location):
+    if Folder(spark, data_dir).file_size(location) is not None:
         # A file stream needs a folder or a pattern; the braces make a pattern of a single file.
         location = f"{{{location}}}"
-    return _declared(reader.parquet(f"{data_dir}/{location}"), name)
+    return _spread(_declared(reader.parquet(f"{data_dir}/{location}"), name), data_dir, name)
+
+
+def _spread(rows: DataFrame, data_dir: str, name: str) -> DataFrame:
+    """Deal out a topic that is one small file, whose values would all be parsed by one task."""
+    size = Folder(rows.sparkSession, data_dir).file_size(f"{name}.parquet") or 0
+    tasks = min(size // _TASK_BYTES, rows.sparkSession.sparkContext.defaultParallelism)
+    is_worth_it = "record_value" in rows.columns and tasks > 1 and size <= _SMALL_FILE_BYTES
+    return rows.repartition(tasks, "seq") if is_worth_it else rows
 
 
 def _declared(rows: DataFrame, name: str) -> DataFrame:

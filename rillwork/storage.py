@@ -32,8 +32,10 @@ class Folder:
     def has(self, name: str = "") -> bool:
         return self._files.exists(self._locate(name))
 
-    def has_file(self, name: str) -> bool:
-        return self._files.isFile(self._locate(name))
+    def file_size(self, name: str) -> int | None:
+        """None unless `name` is a file."""
+        path = self._locate(name)
+        return self._files.getFileStatus(path).getLen() if self._files.isFile(path) else None
 
     def numbers(self, prefix: str = "") -> list[int]:
         """The integers N of all entries named `<prefix>N`, ascending."""

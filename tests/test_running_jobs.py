@@ -17,7 +17,7 @@ from rillwork.sources.tables import SCHEMAS, read_table
 from rillwork.storage import materialize, scratch_path, temporary_tables
 from rillwork.streaming.run import RunOptions
 from tests.build import frame, land, record, rows_of
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, pushed_filters
 
 
 def test_a_batch_appears_once_and_a_failed_one_not_at_all(spark, tmp_path):
@@ -102,6 +102,12 @@ def test_filters_and_column_choices_reach_the_scan(spark, data_dir, name, pushed
     assert unread not in scan.apply("ReadSchema")
 
 
+def test_a_small_single_file_is_parsed_by_several_tasks_and_still_filtered(spark, data_root):
+    records = read_table(spark, str(data_root / "sf0.1"), "json_records").where("topic = 'heroes'")
+    assert len(set(rows_of(records, "spark_partition_id()"))) > 1
+    assert "EqualTo(topic,heroes)" in pushed_filters(records)
+
+
 def test_files_per_batch_cuts_the_input(spark, tmp_path):
     for seq in range(3):
         land(tmp_path, "metric_lines", [record(seq, "t", "cpu x")])
