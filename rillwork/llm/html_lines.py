@@ -27,7 +27,7 @@ _RAW_TEXT = _names("iframe noembed noframes noscript script style textarea title
 _UNSEEN = _names("audio canvas datalist object svg template video")
 _HEADINGS = _names("h1 h2 h3 h4 h5 h6")
 _PROSE = _HEADINGS | _names("blockquote caption dd dt figcaption li p pre td th")
-_FURNITURE = _names("aside button dialog footer form header menu nav select")
+_FURNITURE = _names("aside button dialog footer header menu nav select")
 _BLOCKS = _PROSE | _names(
     "address article aside body br center details dialog div dl fieldset figure footer form "
     "header hr legend main menu nav ol option section summary table tr ul"
@@ -49,7 +49,7 @@ _MARKUP = re.compile(
     re.DOTALL,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
-_NAMING = re.compile(r"class|id|role|style", re.IGNORECASE)
+_NAMING = re.compile(r"class|hidden|id|role|style", re.IGNORECASE)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _LAYOUT_FLAG = re.compile(r"\b(?:has|no|with|without|tag|category)[-_]\S*")
 _HIDING = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -89,7 +89,8 @@ def _marks_within(name: str, attributes: str, marks: int) -> int:
         marks |= _ARTICLE_HEADER if marks & IN_ARTICLE else outside
     elif name in _FURNITURE or words & _COMMENT_WORDS:
         marks |= FURNITURE
-    if words & _FURNITURE_WORDS:
+    # Some sites wrap the whole page in a form, so that is no surer a sign than a name.
+    if name == "form" or words & _FURNITURE_WORDS:
         marks |= NAMED_FURNITURE
     if name in _HEADINGS:
         # Of an article's own header, only the headline belongs to its text.

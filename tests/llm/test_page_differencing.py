@@ -71,6 +71,14 @@ def test_the_markup_check_removes_what_differs_and_spares_shared_paragraphs(spar
     assert texts(spark, site) == [f"Title {i} A shared quote Fish & chips {i} <p>" for i in (0, 1)]
 
 
+def test_an_article_within_a_form_is_found_but_a_form_alone_is_no_text(spark):
+    site = {
+        "a.example": "<form>Search<article><p>Story<p hidden>Unseen</article></form>",
+        "b.example": "<form><p>Search</form>",
+    }
+    assert texts(spark, site) == ["Story", ""]
+
+
 @pytest.mark.parametrize(
     ("html", "lines"),
     [
