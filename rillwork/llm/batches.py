@@ -14,20 +14,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from rillwork.functions.sql import quoted
 from rillwork.llm.arrays import run_offsets
 
 # Working arrays take some thirty times the memory of their text.
 BATCH_BYTES = 2**20
 TRANSFER_BYTES = 7 * BATCH_BYTES
 
-# Tells rows apart even where an id is null or has several texts.
-TEXT_KEY = ("doc_id", "text_hash")
-
 Columns = Mapping[str, object]
 
 _TRANSFER_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-_ID_AND_TEXT = ("bigint(doc_id) AS doc_id", "coalesce(string(text), '') AS text")
 
 
 class _WithCode:
@@ -140,26 +135,3 @@ def map_groups(
         return result
 
     return rows.groupBy(key).applyInArrow(apply, ddl)
-
-
-def id_and_text(docs: DataFrame) -> DataFrame:
-    """Just `doc_id` and `text`, where null is empty, so that no other column can clash."""
-    return docs.selectExpr(*_ID_AND_TEXT)
-
-
-def beside_text(docs: DataFrame) -> DataFrame:
-    """`text`, and all columns as the struct `row`, where added columns cannot clash with them."""
-    return docs.select("text", F.struct("*").alias("row"))
-
-
-def restored(rows: DataFrame, docs: DataFrame, /, **added: str) -> DataFrame:
-    """The columns of `docs` out of the struct `row`, then `added`, which replace namesakes."""
-    kept = [f"row.{quoted(name)}" for name in docs.drop(*added).columns]
-    return rows.selectExpr(*kept, *[f"{value} AS {name}" for name, value in added.items()])
-
-
-def keyed_by_text(docs: DataFrame) -> DataFrame:
-    """As `beside_text`, with the columns of `TEXT_KEY`, by which results find their rows again."""
-    return docs.selectExpr(*_ID_AND_TEXT, "struct(*) AS row").selectExpr(
-        "*", "xxhash64(text) AS text_hash"
-    )

@@ -10,8 +10,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rillwork.llm.batches import Columns, beside_text, restored, share, with_text_columns
+from rillwork.llm.batches import Columns, share, with_text_columns
 from rillwork.llm.benchmark_index import BenchmarkIndex
+from rillwork.llm.documents import beside_text, restored
 from rillwork.operators.rows import derive
 from rillwork.storage import materialize
 

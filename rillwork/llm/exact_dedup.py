@@ -16,8 +16,9 @@ import hashlib
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from rillwork.llm.batches import Columns, beside_text, id_and_text, with_text_columns
+from rillwork.llm.batches import Columns, with_text_columns
 from rillwork.llm.bloom import RepeatFilter
+from rillwork.llm.documents import beside_text, id_and_text
 from rillwork.llm.words import utf8
 from rillwork.operators.joins import lookup_join
 from rillwork.operators.rows import aggregate, derive

@@ -15,7 +15,7 @@ from fractions import Fraction
 
 from pyspark.sql import DataFrame
 
-from rillwork.llm.batches import TEXT_KEY, keyed_by_text
+from rillwork.llm.documents import TEXT_KEY, keyed_by_text
 from rillwork.llm.shared_shingles import identify_sets, linkable_sets
 from rillwork.llm.token_groups import GROUP_MEMBERS, link_sets
 from rillwork.operators.joins import broadcast_if_small, lookup_join
@@ -46,8 +46,8 @@ def drop_near_copies(
 ) -> DataFrame:
     """Of each component, one row with the smallest id, with all its columns as they were."""
     classified = _classify(docs, threshold, width, group_members)
-    verdicts = aggregate(classified, TEXT_KEY, stays=f"any(first = {_ROW_KEY})", n_rows="count(*)")
-    special = materialize(verdicts.where("NOT stays OR n_rows > 1"))
+    decided = aggregate(classified, TEXT_KEY, stays=f"any(first = {_ROW_KEY})", n_rows="count(*)")
+    special = materialize(decided.where("NOT stays OR n_rows > 1"))
     rows = keyed_by_text(docs).drop("text")
     plain = join_keys(rows, broadcast_if_small(special.select(*TEXT_KEY)), TEXT_KEY, "left_anti")
     repeated = join_keys(rows, broadcast_if_small(special.where("stays")), TEXT_KEY, "left_semi")

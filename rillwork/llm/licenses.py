@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rillwork.functions.sql import literal, one_of, struct
-from rillwork.llm.batches import id_and_text
+from rillwork.llm.documents import id_and_text
 from rillwork.llm.license_templates import BASE_PHRASES, NOTICES, Template
 from rillwork.llm.native_text import ascii_lower
 from rillwork.operators.rows import aggregate, derive, derive_once

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rillwork.functions.sql import literal
-from rillwork.llm.batches import TEXT_KEY, id_and_text, keyed_by_text, restored
+from rillwork.llm.documents import TEXT_KEY, id_and_text, keyed_by_text, restored
 from rillwork.llm.line_index import LineIndex
 from rillwork.llm.native_text import ascii_lower
 from rillwork.operators.joins import broadcast_if_small

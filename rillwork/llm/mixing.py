@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rillwork.functions.sql import quoted
-from rillwork.llm.batches import restored
+from rillwork.llm.documents import restored
 from rillwork.operators.ordered import running, total
 from rillwork.operators.rows import derive, join_keys
 

@@ -52,7 +52,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document for toxicity, and list its significant toxic passages."""
     docs = read_table(spark, data_dir, "documents")
     scored = score_toxicity(docs, toxicity_model(spark, data_dir))
-    return scored.selectExpr(*_verdict(TOXICITY_HELD_OUT, TOXIC_FROM), "passages")
+    return scored.selectExpr(*_prediction(TOXICITY_HELD_OUT, TOXIC_FROM), "passages")
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,10 +60,10 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     labels = read_table(spark, data_dir, "labels").where(f"NOT ({QUALITY_HELD_OUT})")
     scored = score_quality(docs, fit_quality(docs, labels))
-    return scored.selectExpr(*_verdict(QUALITY_HELD_OUT, GOOD_FROM), "saving")
+    return scored.selectExpr(*_prediction(QUALITY_HELD_OUT, GOOD_FROM), "saving")
 
 
-def _verdict(held_out: str, threshold: float) -> list[str]:
+def _prediction(held_out: str, threshold: float) -> list[str]:
     predicted = f"int(score >= {threshold}D) AS predicted"
     return ["doc_id", f"{held_out} AS held_out", "score", predicted]
 

@@ -18,15 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rillwork.llm.arrays import groups, mix, offsets_of, pack, ranges, run_offsets, unpack
-from rillwork.llm.batches import (
-    BATCH_BYTES,
-    TEXT_KEY,
-    Columns,
-    id_and_text,
-    keyed_by_text,
-    map_groups,
-    map_texts,
-)
+from rillwork.llm.batches import BATCH_BYTES, Columns, map_groups, map_texts
+from rillwork.llm.documents import TEXT_KEY, id_and_text, keyed_by_text
 from rillwork.llm.words import Words
 from rillwork.operators.rows import aggregate
 

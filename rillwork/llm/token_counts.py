@@ -24,7 +24,8 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from rillwork.llm.arrays import offsets_of
-from rillwork.llm.batches import BATCH_BYTES, Columns, id_and_text, map_texts, share
+from rillwork.llm.batches import BATCH_BYTES, Columns, map_texts, share
+from rillwork.llm.documents import id_and_text
 from rillwork.llm.words import utf8
 from rillwork.operators.rows import aggregate, derive
 from rillwork.storage import materialize

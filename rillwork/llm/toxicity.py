@@ -19,14 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rillwork.llm.arrays import mix, offsets_of
-from rillwork.llm.batches import (
-    BATCH_BYTES,
-    Columns,
-    beside_text,
-    map_texts,
-    share,
-    with_text_columns,
-)
+from rillwork.llm.batches import BATCH_BYTES, Columns, map_texts, share, with_text_columns
+from rillwork.llm.documents import beside_text
 from rillwork.llm.segments import Segments, maximal_segments
 from rillwork.llm.training import Calibration, labelled_texts
 from rillwork.llm.words import Words

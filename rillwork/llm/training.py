@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rillwork.llm.batches import id_and_text
+from rillwork.llm.documents import id_and_text
 from rillwork.operators.rows import aggregate
 
 _WRONG_LABELS = 0.002

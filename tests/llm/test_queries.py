@@ -64,7 +64,7 @@ def test_every_verbatim_item_is_a_leak_and_little_else(spark, data_dir):
     assert verbatim <= found and 0 < len(found) <= 1.2 * len(verbatim)
 
 
-def test_license_phrases_match_a_plain_search(spark, data_dir):
+def test_license_phrases_match_a_plain_search_without_python(spark, data_dir, monkeypatch):
     phrases = {b"under the mit license": "mit", b"apache license version 2": "apache-2"}
     phrases[b"cc by nc"] = "cc-by-nc"
     expected = Counter()
@@ -79,7 +79,9 @@ def test_license_phrases_match_a_plain_search(spark, data_dir):
         ends = min(found, default=None), max(found, default=None)
         labels = ",".join(sorted(set(found.values())))
         expected[doc["doc_id"], len(words), len(found), *ends, labels] += 1
+    written = written_rows(monkeypatch)
     result = queries.license_labels(spark, data_dir)
+    assert not re.search("Python|Arrow", "\n".join(map(plan_text, [*written, result])))
     assert bag(result, *result.columns[:6]) == expected
     assert ("", "gpl-3") in bag(result, "base_labels", "labels")
 
