@@ -119,7 +119,7 @@ class JoinInput:
         )
         self._clocks = partition_clocks(run)
         self._settled = run.bookmark("settled")
-        self._partitions = dict.fromkeys(topics, 1) | dict(finality.partitions or {})
+        self._partitions = {topic: (finality.partitions or {}).get(topic, 1) for topic in topics}
         self._idle_after, self._grace = finality.idle_after, grace
 
     def admit(self, batch: DataFrame, batch_id: int) -> Step:

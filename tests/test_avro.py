@@ -19,8 +19,10 @@ from rillwork.plans.formats import (
     avro_topic_read,
     avro_topic_write,
     row_stream,
+    schema_envelope_read,
     team_change_unwrap,
     team_current_table,
+    topic_json_to_avro,
 )
 from rillwork.sources.avro_topics import SchemaRegistry, read_avro_values
 from rillwork.streaming.run import Run, RunOptions
@@ -119,6 +121,16 @@ def test_topic_write_decodes_to_the_written_values(spark, data_dir, read_message
         assert list(read_message(message)[1].values()) == values
 
 
+def test_bridged_messages_decode_to_what_their_envelopes_hold(spark, data_dir, read_message):
+    names = ["id", "name", "team_email", "last_modified", "active", "budget"]
+    columns = ["seq", "status", *names[:3], "unix_millis(last_modified)", *names[4:]]
+    decoded = [
+        (seq, status, *map(read_message(message)[1].get, names))
+        for seq, status, _, message in rows_of(topic_json_to_avro(spark, data_dir))
+    ]
+    assert decoded == rows_of(schema_envelope_read(spark, data_dir), *columns)
+
+
 def test_rows_that_do_not_fit_are_quarantined(spark, data_dir, tmp_path):
     land(tmp_path, "avro_schemas", pq.read_table(f"{data_dir}/avro_schemas.parquet"))
     writes = [
