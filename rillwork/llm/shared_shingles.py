@@ -4,16 +4,23 @@ Most shingles of a corpus stand in one text only. They add nothing to any inters
 with many of them is similar to nothing. Finding them takes one shuffle of all shingles, which
 travel as packed arrays in buckets of bounded size. The commonest ones are counted beforehand and
 broadcast instead, so that a passage which many texts share does not swell a bucket.
+
+Packing pays only while a batch is cut into few arrays. So where there are more buckets than
+`MAX_FAN_OUT`, entries go to coarse buckets first and are relayed from there, as in a radix sort.
+Each relay also merges the entries of copies, which many batches may have sent.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from fractions import Fraction
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,10 +28,11 @@ from rillwork.llm.arrays import groups, mix, offsets_of, pack, ranges, run_offse
 from rillwork.llm.batches import BATCH_BYTES, Columns, map_groups, map_texts
 from rillwork.llm.documents import TEXT_KEY, id_and_text, keyed_by_text
 from rillwork.llm.words import Words
-from rillwork.operators.rows import aggregate
+from rillwork.operators.rows import aggregate, derive
 
 MAX_COMMON_SHINGLES = 1_000_000
 ENTRIES_PER_BUCKET = 1_000_000
+MAX_FAN_OUT = 5_000
 
 _TEXT_BYTES = 4 * BATCH_BYTES
 _MIN_REPEATS = 3
@@ -32,7 +40,9 @@ _IDENTIFIED = (
     "doc_id bigint, text_hash bigint, n_shingles bigint, set_id bigint, "
     "repeated array<struct<shingle: bigint, n_sets: bigint>>"
 )
-_PACKED = "bucket bigint, set_ids binary, runs binary, shingles binary, counts binary"
+_PACKED = (
+    "bucket bigint, sender bigint, set_ids binary, runs binary, shingles binary, counts binary"
+)
 _SETS = "set_id bigint, n_shingles bigint, n_rows bigint, anchor bigint, shared binary"
 
 
@@ -63,7 +73,19 @@ class _Entries:
         """Equal entries must be adjacent."""
         return self[run_offsets(self.set_ids, self.shingles)[:-1]]
 
-    def packed(self, n_buckets: int) -> Columns:
+    def headers(self) -> _Entries:
+        """One header for each set, with the rows of all its headers, by ascending id."""
+        given = self[self.counts < 0]
+        set_ids, first, owners = np.unique(given.set_ids, return_index=True, return_inverse=True)
+        counts = np.bincount(owners, given.counts).astype(np.int64)
+        return _Entries(set_ids, given.shingles[first], counts)
+
+    def merged(self) -> _Entries:
+        """One header for each set, and every other entry once."""
+        others = self[self.counts >= 0]
+        return self.headers() + others[np.lexsort((others.shingles, others.set_ids))].distinct()
+
+    def packed(self, n_buckets: int, sender: int) -> Columns:
         """One row per bucket. Entries go by shingle to be counted, and by set once they are."""
         keys = np.where(self.counts == 0, self.shingles, self.set_ids).view(np.uint64)
         buckets = ((keys >> 32) * n_buckets >> 32).astype(np.min_scalar_type(n_buckets))
@@ -76,7 +98,7 @@ class _Entries:
             columns["runs"].append(pack(np.diff(runs)))
             columns["shingles"].append(pack(entries.shingles))
             columns["counts"].append(pack(entries.counts))
-        return columns
+        return columns | {"sender": [sender] * len(columns["bucket"])}
 
     @classmethod
     def unpacked(cls, rows: pa.Table) -> _Entries:
@@ -147,7 +169,7 @@ def linkable_sets(
     spark = docs.sparkSession
     (n_entries,) = identified.selectExpr("coalesce(sum(n_shingles + 1), 0)").first()
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    n_buckets = max(tasks, -(-n_entries // ENTRIES_PER_BUCKET))
+    levels = bucket_levels(max(tasks, -(-n_entries // ENTRIES_PER_BUCKET)))
 
     totals = aggregate(identified.selectExpr("inline(repeated)"), ["shingle"], n_sets="sum(n_sets)")
     top = totals.orderBy(F.desc("n_sets")).limit(MAX_COMMON_SHINGLES).toArrow()
@@ -159,16 +181,47 @@ def linkable_sets(
         headers, entries = _Sets.of(batch["text"], width).entries()
         shingles, counts = common.value
         entries.counts[:] = counts[shingles.get_indexer(entries.shingles)]
-        return (headers + entries).packed(n_buckets)
+        return (headers + entries).packed(levels[0], TaskContext.get().partitionId())
 
-    posted = map_texts(id_and_text(docs), post, _PACKED, _TEXT_BYTES)
-    counted = map_groups(posted, "bucket", lambda rows: _count(rows).packed(n_buckets), _PACKED)
+    posted = _relayed(map_texts(id_and_text(docs), post, _PACKED, _TEXT_BYTES), levels)
+    counted = _relayed(_passed_on(posted, _count, levels[0]), levels)
     return map_groups(counted, "bucket", lambda rows: _gather(rows, threshold), _SETS)
 
 
-def _count(bucket: pa.Table) -> _Entries:
+def bucket_levels(n_buckets: int) -> list[int]:
+    """Ever finer numbers of buckets, up to `n_buckets` or more; each divides the next."""
+    levels = [min(n_buckets, MAX_FAN_OUT)]
+    while levels[-1] < n_buckets:
+        levels.append(levels[-1] * min(-(-n_buckets // levels[-1]), MAX_FAN_OUT))
+    return levels
+
+
+def _relayed(packed: DataFrame, levels: list[int]) -> DataFrame:
+    """Move entries from the buckets of the first level to those of the last.
+
+    A coarse bucket is taken in loads as large as a final one. They are cut by sender, not by the
+    order of rows, so a task that runs again sends each entry the same way.
+    """
+    for coarse, fine in pairwise(levels):
+        n_loads = levels[-1] // coarse
+        loads = derive(packed, bucket=f"bucket * {n_loads} + sender % {n_loads}")
+        packed = _passed_on(loads, _Entries.merged, fine)
+    return packed
+
+
+def _passed_on(
+    packed: DataFrame, step: Callable[[_Entries], _Entries], n_buckets: int
+) -> DataFrame:
+    """Apply `step` to the entries of each bucket, and deal its result out to `n_buckets`."""
+
+    def apply(bucket: pa.Table) -> Columns:
+        return step(_Entries.unpacked(bucket)).packed(n_buckets, bucket["bucket"][0].as_py())
+
+    return map_groups(packed, "bucket", apply, _PACKED)
+
+
+def _count(entries: _Entries) -> _Entries:
     """Count the sets of each shingle, and drop the shingles that have one."""
-    entries = _Entries.unpacked(bucket)
     is_open = entries.counts == 0
     ordered = np.sort(entries.shingles[is_open])
     repeated = pd.Index(ordered[1:][ordered[1:] == ordered[:-1]]).unique()
@@ -182,9 +235,8 @@ def _count(bucket: pa.Table) -> _Entries:
 
 def _gather(bucket: pa.Table, threshold: Fraction) -> Columns:
     entries = _Entries.unpacked(bucket)
-    headers, entries = entries[entries.counts < 0], entries[entries.counts > 0]
-    set_ids, first, owners = np.unique(headers.set_ids, return_index=True, return_inverse=True)
-    sizes, n_rows = headers.shingles[first], np.bincount(owners, -headers.counts).astype(np.int64)
+    headers, entries = entries.headers(), entries[entries.counts > 0]
+    set_ids, sizes, n_rows = headers.set_ids, headers.shingles, -headers.counts
 
     entries = entries[np.lexsort((entries.shingles, entries.counts, entries.set_ids))].distinct()
     starts = np.searchsorted(entries.set_ids, set_ids)

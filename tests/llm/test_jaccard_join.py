@@ -1,6 +1,7 @@
 import random
 from collections import Counter
 from fractions import Fraction
+from itertools import pairwise
 
 import pytest
 
@@ -66,6 +67,27 @@ def test_tiny_groups_buckets_and_broadcasts_lose_no_link(spark, monkeypatch, thr
     assert bag(found) == brute_force(rows, threshold, width)
 
 
+def test_relays_lose_no_link_and_count_scattered_copies_once(spark, monkeypatch):
+    monkeypatch.setattr(shared_shingles, "MAX_COMMON_SHINGLES", 20)
+    monkeypatch.setattr(shared_shingles, "ENTRIES_PER_BUCKET", 1000)
+    monkeypatch.setattr(shared_shingles, "MAX_FAN_OUT", 4)
+    rng = random.Random(5)
+    rows = families(rng)
+    rows += [(1000 + i, rows[0][1]) for i in range(len(rows) // 2)] + [(None, None), (2000, "")]
+    rng.shuffle(rows)
+    assert bag(link_near_copies(documents(spark, rows, 8))) == brute_force(rows)
+
+
+@pytest.mark.parametrize(
+    ("n_buckets", "n_levels"), [(1, 1), (5_000, 1), (5_001, 2), (17_000_000, 2), (10**9, 3)]
+)
+def test_no_bucket_is_cut_into_more_parts_than_the_fan_out(n_buckets, n_levels):
+    levels = shared_shingles.bucket_levels(n_buckets)
+    assert len(levels) == n_levels and n_buckets <= levels[-1] < 2 * n_buckets
+    for coarse, fine in pairwise([1, *levels]):
+        assert fine % coarse == 0 and fine // coarse <= shared_shingles.MAX_FAN_OUT
+
+
 def odd_rows():
     long = prose(random.Random(2), 200_000)
     texts = [None, "", " \n", "Two words", "two\tWORDS", "two words more", "É", "é", long]
