@@ -2,13 +2,19 @@
 
 Each digest sets a few bits of one 64-bit word. A bit that two rows have set is *repeated*, and a
 digest can only occur twice if all its bits are. Tasks note which bits they have seen and which
-they have seen twice; these notes merge in any order, one stretch of the filter per task.
+they have seen twice; these notes merge in any order, one stretch of the filter at a time.
+
+The filter that is built so grows with the rows, and no machine holds it whole. Few of its bits are
+repeated, so it is *folded* to a size that may be broadcast: neighbouring words are laid over each
+other. How full that gets depends mostly on the number of distinct digests that do repeat.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +24,10 @@ from pyspark.sql import DataFrame
 from rillwork.llm.arrays import groups, mix, pack, run_offsets, unpack
 from rillwork.llm.batches import arrow_schema, record_batch
 
-BITS_PER_ROW = 16
+BITS_PER_ROW = 256
+FOLDED_BITS_PER_ROW = 16
+MAX_STRETCH_WORDS = 2**21
+
 _BITS_PER_DIGEST = 4
 _ROWS_PER_NOTE = 2**21
 _NOTES = "stretch int, words binary, seen binary, twice binary"
@@ -49,6 +58,16 @@ def _note(words: np.ndarray, bits: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     return words[starts], np.bitwise_or.reduceat(bits, starts), twice
 
 
+def _repeated(notes: Iterable[dict], width: int) -> np.ndarray:
+    """The repeated bits of a stretch of `width` words, from all the notes on it."""
+    seen, twice = np.zeros((2, width), np.uint64)
+    for note in notes:
+        at, also_seen = unpack(note["words"]), unpack(note["seen"], np.uint64)
+        twice[at] |= unpack(note["twice"], np.uint64) | seen[at] & also_seen
+        seen[at] |= also_seen
+    return twice
+
+
 def _gathered(batches: Iterable[list[bytes]]) -> Iterator[np.ndarray]:
     held: list[np.ndarray] = []
     for digests in batches:
@@ -63,16 +82,21 @@ def _gathered(batches: Iterable[list[bytes]]) -> Iterator[np.ndarray]:
 @dataclass(frozen=True)
 class RepeatFilter:
     repeated_bits: Broadcast
+    folds: int
 
     @classmethod
     def build(
         cls, values: DataFrame, digests_of: Callable[[pa.Array], list[bytes]], max_bytes: int
     ) -> RepeatFilter:
-        """A filter of one column, with `BITS_PER_ROW` bits for each row, up to `max_bytes`."""
-        spark = values.sparkSession
-        wanted = max(1, min(values.count() * BITS_PER_ROW // 64, max_bytes // 8))
-        n_stretches = min(wanted, int(spark.conf.get("spark.sql.shuffle.partitions")))
-        width = wanted // n_stretches
+        """A filter of one column, with `FOLDED_BITS_PER_ROW` bits a row, up to `max_bytes`."""
+        spark, n_rows = values.sparkSession, max(1, values.count())
+        n_words = n_rows * BITS_PER_ROW // 64
+        n_folded = max(1, min(n_rows * FOLDED_BITS_PER_ROW // 64, max_bytes // 8))
+        tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        n_stretches = min(n_folded, max(tasks, -(-n_words // MAX_STRETCH_WORDS)))
+        folded_width = n_folded // n_stretches
+        folds = n_words // (n_stretches * folded_width)
+        width = folded_width * folds
         note_schema, stretch_schema = arrow_schema(_NOTES), arrow_schema(_STRETCHES)
 
         def take_notes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -85,23 +109,20 @@ class RepeatFilter:
                 yield pa.record_batch(list(zip(*notes, strict=True)), note_schema)
 
         def merge_notes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            merged: dict[int, np.ndarray] = {}
-            for note in (note for batch in batches for note in batch.to_pylist()):
-                seen, twice = merged.setdefault(note["stretch"], np.zeros((2, width), np.uint64))
-                at, also_seen = unpack(note["words"]), unpack(note["seen"], np.uint64)
-                twice[at] |= unpack(note["twice"], np.uint64) | seen[at] & also_seen
-                seen[at] |= also_seen
-            for stretch, (_, twice) in merged.items():
+            notes = (note for batch in batches for note in batch.to_pylist())
+            for stretch, own in groupby(notes, itemgetter("stretch")):
+                twice = np.bitwise_or.reduce(_repeated(own, width).reshape(-1, folds), axis=1)
                 yield record_batch({"stretch": [stretch], "twice": [pack(twice)]}, stretch_schema)
 
-        notes = values.mapInArrow(take_notes, _NOTES)
-        stretches = notes.repartition("stretch").mapInArrow(merge_notes, _STRETCHES)
-        bits = np.zeros((n_stretches, width), np.uint64)
+        noted = values.mapInArrow(take_notes, _NOTES).repartition("stretch")
+        stretches = noted.sortWithinPartitions("stretch").mapInArrow(merge_notes, _STRETCHES)
+        bits = np.zeros((n_stretches, folded_width), np.uint64)
         for stretch, twice in stretches.collect():
             bits[stretch] = unpack(twice, np.uint64)
-        return cls(spark.sparkContext.broadcast(bits.ravel()))
+        return cls(spark.sparkContext.broadcast(bits.ravel()), folds)
 
     def may_repeat(self, digests: list[bytes]) -> np.ndarray:
         """False only for a digest that occurs once."""
-        words, bits = _places(_leading_bits(digests), len(self.repeated_bits.value))
-        return self.repeated_bits.value[words] & bits == bits
+        folded = self.repeated_bits.value
+        words, bits = _places(_leading_bits(digests), len(folded) * self.folds)
+        return folded[words // self.folds] & bits == bits

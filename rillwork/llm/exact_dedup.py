@@ -2,8 +2,8 @@
 
 The first pass builds a filter of the digests that may repeat. In the second, rows that it clears
 pass straight through, and only the rest are grouped, with partial aggregation. The filter never
-exceeds `max_filter_bytes`; the default clears most single texts of up to 100 million rows. A
-fuller filter sends more rows through the shuffle, and the result is the same.
+exceeds `max_filter_bytes`; the default clears most single texts of two billion rows of which a
+tenth are copies. A fuller filter sends more rows through the shuffle, and the result is the same.
 
 Texts are equal if they are identical after lower-casing A-Z, and null equals empty. Of equal
 texts, the row with the largest `doc_id` stays; a null id is the smallest.

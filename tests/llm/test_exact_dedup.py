@@ -45,14 +45,17 @@ def test_dropping_leaves_one_whole_row_of_each_text(spark):
     )
 
 
-def test_the_filter_clears_most_single_rows_and_no_repeated_one(spark):
+# 640 bytes are a quarter of a bit a row, as the default size is for two billion rows.
+@pytest.mark.parametrize(("max_bytes", "max_suspects"), [(2**20, 400), (640, 3_600)])
+def test_the_filter_clears_most_single_rows_and_no_repeated_one(spark, max_bytes, max_suspects):
     def digests_of(numbers):
         return [hashlib.sha256(b"%d" % number).digest() for number in numbers.to_pylist()]
 
     numbers = spark.range(20_000, numPartitions=5).selectExpr("id % 19000")
-    repeats, listed = RepeatFilter.build(numbers, digests_of, 2**20), numbers.toArrow()[0]
+    repeats, listed = RepeatFilter.build(numbers, digests_of, max_bytes), numbers.toArrow()[0]
     found = Counter(listed.to_numpy()[repeats.may_repeat(digests_of(listed))] < 1_000)
-    assert found[True] == 2_000 and found[False] < 400
+    assert found[True] == 2_000 and found[False] < max_suspects
+    assert repeats.repeated_bits.value.nbytes <= max_bytes
 
 
 def test_an_empty_table(spark):
