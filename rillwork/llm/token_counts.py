@@ -5,7 +5,8 @@ that touches them. So each distinct pre-token of the corpus is encoded once, and
 the sum of its pre-tokens' frequencies times their numbers of pieces. No ids are ever stored.
 
 The join of the two is skewed by nature, as a few words fill most of any text. The commonest
-pre-tokens are therefore broadcast and joined where the texts are read. Only rare ones shuffle.
+pre-tokens are therefore broadcast and joined where the texts are read. Only rare ones shuffle,
+and those too long to broadcast, which are salted because they may be common all the same.
 """
 
 from __future__ import annotations
@@ -32,6 +33,8 @@ from rillwork.storage import materialize
 
 _SPACE = ord(" ")
 _MAX_COMMON_BYTES = 48
+# The salts that a pre-token occurs with are gathered as the bits of one integer.
+_SALTS = 64
 _COUNTED = (
     "doc_id bigint, n_bytes bigint, n_common bigint, "
     "rare array<struct<pre_token: string, frequency: bigint>>"
@@ -126,9 +129,8 @@ def count_tokens(
         texts, lambda batch: _count_common(batch, cut, common.value), _COUNTED, 8 * BATCH_BYTES
     )
     counted = materialize(derive(counted, row_no="monotonically_increasing_id()"))
-    rare = counted.selectExpr("row_no", "inline(rare)")
-    pieces = _with_pieces(rare.select("pre_token").distinct(), tokenizer)
-    sums = aggregate(rare.join(pieces, "pre_token"), ["row_no"], n_rare="sum(frequency * pieces)")
+    rare = _joined_with_pieces(counted.selectExpr("row_no", "inline(rare)"), tokenizer)
+    sums = aggregate(rare, ["row_no"], n_rare="sum(frequency * pieces)")
     return counted.join(sums, "row_no", "left").selectExpr(
         "doc_id", "n_bytes", "n_common + coalesce(n_rare, 0) AS n_tokens"
     )
@@ -147,6 +149,18 @@ def _repeated_pre_tokens(texts: DataFrame, cut: Cutter) -> DataFrame:
     return aggregate(partial, ["pre_token"], seen="sum(seen)")
 
 
+def _joined_with_pieces(uses: DataFrame, tokenizer: Broadcast) -> DataFrame:
+    """Add `pieces` to rows of `row_no` and `pre_token`, encoding each pre-token once."""
+    is_long = f"octet_length(pre_token) > {_MAX_COMMON_BYTES}"
+    salted = derive(uses, salt=f"IF({is_long}, pmod(hash(row_no), {_SALTS}), 0)")
+    distinct = aggregate(salted, ["pre_token"], salts="bit_or(shiftleft(1L, salt))")
+    salts = f"IF(salts = 1, array(0), filter(sequence(0, {_SALTS - 1}), i -> getbit(salts, i) = 1))"
+    pieces = _with_pieces(distinct, tokenizer).selectExpr(
+        "pre_token", "pieces", f"explode_outer({salts}) AS salt"
+    )
+    return salted.join(pieces, ["pre_token", "salt"])
+
+
 def _with_pieces(pre_tokens: DataFrame, tokenizer: Broadcast) -> DataFrame:
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         count = None
@@ -154,7 +168,7 @@ def _with_pieces(pre_tokens: DataFrame, tokenizer: Broadcast) -> DataFrame:
             count = count or tokenizer.value.counter()
             yield batch.append_column("pieces", pa.array(count(batch[0].to_pylist()), pa.int64()))
 
-    return pre_tokens.mapInArrow(encode, "pre_token string, pieces bigint")
+    return pre_tokens.mapInArrow(encode, f"{pre_tokens.schema.toDDL()}, pieces bigint")
 
 
 def _count_common(batch: pa.RecordBatch, cut: Cutter, common: pa.Table) -> Columns:

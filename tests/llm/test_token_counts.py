@@ -42,6 +42,15 @@ def test_counts_equal_the_tokenizers_own(spark, name, max_common):
     assert bag(count_tokens(docs, path, max_common)) == expected
 
 
+def test_common_pre_tokens_too_long_to_broadcast_count_in_every_row(spark):
+    path = Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    rule, link = "-=" * 40, "https://a.example/" + "path/" * 12
+    texts = [f"{rule} row{i} {link}{i // 2} " + f"{link} " * (i % 3) for i in range(900)]
+    count = whole_text_counter(path)
+    found = bag(count_tokens(documents(spark, texts), path), "doc_id", "n_tokens")
+    assert found == Counter(enumerate(map(count, texts)))
+
+
 def test_an_empty_table(spark):
     path = Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     assert count_tokens(documents(spark, []), path).count() == 0
