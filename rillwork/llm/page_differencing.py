@@ -8,7 +8,8 @@ are deleted. Paragraphs inside a declared article are spared, as articles may qu
 A check of the markup follows, for what no comparison can show: reader comments, changing adverts,
 and the furniture of a page that has no neighbour.
 
-Neighbours exchange only line hashes, and a large host is sorted in slices over many tasks.
+Neighbours exchange only line hashes, and a large host is sorted in slices over many tasks. Pages
+that have one URL, or none, are salted by their ids.
 """
 
 from __future__ import annotations
@@ -44,7 +45,9 @@ COPY_SHARE = 0.8
 
 _MIN_SLICE_PAGES = 200
 _URL = r"^\s*(?:(?:[a-zA-Z][\w+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#]*)([^#]*)"
+_SALTS = 1024
 _ADDRESS = ["host", "path"]
+_SALTED_ADDRESS = [*_ADDRESS, "salt"]
 _EXTRACTED = "page_id bigint, url string, text string, n_lines bigint, n_shared_lines bigint"
 
 
@@ -66,24 +69,29 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
         "string(html) AS text",
         f"lower(regexp_extract(url, {literal(_URL)}, 1)) AS host",
         f"regexp_extract(url, {literal(_URL)}, 2) AS path",
+        f"pmod(hash(page_id), {_SALTS}) AS salt",
     )
     packed = with_text_columns(located, _packed_pages, "packed binary")
-    paired = packed.drop("text").join(_neighbours(located), _ADDRESS, "left")
+    paired = packed.drop("text").join(_neighbours(located), _SALTED_ADDRESS, "left")
     rows = paired.selectExpr("page_id", "url", "path", "neighbours", "packed AS text")
     return map_texts(rows, _extract, _EXTRACTED)
 
 
 def _neighbours(located: DataFrame) -> DataFrame:
-    """For each address, the path and outline of the one before and the one after it."""
+    """For each address and its salts, the path and outline of the one before and after it."""
     outlined = with_text_columns(located.where("host != ''"), _outlines, "outline binary")
-    outlines = materialize(aggregate(outlined, _ADDRESS, outline="min(outline)"))
-    this = "struct(path, outline)"
+    outlines = materialize(
+        aggregate(outlined, _ADDRESS, outline="min(outline)", salts="collect_set(salt)")
+    )
+    this = "struct(path, outline, salts)"
     adjacent = running(
         outlines, ["host"], ["path"], min_slice_rows=_MIN_SLICE_PAGES, before=previous(this)
     )
-    both_ways = f"stack(2, path, before, before.path, {this}) AS (path, neighbour)"
+    both_ways = f"stack(2, {this}, before, before, {this}) AS (own, other)"
     paired = adjacent.where(F.col("before").isNotNull()).selectExpr("host", both_ways)
-    return materialize(aggregate(paired, _ADDRESS, neighbours="collect_list(neighbour)"))
+    salted = paired.selectExpr("host", "own.path", "explode(own.salts) AS salt", "other")
+    neighbours = "collect_list(struct(other.path, other.outline))"
+    return materialize(aggregate(salted, _SALTED_ADDRESS, neighbours=neighbours))
 
 
 def _read_pages(htmls: pa.Array) -> list[Page]:

@@ -33,6 +33,14 @@ def test_each_page_loses_the_template_of_its_own_section(spark, monkeypatch):
     assert texts(spark, site) == [f"Story {s} {i}" for s, i in places]
 
 
+def test_all_pages_of_a_hot_url_meet_its_neighbours(spark):
+    urls = ["http://a.example/1", *["http://a.example/2", "http://a.example/3"] * 600]
+    rows = [(i, url, unmarked("a", f"Story {i}")) for i, url in enumerate(urls)]
+    rows.append((None, urls[1], unmarked("a", "Story None")))
+    found = bag(extract_main_text(pages(spark, rows)), "page_id", "text")
+    assert found == Counter((page_id, f"Story {page_id}") for page_id, *_ in rows)
+
+
 def test_lines_are_aligned_in_order_and_only_within_a_host(spark):
     found = texts(
         spark,
