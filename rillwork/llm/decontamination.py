@@ -1,23 +1,30 @@
 """Finding benchmark items in documents, also where some of their words were changed.
 
 The benchmark is indexed in blocks of measured size (see `benchmark_index`). Each block is
-broadcast and every text is searched against it, without a shuffle.
+broadcast and every text is searched against it, without a shuffle. Of all blocks but the last, only
+the finds are stored, under a digest of their text, and joined back to the rows once.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rillwork.llm.batches import Columns, share, with_text_columns
 from rillwork.llm.benchmark_index import BenchmarkIndex
 from rillwork.llm.documents import beside_text, restored
-from rillwork.operators.rows import derive
-from rillwork.storage import materialize
+from rillwork.operators.joins import lookup_join
+from rillwork.operators.rows import aggregate, derive, union_all
+from rillwork.storage import materialize, temporary_tables
 
 LEAKS = "array<struct<item_id: bigint, start: bigint, end: bigint, edits: int>>"
 
+_DIGEST = "sha2(string(text), 256)"
+
 
 def find_leaks(
     docs: DataFrame,
@@ -40,7 +47,7 @@ def find_leaks(
     Items that tie are all listed, and repeated ones once. Each row of `docs` is searched on its
     own; its other columns pass through, but for one named `leaks`. Either table may be empty.
 
-    Some `block_bytes` of items are indexed at a time; each further block rewrites the rows once.
+    Some `block_bytes` of items are indexed at a time; each further block reads the texts once.
     """
     if not 0 <= edit_share < 1:
         raise ValueError("edit_share must be at least 0 and below 1")
@@ -48,13 +55,15 @@ def find_leaks(
     (size,) = items.selectExpr("sum(coalesce(octet_length(text), 0) + 8)").first()
     n_blocks = -(-(size or 1) // block_bytes)
 
-    rows = derive(beside_text(docs), leaks=f"CAST(array() AS {LEAKS})")
-    for block_no in range(n_blocks):
+    def index_of(block_no: int) -> Broadcast:
         block = items.where(f"pmod(xxhash64(item_id, text), {n_blocks}) = {block_no}").toArrow()
         block = block.sort_by([("item_id", "ascending"), ("text", "ascending")])
         index = BenchmarkIndex.build(block, edit_share, recall, min_words, seed)
-        rows = _search(materialize(rows) if block_no else rows, index)
-    return restored(rows, docs, leaks="sort_array(leaks)")
+        return share(docs.sparkSession, index)
+
+    rows = _with_stored_finds(beside_text(docs), map(index_of, range(n_blocks - 1)))
+    rows = _search(rows, index_of(n_blocks - 1))
+    return restored(rows, docs, leaks="sort_array(concat(coalesce(earlier, array()), found))")
 
 
 def drop_leaking(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
@@ -63,11 +72,24 @@ def drop_leaking(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
     return searched.where(F.size("leaks") == 0).select("row.*")
 
 
-def _search(rows: DataFrame, index: BenchmarkIndex) -> DataFrame:
-    shared = share(rows.sparkSession, index)
+def _with_stored_finds(rows: DataFrame, indexes: Iterable[Broadcast]) -> DataFrame:
+    """Add `earlier`: what the indexes, one at a time, find in each text, or else null."""
+    with temporary_tables(rows.sparkSession) as keep:
+        parts = []
+        for index in indexes:
+            hit = _search(rows.select("text"), index).where("size(found) > 0")
+            parts.append(materialize(hit.selectExpr(f"{_DIGEST} AS digest", "found")))
+            index.destroy()
+        if not parts:
+            return derive(rows, earlier=f"CAST(NULL AS {LEAKS})")
+        per_text = aggregate(union_all(*parts), ["digest"], earlier="flatten(collect_set(found))")
+        finds = keep(per_text)
+    keyed = derive(rows, digest=_DIGEST, row_hash="xxhash64(string(row))")
+    return lookup_join(keyed, finds, ["digest"], "left", spread_by="row_hash")
+
 
+def _search(rows: DataFrame, index: Broadcast) -> DataFrame:
     def search(texts: pa.Array) -> Columns:
-        return {"found": shared.value.search(texts)}
+        return {"found": index.value.search(texts)}
 
-    searched = with_text_columns(rows, search, f"found {LEAKS}")
-    return derive(searched, leaks="concat(leaks, found)").drop("found")
+    return with_text_columns(rows, search, f"found {LEAKS}")

@@ -5,6 +5,7 @@ from collections import Counter
 
 from rillwork.llm.decontamination import drop_leaking, find_leaks
 from rillwork.llm.edit_distance import occurrences
+from rillwork.operators import joins
 from tests.llm.build import bag, documents, prose, with_clashing_columns, words
 
 QUESTION = "Which café, of all seven in town, opens first on a Sunday?"
@@ -65,6 +66,19 @@ def test_odd_rows_and_items_in_several_blocks(spark):
     assert bag(drop_leaking(docs, items)) == bag(docs.where("doc_id != 2"))
 
 
+def test_blocks_store_only_their_finds_and_need_no_broadcast(spark, monkeypatch, scratch_tables):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    rng = random.Random(3)
+    items = [prose(rng, 12) for _ in range(12)]
+    docs = documents(spark, [*[" ".join(items)] * 30, items[0], prose(rng, 50), None])
+    before = scratch_tables()
+    leaks = find_leaks(docs, benchmark(spark, enumerate(items)), block_bytes=400)
+    found = dict(leaks.select("doc_id", "leaks.item_id").collect())
+    assert found == dict(enumerate([*[list(range(12))] * 30, [0], [], []]))
+    (stored,) = scratch_tables() - before
+    assert spark.read.parquet(str(stored)).columns == ["digest", "earlier"]
+
+
 def test_empty_tables(spark):
     assert find_leaks(documents(spark, [QUESTION]), benchmark(spark, [])).first().leaks == []
     assert find_leaks(documents(spark, []), benchmark(spark, [(1, QUESTION)])).count() == 0
