@@ -1,7 +1,8 @@
 """From raw documents to a training mixture, in five stages.
 
 Each stage takes a session, the documents that the stage before it kept, and the data folder. All
-but the last return rows of those documents unchanged.
+but the last return rows of those documents unchanged, with any extra columns, whatever their names
+and also where they hold nulls. Texts of any length are read whole, and an empty table stays empty.
 """
 
 from __future__ import annotations
@@ -19,27 +20,47 @@ from rillwork.storage import materialize, temporary_tables
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a model of the folder's labelled documents finds toxic."""
+    """Drop what a model of the folder's labelled documents finds toxic.
+
+    Each row is judged by its text alone, so repeated rows stay or go together. A null or empty
+    text scores like any text without a toxic passage. A score that ties with the threshold goes.
+    """
     return drop_toxic(docs, toxicity_model(spark, sf_dir), TOXIC_FROM)
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of equal texts, keep the one with the largest id."""
+    """Of equal texts, keep the one with the largest id.
+
+    The case of A-Z does not count, and a null text equals an empty one. A null id is the smallest.
+    Of rows that tie in their id, or are repeated, one stays.
+    """
     return drop_exact_copies(docs)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of similar texts, keep the one with the smallest id."""
+    """Of each group of similar texts, keep the one with the smallest id.
+
+    Texts link from a similarity of 0.8 on, ties included; those that are null or have no words
+    link with nothing. A null id comes last. Of rows with the same id and text, one stays at most.
+    """
     return drop_near_copies(docs)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain an item of the folder's benchmark."""
+    """Drop the documents that contain an item of the folder's benchmark.
+
+    Each row is judged by its text alone, so repeated rows stay or go together. Null and empty
+    texts stay, null and very short items match nothing, and an empty benchmark drops nothing.
+    """
     return drop_leaking(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every document its places in a mixture that weights sources by their size's root."""
+    """Give every document its places in a mixture that weights sources by their size's root.
+
+    A null source is a source of its own. Null and empty texts, null or tied ids and repeated rows
+    each take their own turn. Columns named like the added ones, such as `position`, are replaced.
+    """
     return mix_sources(docs, Mixture.tempered(docs))
 
 
