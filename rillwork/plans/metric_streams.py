@@ -227,7 +227,7 @@ def metric_minute_rollup(
 
 def approx_series_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many values and series each tag brings, to find tags that bloat the store."""
-    lines = parse_lines(read_table(spark, data_dir, "metric_lines")).where("status = 'ok'")
+    lines = parse_lines(read_table(spark, data_dir, "metric_lines"))
     series = lines.selectExpr("measurement", "tags", "xxhash64(tags) AS series_id")
     return aggregate(
         series.selectExpr("measurement", "series_id", "inline(tags)"),

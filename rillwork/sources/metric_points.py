@@ -16,20 +16,16 @@ from rillwork.operators.rows import derive, derive_once, unpack
 _STRING = r'"(?:[^"\\\n]++|\\["\\]?+)*+"'
 _NUMBER = r"-?\d++(?:i|(?:\.\d++)?+(?:[eE][+-]?\d++)?+)"
 _SERIES = f"{ESCAPED_NAME}(?:,{ESCAPED_NAME}={ESCAPED_NAME})*+"
-_NEXT_FIELD = literal(rf"\G({ESCAPED_NAME})=({_STRING}|{_NUMBER}),?")
+_LEADING_SERIES = literal(rf"\A{_SERIES}(?= [^\n]++\n?\z)")
+_NEXT_FIELD = literal(rf"\G({ESCAPED_NAME})=({_STRING}|{_NUMBER})(?:,(?! )|(?= ))")
+_TIME = literal(r"\A -?\d++\z")
 _MEASUREMENT = literal(rf"\A{ESCAPED_NAME}")
 _STRING_ESCAPE = literal(r'\\(["\\])')
 _NOT_BLANK = literal(r"\S")
 
-
-def _line_pattern(number: str, time: str) -> str:
-    field = f"{ESCAPED_NAME}=(?:{_STRING}|{number})"
-    return literal(rf"\A({_SERIES}) {field}(?:,{field})*+ {time}\n?\z")
-
-
-_LINE = _line_pattern(_NUMBER, r"-?\d++")
 # A line whose numbers are too short to overflow is valid without being taken apart.
-_SURELY_VALID = _line_pattern(r"-?\d{1,18}+(?:i|\.\d++)?+", r"[1-8]\d{0,18}+")
+_SHORT_FIELD = rf"{ESCAPED_NAME}=(?:{_STRING}|-?\d{{1,18}}+(?:i|\.\d++)?+)"
+_SURELY_VALID = literal(rf"\A{_SERIES} {_SHORT_FIELD}(?:,{_SHORT_FIELD})*+ [1-8]\d{{0,18}}+\n?\z")
 
 
 def check_lines(records: DataFrame) -> DataFrame:
@@ -38,17 +34,22 @@ def check_lines(records: DataFrame) -> DataFrame:
     Each field has its name and one of value_long, value_double and value_string. Of a repeated
     field the last counts.
     """
-    rest = "substr(record_value, length(_series) + 2)"
-    names, values = (f"regexp_extract_all({rest}, {_NEXT_FIELD}, {group})" for group in (1, 2))
-    time = "try_cast(substring_index(record_value, ' ', -1) AS long)"
+    rest = r"replace(substr(record_value, length(_series) + 2), '\n')"
+    # A line holds no line feed, so one can part its names and values. The time is what is left.
+    pieces = rf"split(regexp_replace({rest}, {_NEXT_FIELD}, '$1\n$2\n'), '\n')"
+    time = "element_at(_pieces, -1)"
+    is_line = f"_series != '' AND size(_pieces) > 1 AND {time} RLIKE {_TIME}"
+    field = _typed_field("_pieces[_at]", "_pieces[_at + 1]")
+    fields = f"transform(sequence(0, size(_pieces) - 3, 2), _at -> {field})"
     parts = struct(
         {
             "series": "_series",
-            "fields": f"zip_with({names}, {values}, (_name, _value) -> {_typed_field()})",
-            "time_ns": f"IF(_series = '', NULL, {time})",
+            "fields": f"IF({is_line}, {fields}, array())",
+            "time_ns": f"IF({is_line}, try_cast({time} AS long), NULL)",
         }
     )
-    cut = unpack(records, let("_series", f"regexp_extract(record_value, {_LINE}, 1)", parts))
+    series = f"regexp_extract(record_value, {_LEADING_SERIES}, 0)"
+    cut = unpack(records, let("_series", series, let("_pieces", pieces, parts)))
     in_range = """_f.value_long IS NOT NULL OR _f.value_string IS NOT NULL
         OR abs(_f.value_double) < double('Infinity')"""
     status = f"""CASE WHEN time_ns IS NOT NULL AND forall(fields, _f -> {in_range}) THEN 'ok'
@@ -59,14 +60,14 @@ def check_lines(records: DataFrame) -> DataFrame:
     return derive(cut, status=status, fields=unrepeated)
 
 
-def _typed_field() -> str:
-    is_long, is_string = "endswith(_value, 'i')", """endswith(_value, '"')"""
-    content = f"regexp_replace(substr(_value, 2, length(_value) - 2), {_STRING_ESCAPE}, '$1')"
+def _typed_field(name: str, value: str) -> str:
+    is_long, is_string = f"endswith({value}, 'i')", f"""endswith({value}, '"')"""
+    content = f"regexp_replace(substr({value}, 2, length({value}) - 2), {_STRING_ESCAPE}, '$1')"
     return struct(
         {
-            "field": unescape("_name"),
-            "value_long": f"IF({is_long}, try_cast(replace(_value, 'i') AS long), NULL)",
-            "value_double": f"IF({is_long} OR {is_string}, NULL, double(_value))",
+            "field": unescape(name),
+            "value_long": f"IF({is_long}, try_cast(replace({value}, 'i') AS long), NULL)",
+            "value_double": f"IF({is_long} OR {is_string}, NULL, double({value}))",
             "value_string": f"IF({is_string}, {content}, NULL)",
         }
     )

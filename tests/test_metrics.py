@@ -23,6 +23,7 @@ def test_lines_are_checked_strictly(spark):
         *("m f=1i5 1", "m f=1.5i 1", "m f=.5 1", "m f=NaN 1", "m f=1e999 1", "m f=true 1"),
         *('m f="open 1', r'm f="a\" 1', 'm f="a\nb" 1', "m\\ f=1 1", "m f=1, 1"),
         *("m f=9223372036854775808i,f=1 1", "m f=1 9223372036854775808"),
+        *("m f\n1\n 1", "m f=1\n 1", "m f=1 1\r\n", "m f=1g=2 1", "m f=1,g 1", "m  1", "m f=1 +1"),
     ]
     valid = [
         "m f=1 1\n",
