@@ -5,38 +5,62 @@ block each. Block `j`, from 0, of a source with the share `w` is released at slo
 and due before slot `ceil((j + 1) / w)`. Each slot takes the released block that is due first.
 After any number of slots, every source is then less than one block from its share.
 
-With integer weights the schedule repeats, so one period is worked out and broadcast, and each
-document finds its slots by arithmetic on its rank. Ranks are counted in slices, so a source that
-holds much of the corpus still spreads over many tasks.
+With integer weights the schedule repeats, so at most one period is worked out, and each document
+finds its slots by arithmetic on its rank. Ranks are counted in slices, so a source that holds much
+of the corpus still spreads over many tasks.
+
+Sources of one weight have the same releases and deadlines, so they take their turns in a fixed
+order, as the members of a *tier*. The schedule is worked out from the tiers alone, and the sources
+can stay in a table, however many they are.
 """
 
 from __future__ import annotations
 
 import heapq
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import batched, takewhile
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillwork.functions.sql import quoted
+from rillwork.llm.batches import arrow_schema
 from rillwork.llm.documents import restored
+from rillwork.operators.joins import lookup_join
 from rillwork.operators.ordered import running, total
-from rillwork.operators.rows import derive, join_keys
+from rillwork.operators.rows import aggregate, derive, join_keys
+from rillwork.storage import materialize
 
 MAX_PERIOD = 1_000_000
+MAX_BROADCAST_SLOTS = 250_000
+# Rounding changes a weight of this size or more by at most half a percent.
+MIN_TEMPERED_WEIGHT = 100
+
+_AT_ONCE = 2**16
+_RUN = "slot long, length long, tier long, member long, block long, release long, deadline long"
 
 
 @dataclass(frozen=True)
 class Mixture:
-    """Whole-number weights by source. All unlisted sources form one more, of weight `others`."""
+    """Whole-number weights by source. All unlisted sources form one more, of weight `others`.
+
+    `weights` may also be a table of any size, with one row of (`source`, `weight`) per source.
+    Sources that such a table does not list are left out.
+    """
 
-    weights: Mapping[str | None, int]
+    weights: Mapping[str | None, int] | DataFrame
     others: int = 0
 
     def __post_init__(self):
+        if isinstance(self.weights, DataFrame):
+            if self.others:
+                raise ValueError("weights must be a mapping if `others` is given")
+            if not self.weights.where("weight < 0 OR weight != floor(weight)").isEmpty():
+                raise ValueError("weights must be whole numbers, and not negative")
+            return
         weights = [*self.weights.values(), self.others]
         if any(weight < 0 or weight != int(weight) for weight in weights):
             raise ValueError("weights must be whole numbers, and not negative")
@@ -45,14 +69,23 @@ class Mixture:
 
     @classmethod
     def tempered(
-        cls, docs: DataFrame, exponent: float = 0.5, parts: int = 10_000, max_listed: int = 1_000
+        cls,
+        docs: DataFrame,
+        exponent: float = 0.5,
+        parts: int = 10_000,
+        max_listed: int | None = None,
     ) -> Mixture:
         """Weights that follow each source's number of rows to the power of `exponent`.
 
-        They add up to about `parts`. The `max_listed` largest sources are listed, and the rest
-        are weighted together.
+        Every source has its own, in a table. They add up to about `parts`, or to as much more as
+        gives the lightest source `MIN_TEMPERED_WEIGHT`.
+
+        To treat small sources as one, give `max_listed`: that many of the largest are listed in a
+        mapping, and the rest are weighted together, for a sum of about `parts`.
         """
         sizes = docs.groupBy(F.col("source").cast("string").alias("source")).count()
+        if max_listed is None:
+            return cls(_tempered_weights(materialize(sizes), exponent, parts))
         listed = dict(sizes.orderBy(F.desc("count"), "source").take(max_listed))
         counts = [*listed.values(), docs.count() - sum(listed.values())]
         whole = sum(count**exponent for count in counts if count)
@@ -60,21 +93,54 @@ class Mixture:
         return cls(dict(zip(listed, weights, strict=True)), others)
 
 
+def _tempered_weights(sizes: DataFrame, exponent: float, parts: int) -> DataFrame:
+    # The sources of n rows have fewer than sqrt(2n) different sizes.
+    by_size = aggregate(sizes, ["count"], n_sources="count(*)").collect()
+    whole = math.fsum(n_sources * size**exponent for size, n_sources in by_size) or 1
+    least = min((size**exponent for size, _ in by_size), default=1)
+    scale = max(parts / whole, MIN_TEMPERED_WEIGHT / least)
+    weight = F.bround(F.pow("count", F.lit(float(exponent))) * scale).cast("bigint")
+    return sizes.select("source", weight.alias("weight"))
+
+
+@dataclass(frozen=True)
+class Tier:
+    """`n_members` sources of one weight. All their rows have had a turn after the block `last`."""
+
+    weight: int
+    n_members: int = 1
+    last: tuple[int, int] = (0, 0)  # The block's number within its source, and the member.
+
+
+def fair_runs(tiers: Mapping[int, Tier]) -> Iterator[tuple[int, ...]]:
+    """One period, as runs of slots in which consecutive members of a tier place the same block.
+
+    For each: its first slot, length, tier, first member and block, and the release and deadline.
+    """
+    period = _period(tiers)
+    waiting = [(0, no, 0) for no in sorted(tiers)]
+    released: list[tuple[int, int, int, int, int]] = []
+    slot = 0
+    while slot < period:
+        while waiting and waiting[0][0] <= slot:
+            release, no, block = heapq.heappop(waiting)
+            deadline = -(-(block + 1) * period // tiers[no].weight)
+            heapq.heappush(released, (deadline, no, block, 0, release))
+        deadline, no, block, member, release = heapq.heappop(released)
+        left = tiers[no].n_members - member
+        length = min(left, (waiting[0][0] if waiting else period) - slot, _AT_ONCE)
+        yield slot, length, no, member, block, release, deadline
+        slot += length
+        if length < left:
+            heapq.heappush(released, (deadline, no, block, member + length, release))
+        else:
+            heapq.heappush(waiting, ((block + 1) * period // tiers[no].weight, no, block + 1))
+
+
 def fair_period(weights: Sequence[int]) -> list[tuple[int, int, int, int]]:
     """For each of `sum(weights)` slots: the source, its block, and its release and deadline."""
-    period = sum(weights)
-    waiting = [(0, source, 0) for source, weight in enumerate(weights) if weight]
-    released: list[tuple[int, int, int, int]] = []
-    slots = []
-    for slot in range(period):
-        while waiting and waiting[0][0] <= slot:
-            release, source, block = heapq.heappop(waiting)
-            deadline = -(-(block + 1) * period // weights[source])
-            heapq.heappush(released, (deadline, source, block, release))
-        deadline, source, block, release = heapq.heappop(released)
-        slots.append((source, block, release, deadline))
-        heapq.heappush(waiting, ((block + 1) * period // weights[source], source, block + 1))
-    return slots
+    tiers = {source: Tier(weight) for source, weight in enumerate(weights) if weight}
+    return [(source, *timed) for _, _, source, _, *timed in fair_runs(tiers)]
 
 
 def mix_sources(
@@ -96,50 +162,33 @@ def mix_sources(
 
     A null source is a source like any other. Sources of weight 0 are left out, and the weight of
     a source without rows goes to the others in proportion. Blocks that are due together go in the
-    order of the weights. Texts are not read, so null, empty and long ones are alike. Repeated rows
-    and null ids each take their own turn. Columns named like the added ones are replaced, and an
-    empty table gives an empty mixture.
+    order of the weights; those of a table are ordered by falling weight and size, then by name.
+    Texts are not read, so null, empty and long ones are alike. Repeated rows and null ids each
+    take their own turn. Columns named like the added ones are replaced, and an empty table gives
+    an empty mixture.
     """
-    spark = docs.sparkSession
-    names = list(mixture.weights)
-    listed = spark.createDataFrame(
-        pa.table({"source": pa.array(names, pa.string()), "lane": range(len(names))}),
-        "source string, lane bigint",
-    )
-    keyed = docs.select(F.expr("string(source) AS source"), F.struct("*").alias("row"))
     units = f"greatest(bigint(row.{quoted(size)}), 1L)" if size else "1L"
-    laned = join_keys(keyed, F.broadcast(listed), ["source"], "left").selectExpr(
-        "row", f"coalesce(lane, {len(names)}) AS lane", f"{units} AS units"
-    )
+    keyed = docs.select(F.expr("string(source) AS source"), F.struct("*").alias("row"))
+    keyed = derive(keyed, units=units, draw=f"xxhash64({int(seed)}, row.doc_id)")
+    sizes = aggregate(keyed, ["source"], n_units="sum(units)")
+    lanes_of = _tabled_lanes if isinstance(mixture.weights, DataFrame) else _listed_lanes
+    lanes = materialize(lanes_of(sizes, mixture))
 
-    sizes = dict(laned.groupBy("lane").sum("units").collect())
-    given = [*mixture.weights.values(), mixture.others]
-    weights = [int(weight) * (lane in sizes) for lane, weight in enumerate(given)]
-    divisor = math.gcd(*weights) or 1
-    weights = [weight // divisor for weight in weights]
-    slots = fair_period(weights)
-    period = len(slots)
+    last = f"max(struct((n_units - 1) div {block_size}, member))"
+    found = aggregate(lanes, ["tier", "weight"], n_members="max(member) + 1", last=last).collect()
+    divisor = math.gcd(*(row.weight for row in found)) or 1
+    tiers = {row.tier: Tier(row.weight // divisor, row.n_members, tuple(row.last)) for row in found}
+    period = _period(tiers) or 1
     if n_slots is None:
-        n_slots = _slots_for_all(slots, weights, {k: -(-n // block_size) for k, n in sizes.items()})
-
-    lanes = _table(
-        docs,
-        ["lane", "weight", "n_units", "n_turns"],
-        [
-            (lane, weights[lane], sizes[lane], block_size * blocks)
-            for lane, blocks in enumerate(_blocks_within(slots, weights, n_slots))
-            if blocks
-        ],
-    )
-    schedule = _table(
-        docs,
-        ["slot", "lane", "block", "release", "deadline"],
-        [(slot, *taken) for slot, taken in enumerate(slots)],
-    )
+        n_slots = _slots_for_all(tiers)
 
-    ranked = running(laned, ["lane"], [f"xxhash64({int(seed)}, row.doc_id)"], end=total("units"))
+    # Turns cover all blocks that are released in time, of which the last may get no slot.
+    n_released = f"(CAST(weight AS decimal(19)) * {n_slots} + {period - 1}) div {period}"
+    lanes = derive(lanes, weight=f"weight div {divisor}")
+    laned = lookup_join(keyed, lanes, ["source"], "inner", spread_by="draw").drop("source")
+    ranked = running(laned, ["tier", "member"], ["draw"], end=total("units"))
     turns = (
-        ranked.join(lanes, "lane")
+        derive(ranked, n_turns=f"{n_released} * {block_size}")
         .where("end - units < n_turns")
         .selectExpr("*", "posexplode(sequence(end - units, n_turns - 1, n_units)) (epoch, turn)")
     )
@@ -147,9 +196,9 @@ def mix_sources(
         turns,
         block=f"turn div {block_size} % weight",
         start=f"turn div {block_size} div weight * {period}",
-    ).join(schedule, ["lane", "block"])
+    ).join(_schedule(docs.sparkSession, tiers, n_slots), ["tier", "member", "block"])
     return restored(
-        placed,
+        placed.where(f"start + slot < {n_slots}"),
         docs,
         position=f"(start + slot) * {block_size} + turn % {block_size}",
         slot="start + slot",
@@ -160,26 +209,58 @@ def mix_sources(
     )
 
 
-def _table(docs: DataFrame, names: list[str], rows: list[tuple]) -> DataFrame:
-    """A table of at most `MAX_PERIOD` rows of integers, to broadcast."""
-    columns = [pa.array([row[i] for row in rows], pa.int64()) for i in range(len(names))]
-    return F.broadcast(docs.sparkSession.createDataFrame(pa.table(columns, names)))
+def _listed_lanes(sizes: DataFrame, mixture: Mixture) -> DataFrame:
+    """Add `weight`, `tier` and `member`: a tier for each listed source, and one for all others."""
+    names, weights = list(mixture.weights), [int(weight) for weight in mixture.weights.values()]
+    ddl = "source string, weight bigint, tier bigint"
+    columns = {"source": names, "weight": weights, "tier": range(len(names))}
+    listed = sizes.sparkSession.createDataFrame(pa.table(columns, arrow_schema(ddl)), ddl)
+    lanes = derive(
+        join_keys(sizes, F.broadcast(listed), ["source"], "left"),
+        weight=f"coalesce(weight, {int(mixture.others)})",
+        tier=f"coalesce(tier, {len(names)})",
+        member="0L",
+    ).where("weight > 0")
+    pooled = aggregate(lanes, ["tier"], n_units="sum(n_units)")
+    return lanes.drop("n_units").join(F.broadcast(pooled), "tier")
+
+
+def _tabled_lanes(sizes: DataFrame, mixture: Mixture) -> DataFrame:
+    """Add `weight`, `tier` and `member`: a tier for each weight, whose sources are numbered."""
+    weights = mixture.weights.selectExpr("string(source) AS source", "bigint(weight) AS weight")
+    lanes = materialize(join_keys(sizes, weights.where("weight > 0"), ["source"], "inner"))
+    order = ["-n_units", "int(source IS NOT NULL)", "coalesce(source, '')"]
+    numbered = running(lanes, ["weight"], order, member=total())
+    return derive(numbered, tier="-weight", member="member - 1")
 
 
-def _slots_for_all(slots: list[tuple], weights: list[int], n_blocks: Mapping[int, int]) -> int:
-    """The fewest slots in which every weighted source places its `n_blocks`."""
-    ends = [
-        (n_blocks[lane] - 1) // weights[lane] * len(slots) + slot + 1
-        for slot, (lane, block, *_) in enumerate(slots)
-        if block == (n_blocks[lane] - 1) % weights[lane]
-    ]
+def _period(tiers: Mapping[int, Tier]) -> int:
+    return sum(tier.weight * tier.n_members for tier in tiers.values())
+
+
+def _slots_for_all(tiers: Mapping[int, Tier]) -> int:
+    """The fewest slots in which every tier places its last block."""
+    period, ends = _period(tiers), []
+    for slot, length, no, member, block, *_ in fair_runs(tiers):
+        last_block, last_member = tiers[no].last
+        periods, wanted = divmod(last_block, tiers[no].weight)
+        if block == wanted and member <= last_member < member + length:
+            ends.append(periods * period + slot + last_member - member + 1)
+            if len(ends) == len(tiers):
+                break
     return max(ends, default=0)
 
 
-def _blocks_within(slots: list[tuple], weights: list[int], n_slots: int) -> list[int]:
-    """How many blocks each source places in the first `n_slots` slots."""
-    periods, rest = divmod(n_slots, len(slots) or 1)
-    blocks = [periods * weight for weight in weights]
-    for lane, *_ in slots[:rest]:
-        blocks[lane] += 1
-    return blocks
+def _schedule(spark: SparkSession, tiers: Mapping[int, Tier], n_slots: int) -> DataFrame:
+    """A row for each slot of the first period, as far as `n_slots` reach; broadcast if few."""
+    schema = arrow_schema(_RUN)
+
+    def generate(_) -> Iterator[pa.RecordBatch]:
+        for runs in batched(takewhile(lambda run: run[0] < n_slots, fair_runs(tiers)), _AT_ONCE):
+            yield pa.record_batch(list(zip(*runs, strict=True)), schema)
+
+    runs = spark.range(1, numPartitions=1).mapInArrow(generate, _RUN)
+    few = min(n_slots, _period(tiers)) <= MAX_BROADCAST_SLOTS
+    steps = derive(runs if few else runs.repartition("slot"), i="explode(sequence(0, length - 1))")
+    slots = derive(steps, slot="slot + i", member="member + i").drop("length", "i")
+    return F.broadcast(slots) if few else slots.hint("merge")

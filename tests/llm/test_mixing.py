@@ -2,8 +2,9 @@ from collections import Counter
 
 import pytest
 
+from rillwork.llm import mixing
 from rillwork.llm.mixing import Mixture, mix_sources
-from rillwork.operators import ordered
+from rillwork.operators import joins, ordered
 from tests.llm.build import bag, with_clashing_columns
 
 
@@ -64,6 +65,37 @@ def test_tempered_weights_pool_the_smallest_sources(spark):
     assert mixture == Mixture({"a": 50, "b": 30}, others=20)
 
 
+def test_thousands_of_equal_sources_take_one_turn_each(spark):
+    docs = corpus(spark, **{f"host{i}": 1 for i in range(5_000)})
+    rows = in_order(mix_sources(docs, Mixture.tempered(docs), block_size=1))
+    assert len(rows) == len({row.doc_id for row in rows}) == 5_000
+    assert {row.target_share for row in rows} == {1 / 5_000}
+
+
+def test_every_source_of_a_long_tail_stays_within_one_block_of_its_own_share(spark):
+    sizes = {"web": 400} | {f"host{i}": 1 + i % 3 for i in range(3_000)}
+    docs, whole = corpus(spark, **sizes), sum(size**0.5 for size in sizes.values())
+    rows = in_order(mix_sources(docs, Mixture.tempered(docs), block_size=1))
+    seen = Counter()
+    for row in rows:
+        assert abs(row.target_share * whole / sizes[row.source] ** 0.5 - 1) < 0.01
+        assert row.release <= row.slot < row.deadline
+        assert -1 < seen[row.source] - row.slot * row.target_share < row.target_share
+        seen[row.source] += 1
+    assert sorted(row.doc_id for row in rows if row.epoch == 0) == list(range(6_400))
+
+
+@pytest.mark.parametrize("n_slots", [None, 17])
+def test_a_table_of_weights_mixes_like_a_mapping_without_a_broadcast(spark, monkeypatch, n_slots):
+    weights = dict(zip("abcdefghi", [14, 6, 6, 6, 4, 4, 2, 2, 0], strict=True))
+    docs = corpus(spark, **{name: 30 - i for i, name in enumerate([*weights, "unlisted"])})
+    expected = bag(mix_sources(docs, Mixture(weights), 2, n_slots))
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(mixing, "MAX_BROADCAST_SLOTS", 0)
+    table = spark.createDataFrame(list(weights.items()), "source string, weight bigint")
+    assert bag(mix_sources(docs, Mixture(table), 2, n_slots)) == expected
+
+
 def test_odd_rows_each_take_a_turn(spark):
     rows = [(1, "a", None), (1, "a", None), (None, None, ""), (2, None, "x" * 2_000_000)]
     plain = spark.createDataFrame(rows, "doc_id bigint, source string, text string")
