@@ -4,6 +4,7 @@ Pages whose URLs are close were made from one template, so the lines that they s
 footers and notices, however they are marked up. A host's pages are sorted by path, each is aligned
 with its nearer neighbour by the longest common subsequence of their lines, and the shared lines
 are deleted. Paragraphs inside a declared article are spared, as articles may quote the same text.
+Adjacent URLs that show one article form a run, whose pages meet the URLs on either side of it.
 
 A check of the markup follows, for what no comparison can show: reader comments, changing adverts,
 and the furniture of a page that has no neighbour.
@@ -36,8 +37,9 @@ from rillwork.llm.html_lines import (
     read_page,
 )
 from rillwork.llm.words import utf8
-from rillwork.operators.ordered import previous, running
-from rillwork.operators.rows import aggregate
+from rillwork.operators.joins import lookup_join
+from rillwork.operators.ordered import previous, running, total
+from rillwork.operators.rows import aggregate, union_all
 from rillwork.storage import materialize
 
 # A neighbour with the same title and this share of a page's text shows the same article.
@@ -49,6 +51,11 @@ _SALTS = 1024
 _ADDRESS = ["host", "path"]
 _SALTED_ADDRESS = [*_ADDRESS, "salt"]
 _EXTRACTED = "page_id bigint, url string, text string, n_lines bigint, n_shared_lines bigint"
+_PAIRED = (
+    "host string, path string, outline binary, salts array<int>, "
+    "before_path string, before_outline binary, before_salts array<int>, "
+    "backward boolean, forward boolean, alike boolean"
+)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -59,9 +66,9 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
     Pages of any length are read whole, and null or empty html gives an empty text. A page with a
     null URL or alone on its host is judged by its markup only. Repeated rows and pages with the
-    same URL are not compared with each other, and a neighbour that shows the same article is
-    passed over. Of two equally near neighbours, the earlier one is taken. Other columns are
-    ignored, and an empty table gives an empty result.
+    same URL are not compared with each other, and neighbours that show the same article are
+    passed over, however many follow each other. Of two equally near neighbours, the earlier one is
+    taken. Other columns are ignored, and an empty table gives an empty result.
     """
     located = pages.selectExpr(
         "bigint(page_id) AS page_id",
@@ -78,20 +85,61 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
 
 def _neighbours(located: DataFrame) -> DataFrame:
-    """For each address and its salts, the path and outline of the one before and after it."""
-    outlined = with_text_columns(located.where("host != ''"), _outlines, "outline binary")
-    outlines = materialize(
-        aggregate(outlined, _ADDRESS, outline="min(outline)", salts="collect_set(salt)")
+    """For each address and its salts, the paths and outlines next to it and next to its run."""
+    outlined = with_text_columns(
+        located.where("host != ''"), _outlines, "outline binary, sizes binary"
+    )
+    addresses = aggregate(
+        outlined, _ADDRESS, page="min(struct(outline, sizes))", salts="collect_set(salt)"
     )
-    this = "struct(path, outline, salts)"
+    outlines = materialize(addresses.select(*_ADDRESS, "page.*", "salts"))
+    this = "struct(path, outline, sizes, salts)"
     adjacent = running(
         outlines, ["host"], ["path"], min_slice_rows=_MIN_SLICE_PAGES, before=previous(this)
+    ).where(F.col("before").isNotNull())
+    pairs = materialize(map_texts(adjacent.withColumnRenamed("outline", "text"), _compare, _PAIRED))
+
+    both_ways = (
+        "stack(2, path, salts, before_path, before_outline,"
+        " before_path, before_salts, path, outline) AS (path, salts, other, outline)"
     )
-    both_ways = f"stack(2, {this}, before, before, {this}) AS (own, other)"
-    paired = adjacent.where(F.col("before").isNotNull()).selectExpr("host", both_ways)
-    salted = paired.selectExpr("host", "own.path", "explode(own.salts) AS salt", "other")
-    neighbours = "collect_list(struct(other.path, other.outline))"
-    return materialize(aggregate(salted, _SALTED_ADDRESS, neighbours=neighbours))
+    next_door = pairs.selectExpr("host", both_ways, "false AS fallback")
+    links = union_all(next_door, _beyond_runs(pairs, outlines))
+    salted = links.selectExpr("*", "explode(salts) AS salt")
+    neighbours = "collect_list(struct(other AS path, outline, fallback))"
+    return aggregate(salted, _SALTED_ADDRESS, neighbours=neighbours)
+
+
+def _beyond_runs(pairs: DataFrame, outlines: DataFrame) -> DataFrame | None:
+    """For each address with a copy next to it, the first `other` path past the run on that side.
+
+    A longer version of an article is a copy to a shorter one, but not the reverse. So runs are
+    followed across all pairs that are `alike`, and as a `fallback` as each page sees the next.
+    """
+    if pairs.where("backward OR forward").isEmpty():
+        return None
+    numbers = {f"{by}_run": total(f"int(NOT {by})") for by in ("backward", "forward", "alike")}
+    numbered = running(pairs.drop("outline", "before_outline"), ["host"], ["path"], **numbers)
+    views = [f"0, '{by}', {by}, {by}_run, path, salts, before_path" for by in ("backward", "alike")]
+    views += [
+        f"1, '{by}', {by}, {by}_run - int(NOT {by}), before_path, before_salts, path"
+        for by in ("forward", "alike")
+    ]
+    stacked = f"stack({len(views)}, {', '.join(views)})"
+    steps = materialize(numbered).selectExpr(
+        "host", f"{stacked} AS (side, view, within, run, path, salts, other)"
+    )
+
+    run = ["host", "side", "view", "run"]
+    inner = steps.where("within").select(*run, "path", "salts")
+    exits = steps.where("NOT within").select(*run, "other")
+    exits = materialize(lookup_join(exits, inner.select(*run).distinct(), run, "inner", "other"))
+    reached = lookup_join(inner, exits, run, "inner", "path")
+    wanted = aggregate(reached, [*_ADDRESS, "salts", "other"], fallback="every(view != 'alike')")
+    place = ["host", "other"]
+    others = outlines.selectExpr("host", "path AS other", "outline")
+    others = lookup_join(others, exits.select(*place).distinct(), place, "inner", "other")
+    return lookup_join(wanted, materialize(others), place, "inner", "path")
 
 
 def _read_pages(htmls: pa.Array) -> list[Page]:
@@ -103,8 +151,49 @@ def _outline(page: Page) -> bytes:
     return b"".join(xxh3_64_digest(line.encode()) for line in [page.title, *page.lines])
 
 
+def _sizes(page: Page, possible: list[int]) -> bytes:
+    """The length of the title, and then of each line; 0 for lines that cannot be content."""
+    sizes = np.zeros(len(page.lines) + 1, np.int32)
+    sizes[0] = len(page.title)
+    sizes[1:][possible] = [len(page.lines[i]) for i in possible]
+    return sizes.tobytes()
+
+
 def _outlines(htmls: pa.Array) -> Columns:
-    return {"outline": [_outline(page) for page in _read_pages(htmls)]}
+    pages = _read_pages(htmls)
+    return {
+        "outline": [_outline(page) for page in pages],
+        "sizes": [_sizes(page, _possible_content(page)) for page in pages],
+    }
+
+
+def _shared_lines(outline: bytes, sizes: bytes, other: bytes) -> set[int] | None:
+    """The lines that a page shares with another, or None if the other is a copy of it."""
+    title, *hashes = np.frombuffer(outline, np.int64).tolist()
+    other_title, *other_hashes = np.frombuffer(other, np.int64).tolist()
+    has_title, *lengths = np.frombuffer(sizes, np.int32).tolist()
+    shared = set(common_subsequence(hashes, other_hashes))
+    enough = sum(lengths) * (COPY_SHARE if has_title and title == other_title else 1)
+    return shared if sum(lengths[i] for i in shared) < enough else None
+
+
+def _compare(batch: pa.RecordBatch) -> Columns:
+    """Whether an address sees a copy `backward`, and the one before it sees one `forward`.
+
+    They are `alike` if either does, unless only because it has no content to differ in.
+    """
+    own = {"outline": batch["text"], "path": batch["path"], "salts": batch["salts"]}
+    columns = {"backward": [], "forward": [], "alike": []}
+    for row in batch.select(["text", "sizes", "before"]).to_pylist():
+        before = row["before"]
+        backward = _shared_lines(row["text"], row["sizes"], before["outline"]) is None
+        forward = _shared_lines(before["outline"], before["sizes"], row["text"]) is None
+        filled = (np.frombuffer(page["sizes"], np.int32)[1:].any() for page in (row, before))
+        columns["backward"].append(backward)
+        columns["forward"].append(forward)
+        columns["alike"].append(backward if backward == forward else all(filled))
+    earlier = {f"before_{name}": batch["before"].field(name) for name in own}
+    return columns | own | earlier | {"host": batch["host"]}
 
 
 def _packed_pages(htmls: pa.Array) -> Columns:
@@ -130,15 +219,14 @@ def _extract(batch: pa.RecordBatch) -> Columns:
 
 def _template_lines(page: Page, possible: list[int], path: str, neighbours: list[dict]) -> set[int]:
     """The lines that the page shares with its nearest neighbour that is not a copy of it."""
-    title, *hashes = np.frombuffer(_outline(page), np.int64).tolist()
+    outline, sizes = _outline(page), _sizes(page, possible)
     spared = IN_ARTICLE | PROSE
-    whole = sum(len(page.lines[i]) for i in possible)
     by_path = sorted(neighbours, key=lambda each: each["path"])
-    for other in sorted(by_path, key=lambda each: -len(commonprefix([path, each["path"]]))):
-        other_title, *other_hashes = np.frombuffer(other["outline"], np.int64).tolist()
-        shared = set(common_subsequence(hashes, other_hashes))
-        in_common = sum(len(page.lines[i]) for i in possible if i in shared)
-        if in_common < whole * (COPY_SHARE if page.title and title == other_title else 1):
+    n_earlier = sum(each["path"] < path for each in by_path)
+    outwards = by_path[:n_earlier][::-1] + by_path[n_earlier:]
+    outwards.sort(key=lambda each: (each["fallback"], -len(commonprefix([path, each["path"]]))))
+    for other in outwards:
+        if (shared := _shared_lines(outline, sizes, other["outline"])) is not None:
             return {i for i in shared if page.marks[i] & ~IN_NAMED_WRAPPER != spared}
     return set()
 

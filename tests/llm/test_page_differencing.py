@@ -64,6 +64,35 @@ def test_a_copy_next_door_does_not_erase_the_article(spark):
     assert texts(spark, site) == ["Earlier", story, f"{story} Printed", "Later"]
 
 
+@pytest.mark.parametrize(("n_variants", "other"), [(3, "1"), (900, "3")])
+def test_every_variant_in_a_run_meets_the_article_beyond_it(spark, n_variants, other):
+    story = "A story that is long enough to be most of its page"
+    site = {
+        f"http://a.example/2?from={i}": "<title>Two</title>" + unmarked("a", story, f"Via {i}")
+        for i in range(n_variants)
+    }
+    site[f"http://a.example/{other}"] = "<title>Other</title>" + unmarked("a", "Other")
+    assert texts(spark, site) == [*(f"{story} Via {i}" for i in range(n_variants)), "Other"]
+
+
+def test_a_run_reaches_past_longer_versions_but_not_past_its_host(spark):
+    short, long = unmarked("a", "Story"), unmarked("a", "Story", "More")
+    site = {f"http://a.example/1?v={i}": html for i, html in enumerate([short, long] * 3)}
+    site["http://a.example/2"] = unmarked("a", "Other")
+    site |= {f"http://b.example/1?v={i}": short for i in range(3)}
+    found = texts(spark, site)
+    assert found[:7:2] == ["Story", "Story", "Story", "Other"]
+    assert found[7:] == ["a home Log in Story About a Terms of use"] * 3
+
+
+def test_a_run_prefers_another_article_to_a_part_of_its_own(spark):
+    site = {"http://a.example/1": unmarked("a", "Story"), "http://b.example/1": unmarked("a")}
+    site["http://a.example/2"] = unmarked("a", "Other")
+    for host in "ab":
+        site |= {f"http://{host}.example/1?{i}": unmarked("a", "Story", "More") for i in range(3)}
+    assert texts(spark, site)[4:] == ["Story More"] * 5
+
+
 def test_the_markup_check_removes_what_differs_and_spares_shared_paragraphs(spark):
     def page(i):
         return f"""<!doctype html><body class="nav-open"><header>Site {i}</header>
