@@ -27,6 +27,8 @@ from rillwork.llm.words import Words
 # Walks over longer windows rarely meet again, so longer items are indexed in several parts.
 MAX_WINDOW_WORDS = 64
 MAX_WALKS = 512
+# A few words that are shorter than this together, such as "yes", occur in texts by chance.
+MIN_CHARS = 10
 
 _WIDTH_RATIO = 1.25
 _TRIALS = 400
@@ -84,6 +86,13 @@ def _pair_slots(words: np.ndarray, table_size: int) -> np.ndarray:
     return ((words[:-1] * GOLDEN + words[1:]) & (table_size - 1)).view(np.int64)
 
 
+def _n_chars(words: Words) -> np.ndarray:
+    """The code points of each text's words, with one space between them."""
+    each = np.arange(len(words.starts))
+    starts, ends = words.character_spans(each, each)
+    return (np.diff(offsets_of(ends - starts + 1)[words.offsets]) - 1).clip(min=0)
+
+
 def _chunks(count: int, walks: RandomWalks) -> Iterator[slice]:
     size = max(1, _STEPS_AT_ONCE // walks.coins.size)
     return (slice(start, start + size) for start in range(0, count, size))
@@ -161,15 +170,22 @@ class BenchmarkIndex:
 
     @classmethod
     def build(
-        cls, benchmark: pa.Table, edit_share: float, recall: float, min_words: int, seed: int
+        cls,
+        benchmark: pa.Table,
+        edit_share: float,
+        recall: float,
+        min_words: int,
+        seed: int,
+        min_chars: int = MIN_CHARS,
     ) -> BenchmarkIndex:
-        words = Words.alphanumeric(benchmark["text"].combine_chunks())
+        words = Words.segmented(benchmark["text"].combine_chunks())
         sequences = np.split(words.hashes(), words.offsets[1:])[:-1]
         share = Fraction(str(edit_share))
+        given = zip(benchmark["item_id"].to_pylist(), sequences, _n_chars(words), strict=True)
         items = [
-            Item(item_id, sequence, math.floor(share * len(sequence)))
-            for item_id, sequence in zip(benchmark["item_id"].to_pylist(), sequences, strict=True)
-            if len(sequence) >= max(min_words, 1)
+            Item(item_id, hashes, math.floor(share * len(hashes)) * (len(hashes) >= min_words))
+            for item_id, hashes, n_chars in given
+            if len(hashes) >= max(min_words, 1) or n_chars >= max(min_chars, 1)
         ]
         table_bits = min((64 * len(words.starts)).bit_length(), _PAIR_TABLE_BITS)
         known_pairs = np.zeros(1 << table_bits, bool)
@@ -186,7 +202,7 @@ class BenchmarkIndex:
 
     def search(self, texts: pa.Array) -> list[list[tuple[int | None, int, int, int]]]:
         """Per text: item, start, end (in code points) and edit distance of each verified match."""
-        words = Words.alphanumeric(texts)
+        words = Words.segmented(texts)
         hashed = _Texts.of(words.hashes(), words.offsets, self.known_pairs)
         candidates = sorted(found for table in self.tables for found in table.candidates(hashed))
         matches = sorted(

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rillwork.llm.batches import Columns, share, with_text_columns
-from rillwork.llm.benchmark_index import BenchmarkIndex
+from rillwork.llm.benchmark_index import MIN_CHARS, BenchmarkIndex
 from rillwork.llm.documents import beside_text, restored
 from rillwork.operators.joins import lookup_join
 from rillwork.operators.rows import aggregate, derive, union_all
@@ -34,6 +34,7 @@ def find_leaks(
     min_words: int = 5,
     block_bytes: int = 2**22,
     seed: int = 0,
+    min_chars: int = MIN_CHARS,
 ) -> DataFrame:
     """Add `leaks`: the items of `benchmark` (`item_id`, `text`) that a row's `text` contains.
 
@@ -42,8 +43,11 @@ def find_leaks(
     stretch as a range of code points, and its exact number of `edits`. Unchanged copies are always
     found, and copies edited to the limit at about the rate `recall`.
 
-    Texts of any length are searched whole, and a null or empty one has no leaks. Items with fewer
-    than `min_words` words, null ones included, are too short to tell from chance and match nothing.
+    In scripts without spaces, such as Chinese, each character counts as a word. Items with fewer
+    than `min_words` words match only unchanged. If those words, single-spaced, also have fewer than
+    `min_chars` code points, they are too short to tell from chance and match nothing.
+
+    Texts of any length are searched whole, and null or empty texts and items match nothing.
     Items that tie are all listed, and repeated ones once. Each row of `docs` is searched on its
     own; its other columns pass through, but for one named `leaks`. Either table may be empty.
 
@@ -58,7 +62,7 @@ def find_leaks(
     def index_of(block_no: int) -> Broadcast:
         block = items.where(f"pmod(xxhash64(item_id, text), {n_blocks}) = {block_no}").toArrow()
         block = block.sort_by([("item_id", "ascending"), ("text", "ascending")])
-        index = BenchmarkIndex.build(block, edit_share, recall, min_words, seed)
+        index = BenchmarkIndex.build(block, edit_share, recall, min_words, seed, min_chars)
         return share(docs.sparkSession, index)
 
     rows = _with_stored_finds(beside_text(docs), map(index_of, range(n_blocks - 1)))

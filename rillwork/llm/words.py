@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import string
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +24,22 @@ def _folding(separators: str) -> bytes:
 _AT_WHITE_SPACE = _folding(string.whitespace)
 _AT_SYMBOLS = _folding("".join(chr(code) for code in range(128) if not chr(code).isalnum()))
 _OTHER_SYMBOLS = r"[^\x00-\x7F\pL\pM\pN]"
+# Where the ranges of code points begin and end whose scripts put no spaces between words.
+_UNSPACED = np.ravel(
+    [
+        (0x0E00, 0x0F00),  # Thai, Lao
+        (0x1000, 0x10A0),  # Myanmar
+        (0x1780, 0x1800),  # Khmer
+        (0x1950, 0x1AB0),  # Tai scripts, Buginese
+        (0x1B00, 0x1B80),  # Balinese
+        (0x3000, 0x3130),  # Kana, Bopomofo
+        (0x31A0, 0xA4D0),  # Han, Yi
+        (0xA980, 0xAA00),  # Javanese
+        (0xF900, 0xFB00),  # Han compatibility forms
+        (0xFF66, 0xFFA0),  # Half-width kana
+        (0x20000, 0x40000),  # Rare Han
+    ]
+)
 
 
 def utf8(texts: pa.Array) -> list[bytes]:
@@ -52,6 +68,30 @@ class Words:
         plain = pc.replace_substring_regex(pc.utf8_lower(texts), _OTHER_SYMBOLS, " ")
         return cls._split(plain, _AT_SYMBOLS)
 
+    @classmethod
+    def segmented(cls, texts: pa.Array) -> Words:
+        """As `alphanumeric`, but in scripts without spaces each character is a word."""
+        words = cls.alphanumeric(texts)
+        data = words.data
+        leads = np.flatnonzero(data >= 0xE0)
+        first, second, third, fourth = (data[leads + i].astype(np.int32) for i in range(4))
+        four_bytes = first >= 0xF0
+        codes = (first & 0x0F) << 12 | (second & 0x3F) << 6 | third & 0x3F
+        codes = np.where(four_bytes, codes << 6 | fourth & 0x3F, codes)
+        unspaced = np.searchsorted(_UNSPACED, codes, side="right") % 2 == 1
+        if not unspaced.any():
+            return words
+
+        edges = np.zeros(len(data), bool)
+        edges[leads[unspaced]] = edges[(leads + 3 + four_bytes)[unspaced]] = True
+        cuts = np.flatnonzero(edges)
+        cuts = cuts[(data[cuts - 1] != _SPACE) & (data[cuts] != _SPACE)]
+        starts, ends = (
+            np.sort(np.append(old, cuts), kind="stable") for old in (words.starts, words.ends)
+        )
+        offsets = np.searchsorted(starts, words.text_starts)
+        return replace(words, starts=starts, ends=ends, offsets=offsets)
+
     @classmethod
     def _split(cls, texts: pa.Array, folding: bytes) -> Words:
         raw = utf8(texts)

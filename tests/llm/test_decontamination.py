@@ -53,6 +53,37 @@ def test_every_copy_in_a_very_long_text_is_placed_whatever_its_case_and_marks(sp
     assert found == [(7, copies[0], 0), (7, copies[1], 1)]
 
 
+def leaked(spark, texts, items, **options):
+    rows = find_leaks(documents(spark, texts), benchmark(spark, enumerate(items)), **options)
+    return [
+        [(leak.item_id, row.text[leak.start : leak.end], leak.edits) for leak in row.leaks]
+        for row in sorted(rows.collect())
+    ]
+
+
+def test_items_of_few_words_match_only_unchanged(spark):
+    items = ["Photosynthesis", "Define entropy.", "Who wrote Hamlet?", "What is 2+2?", "No"]
+    texts = ["On PHOTOSYNTHESIS", "define\nentropy: who wrote Hamlet", "So what is 2 + 2, then?"]
+    texts.append("No, redefine entropy. Who read Hamlet? What is 2+3?")
+    expected = [[(0, "PHOTOSYNTHESIS", 0)], [(1, "define\nentropy", 0), (2, "who wrote Hamlet", 0)]]
+    expected.append([(3, "what is 2 + 2", 0)])
+    assert leaked(spark, texts, items) == [*expected, []]
+    assert leaked(spark, texts, items, min_chars=1, edit_share=0.4) == [*expected, [(4, "No", 0)]]
+
+
+def test_items_in_scripts_without_spaces_are_found_within_a_clause(spark):
+    items = ["镇上七家咖啡馆中，哪一家星期天最早开门", "𠮷田さんはDNAを調べた", "ร้านไหนเปิดก่อน"]
+    edited = items[0].replace("七", "六")
+    texts = [f"请问{items[0]}呢", f"问{edited}", f"昨日{items[1]}そうだ", f"ถามว่า{items[2]}ครับ"]
+    assert leaked(spark, [*texts, "咖啡馆星期天不开门"], items) == [
+        [(0, items[0], 0)],
+        [(0, edited, 1)],
+        [(1, items[1], 0)],
+        [(2, items[2], 0)],
+        [],
+    ]
+
+
 def test_odd_rows_and_items_in_several_blocks(spark):
     items = [(1, QUESTION), (1, QUESTION), (2, QUESTION), (None, "one two three four five")]
     items = benchmark(spark, [*items, (3, None), (4, ""), (5, "too short")])
