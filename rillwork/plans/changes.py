@@ -35,7 +35,7 @@ from rillwork.sources.databases import read_dump
 from rillwork.sources.json_topics import field
 from rillwork.sources.tables import read_table
 from rillwork.sources.topics import subscribe, with_system_columns
-from rillwork.storage import cached, materialize
+from rillwork.storage import materialize, temporary_tables
 from rillwork.streaming.replicas import Replicas
 from rillwork.streaming.run import BatchHandler, Run, RunOptions
 
@@ -160,9 +160,12 @@ def change_redelivery_removal(
         seen = run.table("seen", ["change_id"])
 
         def keep_first(batch: DataFrame, batch_id: int) -> None:
-            with cached(batch):
-                delivered = seen.read_before(batch_id, keys_of=batch)
-                cleaned.append(first_deliveries(batch, delivered), batch_id)
+            # A cache would hold each input split as one block of plain text, many times its size.
+            # Files stay compressed, are split again by size, and give the lookup the ids alone.
+            with temporary_tables(spark):
+                staged = materialize(batch)
+                delivered = seen.read_before(batch_id, keys_of=staged)
+                cleaned.append(first_deliveries(staged, delivered), batch_id)
             seen.merge(cleaned.read(batch_id).select("change_id"), batch_id)
 
         identified = with_change_id(events).select("seq", "change_id", "record_ts", "record_value")

@@ -77,6 +77,13 @@ def plan_text(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def stored_bytes(rows: DataFrame) -> int:
+    """Compute the rows, and measure the files or the cache that they are read from."""
+    rows.count()
+    leaves = rows.select("*")._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(int(str(leaves.apply(i).stats().sizeInBytes())) for i in range(leaves.size()))
+
+
 def _file_scans(node) -> list:
     """Of a plan, also within its adaptive stages."""
     name = node.getClass().getSimpleName()

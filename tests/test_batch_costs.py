@@ -7,11 +7,12 @@ import pytest
 
 from rillwork.functions.sql import in_ranges
 from rillwork.operators import joins
-from rillwork.plans import capture, stream_joins, topics
+from rillwork.operators.change_history import first_deliveries
+from rillwork.plans import capture, changes, stream_joins, topics
 from rillwork.sinks.upsert_table import UpsertTable
 from rillwork.streaming.run import RunOptions
-from tests.build import HOUR, at, evaluate, frame, land, record, rows_of
-from tests.compare import pushed_filters, rows_scanned, written_rows
+from tests.build import HOUR, at, evaluate, event, frame, land, record, rows_of
+from tests.compare import pushed_filters, rows_scanned, stored_bytes, written_rows
 
 
 def test_ranges_may_overlap_and_come_in_any_order(spark):
@@ -63,6 +64,30 @@ def test_a_burst_of_one_key_is_joined_by_many_tasks(spark, monkeypatch):
     assert max(map(tasks.count, set(tasks))) < len(tasks) / 3
 
 
+def test_bulky_changes_are_kept_compressed_and_only_during_their_batch(
+    spark, tmp_path, monkeypatch, scratch_tables
+):
+    def measured(batch, delivered):
+        sizes.append(stored_bytes(batch))
+        return first_deliveries(batch, delivered)
+
+    monkeypatch.setattr(changes, "first_deliveries", measured)
+    # Made up for the test: 300 changes, each delivered twice, with a long text in common.
+    row = {"id": 1, "note": "the same words " * 1_000}
+    rows = [
+        record(seq, "dbserver1.mydb.Team", event("c", None, row, seq, pos=seq // 2))
+        for seq in range(600)
+    ]
+    sizes, before = [], scratch_tables()
+    for part in (rows[:301], rows[301:]):
+        data_dir = land(tmp_path, "change_records", part)
+        result = changes.change_redelivery_removal(spark, data_dir, RunOptions(f"{tmp_path}/j"))
+    assert rows_of(result, "seq", "record_value") == [(each[0], each[-1]) for each in rows[::2]]
+    assert len(sizes) == 2
+    assert max(sizes) < 300 * len(row["note"]) / 5
+    assert scratch_tables() == before
+
+
 @pytest.mark.parametrize("job", [topics.topic_replay_from_position, topics.topic_copy_resume])
 def test_a_readers_position_reaches_the_scan(spark, data_dir, monkeypatch, job):
     written = written_rows(monkeypatch)
