user_sequential_processor: shuffle each reading's series only once

Symptom: The job shuffled about 15 times the size of its input files to bring each series' readings together.
Evidence: Its one exchange moved 431 MB for 2,988,233 readings; each row held measurement, host, tags and field twice (in the JSON key and in the record), seq twice, and a timer period that follows from its time.
Fix: Columns that read back exactly from the JSON key travel only in it and are put back before the user's logic sees the record; the period is worked out after the shuffle. Stored state keeps its format.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2521 -> 1786 s, shuffle 2.20 -> 0.85 GB, spill 0.00 -> 0.15 GB, read 0.49 -> 0.48 GB, longest task 92 -> 113 s, peak JVM execution memory of a task 654 -> 1007 MB; at 6 GB of input CPU 13700 -> 8141 s, shuffle 13.29 -> 5.09 GB, spill 0.00 -> 0.00 GB, read 2.93 -> 2.90 GB, longest task 87 -> 92 s, peak JVM execution memory of a task 721 -> 872 MB; with hot keys, at 1 GB of input CPU 2543 -> 1503 s, shuffle 2.74 -> 1.02 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.53 GB, longest task 59 -> 90 s, peak JVM execution memory of a task 503 -> 872 MB.

@@ -3,14 +3,18 @@
 Spark sorts each batch by key and `seq`, behind each key's stored state, and the rows stream through
 the logic, so a key's records are never held in memory. Sequential logic cannot be split, so one
 key runs in one task; where state can be merged, `timers` spreads a hot key as well.
+
+The key is JSON text. Columns that can be read back from it are not shuffled a second time.
 """
 
 from __future__ import annotations
 
+import json
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import partial
 from itertools import groupby, islice
 from operator import itemgetter
 from typing import Any
@@ -18,12 +22,12 @@ from typing import Any
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, BooleanType, DataType, IntegralType, StringType, StructType
 
 from rillwork.functions.json_text import compact_json
 from rillwork.functions.sql import quoted
 from rillwork.functions.times import floor_div, micros
-from rillwork.operators.rows import union_all
+from rillwork.operators.rows import derive, union_all
 from rillwork.streaming.run import Run
 
 Record = Mapping[str, Any]
@@ -60,37 +64,51 @@ class SequentialProcessor:
     def start(self, records: DataFrame) -> None:
         times = {name for name, kind in records.dtypes if kind == "timestamp"}
         exact = [f"unix_micros({quoted(k)})" if k in times else quoted(k) for k in self._keys]
-        period = floor_div(f"unix_micros({quoted(self._time)})", micros(self._logic.period))
+        in_key = {f.name for f in records.schema if _survives_json(f.dataType)} & set(self._keys)
+        rest = [quoted(name) for name in records.columns if name not in {"seq", *in_key}]
         keyed = records.selectExpr(
+            f"struct({', '.join(rest)}) AS rest",
             f"{compact_json(f'struct({", ".join(exact)})')} AS key",
             "seq",
-            f"{period} AS period",
-            "struct(*) AS record",
         )
-        self._run.start("process", keyed, self._advance)
+        self._run.start("process", keyed, partial(self._advance, columns=records.columns))
         self._run.on_close(self._end)
 
     def forwarded(self) -> DataFrame:
         return self.results.read().where("kind = 'forwarded'").select("record.*")
 
-    def _advance(self, batch: DataFrame, batch_id: int) -> None:
-        rows = union_all(batch, self._states.read_before(batch_id, keys_of=batch))
-        ordered = rows.repartition("key").sortWithinPartitions("key", "seq").drop("seq")
-        self.results.append(_processed(ordered, self._logic, at_end=False), batch_id)
+    def _advance(self, batch: DataFrame, batch_id: int, columns: Sequence[str]) -> None:
+        stored = self._states.read_before(batch_id, keys_of=batch)
+        rows = union_all(batch, stored)
+        ordered = rows.repartition("key").sortWithinPartitions("key", "seq")
+        period = floor_div(f"unix_micros(rest.{quoted(self._time)})", micros(self._logic.period))
+        timed = derive(ordered, period=period if stored is None else f"coalesce(period, {period})")
+        self.results.append(_processed(timed, self._logic, columns, at_end=False), batch_id)
         states = self.results.read(batch_id).where("kind = 'state'")
         self._states.merge(states.select("key", "period", "state"), batch_id)
 
     def _end(self, batch_id: int) -> None:
-        self.results.append(_processed(self._states.read(), self._logic, at_end=True), batch_id)
+        self.results.append(_processed(self._states.read(), self._logic, (), at_end=True), batch_id)
+
+
+def _survives_json(kind: DataType) -> bool:
+    """Whether Python reads the same values from JSON as from a column of this type."""
+    if isinstance(kind, ArrayType):
+        return _survives_json(kind.elementType)
+    if isinstance(kind, StructType):
+        return all(_survives_json(field.dataType) for field in kind)
+    return isinstance(kind, StringType | IntegralType | BooleanType)
 
 
-def _processed(rows: DataFrame, logic: SequentialLogic, at_end: bool) -> DataFrame:
+def _processed(
+    rows: DataFrame, logic: SequentialLogic, columns: Sequence[str], at_end: bool
+) -> DataFrame:
     schema = StructType.fromDDL("kind string, key string, period bigint, state binary")
     arrow_schema = to_arrow_schema(schema.add("record", StructType.fromDDL(logic.output)))
 
     def process(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         by_key = groupby((row for batch in batches for row in batch.to_pylist()), itemgetter("key"))
-        results = (result for key, own in by_key for result in _run_key(key, own, logic, at_end))
+        results = (row for key, own in by_key for row in _run_key(key, own, logic, columns, at_end))
         while chunk := list(islice(results, _OUTPUT_BATCH_ROWS)):
             yield pa.RecordBatch.from_pylist(chunk, arrow_schema)
 
@@ -98,7 +116,7 @@ def _processed(rows: DataFrame, logic: SequentialLogic, at_end: bool) -> DataFra
 
 
 def _run_key(
-    key: str, rows: Iterable[dict], logic: SequentialLogic, at_end: bool
+    key: str, rows: Iterable[dict], logic: SequentialLogic, columns: Sequence[str], at_end: bool
 ) -> Iterator[dict]:
     def forward(records: Iterable[Record]) -> list[dict]:
         return [{"kind": "forwarded", "record": dict(record)} for record in records]
@@ -113,7 +131,9 @@ def _run_key(
         elif row["period"] is not None and row["period"] > period:
             period = row["period"]
             yield from forward(logic.on_timer(state))
-        yield from forward(logic.on_record(state, row["record"]))
+        # Read anew for each record, as the logic may change the lists that it is given.
+        values = json.loads(key) | row["rest"] | {"seq": row["seq"]}
+        yield from forward(logic.on_record(state, {name: values[name] for name in columns}))
     if at_end:
         yield from forward(logic.on_timer(state))
     else:

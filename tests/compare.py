@@ -84,6 +84,17 @@ def stored_bytes(rows: DataFrame) -> int:
     return sum(int(str(leaves.apply(i).stats().sizeInBytes())) for i in range(leaves.size()))
 
 
+def shuffled_types(rows: DataFrame) -> list[list[str]]:
+    """The types of the columns that each repartitioning in the plan moves."""
+    found, nodes = [], [rows._jdf.queryExecution().sparkPlan()]
+    while nodes:
+        node = nodes.pop()
+        if node.getClass().getSimpleName() == "ShuffleExchangeExec":
+            found.append([field.dataType().simpleString() for field in node.schema().fields()])
+        nodes += [node.children().apply(i) for i in range(node.children().size())]
+    return found
+
+
 def _file_scans(node) -> list:
     """Of a plan, also within its adaptive stages."""
     name = node.getClass().getSimpleName()

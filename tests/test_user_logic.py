@@ -3,14 +3,17 @@
 from collections import defaultdict
 from datetime import timedelta
 
+import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from rillwork.plans.entities import continuous_sql_tables
 from rillwork.plans.user_logic import user_ordered_reducer, user_sequential_processor
 from rillwork.sources.topics import subscribe
-from rillwork.streaming.run import RunOptions
-from rillwork.streaming.sequential import SequentialLogic
-from tests.build import land, point, record, rows_of
+from rillwork.streaming.run import Run, RunOptions
+from rillwork.streaming.sequential import SequentialLogic, SequentialProcessor
+from tests.build import at, land, point, record, rows_of
+from tests.compare import shuffled_types, written_rows
 
 
 def test_a_plain_function_is_a_reducer(spark, tmp_path):
@@ -61,6 +64,69 @@ def test_state_and_timer_survive_a_restart(spark, tmp_path):
     assert run(point(6, 0, 0, host=None), final=True) == [[1, 2, 3, 4], [1, 2, 3, 4, 5], [6]]
 
 
+def test_a_reading_is_shuffled_with_its_series_only_once(spark, tmp_path, monkeypatch):
+    written = written_rows(monkeypatch)
+    user_sequential_processor(spark, land(tmp_path, "metric_points", [point(1, 0, 5, cpu="0")]))
+    assert [types for rows in written for types in shuffled_types(rows)] == [
+        ["struct<point_ts:timestamp,reading:double>", "string", "bigint"]
+    ]
+
+
+def test_a_backlog_of_readings_is_worked_off_in_steps(spark, tmp_path):
+    for seq in (2, 1):
+        data_dir = land(tmp_path, "metric_points", [point(seq, 0, seq)])
+    options = RunOptions(str(tmp_path / "job"), files_per_batch=1)
+    forwarded = user_sequential_processor(spark, data_dir, options)
+    assert rows_of(forwarded, "seq", "reason") == [(1, "first"), (2, "change")]
+    assert Run(spark, "job", options).log("results").batch_ids() == [0, 1]
+
+
+def test_odd_series_stay_apart_and_come_out_unchanged(spark, tmp_path):
+    # Made up for the test: names that JSON must escape, or that look like other values.
+    texts = [None, "", "null", "7", ' "a",\\u0041\n\x00\u2028', "é😀", "e\u0301😀"]
+    tags = [None, [], [None], *[[{"tag_name": "t", "tag_value": text}] for text in texts]]
+    series = [(text, text, [], text) for text in texts] + [("m", "h", own, "f") for own in tags]
+    options, expected = RunOptions(str(tmp_path / "job")), []
+    for first_seq, time, reading, reason in ((0, None, 1.0, "first"), (100, at(0), 2.0, "change")):
+        points = [(seq, *own, time, reading) for seq, own in enumerate(series, first_seq)]
+        skipped = int(reason == "change")
+        expected += [(*row[:3], *row[4:], reason, skipped) for row in points]
+        for landed in (points * 2, []):
+            data_dir = land(tmp_path, "metric_points", landed)
+            assert rows_of(user_sequential_processor(spark, data_dir, options)) == expected
+
+
+@pytest.mark.parametrize(
+    "key",
+    [
+        "array(struct(9223372036854775807L AS n, true AS flag, string(NULL) AS text))",
+        "array(struct(double('NaN') AS x, 1.50 AS price, X'00FF' AS raw, DATE'2025-03-04' AS day))",
+        "map(1, 'a')",
+        "timestamp_micros(1)",
+    ],
+)
+def test_the_logic_gets_its_own_whole_record_whatever_the_key(spark, tmp_path, key):
+    def show_and_spoil(state, record):
+        shown = repr(record)
+        if isinstance(record["key"], list):
+            record["key"].clear()
+        return [{"seq": record["seq"], "shown": shown}]
+
+    def show(batches):
+        for batch in batches:
+            yield pa.record_batch({"seq": batch["seq"], "shown": [*map(repr, batch.to_pylist())]})
+
+    rows = spark.range(3).selectExpr("id AS seq", f"{key} AS key", "timestamp(id) AS period")
+    rows.write.parquet(f"{tmp_path}/rows")
+    logic = SequentialLogic(
+        dict, show_and_spoil, lambda state: [], timedelta(hours=1), "seq bigint, shown string"
+    )
+    with Run(spark, "shown", in_order=True) as run:
+        processor = SequentialProcessor(run, ["key"], "period", logic)
+        processor.start(spark.readStream.schema(rows.schema).parquet(f"{tmp_path}/rows"))
+    assert rows_of(processor.forwarded()) == rows_of(rows.mapInArrow(show, logic.output))
+
+
 def test_sql_joins_a_derived_stream_to_a_table_and_follows_a_table(spark, tmp_path):
     def define(catalog, records):
         catalog.declare("members", subscribe(records, "Member"), {"team": "int", "age": "int"})
