change_activity: save the captured rows without a second lookup

Symptom: Each batch looked up the stored rows twice, and scanned and parsed part of its actions twice.
Evidence: The plan that saves the state repeated the join that finds the before rows (126,777 stored rows scanned and shuffled again). Its two branches also raced to fill the batch's cache, so 297,292 of 594,588 records were read a second time.
Fix: Where the state is just the last of values that are never null, RunningState saves it from the batch alone. Later batches check their order with a filter that file statistics answer, and take the full lookup only if they overlap an earlier batch.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 657 -> 608 s, shuffle 0.75 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 2.99 -> 2.30 GB, longest task 20 -> 15 s, peak JVM execution memory of a task 111 -> 109 MB; at 6 GB of input CPU 2401 -> 1929 s, shuffle 4.48 -> 3.50 GB, spill 0.00 -> 0.00 GB, read 25.43 -> 13.93 GB, longest task 42 -> 35 s, peak JVM execution memory of a task 310 -> 285 MB; with hot keys, at 1 GB of input CPU 666 -> 596 s, shuffle 0.75 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 2.98 -> 2.30 GB, longest task 19 -> 20 s, peak JVM execution memory of a task 111 -> 109 MB.

@@ -101,6 +101,10 @@ class UpsertTable:
             rows = self._latest(rows)
         return rows.where(f"NOT {DELETED}").drop(DELETED, BATCH_ID, _HASH)
 
+    def versions_before(self, batch_id: int) -> DataFrame | None:
+        """The rows stored before a batch, replaced ones too. Filters on them reach the scan."""
+        return self._log.read(batch_id)
+
     def _scan_bounds(self, wanted: DataFrame) -> str:
         """Literal ranges of hashes and of integer keys, which hold all the wanted rows."""
         stored = self.changes.schema

@@ -33,7 +33,8 @@ class RunningState:
     def advance(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Save the state after `batch`, which should be cached, and return it with its folds."""
         earlier = self._table.read_before(batch_id, keys_of=batch)
-        self._table.merge(self._state_after(batch, earlier), batch_id)
+        continued = earlier if self._needs_earlier(batch, batch_id) else None
+        self._table.merge(self._state_after(batch, continued), batch_id)
         start = None if earlier is None else earlier.drop(_REACHED)
         return running(batch, self._keys, [self._order], start, **self._folds)
 
@@ -41,6 +42,21 @@ class RunningState:
         """Each key's folds over all rows up to and including this batch."""
         return self._table.read_before(batch_id + 1).drop(_REACHED)
 
+    def _needs_earlier(self, batch: DataFrame, batch_id: int) -> bool:
+        """Whether saving the state must look up the old one, for its values or to check the order.
+
+        The last of values that are never null is always one of the batch's own.
+        """
+        values = fold_inputs(batch, self._folds).schema
+        if any(fold.function != "last" or values[n].nullable for n, fold in self._folds.items()):
+            return True
+        if batch_id <= 0:
+            return False
+        first = batch.selectExpr(f"min({self._order})").first()[0]
+        stored = self._table.versions_before(batch_id)
+        # While batches come in order, the files' statistics rule out every row unread.
+        return stored is not None and not stored.where(stored[_REACHED] >= first).isEmpty()
+
     def _state_after(self, batch: DataFrame, earlier: DataFrame | None) -> DataFrame:
         fresh = fold_inputs(with_position(batch, [self._order]), self._folds)
         inputs = union_all(derive(fresh, **{_REACHED: "bigint(NULL)"}), earlier)
