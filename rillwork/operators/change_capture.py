@@ -51,13 +51,23 @@ def of_databases(writes: DataFrame, databases: Sequence[str]) -> DataFrame:
 
 
 def event_records(
-    changes: DataFrame, server: str, keys: Sequence[str], is_snapshot: bool = False
+    changes: DataFrame,
+    server: str,
+    keys: Sequence[str],
+    is_snapshot: bool = False,
+    order_by: Sequence[str] = (),
 ) -> DataFrame:
     """Add topic `server.database.table`, a JSON record_key, and the event as record_value.
 
     `changes` has db_name, table_name, record_ts and the key columns, and its rows are JSON text.
-    A row without an op becomes a tombstone.
+    A row without an op becomes a tombstone. With `order_by`, each task gives one ascending range
+    of topic and those columns.
     """
+    routed = derive(changes, topic=f"concat_ws('.', {literal(server)}, db_name, table_name)")
+    if order_by:
+        # Ranges compute their input twice, first to place the cuts, so events are rendered after.
+        layout = ["topic", *order_by]
+        routed = routed.repartitionByRange(*layout).sortWithinPartitions(*layout)
     source = struct(
         {
             "name": literal(server),
@@ -74,8 +84,7 @@ def event_records(
         ',"source":', {compact_json(source)},
         ',"op":"', op, '","ts_ms":', unix_millis(record_ts), '}}')"""
     return derive(
-        changes,
-        topic=f"concat_ws('.', {literal(server)}, db_name, table_name)",
+        routed,
         record_key=compact_json(struct({key: quoted(key) for key in keys})),
         record_value=event,
     )

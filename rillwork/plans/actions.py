@@ -223,14 +223,15 @@ def actions_to_metric_store(
     with Run(spark, "actions_to_metric_store", options, in_order=True) as run:
         dump = read_dump(spark, data_dir, ENTITIES)
         tables, captured = Replicas(run, dump), ActionCapture(run, dump)
-        changes = run.log("change_topics", ["topic"], order_by=RECORD_ORDER)
+        changes = run.log("change_topics", ["topic"])
         archive = run.log("archive", ["topic"], file_format="json", file_options=JSON_OPTIONS)
         lines = run.log("metric_topic", ["topic"])
         store = MetricStore(spark, run.path("metrics"))
 
         def advance(batch: DataFrame, batch_id: int) -> None:
             tables.merge(batch, batch_id)
-            with captured.records(tables.received.read(batch_id), batch_id) as records:
+            actions = tables.received.read(batch_id)
+            with captured.records(actions, batch_id, order_by=RECORD_ORDER) as records:
                 changes.append(records, batch_id)
             archive.append(changes.read(batch_id), batch_id)
             lines.append(_metric_lines(changes.read(batch_id)), batch_id)

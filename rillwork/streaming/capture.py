@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
@@ -35,11 +35,17 @@ class ActionCapture:
         self._rows.load(dump.selectExpr(*ROW_KEYS, last_write))
 
     @contextmanager
-    def records(self, actions: DataFrame, batch_id: int) -> Iterator[DataFrame]:
-        """The change events and tombstones for a batch of `action_changes`, to use in the block."""
+    def records(
+        self, actions: DataFrame, batch_id: int, order_by: Sequence[str] = ()
+    ) -> Iterator[DataFrame]:
+        """The change events and tombstones for a batch of `action_changes`, to use in the block.
+
+        With `order_by`, they come sorted for a log that has a folder per topic.
+        """
         after = f"IF(is_deleted, NULL, {own_columns_json(ENTITIES)}) AS after"
         valid = actions.where("status = 'ok'")
         with cached(valid.selectExpr("seq", "record_ts", *ROW_KEYS, after)) as writes:
             changes = with_tombstones(write_changes(self._rows.advance(writes, batch_id)))
-            records = event_records(derive(changes, db_name=literal(DATABASE)), SERVER, ["id"])
+            named = derive(changes, db_name=literal(DATABASE))
+            records = event_records(named, SERVER, ["id"], order_by=order_by)
             yield records.select(*RECORD_COLUMNS)

@@ -1,15 +1,18 @@
 """What capturing actions reads and keeps. All rows and actions are made up for the tests."""
 
+import json
+
+import pyarrow.parquet as pq
 import pytest
 
 from rillwork.domain import ACTION_TOPIC
 from rillwork.operators.ordered import previous, total
-from rillwork.plans.actions import change_activity
+from rillwork.plans.actions import actions_to_metric_store, change_activity
 from rillwork.sinks import tiered_log
 from rillwork.streaming.run import Run, RunOptions
 from rillwork.streaming.state import RunningState
 from tests.build import frame, land, record, rows_of
-from tests.compare import written_rows
+from tests.compare import plan_text, written_rows
 
 WRITES = "seq bigint, key string, value bigint"
 
@@ -49,6 +52,35 @@ def test_odd_actions_and_empty_batches_change_nothing(spark, tmp_path):
     assert later == [("delete", 1, None), ("insert", 1, None), ("update", 1, 1)]
 
 
+def test_events_are_rendered_once_after_they_are_sorted(spark, tmp_path, monkeypatch):
+    land_teams(tmp_path, [])
+    written = written_rows(monkeypatch)
+    actions_to_metric_store(spark, land(tmp_path, "json_records", [action(1, 1)]))
+    [plan] = [text for text in map(plan_text, written) if "rangepartitioning" in text]
+    after_sort, before_sort = plan.split("Sort [topic")
+    assert '{"before":' in after_sort and '{"before":' not in before_sort
+
+
+def test_the_change_topics_hold_odd_changes_in_order(spark, tmp_path):
+    session, options = spark.newSession(), RunOptions(f"{tmp_path}/job")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    land_teams(tmp_path, [(None, "no id")])
+    actions, expected = [record(-2, ACTION_TOPIC, None), action(-1, None)], {}
+    for row_id in range(60):
+        seq, clazz = 3 * (60 - row_id), ("Team", "Member")[row_id % 2]
+        actions += [action(retry, row_id, clazz=clazz) for retry in (seq, seq, seq + 1)]
+        actions.append(action(seq + 2, row_id, operation="DELETE_TEAM", clazz=clazz))
+        expected[clazz] = [(seq, "c"), (seq + 2, "d"), (seq + 2, None), *expected.get(clazz, [])]
+    for landed in (actions, []):
+        points = actions_to_metric_store(session, land(tmp_path, "json_records", landed), options)
+    assert points.count() == 120
+    for clazz, events in expected.items():
+        files = sorted(tmp_path.glob(f"job/change_topics/*/topic=*.{clazz}/*.parquet"))
+        stored = [row for file in files for row in pq.ParquetFile(file).read().to_pylist()]
+        found = [(row["seq"], json.loads(row["record_value"] or "{}").get("op")) for row in stored]
+        assert len(files) > 1 and found == events
+
+
 @pytest.mark.parametrize(
     ("fold", "kept"), [(previous("ifnull(value, 0)"), 0), (previous("value"), 5), (total(), 2)]
 )
